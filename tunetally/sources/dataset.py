@@ -1,0 +1,58 @@
+"""A folder that holds a service's tables as Parquet, one `<name>.parquet` each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tunetally import schemas
+from tunetally.operators.catalog import EXPORT_ORDER
+from tunetally.operators.enrichment import enrich
+from tunetally.scratch import materialize
+from tunetally.sources.csv_files import parse_records, snapshot_blocks
+
+
+@dataclass(frozen=True)
+class Dataset:
+    spark: SparkSession
+    folder: str
+
+    def listens(self) -> DataFrame:
+        """The history: one row per delivered play record."""
+        return self._table("listens", schemas.LISTENS)
+
+    def songs(self) -> DataFrame:
+        """One row per catalogue listing; a track can have several."""
+        return self._table("songs", schemas.SONGS)
+
+    def users(self) -> DataFrame:
+        """One row per account listing; a user can have several."""
+        return self._table("users", schemas.USERS)
+
+    def landing_files(self) -> DataFrame:
+        """A snapshot of the landing area: one row per object, with its text."""
+        return self._table("landing_files", schemas.LANDING_FILES)
+
+    def queue_messages(self) -> DataFrame:
+        """One row per delivery of an upload notification."""
+        return self._table("queue_messages", schemas.QUEUE_MESSAGES)
+
+    def catalog_files(self, kind: str) -> DataFrame:
+        """A snapshot of the newer export files of one `kind`: `songs` or `users`."""
+        files = self._table("catalog_files", schemas.CATALOG_FILES)
+        return files.where(files.kind == kind).drop("kind")
+
+    def enriched(self) -> DataFrame:
+        """The history with song and user details."""
+        return enrich(self.listens(), self.songs(), self.users())
+
+    def exported_songs(self) -> DataFrame:
+        """The records of the song export files, parsed once, each with its file's key and time."""
+        blocks = snapshot_blocks(self.catalog_files("songs"))
+        return materialize(parse_records(blocks, schemas.SONG_DETAILS, EXPORT_ORDER), "exported")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _table(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name))
