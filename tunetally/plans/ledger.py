@@ -6,10 +6,10 @@ ledger row per announced file. Its messages count as consumed once its last stag
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tunetally.operators.ranking import latest
-from tunetally.schemas import FILE_ID, FLAG, LONG, QUEUE_MESSAGES, TEXT, TIME, schema
+from tunetally.operators.validation import VERDICT
+from tunetally.schemas import FILE_ID, LONG, QUEUE_MESSAGES, TEXT, TIME, schema
 from tunetally.sources import paths
 from tunetally.sources.tables import empty_table, read_table, with_schema, write_table
 
@@ -17,14 +17,9 @@ STAGES = ("validate", "enrich", "summarise", "publish_genre_stats", "publish_top
 
 ENTRY = schema(
     FILE_ID,
+    VERDICT,
     status=TEXT,
-    validated=FLAG,
-    reason=TEXT,
     modified_at=TIME,
-    path=TEXT,
-    size_bytes=LONG,
-    header=ArrayType(TEXT),
-    body_start=LONG,
     listen_rows=LONG,
     enriched_rows=LONG,
     genre_items=LONG,

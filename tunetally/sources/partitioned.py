@@ -70,12 +70,14 @@ class PartitionedTable:
 
         return self.rewrite(rows, merged)
 
-    def rewrite(self, changes: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> int:
+    def rewrite(
+        self, changes: DataFrame, merged: Callable[[DataFrame], DataFrame], may_empty: bool = False
+    ) -> int:
         """Replace the partitions that `changes` touch with `merged(their stored rows)`.
 
         The new content is first staged in full. Swapping a partition's folder takes two steps, so
         a crash in between would otherwise lose its old rows; the next rewrite finishes the swap.
-        Returns the number of `changes`.
+        Set `may_empty` if a partition can lose all its rows. Returns the number of `changes`.
         """
         self._apply_staged()
         touched = partition_sizes(changes, self.partition)
@@ -83,6 +85,8 @@ class PartitionedTable:
             content = merged(self.read(touched)).select(*self.schema.names)
             content.write.parquet(self._staging, mode="overwrite")
             self._apply_staged()
+            if may_empty:
+                self._clear(touched.keys() - partition_sizes(self._staged(), self.partition))
         return sum(touched.values())
 
     @property
@@ -92,9 +96,17 @@ class PartitionedTable:
     def _apply_staged(self) -> None:
         applied = f"{self._staging}/_APPLIED"
         if paths.is_complete(self.spark, self._staging) and not paths.exists(self.spark, applied):
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staging))
+            self.replace_partitions(self._staged())
             paths.touch(self.spark, applied)
 
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staging)
+
+    def _clear(self, partitions: Iterable[Partition]) -> None:
+        nothing = empty_table(self.spark, self.schema).drop(self.partition)
+        for value in partitions:
+            nothing.write.parquet(f"{self.path}/{_folder(self.partition, value)}", mode="overwrite")
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -130,6 +142,10 @@ class BatchLog:
         return [None if value == _NULL_FOLDER else value for value in values]
 
 
+def _folder(partition: str, value: Partition) -> str:
+    return f"{partition}={_NULL_FOLDER if value is None else value}"
+
+
 def _read(
     spark: SparkSession,
     path: str,
@@ -141,7 +157,7 @@ def _read(
     if values is None:
         folders = [path] if present else []
     else:
-        wanted = {f"{partition}={_NULL_FOLDER if value is None else value}" for value in values}
+        wanted = {_folder(partition, value) for value in values}
         folders = [f"{path}/{name}" for name in sorted(wanted & present)]
     if not folders:
         return empty_table(spark, columns)

@@ -1,5 +1,7 @@
 """Whole tables as Parquet or as folders of CSV files with headers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -85,6 +87,22 @@ def store(rows: DataFrame, location: str, format: str = "parquet") -> DataFrame:
     return read_table(rows.sparkSession, location, rows.schema, format)
 
 
+def store_once(
+    spark: SparkSession, location: str, schema: StructType, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The Parquet table at `location`, first written from `compute()` unless it is complete."""
+    if not paths.is_complete(spark, location):
+        write_table(compute().select(*schema.names), location, "parquet")
+    return read_table(spark, location, schema, "parquet")
+
+
+def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The Parquet table at `location`; no rows if it was never written."""
+    if not paths.exists(spark, location):
+        return empty_table(spark, schema)
+    return read_table(spark, location, schema, "parquet")
+
+
 def _is_csv(format: str) -> bool:
     if format not in FORMATS:
         raise ValueError(f"Unknown format {format!r}; use one of {FORMATS}")
