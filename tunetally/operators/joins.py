@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,14 @@ def lookup(
     return salted_join(facts, dimension, key, hot_keys(profile, key), how)
 
 
+def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """An inner `lookup` for iterations: it measures `facts` once, for any number of dimensions."""
+    if is_small(facts):
+        return lambda dimension: facts.join(dimension, key)
+    hot = hot_keys(facts, key)
+    return lambda dimension: salted_join(facts, dimension, key, hot, "inner")
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence, how: str = "left"
 ) -> DataFrame:

@@ -47,3 +47,8 @@ def number_rows(
     return join_null_safe(ordered, shifts, [*group, "_range"]).select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias(name)
     )
+
+
+def with_ordered_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a compact bigint id that sorts like the unique `key`. The ids are stored, so they hold."""
+    return materialize(rows.orderBy(key).withColumn(name, F.monotonically_increasing_id()), "ids")
