@@ -22,7 +22,7 @@ from tunetally.operators.plays import complete
 from tunetally.operators.ranking import number_rows, top_k, with_ordered_ids
 from tunetally.schemas import INT, LONG
 from tunetally.scratch import materialize
-from tunetally.session import task_count
+from tunetally.sizing import task_count
 
 _WORD = 64
 _PAIR = ["a", "b", "audience_a", "audience_b"]

@@ -44,3 +44,8 @@ def key_of_path(path: Column) -> Column:
 def path_in_bucket(bucket: Column, key: Column) -> Column:
     """Where an object lies in a location that has one folder per bucket."""
     return path_of_key(F.concat(F.url_encode(bucket), F.lit("/"), key))
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -1,9 +1,12 @@
 """Adding song and user details to listens."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tunetally.functions.text import named
 from tunetally.operators.joins import lookup
 from tunetally.schemas import SONG_DETAILS, USER_DETAILS
+from tunetally.sizing import is_small
 
 # The placeholder for missing details, and the only columns that get it.
 UNKNOWN = "Unknown"
@@ -32,7 +35,7 @@ def with_users(listens: DataFrame, users: DataFrame, profile: DataFrame | None =
 
 def fill_unknown(rows: DataFrame) -> DataFrame:
     """Put the placeholder where artists or album are missing."""
-    return rows.fillna(dict.fromkeys(FILLED_COLUMNS, UNKNOWN))
+    return rows.withColumns({name: F.coalesce(name, F.lit(UNKNOWN)) for name in FILLED_COLUMNS})
 
 
 def enrich(
@@ -43,11 +46,20 @@ def enrich(
     `listens` can be a stream; `profile` is then past listens that show which ids are hot.
     """
     profile = listens if profile is None else profile
+    songs, users = _narrowed(songs, listens, "track_id"), _narrowed(users, listens, "user_id")
     return fill_unknown(with_users(with_songs(listens, songs, profile), users, profile))
 
 
+def _narrowed(table: DataFrame, listens: DataFrame, key: str) -> DataFrame:
+    """For a small batch, only the rows it refers to, so that a large table isn't shuffled whole."""
+    if listens.isStreaming or is_small(table) or not is_small(listens):
+        return table
+    return table.join(listens.select(key), key, "left_semi")
+
+
 def _with_details(
     listens: DataFrame, details: DataFrame, key: str, profile: DataFrame | None
 ) -> DataFrame:
     added = [name for name in details.columns if name != key]
-    return lookup(listens, details, key, profile=profile).select(*listens.columns, *added)
+    joined = lookup(listens, details, key, profile=profile)
+    return joined.select(*map(named, listens.columns), *added)

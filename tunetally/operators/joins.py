@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.session import task_count
+from tunetally.sizing import estimated_bytes, is_small, task_count
 
 # A key is hot if it has at least one row in this many, so there are at most this many hot keys.
 HOT_KEY_RATIO = 1000
@@ -22,13 +22,14 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to `dimension` on `key`, whatever the dimension's size and the key's skew.
 
-    While a side is within the session's broadcast threshold, this is a plain join, and Spark
-    broadcasts the dimension. Beyond that, the hot keys are salted. They are measured on `profile`:
-    the facts themselves, unless a table with a similar mix of keys is cheaper to scan. A stream
-    can't be measured and needs a `profile` to be salted.
+    While either side is within the session's broadcast threshold, this is a plain join, in which
+    Spark broadcasts a small dimension. If both sides are larger, the hot keys are salted.
+
+    Hot keys are measured on `profile`: the facts themselves, unless a table of similar size and
+    keys is cheaper to scan. A stream can't be measured and needs a `profile` to be salted.
     """
     profile = facts if profile is None else profile
-    if profile.isStreaming or is_small(dimension) or (is_small(profile) and not facts.isStreaming):
+    if profile.isStreaming or is_small(dimension) or (not facts.isStreaming and is_small(profile)):
         return facts.join(dimension, key, how)
     return salted_join(facts, dimension, key, hot_keys(profile, key), how)
 
@@ -59,19 +60,13 @@ def salted_join(
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The non-null values of `key` that hold a noticeable share of `rows`."""
-    fraction = min(1.0, max(1e-4, _PROFILE_BYTES / max(_estimated_bytes(rows), 1)))
+    fraction = min(1.0, max(1e-4, _PROFILE_BYTES / max(estimated_bytes(rows), 1)))
     counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("rows"))
     # The rollup's grand total sorts first, and the null key may take one more place.
     top = counts.orderBy(F.desc("rows")).limit(HOT_KEY_RATIO + 2).collect()
     return [value for value, n in top if value is not None and n * HOT_KEY_RATIO >= top[0]["rows"]]
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -82,7 +77,3 @@ def join_null_safe(
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in theirs.items()})
     return joined.drop(*theirs.values())
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

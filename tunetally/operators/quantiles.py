@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.times import floor_div
 from tunetally.operators.joins import join_null_safe
+from tunetally.sizing import measured
 
 
 def exact_percentiles(
@@ -44,7 +45,7 @@ def exact_percentiles(
     reached = F.sum("count").over(Window.partitionBy(*group, "percent").orderBy(value))
     found = [F.min(F.when(F.col("percent") == p, F.col(value))).alias(n) for n, p in percents.items()]
     return (
-        join_null_safe(banded, targets, [*group, "band"])
+        join_null_safe(banded, measured(targets), [*group, "band"])
         .withColumn("reached", reached)
         .where("reached >= place")
         .groupBy(*group)

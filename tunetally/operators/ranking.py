@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.joins import join_null_safe
 from tunetally.scratch import materialize
+from tunetally.sizing import measured
 
 
 def top_k(
@@ -43,7 +44,7 @@ def number_rows(
     )
     through_range = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
     shift = through_range - F.col("_size") - F.col("_first") + 1
-    shifts = ranges.select(*group, "_range", shift.alias("_shift"))
+    shifts = measured(ranges.select(*group, "_range", shift.alias("_shift")))
     return join_null_safe(ordered, shifts, [*group, "_range"]).select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias(name)
     )

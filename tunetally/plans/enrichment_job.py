@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tunetally.operators.enrichment import enrich
-from tunetally.schemas import LISTENS, SONG_DETAILS, USER_DETAILS
+from tunetally.schemas import EVENT, LISTENS, SONG_DETAILS, USER_DETAILS
+from tunetally.sizing import across_all_cores
 from tunetally.sources import paths
 from tunetally.sources.tables import read_input, store
 
@@ -17,15 +18,18 @@ def run_enrichment(
     output: str,
     input_format: str = "csv",
     output_format: str = "csv",
-    listen_schema: StructType = LISTENS,
+    listen_schema: StructType | None = None,
 ) -> DataFrame:
     """Replace `output` with the enriched listens and return the stored rows. Any failure raises.
 
-    Every column that `listen_schema` declares passes through, so add senders' extras to it.
+    The columns of `listen_schema` pass through. By default those are the history's columns for a
+    Parquet table, and for CSV the three required ones and, as text, whatever else the files have.
     """
     paths.require_apart(spark, output, [listens, songs, users])
+    declared = listen_schema or (EVENT if input_format == "csv" else LISTENS)
+    events = read_input(spark, listens, declared, input_format, extras=listen_schema is None)
     enriched = enrich(
-        read_input(spark, listens, listen_schema, input_format),
+        across_all_cores(events),
         read_input(spark, songs, SONG_DETAILS, input_format),
         read_input(spark, users, USER_DETAILS, input_format),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunetally.operators.notifications import DEAD_LETTERS, dead_letters
 from tunetally.operators.validation import checked_records, read_valid_listens, with_verdict
 from tunetally.schemas import DATE, LANDED_LISTENS, schema
-from tunetally.scratch import materialize
+from tunetally.scratch import cached, materialize
 from tunetally.sources import csv_files
 from tunetally.sources.partitioned import PartitionedTable
 from tunetally.sources.tables import store
@@ -14,7 +14,7 @@ from tunetally.sources.tables import store
 
 def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of every valid listen file below `folder`, with its `object_key`."""
-    files = csv_files.with_headers(csv_files.find_files(spark, folder), folder)
+    folder, files = csv_files.find_files(spark, folder)
     return read_valid_listens(with_verdict(files), folder, keep=["object_key"])
 
 
@@ -22,7 +22,8 @@ def store_dead_letters(messages: DataFrame, rejects: str) -> DataFrame:
     """Put the bad `messages` into the table at `rejects`, once each, and return that table."""
     table = PartitionedTable(messages.sparkSession, rejects, schema(DEAD_LETTERS, day=DATE))
     letters = dead_letters(messages).withColumn("day", F.col("sent_at").cast(DATE))
-    table.upsert(materialize(letters, "dead-letters"), ["message_id"])
+    with cached(letters):
+        table.upsert(letters, ["message_id"])
     return table.read().drop("day")
 
 

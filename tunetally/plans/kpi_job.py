@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.functions.times import floor_div
 from tunetally.operators.kpis import ENRICHED_VIEW, chart_with_stats
 from tunetally.plans.results import GENRE_STATS, RESULTS, TOP_SONGS, Result
-from tunetally.schemas import EVENT, LONG, SONG_DETAILS, USER_DETAILS, schema
+from tunetally.schemas import EVENT, INT, LONG, SONG_DETAILS, USER_DETAILS, schema
 from tunetally.scratch import materialize
 from tunetally.sources import paths
 from tunetally.sources.partitioned import PartitionedTable
@@ -48,35 +47,36 @@ def read_result(spark: SparkSession, output: str, result: Result) -> DataFrame:
 class PerFileResults:
     """Both results for each delivered file on its own, in two tables below `folder`.
 
-    A folder per file would mean millions of tiny files, so consecutive files share a partition.
+    A folder per file would mean millions of tiny files, so files are hashed to `shards`
+    partitions. That number must stay the same for the life of the folder.
     """
 
-    FILES_PER_PARTITION = 256
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, shards: int = 16):
+        self._spark = spark
+        self._shard = F.pmod(F.hash(F.col("file_no").cast(LONG)), F.lit(shards))
         self._tables = {
             result.name: PartitionedTable(
                 spark,
                 f"{folder}/{result.name}",
-                schema(schema(file_no=LONG), result.schema, file_group=LONG),
-                partition="file_group",
+                schema(schema(file_no=LONG), result.schema, shard=INT),
+                partition="shard",
             )
             for result in RESULTS
         }
 
     def update(self, enriched: DataFrame) -> None:
         """Replace the results of the files in `enriched`, and of no others."""
-        group = floor_div(F.col("file_no"), self.FILES_PER_PARTITION)
         for result in RESULTS:
-            rows = result.from_enriched(enriched, ["file_no"]).withColumn("file_group", group)
+            rows = result.from_enriched(enriched, ["file_no"]).withColumn("shard", self._shard)
             self._tables[result.name].replace_groups(materialize(rows, result.name), ["file_no"])
 
     def read_file(self, result: Result, file_no: int) -> DataFrame:
-        """One file's rows of one result. Only that file's partition is opened."""
-        rows = self._tables[result.name].read([str(file_no // self.FILES_PER_PARTITION)])
-        return rows.where(F.col("file_no") == file_no).drop("file_group")
+        """One file's rows of one result. Only that file's shard is opened."""
+        wanted = self._spark.range(file_no, file_no + 1).toDF("file_no")
+        rows = self._tables[result.name].read([str(wanted.select(self._shard).first()[0])])
+        return rows.where(F.col("file_no") == file_no).drop("shard")
 
     def read(self) -> DataFrame:
         """Every file's top songs, beside its genre statistics."""
-        top, stats = (self._tables[r.name].read().drop("file_group") for r in (TOP_SONGS, GENRE_STATS))
+        top, stats = (self._tables[r.name].read().drop("shard") for r in (TOP_SONGS, GENRE_STATS))
         return chart_with_stats(top, stats, ["file_no"])

@@ -13,6 +13,7 @@ from tunetally.operators.plays import complete
 from tunetally.operators.ranking import number_rows, top_k
 from tunetally.schemas import EVENT, INT
 from tunetally.scratch import materialize
+from tunetally.sizing import measured
 
 
 def song_daily_stats(enriched: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def song_daily_stats(enriched: DataFrame) -> DataFrame:
         )
     )
     ranked = rank_songs(titles)
-    totals = ranked.groupBy(*DAY_GENRE).agg(F.sum("play_count").alias("genre_plays"))
+    totals = measured(ranked.groupBy(*DAY_GENRE).agg(F.sum("play_count").alias("genre_plays")))
     share = (F.col("play_count") / F.col("genre_plays")).alias("genre_share")
     return join_null_safe(ranked, totals, DAY_GENRE).select(*titles.columns, share, "rank")
 

@@ -10,6 +10,7 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,19 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for a few actions. Their lineage stays, so lost blocks are computed again.
+
+    Streams use this instead of `materialize`, whose tables would pile up for as long as they run.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _make_own_folder(spark: SparkSession, root: str) -> str:
     filesystem, folder = paths.resolve(spark, f"{root}/tunetally-{uuid.uuid4().hex}")
     if filesystem.exists(folder) or not filesystem.mkdirs(folder):

@@ -2,22 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+# No result depends on these. Master, sizing and `spark.checkpoint.dir` come from the cluster.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "tunetally") -> SparkSession:
-    """The application's session. Master, sizing and `spark.checkpoint.dir` come from the cluster."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
 
-
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose input rows are tiny compared with the work that each one starts.
-
-    Adaptive execution sizes a stage by its input bytes and would run such a stage in one task.
-    """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def session_builder(app_name: str = "tunetally") -> SparkSession.Builder:
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)

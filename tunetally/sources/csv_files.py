@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tunetally.functions import csv_text
 from tunetally.functions.casts import parse_as
@@ -21,13 +21,20 @@ from tunetally.schemas import LONG, TEXT
 from tunetally.sources import objects, paths
 
 BLOCK_BYTES = 4 << 20
+MAX_COLUMNS = 1000
 
 
-def find_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path` and `object_key` of all files in a folder and its subfolders."""
-    if not paths.exists(spark, folder):
-        raise FileNotFoundError(f"No such folder: {folder}")
-    return objects.list_files(spark, folder).withColumn("object_key", key_of_path(F.col("path")))
+def find_files(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
+    """The folder and the probed files, with `object_key`, of one file or of a whole folder tree."""
+    if not paths.exists(spark, location):
+        raise FileNotFoundError(f"No such file or folder: {location}")
+    if paths.is_file(spark, location):
+        file = paths.resolve(spark, location)[1]
+        folder = file.getParent().toString()
+        files = spark.range(1).select(F.lit(file.getName()).alias("path"))
+    else:
+        folder, files = location, objects.list_files(spark, location)
+    return folder, with_headers(files.withColumn("object_key", key_of_path(F.col("path"))), folder)
 
 
 def with_headers(files: DataFrame, folder: str) -> DataFrame:
@@ -36,6 +43,20 @@ def with_headers(files: DataFrame, folder: str) -> DataFrame:
     return probed.withColumn("header", csv_text.names(F.col("first_line"))).drop("first_line")
 
 
+def with_extra_columns(declared: StructType, files: DataFrame) -> StructType:
+    """`declared`, then as text the other columns of the `files` that have all the declared ones.
+
+    Spark ignores case in column names, so names that differ only in case are refused.
+    """
+    missing = F.array_except(F.lit(declared.names), "header")
+    others = F.explode(F.array_except("header", F.lit([*declared.names, ""])))
+    found = files.where(F.size(missing) == 0).select(others).distinct().take(MAX_COLUMNS + 1)
+    names = declared.names + sorted(name for (name,) in found)
+    if len(found) > MAX_COLUMNS or len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"Too many or ambiguous columns; declare a schema instead: {names[:50]}")
+    return StructType([*declared, *(StructField(name, TEXT) for name in names[len(declared) :])])
+
+
 def read_blocks(
     files: DataFrame, folder: str, numbered: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -78,7 +99,7 @@ def parse_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = (
     name `raw_line`, `surplus_fields` (negative if fields are lacking) and, for numbered blocks,
     `record_no`.
     """
-    positions = {f"_at_{name}": _position(name) for name in schema.names}
+    positions = {f"_at_{index}": _position(name) for index, name in enumerate(schema.names)}
     lines = blocks.withColumns({**positions, "_width": F.size("header")}).select(
         "*", F.posexplode_outer("lines").alias("_line_no", "raw_line")
     )
@@ -93,23 +114,16 @@ def parse_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = (
     if "record_no" in keep:
         records = records.withColumn("record_no", F.col("records_before") + F.col("_line_no") + 1)
     values = [
-        parse_as(F.nullif(F.col(f"_at_{field.name}"), F.lit("")), field.dataType).alias(field.name)
-        for field in schema
+        parse_as(F.nullif(F.col(text), F.lit("")), field.dataType).alias(field.name)
+        for text, field in zip(positions, schema)
     ]
     return records.select(*keep, *values)
 
 
-def read_csv(
-    spark: SparkSession, location: str, schema: StructType, keep: Sequence[str] = ()
-) -> DataFrame:
-    """All records of one CSV file, or of all files below a folder, typed by `schema`."""
-    if paths.is_file(spark, location):
-        file = paths.resolve(spark, location)[1]
-        folder, name = file.getParent().toString(), F.lit(file.getName())
-        files = spark.range(1).select(name.alias("path"), name.alias("object_key"))
-    else:
-        folder, files = location, find_files(spark, location)
-    return parse_records(read_blocks(with_headers(files, folder), folder), schema, keep)
+def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The records of one CSV file, or of all readable files below a folder, typed by `schema`."""
+    folder, files = find_files(spark, location)
+    return parse_records(read_blocks(files, folder), schema)
 
 
 def _with_lines(ranges: DataFrame, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import MapType
 
 from tunetally.schemas import TEXT, schema
-from tunetally.session import task_count
+from tunetally.sizing import task_count
 from tunetally.sources.objects import open_filesystem
 
 # The task-side code below travels with each job, so executors need no copy of the package.

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from tunetally.schemas import BYTES, LONG, TEXT, TIME, schema
-from tunetally.session import task_count
+from tunetally.sizing import task_count
 from tunetally.sources import paths
 
 # The task-side code below travels with each job, so executors need no copy of the package.

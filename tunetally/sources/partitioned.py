@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tunetally.operators.joins import join_null_safe
 from tunetally.operators.ranking import latest
 from tunetally.schemas import LONG, TEXT, schema
+from tunetally.sizing import is_small
 from tunetally.sources import paths
 from tunetally.sources.tables import empty_table
 
@@ -81,12 +82,14 @@ class PartitionedTable:
         """
         self._apply_staged()
         touched = partition_sizes(changes, self.partition)
-        if touched:
-            content = merged(self.read(touched)).select(*self.schema.names)
+        content = merged(self.read(touched)).select(*self.schema.names)
+        if _existing_folders(self.spark, self.path, self.partition, touched):
             content.write.parquet(self._staging, mode="overwrite")
             self._apply_staged()
             if may_empty:
                 self._clear(touched.keys() - partition_sizes(self._staged(), self.partition))
+        elif touched:
+            self.replace_partitions(content)
         return sum(touched.values())
 
     @property
@@ -146,6 +149,16 @@ def _folder(partition: str, value: Partition) -> str:
     return f"{partition}={_NULL_FOLDER if value is None else value}"
 
 
+def _existing_folders(
+    spark: SparkSession, path: str, partition: str, values: Iterable[Partition] | None
+) -> list[str]:
+    present = {name for name in paths.child_names(spark, path) if name.startswith(f"{partition}=")}
+    if values is None:
+        return [path] if present else []
+    wanted = {_folder(partition, value) for value in values}
+    return [f"{path}/{name}" for name in sorted(wanted & present)]
+
+
 def _read(
     spark: SparkSession,
     path: str,
@@ -153,12 +166,7 @@ def _read(
     partition: str,
     values: Iterable[Partition] | None,
 ) -> DataFrame:
-    present = {name for name in paths.child_names(spark, path) if name.startswith(f"{partition}=")}
-    if values is None:
-        folders = [path] if present else []
-    else:
-        wanted = {_folder(partition, value) for value in values}
-        folders = [f"{path}/{name}" for name in sorted(wanted & present)]
+    folders = _existing_folders(spark, path, partition, values)
     if not folders:
         return empty_table(spark, columns)
     reader = spark.read.schema(columns).option("basePath", path)
@@ -166,9 +174,11 @@ def _read(
 
 
 def _overwrite(rows: DataFrame, path: str, partition_columns: list[str]) -> None:
-    """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-    (
-        rows.hint("rebalance", partition_columns[0])
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=partition_columns)
-    )
+    """Write one file for a small partition, and split a large one over many tasks.
+
+    Rebalancing does both, but would leave the many files of a small write to a single task.
+    """
+    cores, partition = rows.sparkSession.sparkContext.defaultParallelism, partition_columns[0]
+    rows = rows.repartition(cores, partition) if is_small(rows) else rows.hint("rebalance", partition)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_columns)

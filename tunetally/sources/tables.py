@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunetally.functions.casts import as_text
+from tunetally.functions.text import named
 from tunetally.scratch import materialize
 from tunetally.sources import csv_files, paths
 
@@ -38,20 +39,29 @@ def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(absent).select(*schema.names)
 
 
-def read_input(spark: SparkSession, location: str, schema: StructType, format: str) -> DataFrame:
+def read_input(
+    spark: SparkSession, location: str, schema: StructType, format: str, extras: bool = False
+) -> DataFrame:
     """An input that others deliver: a Parquet table, or CSV files with any mix of headers.
 
-    CSV is parsed once into a working table, so that joins can be planned by its true size.
+    With `extras`, CSV columns beyond the `schema` are kept as text. A file that can't be read is
+    an error. CSV is parsed once into a working table, so that joins know its true size.
     """
-    if _is_csv(format):
-        return materialize(csv_files.read_csv(spark, location, schema), "input")
-    return spark.read.schema(schema).parquet(location)
+    if not _is_csv(format):
+        return spark.read.schema(schema).parquet(location)
+    folder, files = csv_files.find_files(spark, location)
+    files = materialize(files, "files")
+    if unreadable := files.where(F.col("size_bytes").isNull()).first():
+        raise OSError(f"Cannot read {unreadable.path} in {folder}")
+    schema = csv_files.with_extra_columns(schema, files) if extras else schema
+    records = csv_files.parse_records(csv_files.read_blocks(files, folder), schema)
+    return materialize(records, "input")
 
 
 def write_table(rows: DataFrame, location: str, format: str) -> None:
     """Replace the table at `location`. Sorted rows stay sorted across the files, taken by name."""
     if _is_csv(format):
-        text = [as_text(F.col(each.name), each.dataType).alias(each.name) for each in rows.schema]
+        text = [as_text(named(each.name), each.dataType).alias(each.name) for each in rows.schema]
         writer = rows.select(*text).write.option("maxRecordsPerFile", _RECORDS_PER_CSV_FILE)
         writer.csv(location, mode="overwrite", lineSep="\n", **_DIALECT)
     else:
@@ -78,7 +88,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType, format: s
         **selection,
         **_DIALECT,
     )
-    return text.select(*[F.col(each.name).try_cast(each.dataType) for each in schema])
+    return text.select(*[named(each.name).try_cast(each.dataType) for each in schema])
 
 
 def store(rows: DataFrame, location: str, format: str = "parquet") -> DataFrame:

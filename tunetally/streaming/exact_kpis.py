@@ -15,17 +15,9 @@ from tunetally.operators.kpis import DAY_GENRE, TALLIES, tally, with_day
 from tunetally.plans.results import RESULTS
 from tunetally.plans.serving import BY_FILE_NUMBER, ServingTables
 from tunetally.schemas import DATE, EVENT, FLAG, LISTENS, LONG, TEXT, schema
+from tunetally.scratch import cached
 from tunetally.sources.partitioned import BatchLog, PartitionedTable
-from tunetally.streaming.job import StreamJob, cached
-
-
-class EnrichingJob(StreamJob):
-    """A job over a stream of listens and static song and user tables."""
-
-    def __init__(self, songs: DataFrame, users: DataFrame, folder: str):
-        super().__init__(songs.sparkSession, folder)
-        self.songs = songs
-        self.users = users
+from tunetally.streaming.job import EnrichingJob
 
 
 class CumulativeKpis(EnrichingJob):

@@ -1,8 +1,6 @@
 """What all streaming jobs share: a folder with their progress and tables, and how they run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,11 +49,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the several actions of one batch."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+class EnrichingJob(StreamJob):
+    """A job over a stream of listens and static song and user tables."""
+
+    def __init__(self, songs: DataFrame, users: DataFrame, folder: str):
+        super().__init__(songs.sparkSession, folder)
+        self.songs = songs
+        self.users = users

@@ -1,17 +1,23 @@
 """Picking up CSV files as they land, without any notification."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunetally.functions.text import key_of_path
 from tunetally.operators.enrichment import enrich
 from tunetally.operators.manifest import ARCHIVED
 from tunetally.operators.validation import VERDICT, read_valid_listens, with_verdict
 from tunetally.schemas import LANDED_LISTENS, LONG, SONG_DETAILS, TEXT, USER_DETAILS, schema
+from tunetally.scratch import cached
 from tunetally.sources import csv_files, objects, paths
 from tunetally.sources.tables import read_or_empty, store_once
-from tunetally.streaming.exact_kpis import EnrichingJob
-from tunetally.streaming.job import cached
+from tunetally.streaming.job import EnrichingJob
+
+log = logging.getLogger(__name__)
 
 _KEY = schema(object_key=TEXT)
 _FILES = schema(_KEY, VERDICT)
@@ -52,17 +58,14 @@ class LandingIngest(EnrichingJob):
         return stream.select(below_landing.alias("path")).where(~F.col("path").rlike(_HIDDEN_PATH))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        def step(table: str, columns, compute) -> DataFrame:
-            return store_once(self.spark, f"{self.folder}/{table}/batch={batch_id}", columns, compute)
+        def step(table: str, columns: StructType, compute: Callable[[], DataFrame]) -> DataFrame:
+            location = f"{self.folder}/{table}/batch={batch_id}"
+            return store_once(self.spark, location, columns, compute)
 
-        arrived = batch.withColumn("object_key", key_of_path(F.col("path")))
-        files = step("files", _FILES, lambda: with_verdict(csv_files.with_headers(arrived, self._landing)))
-        with cached(read_valid_listens(files, self._landing, ["object_key"])) as listens:
-            step("enriched", _ENRICHED, lambda: enrich(listens, self.songs, self.users))
-        moves = files.where(F.col("size_bytes").isNotNull()).select(
-            "object_key", "path", F.concat(F.lit(f"{ARCHIVED}/"), "path").alias("target_path")
-        )
-        step("moves", _MOVES, lambda: objects.move_files(moves, self._landing, self._archive))
+        files = step("files", _FILES, lambda: self._validate(batch))
+        with cached(read_valid_listens(files, self._landing, _KEY.names)) as listens:
+            step("enriched", _ENRICHED, lambda: self._enrich(listens))
+        step("moves", _MOVES, lambda: self._move(files))
 
     def sweep(self) -> None:
         """Take the files that the stream can't see: empty ones, and those with a hidden name.
@@ -86,5 +89,20 @@ class LandingIngest(EnrichingJob):
         """Where each file was archived, or the `error` that kept it in the landing folder."""
         return self._table("moves", _MOVES)
 
-    def _table(self, name: str, columns) -> DataFrame:
+    def _validate(self, arrived: DataFrame) -> DataFrame:
+        files = arrived.withColumn("object_key", key_of_path(F.col("path")))
+        return with_verdict(csv_files.with_headers(files, self._landing))
+
+    def _enrich(self, listens: DataFrame) -> DataFrame:
+        """Counting fills the cache, so that the joins are planned by the batch's true size."""
+        log.info("Enriching %d listens", listens.count())
+        return enrich(listens, self.songs, self.users)
+
+    def _move(self, files: DataFrame) -> DataFrame:
+        moves = files.where(F.col("size_bytes").isNotNull()).select(
+            "object_key", "path", F.concat(F.lit(f"{ARCHIVED}/"), "path").alias("target_path")
+        )
+        return objects.move_files(moves, self._landing, self._archive)
+
+    def _table(self, name: str, columns: StructType) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/{name}", columns).select(*columns.names)

@@ -13,9 +13,9 @@ from tunetally.functions.times import day_of
 from tunetally.operators.enrichment import enrich
 from tunetally.operators.kpis import DAY_GENRE, with_day
 from tunetally.schemas import DATE, LONG, TEXT, TIME, schema
+from tunetally.scratch import cached
 from tunetally.sources.partitioned import PartitionedTable
-from tunetally.streaming.exact_kpis import EnrichingJob
-from tunetally.streaming.job import cached
+from tunetally.streaming.job import EnrichingJob
 
 _MEASURES = schema(track_genre=TEXT, listen_count=LONG, total_listen_time=LONG)
 

@@ -12,7 +12,8 @@ from tunetally.scratch import new_folder
 from tunetally.sources.dataset import Dataset
 from tunetally.sources.snapshots import restore_folder
 from tunetally.streaming.events import UniqueEvents
-from tunetally.streaming.exact_kpis import CumulativeKpis, DailyClose, EnrichingJob, PerFileKpis
+from tunetally.streaming.exact_kpis import CumulativeKpis, DailyClose, PerFileKpis
+from tunetally.streaming.job import EnrichingJob
 from tunetally.streaming.landing import LandingIngest
 from tunetally.streaming.live_stats import ApproxGenreStats, GenreWindows
 from tunetally.streaming.notifications import LiveManifest
