@@ -1,13 +1,11 @@
-"""Views of the song catalogue, and merging newer exports into it."""
+"""Views of the song catalogue, and merging newer exports into it or into the user table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.text import artist_names
-from tunetally.operators.enrichment import clean_songs
 from tunetally.operators.joins import lookup
 from tunetally.operators.ranking import latest
-from tunetally.schemas import SONG_DETAILS
 
 # The columns that put export files in order.
 EXPORT_ORDER = ["modified_at", "object_key"]
@@ -34,26 +32,23 @@ def track_artists(songs: DataFrame) -> DataFrame:
     return _listed(songs).select("track_id", credited).distinct()
 
 
-def merge_songs(catalog: DataFrame, exported: DataFrame) -> DataFrame:
-    """The catalogue after newer `exported` records, with the `origin` of each row.
+def merge_exports(old: DataFrame, exported: DataFrame, key: str) -> DataFrame:
+    """A cleaned song or user table after newer `exported` records, with each row's `origin`.
 
-    A track is replaced as a whole by its rows in the last file that lists it. Merging row by row
-    would mix old and new genres of a track that has several.
+    An id is replaced as a whole by its rows in the last file that lists it. Merging row by row
+    would mix the old and new genres of a track that has several.
     """
-    old = clean_songs(catalog)
-    exported = _listed(exported).select(*SONG_DETAILS.names, *EXPORT_ORDER).distinct()
-    last_files = latest(exported.select("track_id", *EXPORT_ORDER), ["track_id"], EXPORT_ORDER)
-    known = old.select("track_id", F.lit("replaced").alias("origin")).distinct()
+    listed = exported.where(F.col(key).isNotNull()).select(*old.columns, *EXPORT_ORDER).distinct()
+    known = old.select(key, F.lit("replaced").alias("origin")).distinct()
     winners = (
-        last_files.select("track_id", F.col("object_key").alias("winning_key"))
-        .join(known, "track_id", "left")
+        latest(listed.select(key, *EXPORT_ORDER), [key], EXPORT_ORDER)
+        .select(key, F.col("object_key").alias("winning_key"))
+        .join(known, key, "left")
         .fillna({"origin": "added"})
     )
-    new = lookup(exported, winners, "track_id", "inner").where("object_key = winning_key")
-    kept = lookup(old, exported.select("track_id").distinct(), "track_id", "left_anti")
-    return new.select(*SONG_DETAILS.names, "origin").unionByName(
-        kept.withColumn("origin", F.lit("kept"))
-    )
+    new = lookup(listed, winners, key, "inner").where("object_key = winning_key")
+    kept = lookup(old, listed.select(key).distinct(), key, "left_anti")
+    return new.select(*old.columns, "origin").unionByName(kept.withColumn("origin", F.lit("kept")))
 
 
 def _listed(songs: DataFrame) -> DataFrame:

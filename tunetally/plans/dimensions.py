@@ -1,8 +1,9 @@
 """Jobs that maintain the song and user tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tunetally.operators.catalog import merge_songs
+from tunetally.operators.catalog import merge_exports
 from tunetally.operators.enrichment import clean_songs, clean_users
 from tunetally.schemas import SONG_DETAILS, USER_DETAILS
 from tunetally.sources import paths
@@ -22,16 +23,18 @@ def load_users(spark: SparkSession, exports: str, table: str) -> DataFrame:
     return store(clean_users(read_csv(spark, exports, USER_DETAILS)), table)
 
 
-class SongCatalog:
-    """The stored catalogue, as numbered versions below `folder`.
+class Catalog:
+    """A stored song or user table with the given `columns`, as numbered versions below `folder`.
 
     Readers take the newest complete version, so a merge that stops midway is never seen. Earlier
     versions stay, for restating results and for going back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: StructType, key: str):
         self._spark = spark
         self._folder = folder
+        self._columns = columns
+        self._key = key
 
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
@@ -40,17 +43,26 @@ class SongCatalog:
     def read(self, version: int | None = None) -> DataFrame:
         version = self.version() if version is None else version
         if version == 0:
-            return empty_table(self._spark, SONG_DETAILS)
-        return read_table(self._spark, self._path(version), SONG_DETAILS, "parquet")
+            return empty_table(self._spark, self._columns)
+        return read_table(self._spark, self._path(version), self._columns, "parquet")
 
-    def replace(self, songs: DataFrame) -> DataFrame:
-        """Store `songs` as the next version."""
-        return store(clean_songs(songs), self._path(self.version() + 1))
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the distinct `rows` as the next version."""
+        return store(rows.select(*self._columns.names).distinct(), self._path(self.version() + 1))
 
     def merge(self, exported: DataFrame) -> DataFrame:
         """Store the next version, with `exported` records merged in; return it with origins."""
         current = self.version()
-        return store(merge_songs(self.read(current), exported), self._path(current + 1))
+        merged = merge_exports(self.read(current), exported, self._key)
+        return store(merged, self._path(current + 1))
 
     def _path(self, version: int) -> str:
         return f"{self._folder}/version={version}"
+
+
+def song_catalog(spark: SparkSession, folder: str) -> Catalog:
+    return Catalog(spark, folder, SONG_DETAILS, "track_id")
+
+
+def user_catalog(spark: SparkSession, folder: str) -> Catalog:
+    return Catalog(spark, folder, USER_DETAILS, "user_id")

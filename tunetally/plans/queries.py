@@ -167,9 +167,17 @@ def load_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after the song export files were merged into it."""
     data = Dataset(spark, data_dir)
-    catalog = dimensions.SongCatalog(spark, new_folder(spark, "catalog"))
+    catalog = dimensions.song_catalog(spark, new_folder(spark, "songs"))
     catalog.replace(data.songs())
-    return catalog.merge(data.exported_songs())
+    return catalog.merge(data.exported("songs"))
+
+
+def merge_user_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored user table after the user export files were merged into it."""
+    data = Dataset(spark, data_dir)
+    catalog = dimensions.user_catalog(spark, new_folder(spark, "users"))
+    catalog.replace(data.users())
+    return catalog.merge(data.exported("users"))
 
 
 def backfill_enriched_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,3 @@
 -- The distinct user details in the export files.
--- uses: csv_records
-SELECT DISTINCT nullif(fields[list_position(header, 'user_id')], '') AS user_id,
-                nullif(fields[list_position(header, 'user_name')], '') AS user_name
-FROM csv_records WHERE kind = 'users'
+-- uses: exported_users
+SELECT DISTINCT user_id, user_name FROM exported_users

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.operators.catalog import merge_songs
+from tunetally.operators.catalog import merge_exports
+from tunetally.operators.enrichment import clean_songs
 from tunetally.quality import deliveries, dimensions, kpi_audits, resends
 from tunetally.scratch import materialize
 from tunetally.sources.csv_files import snapshot_blocks
@@ -53,7 +54,7 @@ def genre_stats_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_after_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published statistics that would change under the merged catalogue."""
     data = Dataset(spark, data_dir)
-    merged = materialize(merge_songs(data.songs(), data.exported_songs()), "catalog")
+    merged = materialize(merge_exports(clean_songs(data.songs()), data.exported("songs"), "track_id"))
     return kpi_audits.restated_genre_stats(data.listens(), data.songs(), merged, data.users())
 
 

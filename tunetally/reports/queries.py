@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetally.operators import kpis, sessions
-from tunetally.reports import charts, genres, listeners, sketches, tracks
+from tunetally.reports import charts, devices, genres, listeners, sketches, tracks
 from tunetally.scratch import new_folder
 from tunetally.sources.dataset import Dataset
 from tunetally.sources.tables import store
@@ -57,6 +57,11 @@ def country_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.country_genre_stats(data.enriched(), data.users())
 
 
+def device_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's plays, listeners and listening time by device."""
+    return devices.device_daily_stats(Dataset(spark, data_dir).enriched())
+
+
 def catalog_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each genre's catalogue is played, and how strongly plays gather on few tracks."""
     data = Dataset(spark, data_dir)

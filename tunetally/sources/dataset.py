@@ -46,10 +46,11 @@ class Dataset:
         """The history with song and user details."""
         return enrich(self.listens(), self.songs(), self.users())
 
-    def exported_songs(self) -> DataFrame:
-        """The records of the song export files, parsed once, each with its file's key and time."""
-        blocks = snapshot_blocks(self.catalog_files("songs"))
-        return materialize(parse_records(blocks, schemas.SONG_DETAILS, EXPORT_ORDER), "exported")
+    def exported(self, kind: str) -> DataFrame:
+        """The records of one `kind` of export files, parsed once, with their file's key and time."""
+        columns = {"songs": schemas.SONG_DETAILS, "users": schemas.USER_DETAILS}[kind]
+        blocks = snapshot_blocks(self.catalog_files(kind))
+        return materialize(parse_records(blocks, columns, EXPORT_ORDER), "exported")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -84,7 +84,6 @@ def read_table(spark: SparkSession, location: str, schema: StructType, format: s
         multiLine=True,
         nullValue=_NULL_MARKER,
         enforceSchema=False,
-        lineSep="\n",
         **selection,
         **_DIALECT,
     )
