@@ -66,7 +66,9 @@ LANDED = {
     "in_times.csv": f"{HEADER}\n2,t1,2024-06-04 11:00:00\n2,t1,2024-06-04 11:00:00\n",
     "in/a b=1.txt": f"\ufeff\r\n\n{HEADER}\r\n\r\n3,t3,2024-06-04 12:00:00\r\n",
     "in/é+%41.csv": 'listen_time,"playlist",user_id,user_id,track_id\n2024-06-04,"a,""b""",4,5,t4',
-    "in/ragged.csv": f'{HEADER},device\n1\n \n,,\n"",t1,2024-06-04,\n1,t1,2024-06-04,tv,x\n{HEADER}',
+    "in/ragged.csv": "\n".join(
+        [f"{HEADER},device", "1", " ", ",,", '"",t1,2024-06-04,', "1,t1,2024-06-04,tv,x", HEADER]
+    ),
     "in/_hidden.csv": f"{HEADER}\n1,t5,2024-06-05",
     ".dot/10:30 [1]*.csv.gz": f"{HEADER}\n1,t9,2024-06-05",
     "in/10:45 {a,b}.csv": f"{HEADER}\n1,t9,2024-06-05",
@@ -117,7 +119,12 @@ EXPORTS = [
     ("s/c.csv", "songs", at(days=30), "track_id,artists\nt1,Older\nt8,Newer\n"),
     ("s/empty.csv", "songs", at(days=32), ""),
     ("s/unreadable.csv", "songs", at(days=32), None),
-    ("u/a.csv", "users", at(days=30), 'user_name,country,user_id\nNA,GH,01\nNA,SE,01\n"",,1\nX,,\n'),
+    (
+        "u/a.csv",
+        "users",
+        at(days=30),
+        'user_name,country,user_id\nNA,GH,01\nNA,SE,01\n"",,1\nX,,\n',
+    ),
     ("u/b.csv", "users", at(days=31), "user_id\n2\n1\n"),
 ]
 

@@ -57,7 +57,7 @@ def _move_nodes(graph: dict) -> dict:
             for other, weight in links.items():
                 pull[homes[other]] += weight * (other != node)
             load[homes[node]] -= strength[node]
-            gains = {home: weight * total - load[home] * strength[node] for home, weight in pull.items()}
+            gains = {home: pull[home] * total - load[home] * strength[node] for home in pull}
             best = max(gains, key=gains.get)
             load[best] += strength[node]
             moved |= best != homes[node]

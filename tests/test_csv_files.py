@@ -89,7 +89,8 @@ def test_keys_map_to_distinct_paths_inside_the_folder(spark):
 
 def test_an_announced_key_cannot_reach_outside_the_landing_folder(spark, tmp_path):
     write_files(tmp_path, {"secret.csv": "user_id,track_id,listen_time\n", "landing/raw/x": ""})
-    announced = [("raw", "../../secret.csv"), ("..", "secret.csv"), ("raw", "a\0"), ("raw", "a" * 999)]
+    announced = [("raw", key) for key in ("../../secret.csv", "a\0", "a" * 999)]
+    announced.append(("..", "secret.csv"))
     verdicts = validate_files(frame(spark, FILE_ID, announced), str(tmp_path / "landing"))
     assert [row.reason for row in verdicts.collect()] == ["unreadable"] * 4
 

@@ -39,7 +39,7 @@ def test_similar_tracks_are_exact_however_broad_listeners_are_handled(
 
 
 @pytest.mark.parametrize(("threshold", "min_tracks"), [(Fraction(3, 10), 10), (Fraction(1, 2), 1)])
-def test_every_similar_pair_of_listeners_is_found(spark, broad_listeners_dir, threshold, min_tracks):
+def test_all_similar_listeners_are_found(spark, broad_listeners_dir, threshold, min_tracks):
     listens = Dataset(spark, broad_listeners_dir).listens()
     sets = defaultdict(set)
     for row in listens.collect():
@@ -72,7 +72,15 @@ def test_partners_in_large_overlapping_lineups(spark, tmp_path):
     assert_matches_definition(groups, folder, "artist_collaboration_groups")
 
 
-@pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir"])
+@pytest.fixture
+def one_hit_dir(spark, medium_dir, tmp_path) -> str:
+    """The sample listens, with a random third of them changed to one track."""
+    draw, listens = random.Random(12), Dataset(spark, medium_dir).listens().collect()
+    rows = [(user, draw.choice([track, track, "hit"]), *rest) for user, track, *rest in listens]
+    return write_dataset(tmp_path, listens=rows)
+
+
+@pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir", "one_hit_dir"])
 def test_communities_are_connected_and_nearly_as_good_as_louvains(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     edges = defined_rows(folder, "transitions")
@@ -128,12 +136,20 @@ def test_tracks_are_linked_exactly_when_they_are_one_recording(spark):
 
 
 def test_the_chart_of_recordings_adds_re_releases_and_separates_namesakes(spark, tmp_path):
-    songs = [("a", "Home", "pop", "Ann"), ("b", "Home (Edit)", "pop", "Ann"), ("c", "Home", "pop", "Bo")]
+    songs = [
+        ("a", "Home", "pop", "Ann"),
+        ("b", "Home (Edit)", "pop", "Ann"),
+        ("c", "Home", "pop", "Bo"),
+    ]
     folder = write_dataset(tmp_path, songs=songs, listens=[("1", t, at()) for t in "aabbcccx"])
     day = at().date()
     assert_same_rows(
         queries.top_recordings_per_genre(spark, folder),
-        [(day, "pop", 1, "a", "Home", 4), (day, "pop", 2, "c", "Home", 3), (day, None, 1, "x", None, 1)],
+        [
+            (day, "pop", 1, "a", "Home", 4),
+            (day, "pop", 2, "c", "Home", 3),
+            (day, None, 1, "x", None, 1),
+        ],
     )
 
 

@@ -47,7 +47,8 @@ class Site:
 
     def __init__(self, spark, folder: Path, tables):
         self.spark, self.folder, self.tables = spark, folder, tables
-        self.locations = Locations(*(str(folder / n) for n in ("landing", "out", "serving", "archive")))
+        names = ("landing", "out", "serving", "archive")
+        self.locations = Locations(*(str(folder / name) for name in names))
 
     def land(self, files: dict[str, str], first_second: int = 0) -> None:
         write_files(self.folder / "landing", files, first_second)
@@ -79,7 +80,8 @@ class Site:
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    folder = write_files(tmp_path_factory.mktemp("tables"), {"s": example.SONGS, "u": example.USERS})
+    files = {"s": example.SONGS, "u": example.USERS}
+    folder = write_files(tmp_path_factory.mktemp("tables"), files)
     return (
         read_input(spark, f"{folder}/s", schemas.SONG_DETAILS, "csv"),
         read_input(spark, f"{folder}/u", schemas.USER_DETAILS, "csv"),
@@ -153,7 +155,8 @@ def test_history_decoded_keys_and_a_separate_zone_for_rejected_files(spark, site
     workflow.scope.load_history(enrich(read_input(spark, history, schemas.EVENT, "csv"), *tables))
     workflow.run(site.queue([("m", at(), notification("a+b.csv", "bad.csv"))]))
     site.assert_served("day")
-    assert set(read_files(site.locations.archive)) == {"raw/archived/a b.csv", "raw/rejected/bad.csv"}
+    archived = set(read_files(site.locations.archive))
+    assert archived == {"raw/archived/a b.csv", "raw/rejected/bad.csv"}
 
 
 def test_output_inside_the_landing_folder_is_refused(site, tables):
@@ -161,9 +164,9 @@ def test_output_inside_the_landing_folder_is_refused(site, tables):
         Ingest(*tables, replace(site.locations, output=f"{site.locations.landing}/raw/out"))
 
 
-def test_archiving_is_repeatable_and_never_discards_bytes(spark, tmp_path):
+def test_archiving_is_repeatable_and_never_deletes_or_overwrites(spark, tmp_path):
     names = ["fresh", "copied", "clash", "blocked/x"]
-    landing = write_files(tmp_path / "landing", {f"raw/{name}": b"\xef\xbb\xbfnew" for name in names})
+    landing = write_files(tmp_path / "landing", {f"raw/{n}": b"\xef\xbb\xbfnew" for n in names})
     taken = {"copied": b"\xef\xbb\xbfnew", "clash": b"\xef\xbb\xbfold", "blocked": b"not a folder"}
     archive = write_files(tmp_path / "archive", {f"raw/archived/{k}": v for k, v in taken.items()})
     files = frame(spark, schemas.FILE_ID, [("raw", name) for name in [*names, "gone"]])
@@ -175,7 +178,7 @@ def test_archiving_is_repeatable_and_never_discards_bytes(spark, tmp_path):
             [(name, "archived", 6, True) for name in ("fresh", "copied")]
             + [(name, "skipped", None, False) for name in ("clash", "blocked/x", "gone")],
         )
-        assert set(read_files(landing)) == {"raw/clash", "raw/blocked/x"}
+        assert set(read_files(landing)) == {"raw/copied", "raw/clash", "raw/blocked/x"}
         assert read_files(f"{archive}/raw/archived") == taken | {"fresh": b"\xef\xbb\xbfnew"}
 
 

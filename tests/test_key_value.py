@@ -1,10 +1,9 @@
-"""Exporting to a key-value store. The failing stores and the client are made up for the tests."""
+"""Exporting to a key-value store. The failing stores are made up for the tests."""
 
 import json
 import sys
 import time
 from functools import partial
-from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import defined_rows
 from tunetally.plans.queries import export_to_key_value_store
-from tunetally.sources.key_value import DynamoStore, ObjectStore, WriteLimits, get_items, put_items
+from tunetally.sources.key_value import ObjectStore, WriteLimits, get_items, put_items
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -71,37 +70,3 @@ def test_a_store_that_keeps_refusing_fails_the_job(spark):
     limits = WriteLimits(attempts=2, first_backoff_seconds=0)
     with pytest.raises(PythonException, match="keeps refusing"):
         put_items(numbered_items(spark, 3), FullStore, limits).collect()
-
-
-class ClientError(Exception):
-    def __init__(self, code: str):
-        self.response = {"Error": {"Code": code}}
-
-
-class Client:
-    """Raises the given errors in turn, and after that takes one item per request."""
-
-    exceptions = SimpleNamespace(ClientError=ClientError)
-
-    def __init__(self, *errors: str):
-        self.errors, self.items = list(errors), {}
-
-    def batch_write_item(self, **request):
-        if self.errors:
-            raise ClientError(self.errors.pop(0))
-        first, *others = request["RequestItems"]["t"]
-        self.items[first["PutRequest"]["Item"]["item_key"]["S"]] = first["PutRequest"]
-        return {"UnprocessedItems": {"t": others} if others else {}}
-
-    def get_item(self, **request):
-        return self.items.get(request["Key"]["item_key"]["S"], {})
-
-
-def test_dynamo_store_retries_throttling_only():
-    items = {"a": {"title": "None", "genre": None}, "b": {}}
-    store = DynamoStore(Client("ThrottlingException"))
-    assert store.put("t", items) == ["a", "b"]
-    assert store.put("t", items) == ["b"]
-    assert (store.get("t", "a"), store.get("t", "b")) == (items["a"], None)
-    with pytest.raises(ClientError):
-        DynamoStore(Client("AccessDeniedException")).put("t", items)

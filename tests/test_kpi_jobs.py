@@ -77,13 +77,21 @@ def test_an_output_that_overlaps_an_input_is_refused(spark, tmp_path, output):
     assert (tmp_path / "listens/a.csv").exists()
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    write_files(tmp_path, {"enriched/notes.txt": "keep"})
+    with pytest.raises(FileExistsError):
+        enrich_files(spark, tmp_path, {"a.csv": example.FIRST_FILE})
+    assert read_files(tmp_path / "enriched") == {"notes.txt": b"keep"}
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_enrichment(spark, *[str(tmp_path / name) for name in "abcd"])
 
 
 def test_any_value_survives_a_csv_round_trip(spark, tmp_path):
-    texts = ["", None, " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "NA", "\0"]
+    texts = ["", None, " a ", "a,b", '"', '""', "\\", '\\"', "#", "NA"]
+    texts += ["a\nb", "a\r\nb", "\r", "\0"]
     time = datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [(text, time, date(1970, 1, 1), -(2**63), 12345678901.25, text) for text in texts]
     columns = "a STRING, time TIMESTAMP_NTZ, day DATE, whole BIGINT, average DOUBLE, z STRING"

@@ -31,13 +31,22 @@ def grouped(pairs) -> dict[object, set]:
     return groups
 
 
+def in_sequence(tracks_by_user: dict[str, str]) -> list[tuple]:
+    """Listens a minute apart, one for each letter."""
+    return [
+        (user, track, at(minutes=minute))
+        for user, tracks in tracks_by_user.items()
+        for minute, track in enumerate(tracks)
+    ]
+
+
 def pairwise_auc(scores: list[float], outcomes: list[bool]) -> float:
     scores, outcomes = np.array(scores), np.array(outcomes)
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes][None, :]).mean() + 1) / 2
 
 
 def test_recommendations(spark, data, medium_dir, tmp_path):
-    plays = [(user, track, time.date()) for user, track, time, *_ in defined_rows(data.folder, "plays")]
+    plays = [(*row[:2], row[2].date()) for row in defined_rows(data.folder, "plays")]
     cutoff = max(day for *_, day in plays) - timedelta(days=7)
     heard = grouped((user, track) for user, track, day in plays if day <= cutoff)
     later = grouped((user, track) for user, track, day in plays if day > cutoff)
@@ -75,7 +84,7 @@ def test_segments(spark, data, tmp_path):
     segments = np.array([row.segment for row in rows])
     assert set(segments) == set(range(min(8, len(np.unique(points, axis=0)))))
 
-    means = np.array([points[segments == segment].mean(axis=0) for segment in sorted(set(segments))])
+    means = np.array([points[segments == each].mean(axis=0) for each in sorted(set(segments))])
     squares = squared_distances(points, means)
     own = squares[np.arange(len(rows)), segments]
     assert [row.distance for row in rows] == pytest.approx(np.sqrt(own), abs=1e-9)
@@ -83,12 +92,13 @@ def test_segments(spark, data, tmp_path):
     assert own.sum() <= 1.25 * best_kmeans_cost(points, len(means)) + 1e-9
     for stored in spark.read.parquet(str(tmp_path / "segments")).collect():
         assert stored["size"] == (segments == stored.segment).sum()
-        assert stored.mean_share == pytest.approx(means[stored.segment, genres.index(stored.track_genre)])
+        mean = means[stored.segment, genres.index(stored.track_genre)]
+        assert stored.mean_share == pytest.approx(mean)
 
 
 def test_few_distinct_tastes_get_a_segment_each(spark, tmp_path):
     tastes = {"1": "a", "2": "aa", "3": "ab", "4": "aabb", "5": "b"}
-    listens = [(user, t, at(hours=n)) for user, tracks in tastes.items() for n, t in enumerate(tracks)]
+    listens = in_sequence(tastes)
     folder = write_dataset(tmp_path, listens=listens, songs=[("a", "A", "rock"), ("b", "B", "pop")])
     rows = queries.listener_segments(spark, folder).collect()
     members = grouped((row.segment, row.user_id) for row in rows).values()
@@ -134,7 +144,8 @@ def test_churn_beats_idle_days_and_the_stored_model_scores_later_data(spark, med
     days = grouped((row.user_id, row.listen_time.date()) for row in known)
     latest = max(map(max, days.values()))
     cutoff = latest - timedelta(days=14)
-    idle = {u: [(cutoff - d).days for d in ds if 0 <= (cutoff - d).days < 14] for u, ds in days.items()}
+    ages = {user: [(cutoff - day).days for day in active] for user, active in days.items()}
+    idle = {user: [age for age in ages[user] if 0 <= age < 14] for user in days}
 
     stored, figures = churn.train_and_evaluate(listens, str(tmp_path))
     rows = stored.collect()
@@ -150,7 +161,8 @@ def test_churn_beats_idle_days_and_the_stored_model_scores_later_data(spark, med
     assert all(0 < row.churn_probability < 1 for row in outlook)
 
     day = F.col("listen_time").cast("date")
-    blind, _ = churn.train_and_evaluate(listens.where((day <= cutoff) | (day == latest)), f"{tmp_path}/b")
+    without_outcomes = listens.where((day <= cutoff) | (day == latest))
+    blind, _ = churn.train_and_evaluate(without_outcomes, f"{tmp_path}/blind")
     blind_probabilities = dict(blind.select("user_id", "churn_probability").collect())
     assert blind_probabilities == pytest.approx({row.user_id: row[-1] for row in rows})
 
@@ -183,9 +195,9 @@ def test_forecast(spark, data, medium_dir):
 def test_the_forecast_learns_weekdays_and_ignores_a_surge_and_the_held_out_week(spark):
     counts = [30 if day % 7 == 5 else 10 for day in range(28)] + [999] * 7
     counts[24] = 500
-    rows = [(at(days=day), "rock") for day, count in enumerate(counts) for _ in range(count)]
-    enriched = frame(spark, "listen_time TIMESTAMP_NTZ, track_genre STRING", rows)
-    forecast = forecast_genre_plays(enriched, held_out_days=7).orderBy("day").collect()
+    rows = [(at(days=day).date(), "rock", count) for day, count in enumerate(counts)]
+    plays = frame(spark, "day DATE, track_genre STRING, play_count BIGINT", rows)
+    forecast = forecast_genre_plays(plays, held_out_days=7).orderBy("day").collect()
     assert [row.forecast_count for row in forecast] == pytest.approx([10, 10, 10, 10, 10, 30, 10])
 
 
@@ -208,13 +220,14 @@ def test_embeddings_predict_the_transitions_of_unseen_listeners(spark, medium_di
     )
     # The same followers in another order are equally popular, so popularity alone scores 0.5.
     shuffled = np.random.default_rng(0).permutation(steps[:, 1])
-    true, false = ((vectors[steps[:, 0]] * vectors[ids]).sum(axis=1) for ids in (steps[:, 1], shuffled))
+    origins = vectors[steps[:, 0]]
+    true, false = ((origins * vectors[ids]).sum(axis=1) for ids in (steps[:, 1], shuffled))
     assert pairwise_auc([*true, *false], [True] * len(true) + [False] * len(false)) > 0.7
 
 
 def test_every_track_gets_a_unit_vector_near_its_own_scene(spark):
     scenes = {"1": "abcab", "2": "xyzxy"}
-    listens = [(user, t, at(minutes=n)) for user, tracks in scenes.items() for n, t in enumerate(tracks)]
+    listens = in_sequence(scenes)
     listens += [("1", "lone", at(days=1)), (None, "stray", None), ("3", None, at())]
     embeddings = track_embeddings(frame(spark, schemas.LISTENS, listens), dimensions=8)
     rows = embeddings.collect()

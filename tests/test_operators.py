@@ -57,7 +57,9 @@ def test_rows_are_numbered_across_ranges(spark, all_partitions):
 @pytest.mark.parametrize("width", [timedelta(seconds=1), timedelta(minutes=7), timedelta(days=9)])
 def test_the_next_play_is_the_same_for_any_slice_width(spark, width):
     draw = random.Random(4)
-    plays = {(draw.choice("uv"), at(minutes=draw.randrange(200)), draw.choice("abc")) for _ in range(300)}
+    plays = {
+        (draw.choice("uv"), at(minutes=draw.randrange(200)), draw.choice("abc")) for _ in range(300)
+    }
     plays = sorted(plays)
     expected = [
         (user, track, time, *(after[1:] if after[0] == user else (None, None)))
@@ -76,11 +78,11 @@ def test_exact_percentiles(spark):
     draw = random.Random(5)
     groups = {n: sorted(draw.randrange(-50, 50) for _ in range(n)) for n in (1, 2, 19, 20, 21, 500)}
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    counts = [(n, v, c) for n, values in groups.items() for v, c in Counter([*values, None]).items()]
+    counts = [(n, v, c) for n in groups for v, c in Counter([*groups[n], None]).items()]
     histogram = frame(spark, "n INT, value BIGINT, count BIGINT", counts)
     assert_same_rows(
         exact_percentiles(histogram, ["n"], "value", percents, band_width=8),
-        [(n, *(v[math.ceil(p * n / 100) - 1] for p in percents.values())) for n, v in groups.items()],
+        [(n, *(groups[n][math.ceil(p * n / 100) - 1] for p in percents.values())) for n in groups],
     )
 
 

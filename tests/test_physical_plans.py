@@ -23,7 +23,9 @@ def steps(rows, name: str) -> int:
 
 @pytest.mark.parametrize("kpi", [genre_stats, top_songs_per_genre])
 @pytest.mark.parametrize("large_tables", [False, True])
-def test_kpis_read_three_listen_columns_and_run_no_python(spark, small_dir, request, kpi, large_tables):
+def test_kpis_read_three_listen_columns_and_run_no_python(
+    spark, small_dir, request, kpi, large_tables
+):
     if large_tables:
         request.getfixturevalue("no_broadcasts")
     result = kpi(Dataset(spark, small_dir).enriched())

@@ -24,20 +24,23 @@ def assert_close_counts(estimates: dict, exact: dict) -> None:
 
 
 def test_listener_rollup(spark, folder):
-    estimates = {row[:-1]: row[-1] for row in queries.approx_listener_rollup(spark, folder).collect()}
+    rows = queries.approx_listener_rollup(spark, folder).collect()
+    estimates = {row[:-1]: row[-1] for row in rows}
     exact = {row[:-1]: row[-1] for row in defined_rows(folder, "exact_listener_rollup")}
     assert_close_counts(estimates, exact)
 
 
 def test_streamed_genre_stats(spark, folder):
     estimates = {row[:-1]: row[-1] for row in stream_approx_genre_stats(spark, folder).collect()}
-    exact = {(d, g, n, time): users for d, g, n, users, time, _ in defined_rows(folder, "genre_stats")}
+    stats = defined_rows(folder, "genre_stats")
+    exact = {(day, genre, plays, time): users for day, genre, plays, users, time, _ in stats}
     assert_close_counts(estimates, exact)
 
 
 def test_a_sketch_stays_small_for_a_large_audience(spark):
     sketch = distinct_sketch("id")
-    size, estimate = spark.range(2_000_000).agg(F.length(sketch), F.hll_sketch_estimate(sketch)).first()
+    summary = spark.range(2_000_000).agg(F.length(sketch), F.hll_sketch_estimate(sketch))
+    size, estimate = summary.first()
     assert size < 9_000 and estimate == pytest.approx(2_000_000, rel=0.04)
 
 
@@ -51,13 +54,14 @@ def test_listen_time_quantiles(spark, folder):
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             first, last = bisect_left(times, estimate) + 1, bisect_right(times, estimate)
             assert first <= last
-            assert first <= math.ceil((share + 0.005) * n) and last >= math.floor((share - 0.005) * n)
+            assert first <= math.ceil((share + 0.005) * n)
+            assert last >= math.floor((share - 0.005) * n)
 
 
 def test_heavy_hitters(spark, folder):
     exact = {row[:2]: row[2:] for row in defined_rows(folder, "weekly_track_plays")}
     reported = {row[:2]: row[2:] for row in queries.heavy_hitter_tracks(spark, folder).collect()}
-    assert reported.keys() >= {key for key, (plays, total) in exact.items() if plays >= 0.005 * total}
+    assert all(key in reported for key, (plays, total) in exact.items() if plays >= 0.005 * total)
     for key, (week_plays, estimate) in reported.items():
         plays, total = exact[key]
         assert week_plays == total and plays >= 0.004 * total
@@ -65,7 +69,7 @@ def test_heavy_hitters(spark, folder):
 
 
 def test_heavy_hitters_among_far_more_tracks_than_counters(spark):
-    track = "CASE WHEN id % 1000 < 5 THEN 'in' WHEN id % 10000 > 9960 THEN 'out' ELSE string(id) END"
+    track = "if(id % 1000 < 5, 'in', if(id % 10000 > 9960, 'out', string(id)))"
     listens = spark.range(0, 1_000_000, 1, 20).selectExpr(
         f"{track} AS track_id", "TIMESTAMP_NTZ'2024-06-04' AS listen_time"
     )

@@ -85,7 +85,8 @@ def test_items_load_from_one_file_or_a_folder_and_keep_their_text(spark, tmp_pat
         tables.load({GENRE_STATS.name: f"{folder}/stats.csv", TOP_SONGS.name: f"{folder}/nothing"})
     assert tables.attributes().isEmpty()
 
-    counts = tables.load({GENRE_STATS.name: f"{folder}/stats.csv", TOP_SONGS.name: f"{folder}/songs"})
+    locations = {GENRE_STATS.name: f"{folder}/stats.csv", TOP_SONGS.name: f"{folder}/songs"}
+    counts = tables.load(locations)
     assert counts == {GENRE_STATS.name: 1, TOP_SONGS.name: 2}
     values = {(row["rank"], row.attribute): row.value for row in tables.attributes().collect()}
     assert values[None, "avg_listen_time_per_user"] == "12345678901.50000"
@@ -95,7 +96,8 @@ def test_items_load_from_one_file_or_a_folder_and_keep_their_text(spark, tmp_pat
 
 def test_a_failed_merge_leaves_the_old_catalogue_and_merging_is_repeatable(spark, tmp_path):
     catalog = song_catalog(spark, str(tmp_path))
-    catalog.replace(frame(spark, schemas.SONGS, [("a", "A", "rock"), ("a", "A", "pop"), ("b", "B")]))
+    songs = [("a", "A", "rock"), ("a", "A", "pop"), ("b", "B")]
+    catalog.replace(frame(spark, schemas.SONGS, songs))
     old = catalog.read().collect()
     columns = schema(schema(object_key=TEXT, modified_at=TIME), schemas.SONG_DETAILS)
     exported = frame(spark, columns, [("x.csv", at(), "a", "A", "jazz")])
@@ -108,7 +110,8 @@ def test_a_failed_merge_leaves_the_old_catalogue_and_merging_is_repeatable(spark
 
     for _ in range(2):
         catalog.merge(exported)
-        assert_same_rows(catalog.read().select("track_id", "track_genre"), [("a", "jazz"), ("b", None)])
+        genres = catalog.read().select("track_id", "track_genre")
+        assert_same_rows(genres, [("a", "jazz"), ("b", None)])
     assert_same_rows(catalog.read(version=1), old)
 
 

@@ -87,7 +87,8 @@ def test_events_survive_disorder_and_a_replay(spark, data, tmp_path, job_type, d
 def test_sketches_survive_a_replay_and_are_exact_for_small_audiences(data, tmp_path):
     open_job = partial(ApproxGenreStats, data.songs(), data.users())
     stats = run_disordered(open_job, data.listens(), tmp_path).read()
-    exact = [(d, g, n, total, users) for d, g, n, users, total, _ in defined_rows(data.folder, "genre_stats")]
+    rows = defined_rows(data.folder, "genre_stats")
+    exact = [(day, genre, plays, time, users) for day, genre, plays, users, time, _ in rows]
     assert_same_rows(stats, exact)
 
 
@@ -97,7 +98,7 @@ def test_daily_close_diverts_late_and_untimed_listens_once(data, tmp_path):
     expected = [
         (*row, "late" if row.listen_time else "untimed")
         for row in data.listens().collect()
-        if not row.listen_time or row.arrived_at.date() >= row.listen_time.date() + timedelta(days=2)
+        if not row.listen_time or row.arrived_at.date() - row.listen_time.date() > timedelta(days=1)
     ]
     assert {row[-1] for row in expected} == {"late", "untimed"}
     assert_same_rows(job.diverted.read().drop("batch"), expected)
@@ -121,7 +122,8 @@ def test_late_plays_extend_and_join_sessions_across_days(spark, tmp_path):
         ([1475], [(1430, 6000, 154)]),
     ]
     for batch_id, (minutes, sessions) in enumerate(steps):
-        job.handle(frame(spark, schemas.EVENT, [("u", "t", at(minutes=m)) for m in minutes]), batch_id)
+        plays = [("u", "t", at(minutes=minute)) for minute in minutes]
+        job.handle(frame(spark, schemas.EVENT, plays), batch_id)
         expected = [("u", at(minutes=start), at(minutes=end), n) for start, end, n in sessions]
         assert_same_rows(job.read(), expected)
 

@@ -1,4 +1,4 @@
-"""Ingestion, daily KPIs and analytics for music-listening events. A failed job exits with an error."""
+"""Ingestion, daily KPIs and analytics for music-listening events."""
 
 import argparse
 import importlib

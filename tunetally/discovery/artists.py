@@ -25,7 +25,8 @@ def collaboration_groups(songs: DataFrame) -> DataFrame:
     )
     members = materialize(described.withColumn("artist", F.explode(names)).drop("names"), "members")
     links = members.select("artist", "first")
-    groups = with_components(_partner_counts(members), "artist", links, "group_artist", "group_size")
+    artists = _partner_counts(members)
+    groups = with_components(artists, "artist", links, "group_artist", "group_size")
     return groups.select("artist", "group_artist", "group_size", "partner_count")
 
 
@@ -36,7 +37,8 @@ def _partner_counts(members: DataFrame) -> DataFrame:
     line-ups, such as the players of an orchestra, form one circle and are counted once.
     """
     artists = members.groupBy("artist").agg(
-        set_fingerprint("lineup").alias("circle"), F.max(F.struct("size", "lineup")).alias("largest")
+        set_fingerprint("lineup").alias("circle"),
+        F.max(F.struct("size", "lineup")).alias("largest"),
     )
     artists = materialize(artists, "artists")
     delegates = artists.groupBy("circle", F.col("largest.lineup").alias("largest")).agg(

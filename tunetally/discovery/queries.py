@@ -42,4 +42,4 @@ def top_recordings_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's daily top three, counted by linked recording instead of by title."""
     data = Dataset(spark, data_dir)
     linked = recordings.link_recordings(data.songs())
-    return recordings.top_recordings_per_genre(data.enriched(), linked)
+    return recordings.top_recordings_per_genre(data.track_plays(), linked)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tunetally.functions.text import artist_names
 from tunetally.operators.components import with_components
 from tunetally.operators.joins import lookup
-from tunetally.operators.kpis import CHART_LENGTH, DAY_GENRE, with_day
+from tunetally.operators.kpis import CHART_LENGTH, DAY_GENRE, summed_plays
 from tunetally.operators.ranking import top_k
 from tunetally.schemas import TEXT
 from tunetally.scratch import materialize
@@ -42,31 +42,28 @@ _NOTE_IN_TITLE = rf"[(\[]{_NOTE}[)\]]|\s-\s{_NOTE}\s*\z"
 
 
 def link_recordings(songs: DataFrame) -> DataFrame:
-    """Each track with its `recording_id`, the smallest `track_id` of its group, and that group's size."""
+    """Each track with the `recording_id`, the smallest `track_id`, and the size of its group."""
     listed = songs.where(F.col("track_id").isNotNull())
     keys = materialize(_match_keys(listed), "match-keys")
-    firsts = keys.groupBy("key").agg(F.min("track_id").alias("first"), F.max("track_id").alias("last"))
+    firsts = keys.groupBy("key").agg(
+        F.min("track_id").alias("first"), F.max("track_id").alias("last")
+    )
     links = lookup(keys, firsts.where("first != last"), "key", "inner").select("track_id", "first")
     tracks = listed.groupBy("track_id").agg(F.min("track_name").alias("track_name"))
     return with_components(tracks, "track_id", links, "recording_id", "recording_size")
 
 
 def top_recordings_per_genre(
-    enriched: DataFrame, recordings: DataFrame, k: int = CHART_LENGTH
+    track_plays: DataFrame, recordings: DataFrame, k: int = CHART_LENGTH
 ) -> DataFrame:
     """The daily genre chart by recording: namesakes stay apart and re-releases add up.
 
     A track that the catalogue lacks is a recording of its own.
     """
     recordings = materialize(recordings, "recordings")
-    plays = (
-        with_day(enriched)
-        .groupBy(*DAY_GENRE, "track_id")
-        .count()
-        .join(recordings, "track_id", "left")
-        .groupBy(*DAY_GENRE, F.coalesce("recording_id", "track_id").alias("recording_id"))
-        .agg(F.sum("count").alias("play_count"))
-    )
+    linked = track_plays.join(recordings.select("track_id", "recording_id"), "track_id", "left")
+    linked = linked.withColumn("recording_id", F.coalesce("recording_id", "track_id"))
+    plays = summed_plays(linked, "recording_id")
     chart = top_k(plays, DAY_GENRE, [F.desc("play_count"), F.asc_nulls_last("recording_id")], k)
     titles = recordings.select(F.col("track_id").alias("recording_id"), "track_name")
     return chart.join(titles, "recording_id", "left").select(
@@ -87,16 +84,16 @@ def _match_keys(songs: DataFrame) -> DataFrame:
     credits = F.transform(artist_names(F.col("artists")), _words)
     credited = (
         listings.withColumn("title", F.coalesce(plain, F.trim(title)))
-        .withColumn("artist", F.explode_outer(F.array_except(credits, F.lit(list(GENERIC_ARTISTS)))))
+        .withColumn("artist", F.explode_outer(F.array_except(credits, F.lit([*GENERIC_ARTISTS]))))
         .select("track_id", "seconds", "title", "artist")
         .where(title != "")
         .distinct()
     )
     telling = artist.isNotNull() & ~title.isin(*GENERIC_TITLES)
     spellings = F.when(telling & (F.length(title) >= MIN_FUZZY_TITLE), _without_one_letter(title))
-    variants = F.when(telling, F.array_append(F.coalesce(spellings, F.array()), F.xxhash64(title))).when(
-        F.col("seconds") > 0, F.array(F.xxhash64(title, "seconds"))
-    )
+    by_title = F.array_append(F.coalesce(spellings, F.array()), F.xxhash64(title))
+    by_length = F.array(F.xxhash64(title, "seconds"))
+    variants = F.when(telling, by_title).when(F.col("seconds") > 0, by_length)
     keyed = credited.withColumn("variant", F.explode(variants))
     return keyed.select("track_id", F.concat_ws(":", F.hash(artist), "variant").alias("key"))
 

@@ -95,7 +95,8 @@ def _counted_overlaps(ordinary: DataFrame, words: range, min_shared: int) -> Dat
         .agg((F.count("*") + F.col("masked")).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
-    mirrored = [F.col(c).alias(name) for c, name in zip(["b", "a", "audience_b", "audience_a"], _PAIR)]
+    swapped = ["b", "a", "audience_b", "audience_a"]
+    mirrored = [F.col(column).alias(name) for column, name in zip(swapped, _PAIR)]
     return overlaps.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
 
 
@@ -117,7 +118,7 @@ def _masked_overlaps(tracks: DataFrame, words: range, min_shared: int, k: int) -
     masks = masks.withColumn("shard", F.pmod(F.hash("mask"), F.lit(shards)))
     met = (
         masks.repartition(task_count(tracks.sparkSession), "bit", "shard")
-        .join(partners, ["bit", "shard"])
+        .join(partners.hint("merge"), ["bit", "shard"])
         .where(_is_lowest_common_bit("mask", "mask_b", words))
         .select("mask", "b", "audience_b", _common_bits("mask", "mask_b", words).alias("shared"))
         .where(F.col("shared") >= min_shared)

@@ -6,7 +6,7 @@ cut-off, on what listeners did before it and whether they came back, and judged
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ HORIZON_DAYS = 14
 LOOKBACK_DAYS = 28
 FEATURES = ["idle_days", "span_days", "log_active_days", "log_plays", "log_recent_activity"]
 
+_IDLE_RULE = f"SELECT *, (idle_days + 1) / {HORIZON_DAYS + 1} AS churn_probability FROM __THIS__"
+
 
 def daily_activity(listens: DataFrame) -> DataFrame:
     """The number of `plays` per `user_id` and `age`."""
@@ -54,27 +56,23 @@ def examples(activity: DataFrame, cutoff_age: int = 0) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """A logistic regression with a prior worth two listeners.
-
-    The prior is a daily listener who stays and a one-off who leaves. It keeps the model defined
-    while the history is too short to show both outcomes, and is outweighed as soon as it does.
-    """
-    days = training.sparkSession.range(-1, LOOKBACK_DAYS, 1, 1)
-    regular = days.select(F.lit("regular"), F.col("id").cast("int"), F.lit(10))
-    one_off = days.limit(1).select(F.lit("one-off"), F.lit(HORIZON_DAYS - 1), F.lit(1))
-    prior = examples(regular.union(one_off).toDF("user_id", "age", "plays"))
-    labelled = training.unionByName(prior).withColumn("label", F.col("churned").cast(DOUBLE))
+    """A logistic regression; or a plain rule while the history doesn't yet show both outcomes."""
+    labelled = materialize(training.withColumn("label", F.col("churned").cast(DOUBLE)), "training")
+    if labelled.select("label").distinct().count() < 2:
+        return PipelineModel([SQLTransformer(statement=_IDLE_RULE)])
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(materialize(labelled, "training"))
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def score(model: PipelineModel, listeners: DataFrame) -> DataFrame:
     """Add `churn_probability` to rows of `examples`."""
-    probability = vector_to_array("probability")[1].alias("churn_probability")
-    return model.transform(listeners).select(*listeners.columns, probability)
+    scored = model.transform(listeners)
+    if "probability" in scored.columns:
+        scored = scored.withColumn("churn_probability", vector_to_array("probability")[1])
+    return scored.select(*listeners.columns, "churn_probability")
 
 
 def score_latest(listens: DataFrame, folder: str) -> DataFrame:

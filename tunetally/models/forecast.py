@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetally.models.evaluation import days_before_latest
-from tunetally.operators.kpis import DAY_GENRE, with_day
+from tunetally.operators.kpis import DAY_GENRE, summed_plays
 from tunetally.scratch import materialize
 
 HORIZON_DAYS = 7
@@ -18,14 +18,13 @@ HALF_LIFE_DAYS = 7
 CEILING = 0.9
 
 
-def forecast_genre_plays(enriched: DataFrame, held_out_days: int = 0) -> DataFrame:
-    """A week's forecast for each genre played in the four weeks before it.
+def forecast_genre_plays(plays: DataFrame, held_out_days: int = 0) -> DataFrame:
+    """A week's forecast for each genre with a `play_count` in the four weeks before it.
 
     The week follows the latest listen date, less `held_out_days`; those are not learned from and
     give the `actual_count`. `baseline_count` is the plain daily mean of the four weeks.
     """
-    timed = with_day(enriched.where(F.col("listen_time").isNotNull()))
-    daily = materialize(timed.groupBy(*DAY_GENRE).count(), "daily-plays")
+    daily = materialize(summed_plays(plays.where(F.col("day").isNotNull())), "daily-plays")
     ahead = held_out_days - days_before_latest(daily, F.col("day"))
     is_history = ahead.between(1 - HISTORY_DAYS, 0)
 
@@ -41,7 +40,8 @@ def forecast_genre_plays(enriched: DataFrame, held_out_days: int = 0) -> DataFra
         zeros.withColumn("listed", F.lit(True))
         .unionByName(daily, allowMissingColumns=True)
         .groupBy(*DAY_GENRE)
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("plays"), F.max("listed").alias("listed"))
+        .agg(F.sum("play_count").alias("plays"), F.max("listed").alias("listed"))
+        .fillna(0, ["plays"])
         .where("listed")
         .withColumn("weekday", F.weekday("day"))
         .join(_weekday_factors(daily.where(is_history)), "weekday", "left")
@@ -72,7 +72,7 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
     """How each weekday's typical plays compare with those of the average weekday."""
     typical = (
         history.groupBy("day")
-        .agg(F.sum("count").alias("total"))
+        .agg(F.sum("play_count").alias("total"))
         .groupBy(F.weekday("day").alias("weekday"))
         .agg(F.median("total").alias("typical"))
     )

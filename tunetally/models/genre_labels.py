@@ -28,9 +28,10 @@ CLUE_KINDS = {
 
 def predict_genres(songs: DataFrame, listens: DataFrame) -> DataFrame:
     """Each track's `labels`, its `predicted_genre`, and that genre's share of the votes."""
-    tracks = track_genres(songs).groupBy("track_id").agg(F.collect_list("track_genre").alias("labels"))
-    tracks = materialize(tracks, "labels")
-    clues = materialize(lookup(_clues(songs, listens), tracks, "track_id", "inner", listens), "clues")
+    labels = F.collect_list("track_genre").alias("labels")
+    tracks = materialize(track_genres(songs).groupBy("track_id").agg(labels), "labels")
+    clues = lookup(_clues(songs, listens), tracks, "track_id", "inner", listens)
+    clues = materialize(clues, "clues")
 
     own = F.array_contains("labels", F.col("genre")).cast("int")
     others = F.col("total") - F.size("labels")
@@ -56,7 +57,9 @@ def predict_genres(songs: DataFrame, listens: DataFrame) -> DataFrame:
     return tracks.join(predictions, "track_id", "left").fillna(0.0, ["confidence"])
 
 
-def predict_and_evaluate(songs: DataFrame, listens: DataFrame, folder: str) -> tuple[DataFrame, dict]:
+def predict_and_evaluate(
+    songs: DataFrame, listens: DataFrame, folder: str
+) -> tuple[DataFrame, dict]:
     """Store the predictions in `folder`, and their accuracy beside that of the commonest label."""
     stored = store(predict_genres(songs, listens), f"{folder}/predictions")
     labelled, right = (
@@ -95,7 +98,10 @@ def _label_counts(clues: DataFrame) -> DataFrame:
         .groupBy("clue", "genre")
         .count()
         .groupBy("clue")
-        .agg(F.sum("count").alias("total"), F.collect_list(F.struct("genre", "count")).alias("counts"))
+        .agg(
+            F.sum("count").alias("total"),
+            F.collect_list(F.struct("genre", "count")).alias("counts"),
+        )
     )
 
 

@@ -41,8 +41,8 @@ def predict_listener_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's forecast for the final week, beside what happened and a flat baseline."""
-    enriched = Dataset(spark, data_dir).enriched()
-    return forecast.forecast_genre_plays(enriched, held_out_days=forecast.HORIZON_DAYS)
+    plays = Dataset(spark, data_dir).track_plays()
+    return forecast.forecast_genre_plays(plays, held_out_days=forecast.HORIZON_DAYS)
 
 
 def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from tunetally.operators.joins import lookup
 from tunetally.scratch import materialize
 
 
-def with_components(nodes: DataFrame, key: str, links: DataFrame, name: str, size: str) -> DataFrame:
+def with_components(
+    nodes: DataFrame, key: str, links: DataFrame, name: str, size: str
+) -> DataFrame:
     """Add each node's component as `name`, its smallest `key`, and the component's `size`.
 
     `nodes` has one row per `key`; `links` has two columns of such keys.
@@ -54,5 +56,7 @@ def _smallest(links: DataFrame) -> DataFrame:
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent is in no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    usage = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
+    usage = ends.groupBy("end").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("links")
+    )
     return usage.where("is_child = 1 AND links > 1").isEmpty()

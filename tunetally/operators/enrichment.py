@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tunetally.functions.text import named
 from tunetally.operators.joins import lookup
 from tunetally.schemas import SONG_DETAILS, USER_DETAILS
+from tunetally.scratch import materialize
 from tunetally.sizing import is_small
 
 # The placeholder for missing details, and the only columns that get it.
 UNKNOWN = "Unknown"
 FILLED_COLUMNS = ["artists", "album_name"]
 
+_SONG_COLUMNS = SONG_DETAILS.names[1:]
+
 
 def clean_songs(songs: DataFrame) -> DataFrame:
     """The distinct song details. A track listed under two genres keeps both rows."""
@@ -25,12 +28,14 @@ def clean_users(users: DataFrame) -> DataFrame:
 
 def with_songs(listens: DataFrame, songs: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Each listen once per version of its track, or once with null details if there is none."""
-    return _with_details(listens, clean_songs(songs), "track_id", profile)
+    joined = lookup(listens, clean_songs(songs), "track_id", profile=profile)
+    return joined.select(*map(named, listens.columns), *_SONG_COLUMNS)
 
 
 def with_users(listens: DataFrame, users: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """Each listen once per version of its user, or once with null details if there is none."""
-    return _with_details(listens, clean_users(users), "user_id", profile)
+    """Each listen once per version of its user, or once with a null name if there is none."""
+    joined = lookup(listens, clean_users(users), "user_id", profile=profile)
+    return joined.select(*map(named, listens.columns), "user_name")
 
 
 def fill_unknown(rows: DataFrame) -> DataFrame:
@@ -43,11 +48,26 @@ def enrich(
 ) -> DataFrame:
     """Listens with their song and user details. No listen is lost and all its columns stay.
 
-    `listens` can be a stream; `profile` is then past listens that show which ids are hot.
+    Users are joined first, so that the wide song details never pass through a shuffle of the
+    listens. `listens` can be a stream; `profile` is then past listens that show which ids are hot.
     """
     profile = listens if profile is None else profile
     songs, users = _narrowed(songs, listens, "track_id"), _narrowed(users, listens, "user_id")
-    return fill_unknown(with_users(with_songs(listens, songs, profile), users, profile))
+    joined = with_songs(with_users(listens, users, profile), songs, profile)
+    return fill_unknown(joined.select(*map(named, listens.columns), *_SONG_COLUMNS, "user_name"))
+
+
+def users_for_counting(users: DataFrame) -> DataFrame:
+    """A stand-in for `users` where enriched rows are counted and `user_name` is never read.
+
+    Only a user with several names changes a count, so a large table is cut down to those. What is
+    left can usually be broadcast, which saves a whole shuffle of the listens.
+    """
+    if is_small(users):
+        return users
+    versions = clean_users(users)
+    multiplied = versions.groupBy("user_id").count().where("count > 1").select("user_id")
+    return materialize(lookup(versions, multiplied, "user_id", "left_semi", users), "users")
 
 
 def _narrowed(table: DataFrame, listens: DataFrame, key: str) -> DataFrame:
@@ -55,11 +75,3 @@ def _narrowed(table: DataFrame, listens: DataFrame, key: str) -> DataFrame:
     if listens.isStreaming or is_small(table) or not is_small(listens):
         return table
     return table.join(listens.select(key), key, "left_semi")
-
-
-def _with_details(
-    listens: DataFrame, details: DataFrame, key: str, profile: DataFrame | None
-) -> DataFrame:
-    added = [name for name in details.columns if name != key]
-    joined = lookup(listens, details, key, profile=profile)
-    return joined.select(*map(named, listens.columns), *added)

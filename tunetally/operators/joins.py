@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.sizing import estimated_bytes, is_small, task_count
+from tunetally.sizing import estimated_bytes, is_small, shuffle_partitions
 
 # A key is hot if it has at least one row in this many, so there are at most this many hot keys.
 HOT_KEY_RATIO = 1000
@@ -50,7 +50,7 @@ def salted_join(
     Only the dimension rows of hot keys are replicated. A fact's salt comes from the partition
     it is in, which a retried task reproduces and which separates even identical rows.
     """
-    salts = task_count(facts.sparkSession)
+    salts = shuffle_partitions(facts.sparkSession)
     is_hot = F.col(key).isin(list(hot))
     own_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

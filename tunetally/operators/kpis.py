@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.times import day_of
+from tunetally.operators.enrichment import clean_songs, users_for_counting, with_users
 from tunetally.operators.joins import join_null_safe
 from tunetally.operators.ranking import number_rows, top_k
 from tunetally.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, schema
@@ -52,7 +53,28 @@ def top_songs_per_genre(
     enriched: DataFrame, per: Sequence[str] = (), k: int = CHART_LENGTH
 ) -> DataFrame:
     """The `k` most played titles of each day and genre."""
-    return top_k(song_plays(enriched, per), [*per, *DAY_GENRE], _chart_order(), k)
+    return top_titles(song_plays(enriched, per), per, k)
+
+
+def track_plays(listens: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """The enriched rows as a `play_count` per day and version of a track.
+
+    This is for figures that don't ask who listened. The listens are counted first, and only the
+    counts meet the song table.
+    """
+    weighted = with_day(with_users(listens, users_for_counting(users)))
+    counts = weighted.groupBy("day", "track_id").agg(F.count("*").alias("play_count"))
+    return counts.join(clean_songs(songs), "track_id", "left")
+
+
+def summed_plays(plays: DataFrame, *by: str) -> DataFrame:
+    """Play counts added up per day, genre and the columns `by`."""
+    return plays.groupBy(*DAY_GENRE, *by).agg(F.sum("play_count").alias("play_count"))
+
+
+def top_titles(plays: DataFrame, per: Sequence[str] = (), k: int = CHART_LENGTH) -> DataFrame:
+    """The first `k` of each day and genre, from one `play_count` per title."""
+    return top_k(plays, [*per, *DAY_GENRE], _chart_order(), k)
 
 
 def rank_songs(plays: DataFrame) -> DataFrame:
@@ -105,8 +127,7 @@ def tallied_top_songs(
 ) -> DataFrame:
     """`top_songs_per_genre` of the rows behind `tallies`."""
     titles = tallies.where(~F.col("by_listener")).groupBy(*per, *DAY_GENRE, "track_name")
-    plays = titles.agg(F.sum("plays").alias("play_count"))
-    return top_k(plays, [*per, *DAY_GENRE], _chart_order(), k)
+    return top_titles(titles.agg(F.sum("plays").alias("play_count")), per, k)
 
 
 def _genre_stats(rows: DataFrame, per: Sequence[str], listen_count: Column) -> DataFrame:

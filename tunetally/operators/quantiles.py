@@ -43,7 +43,10 @@ def exact_percentiles(
         .where(F.col("place").between(1, F.col("size")))
     )
     reached = F.sum("count").over(Window.partitionBy(*group, "percent").orderBy(value))
-    found = [F.min(F.when(F.col("percent") == p, F.col(value))).alias(n) for n, p in percents.items()]
+    found = [
+        F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
     return (
         join_null_safe(banded, measured(targets), [*group, "band"])
         .withColumn("reached", reached)

@@ -38,7 +38,8 @@ def with_session_numbers(spans: DataFrame, gap: timedelta = SESSION_GAP) -> Data
 def listening_sessions(listens: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per listener and session, with its bounds, its first and last track and its size."""
     plays = distinct_plays(listens)
-    slots = with_session_numbers(slot_spans(plays, gap), gap).select("user_id", "slot", "session_no")
+    spans = with_session_numbers(slot_spans(plays, gap), gap)
+    slots = spans.select("user_id", "slot", "session_no")
     tracks = (
         plays.withColumn("slot", time_slot("listen_time", gap))
         .join(slots, ["user_id", "slot"])

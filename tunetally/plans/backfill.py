@@ -38,8 +38,8 @@ class EnrichedHistory:
         listens = self._listens
         if days is not None:
             listens = listens.where(reduce(or_, map(_on_day, days), F.lit(False)))
-        enriched = lookup(listens, self._songs, "track_id")
-        enriched = lookup(enriched, self._users, "user_id", profile=listens)
+        enriched = lookup(listens, self._users, "user_id")
+        enriched = lookup(enriched, self._songs, "track_id", profile=listens)
         enriched = fill_unknown(enriched).fillna(0, ["song_versions", "user_versions"])
         self.table.replace_partitions(with_day(enriched))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.functions.times import day_of
-from tunetally.operators import enrichment, kpis, manifest, notifications, validation
+from tunetally.operators import enrichment, manifest, notifications, validation
 from tunetally.plans import archival, dimensions, intake, kpi_job, serving
 from tunetally.plans.backfill import EnrichedHistory
 from tunetally.plans.enrichment_job import run_enrichment
@@ -64,7 +64,7 @@ def top_songs_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per day, genre and title: the counts behind every chart."""
-    return kpis.song_plays(Dataset(spark, data_dir).enriched())
+    return Dataset(spark, data_dir).song_plays()
 
 
 def kpis_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

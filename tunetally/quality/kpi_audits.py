@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.times import day_of
 from tunetally.operators.activity import into_trailing_windows
-from tunetally.operators.enrichment import enrich
+from tunetally.operators.enrichment import enrich, users_for_counting
 from tunetally.operators.joins import join_null_safe, lookup
 from tunetally.operators.kpis import (
     CHART_LENGTH,
     DAY_GENRE,
     genre_stats,
+    summed_plays,
     tallied_genre_stats,
     tallied_top_songs,
     tally,
@@ -24,9 +25,10 @@ from tunetally.scratch import materialize
 
 
 def deduplicated_genre_stats(listens: DataFrame, songs: DataFrame) -> DataFrame:
-    """Genre statistics with each event counted once per genre, however it was delivered or listed."""
+    """Genre statistics that count each event once per genre, however it was delivered or listed."""
     events = listens.select(*EVENT.names).distinct()
-    lengths = songs.groupBy("track_id", "track_genre").agg(F.max("duration_ms").alias("duration_ms"))
+    longest = F.max("duration_ms").alias("duration_ms")
+    lengths = songs.groupBy("track_id", "track_genre").agg(longest)
     return genre_stats(lookup(events, lengths, "track_id", profile=listens))
 
 
@@ -37,6 +39,7 @@ def restated_genre_stats(
     counts = ["listen_count", "unique_listeners"]
     measures = [*counts, "total_listen_time"]
     sides = {"old": old_songs, "new": new_songs}
+    users = users_for_counting(users)
     old, new = (
         genre_stats(enrich(listens, songs, users)).select(
             *DAY_GENRE, *[F.col(measure).alias(f"{side}_{measure}") for measure in measures]
@@ -99,7 +102,8 @@ def serving_drift(enriched: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
             (F.max("rank") - F.max(F.struct("file_no", "rank"))["rank"]).alias("stale_ranks"),
         )
     )
-    sides = [tallied_genre_stats(tallies), tallied_top_songs(tallies, k=1), served_stats, served_charts]
+    true_stats, true_leaders = tallied_genre_stats(tallies), tallied_top_songs(tallies, k=1)
+    sides = [true_stats, true_leaders, served_stats, served_charts]
     return reduce(lambda left, right: join_null_safe(left, right, DAY_GENRE), sides).select(
         *DAY_GENRE,
         "file_count",
@@ -112,25 +116,26 @@ def serving_drift(enriched: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     )
 
 
-def genre_day_anomalies(enriched: DataFrame, baseline_days: int = 14, limit: int = 3) -> DataFrame:
+def genre_day_anomalies(plays: DataFrame, baseline_days: int = 14, limit: int = 3) -> DataFrame:
     """Each genre's daily plays, scored against the preceding days if all of those have listens.
 
     A day is an anomaly if it is more than `limit` standard deviations from their mean. That is
     decided in whole numbers, so a day exactly on the limit never flips with floating-point error.
     """
-    daily = materialize(with_day(enriched).groupBy(*DAY_GENRE).count(), "daily-plays")
+    daily = materialize(summed_plays(plays), "daily-plays")
     windows = into_trailing_windows(daily, baseline_days + 1)
     scored_days = (
         windows.groupBy("day")
         .agg(F.count_distinct("age").alias("active_days"))
         .where(F.col("active_days") > baseline_days)
     )
-    earlier = F.when(F.col("age") > 0, F.col("count")).otherwise(0).cast("decimal(15,0)")
+    today = F.when(F.col("age") == 0, F.col("play_count")).otherwise(0)
+    earlier = F.when(F.col("age") > 0, F.col("play_count")).otherwise(0).cast("decimal(15,0)")
     sums = (
         windows.join(scored_days, "day", "left_semi")
         .groupBy(*DAY_GENRE)
         .agg(
-            F.sum(F.when(F.col("age") == 0, F.col("count")).otherwise(0)).alias("listen_count"),
+            F.sum(today).alias("listen_count"),
             F.sum(earlier).alias("total"),
             F.sum(earlier * earlier).alias("squares"),
         )

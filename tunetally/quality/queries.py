@@ -54,7 +54,8 @@ def genre_stats_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_after_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published statistics that would change under the merged catalogue."""
     data = Dataset(spark, data_dir)
-    merged = materialize(merge_exports(clean_songs(data.songs()), data.exported("songs"), "track_id"))
+    merged = merge_exports(clean_songs(data.songs()), data.exported("songs"), "track_id")
+    merged = materialize(merged, "catalog")
     return kpi_audits.restated_genre_stats(data.listens(), data.songs(), merged, data.users())
 
 
@@ -70,4 +71,4 @@ def serving_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's daily plays against its previous two weeks: surges, double loads, lost files."""
-    return kpi_audits.genre_day_anomalies(Dataset(spark, data_dir).enriched())
+    return kpi_audits.genre_day_anomalies(Dataset(spark, data_dir).track_plays())

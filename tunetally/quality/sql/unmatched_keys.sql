@@ -10,7 +10,8 @@ WITH used AS (
                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose
     FROM (SELECT id FROM used UNION SELECT id FROM listed)
 ), suggestions AS (
-    SELECT dimension, loose, min(id) AS near_match FROM listed JOIN spellings USING (id) GROUP BY ALL
+    SELECT dimension, loose, min(id) AS near_match
+    FROM listed JOIN spellings USING (id) GROUP BY ALL
 )
 SELECT dimension, id AS unmatched_id, count(*) AS listen_rows, min(listen_time) AS first_listen,
        max(listen_time) AS last_listen, near_match

@@ -8,7 +8,7 @@ from tunetally.functions.times import week_of
 from tunetally.operators.catalog import track_artists
 from tunetally.operators.enrichment import UNKNOWN
 from tunetally.operators.joins import join_null_safe, lookup
-from tunetally.operators.kpis import DAY_GENRE, rank_songs, song_plays, with_day
+from tunetally.operators.kpis import DAY_GENRE, rank_songs, with_day
 from tunetally.operators.plays import complete
 from tunetally.operators.ranking import number_rows, top_k
 from tunetally.schemas import EVENT, INT
@@ -17,7 +17,7 @@ from tunetally.sizing import measured
 
 
 def song_daily_stats(enriched: DataFrame) -> DataFrame:
-    """The full chart of each day and genre: every title's plays, listeners, time, share and rank."""
+    """The full chart of each day and genre: each title's plays, listeners, time, share and rank."""
     titles = (
         with_day(enriched)
         .groupBy(*DAY_GENRE, "track_name")
@@ -33,15 +33,11 @@ def song_daily_stats(enriched: DataFrame) -> DataFrame:
     return join_null_safe(ranked, totals, DAY_GENRE).select(*titles.columns, share, "rank")
 
 
-def top_genres_per_day(enriched: DataFrame, k: int = 5) -> DataFrame:
+def top_genres_per_day(song_plays: DataFrame, k: int = 5) -> DataFrame:
     """Each day's most played genres, with their share of all its plays and their leading song."""
-    genres = (
-        song_plays(enriched)
-        .groupBy(*DAY_GENRE)
-        .agg(
-            F.sum("play_count").alias("listen_count"),
-            most_counted("track_name", "play_count").alias("top_song"),
-        )
+    genres = song_plays.groupBy(*DAY_GENRE).agg(
+        F.sum("play_count").alias("listen_count"),
+        most_counted("track_name", "play_count").alias("top_song"),
     )
     share = F.col("listen_count") / F.sum("listen_count").over(Window.partitionBy("day"))
     named = genres.withColumn("day_share", share).where(F.col("track_genre").isNotNull())
@@ -72,7 +68,8 @@ def artist_weekly_stats(listens: DataFrame, songs: DataFrame) -> DataFrame:
         F.count("track_id").alias("track_count"),
     )
     listeners = by_artist(timed).agg(F.count_distinct("user_id").alias("unique_listeners"))
-    ranked = number_rows(plays.join(listeners, group), ["week_start"], [F.desc("play_count"), "artist"])
+    artists = plays.join(listeners, group)
+    ranked = number_rows(artists, ["week_start"], [F.desc("play_count"), "artist"])
     measures = ["play_count", "split_plays", "unique_listeners", "track_count"]
     return ranked.select(*group, *measures, F.col("rank").cast(INT))
 
@@ -125,7 +122,7 @@ def chart_streaks(top_songs: DataFrame) -> DataFrame:
 
 
 def trending_tracks(listens: DataFrame, songs: DataFrame, k: int = 20) -> DataFrame:
-    """The tracks that gained most listeners on the week before, for weeks that follow a played one."""
+    """The tracks that gained most listeners on the week before, where that week has any play."""
     weekly = (
         complete(listens, *EVENT.names)
         .groupBy(week_of().alias("week_start"), "track_id")

@@ -152,7 +152,8 @@ def genre_audience_overlap(listens: DataFrame, songs: DataFrame) -> DataFrame:
     Listeners with the same set of genres are counted together, so genres are paired once per
     distinct taste and never per listener or per play.
     """
-    heard = lookup(complete(listens, "user_id", "track_id"), track_labels(songs), "track_id", "inner")
+    known = complete(listens, "user_id", "track_id")
+    heard = lookup(known, track_labels(songs), "track_id", "inner")
     tastes = (
         heard.select("user_id", "track_genre")
         .distinct()

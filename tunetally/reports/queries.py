@@ -16,7 +16,7 @@ def song_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_genres_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five most played genres."""
-    return charts.top_genres_per_day(Dataset(spark, data_dir).enriched())
+    return charts.top_genres_per_day(Dataset(spark, data_dir).song_plays())
 
 
 def artist_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +27,12 @@ def artist_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, climbers, fallers and drop-outs in each genre's top three."""
-    return charts.chart_movement(kpis.top_songs_per_genre(Dataset(spark, data_dir).enriched()))
+    return charts.chart_movement(kpis.top_titles(Dataset(spark, data_dir).song_plays()))
 
 
 def chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of days in each genre's top three."""
-    return charts.chart_streaks(kpis.top_songs_per_genre(Dataset(spark, data_dir).enriched()))
+    return charts.chart_streaks(kpis.top_titles(Dataset(spark, data_dir).song_plays()))
 
 
 def trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

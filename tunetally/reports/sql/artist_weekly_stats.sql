@@ -1,7 +1,8 @@
 -- The full weekly chart of artists.
 WITH credits AS (
     SELECT *, count(*) OVER (PARTITION BY track_id) AS credited
-    FROM (SELECT DISTINCT track_id, trim(unnest(string_split(artists, ';')), ' ') AS name FROM songs)
+    FROM (SELECT DISTINCT track_id, trim(unnest(string_split(artists, ';')), ' ') AS name
+          FROM songs)
     WHERE name <> ''
 ), weekly AS (
     SELECT date_trunc('week', listen_time)::DATE AS week_start, coalesce(name, 'Unknown') AS artist,

@@ -11,6 +11,7 @@ WITH periods AS (
     FROM periods WHERE day IS NOT NULL OR grain = 'all'
     GROUP BY grain, period_start, ROLLUP (track_genre)
 )
-SELECT * EXCLUDE (n, u, t), n AS listen_count, u AS unique_listeners, t::BIGINT AS total_listen_time,
+SELECT * EXCLUDE (n, u, t),
+       n AS listen_count, u AS unique_listeners, t::BIGINT AS total_listen_time,
        if(u = 0, 0, sign(t) * ((abs(t) * 200000 + u) // (2 * u)) / 1e5) AS avg_listen_time_per_user
 FROM counted

@@ -8,6 +8,7 @@ WITH genres AS (
     FROM song_plays GROUP BY day, track_genre
 )
 SELECT day,
-       row_number() OVER (PARTITION BY day ORDER BY listen_count DESC, track_genre)::INTEGER AS rank,
+       row_number() OVER (PARTITION BY day
+                          ORDER BY listen_count DESC, track_genre)::INTEGER AS rank,
        track_genre, listen_count, day_share, top_song
 FROM genres WHERE track_genre IS NOT NULL QUALIFY rank <= 5

@@ -12,7 +12,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -21,20 +22,22 @@ def measured(summary: DataFrame) -> DataFrame:
 
 
 def across_all_cores(table: DataFrame) -> DataFrame:
-    """Deal out a stored table that has too few splits to occupy the cluster; leave others alone."""
+    """Deal out a small table, which is often one row group and so one task; leave others alone."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    splits = estimated_bytes(table) // _settings(table).filesMaxPartitionBytes()
-    return table if splits >= cores or len(table.inputFiles()) >= cores else table.repartition(cores)
+    return table.repartition(cores) if is_small(table) else table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose input rows are tiny compared with the work that each one starts.
 
     Adaptive execution sizes a stage by its input bytes and would run such a stage in one task.
+    A few tasks per core are enough, unless the cluster can still grow.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, shuffle_partitions(spark))
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return tasks if elastic else min(tasks, 3 * cores)

@@ -76,7 +76,9 @@ def read_blocks(
         sizes = _with_lines(followed, folder).select("path", "stop", F.size("lines").alias("size"))
         so_far = F.sum("size").over(Window.partitionBy("path").orderBy("stop"))
         offsets = sizes.select("path", F.col("stop").alias("start"), so_far.alias("records_before"))
-        ranges = ranges.join(offsets, ["path", "start"], "left").fillna(0, ["records_before"])
+        # Spark can't know how many blocks there are, so it must not broadcast them.
+        ranges = ranges.join(offsets.hint("merge"), ["path", "start"], "left")
+        ranges = ranges.fillna(0, ["records_before"])
     return _with_lines(ranges, folder)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from tunetally import schemas
 from tunetally.operators.catalog import EXPORT_ORDER
-from tunetally.operators.enrichment import enrich
+from tunetally.operators.enrichment import enrich, users_for_counting
+from tunetally.operators.kpis import summed_plays, track_plays
 from tunetally.scratch import materialize
 from tunetally.sources.csv_files import parse_records, snapshot_blocks
 
@@ -43,11 +44,20 @@ class Dataset:
         return files.where(files.kind == kind).drop("kind")
 
     def enriched(self) -> DataFrame:
-        """The history with song and user details."""
-        return enrich(self.listens(), self.songs(), self.users())
+        """The enriched history as reports count it: all of its rows, but not `user_name`."""
+        users = users_for_counting(self.users())
+        return enrich(self.listens(), self.songs(), users).drop("user_name")
+
+    def track_plays(self) -> DataFrame:
+        """The enriched history as play counts per day and track."""
+        return track_plays(self.listens(), self.songs(), self.users())
+
+    def song_plays(self) -> DataFrame:
+        """The enriched history as play counts per day, genre and title."""
+        return summed_plays(self.track_plays(), "track_name")
 
     def exported(self, kind: str) -> DataFrame:
-        """The records of one `kind` of export files, parsed once, with their file's key and time."""
+        """The records of one `kind` of exports, parsed once, with their file's key and time."""
         columns = {"songs": schemas.SONG_DETAILS, "users": schemas.USER_DETAILS}[kind]
         blocks = snapshot_blocks(self.catalog_files(kind))
         return materialize(parse_records(blocks, columns, EXPORT_ORDER), "exported")

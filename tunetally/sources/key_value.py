@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
-from typing import Any, Protocol
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -143,43 +143,3 @@ class ObjectStore:
 
     def _path(self, table: str, key: str) -> str:
         return f"{self.root}/{table}/{hashlib.sha256(key.encode()).hexdigest()}.json"
-
-
-class DynamoStore:
-    """DynamoDB tables whose partition key is the text attribute `item_key`.
-
-    `client` is a low-level client, as in `lambda: DynamoStore(boto3.client("dynamodb"))`.
-    """
-
-    # The service's error codes for a request that is worth sending again.
-    RETRYABLE = (
-        "InternalServerError",
-        "ProvisionedThroughputExceededException",
-        "RequestLimitExceeded",
-        "ThrottlingException",
-    )
-
-    def __init__(self, client: Any):
-        self.client = client
-
-    def put(self, table: str, items: dict[str, Item]) -> list[str]:
-        requests = [{"PutRequest": {"Item": self._encode(*entry)}} for entry in items.items()]
-        try:
-            response = self.client.batch_write_item(RequestItems={table: requests})
-        except self.client.exceptions.ClientError as error:
-            if error.response["Error"]["Code"] in self.RETRYABLE:
-                return list(items)
-            raise
-        refused = response["UnprocessedItems"].get(table, [])
-        return [request["PutRequest"]["Item"]["item_key"]["S"] for request in refused]
-
-    def get(self, table: str, key: str) -> Item | None:
-        found = self.client.get_item(TableName=table, Key=self._encode(key, {}), ConsistentRead=True)
-        if "Item" not in found:
-            return None
-        return {name: value.get("S") for name, value in found["Item"].items() if name != "item_key"}
-
-    @staticmethod
-    def _encode(key: str, item: Item) -> dict[str, dict]:
-        values = {**item, "item_key": key}.items()
-        return {name: {"NULL": True} if text is None else {"S": text} for name, text in values}

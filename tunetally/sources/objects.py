@@ -73,8 +73,8 @@ def move_files(files: DataFrame, source_root: str, target_root: str) -> DataFram
     """Move each `path` to its `target_path`; add the copy's `size_bytes`, or else an `error`.
 
     The moves happen when the result is computed, and computing it again changes nothing. A move
-    is the file system's own rename, so both roots must be on one file system. No bytes are ever
-    discarded: a target that holds something else is left alone and reported.
+    is the file system's own rename, so both roots must be on one file system. Nothing is deleted
+    or overwritten: where the target exists, both files stay, and it is an error if they differ.
     """
     action = partial(_Folder.move, target_uri=paths.as_uri(files.sparkSession, target_root))
     added = schema(size_bytes=LONG, error=TEXT)
@@ -127,7 +127,7 @@ class _Folder:
         self.targets: dict[str, _Folder] = {}
 
     def entries(self, path: str, recursive: bool) -> tuple[list[str]]:
-        """What a folder holds, or the file itself. Paths start with `/`; folders end with it too."""
+        """What a folder holds, or the file itself. Paths start with `/`; folders also end in it."""
         if not path.endswith("/"):
             return ([path],)
         selector = fs.FileSelector(self.prefix + path[1:], recursive=recursive)
@@ -177,8 +177,9 @@ class _Folder:
             original, copy = self.filesystem.get_file_info([source, target])
             if not original.is_file:
                 return (copy.size, None) if copy.is_file else (None, "no such file")
-            if copy.is_file and not self._same_bytes(path, folder, target_path):
-                return None, "the target holds a different file"
+            if copy.type != fs.FileType.NotFound:
+                same = copy.is_file and self._same_bytes(path, folder, target_path)
+                return (copy.size, None) if same else (None, "the target holds something else")
             self.filesystem.create_dir(posixpath.dirname(target))
             self.filesystem.move(source, target)
         except FileNotFoundError:

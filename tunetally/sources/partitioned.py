@@ -179,6 +179,9 @@ def _overwrite(rows: DataFrame, path: str, partition_columns: list[str]) -> None
     Rebalancing does both, but would leave the many files of a small write to a single task.
     """
     cores, partition = rows.sparkSession.sparkContext.defaultParallelism, partition_columns[0]
-    rows = rows.repartition(cores, partition) if is_small(rows) else rows.hint("rebalance", partition)
+    if is_small(rows):
+        rows = rows.repartition(cores, partition)
+    else:
+        rows = rows.hint("rebalance", partition)
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition_columns)

@@ -67,3 +67,12 @@ def require_apart(spark: SparkSession, location: str, others: Iterable[str]) ->
         theirs = as_uri(spark, other) + "/"
         if mine.startswith(theirs) or theirs.startswith(mine):
             raise ValueError(f"Locations must not overlap: {location} and {other}")
+
+
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse a location unless it is unused, or holds the whole or partial output of a write."""
+    if is_complete(spark, location):
+        return
+    written = ("part-", ".part-", "_temporary", "._SUCCESS")
+    if not all(name.startswith(written) for name in child_names(spark, location)):
+        raise FileExistsError(f"{location} holds other files and will not be replaced")

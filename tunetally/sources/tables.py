@@ -59,7 +59,11 @@ def read_input(
 
 
 def write_table(rows: DataFrame, location: str, format: str) -> None:
-    """Replace the table at `location`. Sorted rows stay sorted across the files, taken by name."""
+    """Replace the table at `location`. Sorted rows stay sorted across the files, taken by name.
+
+    A location that holds anything but an earlier Spark output is refused.
+    """
+    paths.require_replaceable(rows.sparkSession, location)
     if _is_csv(format):
         text = [as_text(named(each.name), each.dataType).alias(each.name) for each in rows.schema]
         writer = rows.select(*text).write.option("maxRecordsPerFile", _RECORDS_PER_CSV_FILE)

@@ -9,18 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.times import day_of
-from tunetally.operators.enrichment import enrich
-from tunetally.operators.joins import join_null_safe
+from tunetally.operators.joins import lookup
 from tunetally.operators.kpis import DAY_GENRE, TALLIES, tally, with_day
 from tunetally.plans.results import RESULTS
 from tunetally.plans.serving import BY_FILE_NUMBER, ServingTables
 from tunetally.schemas import DATE, EVENT, FLAG, LISTENS, LONG, TEXT, schema
 from tunetally.scratch import cached
 from tunetally.sources.partitioned import BatchLog, PartitionedTable
-from tunetally.streaming.job import EnrichingJob
+from tunetally.streaming.job import CountingJob
 
 
-class CumulativeKpis(EnrichingJob):
+class CumulativeKpis(CountingJob):
     """Serves the true daily KPIs of everything that has arrived."""
 
     def __init__(self, songs: DataFrame, users: DataFrame, folder: str):
@@ -32,7 +31,7 @@ class CumulativeKpis(EnrichingJob):
         return stream.select(*EVENT.names)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.append(tally(enrich(batch, self.songs, self.users)), batch_id)
+        self._tallies.append(tally(self.enrich(batch)), batch_id)
         touched_days = self._tallies.read(self._tallies.partitions_of(batch_id))
         for result in RESULTS:
             self.serving.replace_days(result, result.from_tallies(touched_days))
@@ -41,7 +40,7 @@ class CumulativeKpis(EnrichingJob):
         return self.serving.read()
 
 
-class PerFileKpis(EnrichingJob):
+class PerFileKpis(CountingJob):
     """Serves, for each key, the KPIs of the highest-numbered file that has it.
 
     Files may come in any order, and a file's rows may be spread over batches.
@@ -56,10 +55,12 @@ class PerFileKpis(EnrichingJob):
         return stream.select(*EVENT.names, "file_no")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.append(tally(enrich(batch, self.songs, self.users), ["file_no"]), batch_id)
+        self._tallies.append(tally(self.enrich(batch), ["file_no"]), batch_id)
         stored = self._tallies.read(self._tallies.partitions_of(batch_id))
-        grown = stored.where(F.col("batch") == batch_id).select("file_no", "day").distinct()
-        whole_files = join_null_safe(stored, grown, grown.columns, "left_semi")
+        # The range lets the scan skip the tallies of most earlier batches.
+        in_range = F.col("file_no").between(*batch.agg(F.min("file_no"), F.max("file_no")).first())
+        files = batch.select("file_no").distinct()
+        whole_files = lookup(stored.where(in_range), files, "file_no", "left_semi")
         for result in RESULTS:
             with cached(result.from_tallies(whole_files, ["file_no"])) as rows:
                 self.serving.upsert(result, rows)
@@ -68,7 +69,7 @@ class PerFileKpis(EnrichingJob):
         return self.serving.read(source="file_no")
 
 
-class DailyClose(EnrichingJob):
+class DailyClose(CountingJob):
     """Genre statistics that freeze `grace_days` after their day ends.
 
     A listen is late by its own two timestamps, never by the progress of the stream, so the figures
@@ -95,12 +96,13 @@ class DailyClose(EnrichingJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         late = F.col("late")
-        judged = batch.withColumn("late", F.datediff(day_of("arrived_at"), day_of()) > self._grace_days)
+        days_on_the_way = F.datediff(day_of("arrived_at"), day_of("listen_time"))
+        judged = batch.withColumn("late", days_on_the_way > self._grace_days)
         reason = F.when(late, "late").when(late.isNull(), "untimed")
         self.diverted.append(judged.withColumn("reason", reason).dropna(subset="reason"), batch_id)
 
         tallies = (
-            with_day(enrich(judged.where(late.isNotNull()), self.songs, self.users))
+            with_day(self.enrich(judged.where(late.isNotNull())))
             .groupBy(*DAY_GENRE, "late", F.when(~late, F.col("user_id")).alias("user_id"))
             .agg(F.count("*").alias("plays"), F.sum("duration_ms").alias("time"))
         )

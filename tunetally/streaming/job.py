@@ -1,10 +1,13 @@
 """What all streaming jobs share: a folder with their progress and tables, and how they run."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tunetally.operators.enrichment import enrich, users_for_counting
+
 
 class StreamJob(ABC):
     """A stream whose batches update the tables below `folder`.
@@ -33,7 +36,7 @@ class StreamJob(ABC):
         """The current result."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Continue from the stored progress: at intervals such as "1 minute", or until caught up."""
+        """Continue from the stored progress, `every` "1 minute" or so, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -49,10 +52,17 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-class EnrichingJob(StreamJob):
-    """A job over a stream of listens and static song and user tables."""
+class CountingJob(StreamJob):
+    """A job that counts a stream of listens, enriched from static song and user tables."""
 
     def __init__(self, songs: DataFrame, users: DataFrame, folder: str):
         super().__init__(songs.sparkSession, folder)
-        self.songs = songs
-        self.users = users
+        self._songs = songs
+        self._users = users
+
+    def enrich(self, listens: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+        return enrich(listens, self._songs, self._counted_users, profile).drop("user_name")
+
+    @cached_property
+    def _counted_users(self) -> DataFrame:
+        return users_for_counting(self._users)

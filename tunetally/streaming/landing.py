@@ -15,7 +15,7 @@ from tunetally.schemas import LANDED_LISTENS, LONG, SONG_DETAILS, TEXT, USER_DET
 from tunetally.scratch import cached
 from tunetally.sources import csv_files, objects, paths
 from tunetally.sources.tables import read_or_empty, store_once
-from tunetally.streaming.job import EnrichingJob
+from tunetally.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ _MOVES = schema(_KEY, target_path=TEXT, size_bytes=LONG, error=TEXT)
 _HIDDEN_PATH = r"(?:\A|/)[._]|\._COPYING_(?:/|\z)"
 
 
-class LandingIngest(EnrichingJob):
+class LandingIngest(StreamJob):
     """Validates, enriches and stores each file in `landing` exactly once, then archives it.
 
     The stream carries paths and not records, so that every file is read by its own header. Each
@@ -37,8 +37,10 @@ class LandingIngest(EnrichingJob):
     """
 
     def __init__(self, songs: DataFrame, users: DataFrame, folder: str, landing: str, archive: str):
-        super().__init__(songs, users, folder)
+        super().__init__(songs.sparkSession, folder)
         paths.require_apart(self.spark, landing, [folder, archive])
+        self._songs = songs
+        self._users = users
         self._landing = paths.resolve(self.spark, landing)[1].toString()
         self._archive = archive
 
@@ -96,7 +98,7 @@ class LandingIngest(EnrichingJob):
     def _enrich(self, listens: DataFrame) -> DataFrame:
         """Counting fills the cache, so that the joins are planned by the batch's true size."""
         log.info("Enriching %d listens", listens.count())
-        return enrich(listens, self.songs, self.users)
+        return enrich(listens, self._songs, self._users)
 
     def _move(self, files: DataFrame) -> DataFrame:
         moves = files.where(F.col("size_bytes").isNotNull()).select(

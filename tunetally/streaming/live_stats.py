@@ -10,17 +10,16 @@ from pyspark.sql.types import StructType
 
 from tunetally.functions.aggregates import distinct_sketch
 from tunetally.functions.times import day_of
-from tunetally.operators.enrichment import enrich
 from tunetally.operators.kpis import DAY_GENRE, with_day
 from tunetally.schemas import DATE, LONG, TEXT, TIME, schema
 from tunetally.scratch import cached
 from tunetally.sources.partitioned import PartitionedTable
-from tunetally.streaming.job import EnrichingJob
+from tunetally.streaming.job import CountingJob
 
 _MEASURES = schema(track_genre=TEXT, listen_count=LONG, total_listen_time=LONG)
 
 
-class _LiveAggregate(EnrichingJob):
+class _LiveAggregate(CountingJob):
     """Publishes the groups that each batch changed.
 
     `profile` is past listens. It shows which ids are hot, in case the song or user table is too
@@ -45,9 +44,6 @@ class _LiveAggregate(EnrichingJob):
     def read(self) -> DataFrame:
         return self._table.read().select(*self.columns.names)
 
-    def _enriched(self, stream: DataFrame) -> DataFrame:
-        return enrich(stream, self.songs, self.users, self._profile)
-
 
 class GenreWindows(_LiveAggregate):
     """Plays and listening time per genre over the last hour, every fifteen minutes."""
@@ -59,9 +55,12 @@ class GenreWindows(_LiveAggregate):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            self._enriched(stream)
+            self.enrich(stream, self._profile)
             .groupBy(F.window("listen_time", self.length, self.step), "track_genre")
-            .agg(F.count("*").alias("listen_count"), F.sum("duration_ms").alias("total_listen_time"))
+            .agg(
+                F.count("*").alias("listen_count"),
+                F.sum("duration_ms").alias("total_listen_time"),
+            )
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .select(*self.columns.names, day_of("window_start").alias("day"))
         )
@@ -75,7 +74,7 @@ class ApproxGenreStats(_LiveAggregate):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            with_day(self._enriched(stream))
+            with_day(self.enrich(stream, self._profile))
             .groupBy(*DAY_GENRE)
             .agg(
                 F.count("*").alias("listen_count"),

@@ -13,7 +13,7 @@ from tunetally.sources.dataset import Dataset
 from tunetally.sources.snapshots import restore_folder
 from tunetally.streaming.events import UniqueEvents
 from tunetally.streaming.exact_kpis import CumulativeKpis, DailyClose, PerFileKpis
-from tunetally.streaming.job import EnrichingJob
+from tunetally.streaming.job import CountingJob
 from tunetally.streaming.landing import LandingIngest
 from tunetally.streaming.live_stats import ApproxGenreStats, GenreWindows
 from tunetally.streaming.notifications import LiveManifest
@@ -26,7 +26,7 @@ def stream_landing_ingest(
 ) -> DataFrame:
     """The enriched table built from the files as they land."""
     data = Dataset(spark, data_dir)
-    folder, landing, archive = (new_folder(spark, name) for name in ("stream", "landing", "archive"))
+    folder, landing, archive = (new_folder(spark, n) for n in ("stream", "landing", "archive"))
     open_job = partial(LandingIngest, data.songs(), data.users(), folder, landing, archive)
     for files in deliveries(data.landing_files(), "modified_at", count=2):
         restore_folder(files, landing)
@@ -39,29 +39,29 @@ def stream_landing_ingest(
 
 def stream_kpis_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving tables refreshed from each file on its own, the latest winning each key."""
-    return _replay_enriched(Dataset(spark, data_dir), PerFileKpis)
+    return _replay_listens(Dataset(spark, data_dir), PerFileKpis)
 
 
 def stream_kpis_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving tables kept at the exact daily KPIs."""
-    return _replay_enriched(Dataset(spark, data_dir), CumulativeKpis)
+    return _replay_listens(Dataset(spark, data_dir), CumulativeKpis)
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre statistics frozen 24 hours after each day ends, with the count of later listens."""
-    return _replay_enriched(Dataset(spark, data_dir), DailyClose)
+    return _replay_listens(Dataset(spark, data_dir), DailyClose)
 
 
 def stream_genre_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre activity in sliding one-hour windows."""
     data = Dataset(spark, data_dir)
-    return _replay_enriched(data, GenreWindows, profile=data.listens())
+    return _replay_listens(data, GenreWindows, profile=data.listens())
 
 
 def stream_approx_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily genre statistics with estimated listener counts."""
     data = Dataset(spark, data_dir)
-    return _replay_enriched(data, ApproxGenreStats, profile=data.listens())
+    return _replay_listens(data, ApproxGenreStats, profile=data.listens())
 
 
 def stream_dedup_listens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,6 @@ def stream_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(messages, "sent_at", partial(LiveManifest, spark)).read()
 
 
-def _replay_enriched(data: Dataset, job: type[EnrichingJob], **options) -> DataFrame:
+def _replay_listens(data: Dataset, job: type[CountingJob], **options) -> DataFrame:
     open_job = partial(job, data.songs(), data.users(), **options)
     return replay(data.listens(), "arrived_at", open_job).read()

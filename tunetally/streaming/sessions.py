@@ -56,7 +56,8 @@ class LiveSessions(StreamJob):
     def _changes(self, new_plays: DataFrame) -> DataFrame:
         """The sessions that the plays make, and as `withdrawn` the stored ones that they absorb."""
         time = F.col("listen_time")
-        reach = F.sequence((time - self._gap - _LONG_SESSION).cast(DATE), (time + self._gap).cast(DATE))
+        earliest, latest = time - self._gap - _LONG_SESSION, time + self._gap
+        reach = F.sequence(earliest.cast(DATE), latest.cast(DATE))
         days = partition_sizes(new_plays.select(F.explode(reach).alias("day")))
         nearby = self._sessions.read([*days, None]).join(
             new_plays.select("user_id").distinct(), "user_id", "left_semi"
