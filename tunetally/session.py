@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a copy of the session; isolated copies compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
