@@ -48,6 +48,13 @@ def test_watch(spark, run, tmp_path):
     assert list(read_files(tmp_path / "archive")) == ["archived/a.csv"]
 
 
+def test_quarantine(spark, run, tmp_path):
+    write_files(tmp_path, {"landing/a.csv": example.FIRST_FILE})
+    run("quarantine", "landing clean quarantine")
+    flawed = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_rows(flawed.select("record_no", "reason"), [(8, "no_user"), (9, "bad_time")])
+
+
 def test_query(spark, run, tmp_path, small_dir):
     run("query weekly_retention", "output", data=small_dir)
     stored = spark.read.parquet(str(tmp_path / "output"))

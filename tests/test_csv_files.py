@@ -43,8 +43,8 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, files):
         writer.writerows(records)
         contents.append((key, mark + text.getvalue()))
         expected += [(key, n, *(r[c] or None for c in "abc")) for n, r in enumerate(records, 1)]
-    blocks = csv_files.snapshot_blocks(frame(spark, "key INT, content STRING", contents))
-    assert_same_rows(csv_files.parse_records(blocks, ABC, ["key", "record_no"]), expected)
+    blocks = csv_files.snapshot_blocks(frame(spark, "object_key INT, content STRING", contents), 2)
+    assert_same_rows(csv_files.parse_records(blocks, ABC, ["object_key", "record_no"]), expected)
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 64])

@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows
 from tunetally import Dataset, enrich, genre_stats, schemas, top_songs_per_genre
 from tunetally.operators import kpis
 from tunetally.plans.enrichment_job import run_enrichment
-from tunetally.plans.kpi_job import PerFileResults, read_result, run_kpis
+from tunetally.plans.kpi_job import ENRICHED, PerFileResults, read_result, run_kpis
 from tunetally.plans.results import GENRE_STATS, RESULTS, TOP_SONGS
 from tunetally.sources.tables import store
 
@@ -53,6 +53,17 @@ def test_worked_example(spark, tmp_path, all_partitions):
         assert csv_rows(output / result.name) == in_order
 
 
+def test_enriched_rows_written_by_another_tool_are_read_leniently(spark, tmp_path):
+    rows = [
+        ",".join(ENRICHED.names),
+        "1,t,2024-06-25 10:00,T,rock,,,1000.0,",
+        "1,t,2024-06-26T01:00:00+02:00,T,rock,,,n/a,",
+    ]
+    run_kpis(spark, write_files(tmp_path / "in", {"a.csv": "\r\n".join(rows)}), f"{tmp_path}/out")
+    stats = read_result(spark, f"{tmp_path}/out", GENRE_STATS)
+    assert_same_rows(stats, [(example.DAY, "rock", 2, 1, 1000, 1000.0)])
+
+
 def test_extra_columns_pass_through_whatever_their_name(spark, tmp_path):
     files = {
         "a.csv": example.SECOND_FILE,

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunetally.plans.enrichment_job import run_enrichment
 from tunetally.plans.ingest import Ingest, Locations, Options
+from tunetally.plans.intake import quarantine_records
 from tunetally.plans.kpi_job import run_kpis
 from tunetally.plans.results import RESULTS
 from tunetally.plans.scopes import SCOPES
 from tunetally.plans.serving import ItemTables
 from tunetally.schemas import QUEUE_MESSAGES, SONG_DETAILS, USER_DETAILS
 from tunetally.session import session_builder
-from tunetally.sources import paths
+from tunetally.sources import csv_files, paths
 from tunetally.sources.tables import FORMATS, read_input, write_table
 from tunetally.streaming.landing import LandingIngest
 
@@ -70,6 +71,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         job.sweep()
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """split the records of a landing folder into a clean and a quarantine table"""
+    paths.require_apart(spark, args.landing, [args.clean, args.quarantine])
+    folder, files = csv_files.find_files(spark, args.landing)
+    blocks = csv_files.read_blocks(files, folder, numbered=True)
+    quarantine_records(blocks, args.clean, args.quarantine)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a named query over a dataset folder"""
     paths.require_apart(spark, args.output, [args.data])
@@ -99,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
     kpis = command("kpis", _kpis, "enriched output")
     command("load-items", _load_items, "results serving")
+    command("quarantine", _quarantine, "landing clean quarantine")
 
     ingest = command("ingest", _ingest, "messages songs users landing output serving archive")
     ingest.add_argument("--scope", choices=list(SCOPES), default=Options.scope)

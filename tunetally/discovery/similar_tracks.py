@@ -48,7 +48,8 @@ def similar_tracks(
     )
     marked = lookup(heard, materialize(roles, "roles"), "user_id").fillna(1, ["tiles"])
 
-    tracks = with_ordered_ids(_audiences(marked, words), "track_id", "id")
+    audiences = _audiences(marked, words).where(F.col("audience") >= min_shared)
+    tracks = with_ordered_ids(audiences, "track_id", "id")
     ordinary = lookup(marked.where("bit IS NULL"), tracks, "track_id", "inner", heard)
     overlaps = _counted_overlaps(ordinary, words, min_shared)
     if bits >= min_shared:

@@ -19,7 +19,8 @@ def parse_time(text: Column) -> Column:
     wall_clock = text.try_cast(TIME)
     offset = F.substring(text, -6, 6)
     in_utc = F.convert_timezone(offset, F.lit("UTC"), wall_clock)
-    return F.when(text.rlike(_TIME), F.when(offset.rlike(_OFFSET), in_utc).otherwise(wall_clock))
+    has_offset = (F.octet_length(text) >= len("2000-01-01 00:00:00+00:00")) & offset.rlike(_OFFSET)
+    return F.when(text.rlike(_TIME), F.when(has_offset, in_utc).otherwise(wall_clock))
 
 
 def parse_whole_number(text: Column, kind: DataType = LONG) -> Column:

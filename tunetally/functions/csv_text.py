@@ -35,7 +35,8 @@ def raw_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The value of one raw field."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(quoted, inner).otherwise(field)
 
 
 def names(header: Column) -> Column:

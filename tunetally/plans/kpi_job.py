@@ -28,8 +28,9 @@ def run_kpis(
     """Compute `results` from the rows stored at `enriched`, which SQL can then query as `view`."""
     for result in results:
         paths.require_apart(spark, f"{output}/{result.name}", [enriched])
-    read_table(spark, enriched, ENRICHED, input_format).createOrReplaceTempView(view)
-    write_results(spark.table(view), output, results)
+    rows = read_table(spark, enriched, ENRICHED, input_format)
+    rows.createOrReplaceTempView(view)
+    write_results(rows, output, results)
 
 
 def write_results(enriched: DataFrame, output: str, results: Sequence[Result] = RESULTS) -> None:

@@ -7,6 +7,7 @@ ledger row per announced file. Its messages count as consumed once its last stag
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetally.operators.joins import lookup
 from tunetally.operators.ranking import latest
 from tunetally.operators.validation import VERDICT
 from tunetally.schemas import FILE_ID, LONG, QUEUE_MESSAGES, TEXT, TIME, schema
@@ -46,9 +47,8 @@ class Ledger:
 
     def claim(self, messages: DataFrame) -> int | None:
         """Start a run with the unconsumed `messages`; None if there are none."""
-        fresh = messages.select(*QUEUE_MESSAGES.names).join(
-            self.consumed_messages(), "message_id", "left_anti"
-        )
+        delivered = messages.select(*QUEUE_MESSAGES.names)
+        fresh = lookup(delivered, self.consumed_messages(), "message_id", "left_anti")
         if fresh.isEmpty():
             return None
         run = self.last_run() + 1

@@ -7,13 +7,13 @@ from tunetally.operators.catalog import merge_exports
 from tunetally.operators.enrichment import clean_songs
 from tunetally.quality import deliveries, dimensions, kpi_audits, resends
 from tunetally.scratch import materialize
-from tunetally.sources.csv_files import snapshot_blocks
+from tunetally.sources.csv_files import snapshot_lines
 from tunetally.sources.dataset import Dataset
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layouts that senders use, and how many records each failing one holds back."""
-    files = snapshot_blocks(Dataset(spark, data_dir).landing_files())
+    files = snapshot_lines(Dataset(spark, data_dir).landing_files())
     return deliveries.header_drift(files.withColumn("record_count", F.array_size("lines")))
 
 

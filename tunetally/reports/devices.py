@@ -1,9 +1,7 @@
-"""Listening by device, written in SQL over the enriched view as an analyst's own query would be."""
+"""Listening by device, written in SQL over the enriched rows as an analyst's own query would be."""
 
 from pyspark.sql import DataFrame
 
-from tunetally.operators.kpis import ENRICHED_VIEW
-
 DEVICE_DAILY_STATS = """
     SELECT *, listen_count / sum(listen_count) OVER (PARTITION BY day) AS day_share
     FROM (
@@ -12,13 +10,12 @@ DEVICE_DAILY_STATS = """
                count(*) AS listen_count,
                count(DISTINCT user_id) AS unique_listeners,
                sum(duration_ms) AS total_listen_time
-        FROM IDENTIFIER(:view)
+        FROM {enriched}
         GROUP BY ALL
     )
 """
 
 
-def device_daily_stats(enriched: DataFrame, view: str = ENRICHED_VIEW) -> DataFrame:
+def device_daily_stats(enriched: DataFrame) -> DataFrame:
     """The daily KPIs by device instead of genre. A null device means that the file didn't say."""
-    enriched.createOrReplaceTempView(view)
-    return enriched.sparkSession.sql(DEVICE_DAILY_STATS, args={"view": view})
+    return enriched.sparkSession.sql(DEVICE_DAILY_STATS, enriched=enriched)

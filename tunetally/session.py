@@ -1,12 +1,19 @@
 """Session defaults for applications that run these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# By default Spark launches a task per path, up to 10,000, just to look up a batch of files.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # No result depends on these. Master, sizing and `spark.checkpoint.dir` come from the cluster.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    LISTING_TASKS: "64",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each stream runs in a copy of the session; isolated copies compile all generated code anew.
@@ -16,3 +23,14 @@ SETTINGS = {
 
 def session_builder(app_name: str = "tunetally") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings, and put it back afterwards."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

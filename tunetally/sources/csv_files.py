@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds columns by position, so one scan over files whose columns are ordered
 differently swaps values silently. Here every file's header travels with its text. One scan serves
-any number of layouts, a large file is read by many tasks, and no record is shuffled.
+any number of layouts, a large file is read by many tasks, and no join is needed.
 
 The unit of work is a *block*: a row with the file's own columns, its `header` names and the
 `lines` of some of its records.
@@ -17,10 +17,12 @@ from pyspark.sql.types import StructField, StructType
 from tunetally.functions import csv_text
 from tunetally.functions.casts import parse_as
 from tunetally.functions.text import key_of_path
-from tunetally.schemas import LONG, TEXT
+from tunetally.schemas import INT, LONG, TEXT
+from tunetally.sizing import task_count
 from tunetally.sources import objects, paths
 
 BLOCK_BYTES = 4 << 20
+BLOCK_LINES = 50_000
 MAX_COLUMNS = 1000
 
 
@@ -82,18 +84,29 @@ def read_blocks(
     return _with_lines(ranges, folder)
 
 
-def snapshot_blocks(files: DataFrame) -> DataFrame:
-    """One numbered block for each row of a table that holds whole files in `content`."""
+def snapshot_lines(files: DataFrame) -> DataFrame:
+    """Replace the `content` of a table of whole files by each file's `header` and `lines`."""
     content = F.col("content")
     return files.withColumns(
         {
             "header": csv_text.names(csv_text.header_line(content)),
             "lines": csv_text.lines(csv_text.after_header(content)),
-            "records_before": F.lit(0).cast(LONG),
         }
     ).drop("content")
 
 
+def snapshot_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The numbered blocks of a table of whole files, dealt out by `object_key` and position."""
+    last_line = F.greatest(F.array_size("lines") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0).cast(LONG), last_line, F.lit(block_lines))
+    return (
+        snapshot_lines(files)
+        .withColumn("records_before", F.explode(starts))
+        .withColumn("lines", F.slice("lines", F.col("records_before").cast(INT) + 1, block_lines))
+        .repartition(task_count(files.sparkSession), "object_key", "records_before")
+    )
+
+
 def parse_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record: the `keep` columns, then the columns of `schema`, found by name.
 
@@ -135,7 +148,7 @@ def _with_lines(ranges: DataFrame, folder: str) -> DataFrame:
 
 
 def _position(name: str) -> Column:
-    return (F.array_position("header", name) - 1).cast("int")
+    return (F.array_position("header", name) - 1).cast(INT)
 
 
 def _field(position: Column) -> Column:

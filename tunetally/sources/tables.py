@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tunetally.functions.casts import as_text
+from tunetally.functions.casts import as_text, parse_as
 from tunetally.functions.text import named
+from tunetally.schemas import TIME
 from tunetally.scratch import materialize
 from tunetally.sources import csv_files, paths
 
@@ -91,7 +92,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType, format: s
         **selection,
         **_DIALECT,
     )
-    return text.select(*[named(each.name).try_cast(each.dataType) for each in schema])
+    return text.select(*[_typed(field) for field in schema])
 
 
 def store(rows: DataFrame, location: str, format: str = "parquet") -> DataFrame:
@@ -116,6 +117,14 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> Dat
     return read_table(spark, location, schema, "parquet")
 
 
+def _typed(field: StructField) -> Column:
+    """Other tools write whole numbers as `7.0` and times in more ways than files may use."""
+    text = named(field.name)
+    value = parse_as(text, field.dataType)
+    lenient = F.coalesce(value, text.try_cast(TIME)) if field.dataType == TIME else value
+    return lenient.alias(field.name)
+
+
 def _is_csv(format: str) -> bool:
     if format not in FORMATS:
         raise ValueError(f"Unknown format {format!r}; use one of {FORMATS}")

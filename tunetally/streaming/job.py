@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tunetally.operators.enrichment import enrich, users_for_counting
+from tunetally.session import LISTING_TASKS, temporary_setting
+from tunetally.sizing import task_count
 
 
 class StreamJob(ABC):
@@ -49,7 +51,8 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle all input that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        with temporary_setting(self.spark, LISTING_TASKS, task_count(self.spark)):
+            self.start(stream).awaitTermination()
 
 
 class CountingJob(StreamJob):
