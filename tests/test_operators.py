@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import components
 from tests.building import at, frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows
+from tunetally import Dataset
 from tunetally.operators.components import with_components
 from tunetally.operators.joins import hot_keys, lookup, salted_join
 from tunetally.operators.plays import with_next_play
 from tunetally.operators.quantiles import exact_percentiles
 from tunetally.operators.ranking import number_rows
+from tunetally.operators.sessions import listening_sessions
 from tunetally.schemas import EVENT
 
 
@@ -74,6 +76,11 @@ def test_one_account_with_all_plays_is_still_sorted_by_many_tasks(spark, all_par
     assert largest_task_share(with_next_play(plays)) < 1 / 4
 
 
+def test_sessions_are_the_same_when_shared_out_over_tasks(spark, awkward_dir):
+    sessions = listening_sessions(Dataset(spark, awkward_dir).listens(), plays_per_task=1)
+    assert_matches_definition(sessions, awkward_dir, "listening_sessions")
+
+
 def test_exact_percentiles(spark):
     draw = random.Random(5)
     groups = {n: sorted(draw.randrange(-50, 50) for _ in range(n)) for n in (1, 2, 19, 20, 21, 500)}
@@ -95,7 +102,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         *((draw.randrange(600, 900), draw.randrange(600, 900)) for _ in range(200)),
     ]
     roots = components(range(910), links)
-    sizes = defaultdict(int, Counter(roots.values()))
+    sizes = Counter(roots.values())
     nodes = frame(spark, "node INT", zip(range(910)))
     assert_same_rows(
         with_components(nodes, "node", frame(spark, "a INT, b INT", links), "root", "size"),

@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetally.functions.times import time_slot
-from tunetally.operators.plays import SESSION_GAP, distinct_plays
-from tunetally.schemas import LONG, TEXT, TIME, schema
+from tunetally.operators.plays import SESSION_GAP, complete
+from tunetally.schemas import EVENT, LONG, TEXT, TIME, schema
 
 SPANS = schema(user_id=TEXT, session_start=TIME, session_end=TIME, play_count=LONG)
 
 
-def slot_spans(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def with_slots(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    return plays.withColumn("slot", time_slot("listen_time", gap))
+
+
+def slot_spans(slotted: DataFrame) -> DataFrame:
     """One span per listener and `slot`."""
-    return plays.groupBy("user_id", time_slot("listen_time", gap).alias("slot")).agg(
+    return slotted.groupBy("user_id", "slot").agg(
         F.min("listen_time").alias("session_start"),
         F.max("listen_time").alias("session_end"),
         F.count("*").alias("play_count"),
@@ -35,26 +39,47 @@ def with_session_numbers(spans: DataFrame, gap: timedelta = SESSION_GAP) -> Data
     return marked.withColumn("session_no", F.sum("session_no").over(in_order))
 
 
-def listening_sessions(listens: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per listener and session, with its bounds, its first and last track and its size."""
-    plays = distinct_plays(listens)
-    spans = with_session_numbers(slot_spans(plays, gap), gap)
-    slots = spans.select("user_id", "slot", "session_no")
-    tracks = (
-        plays.withColumn("slot", time_slot("listen_time", gap))
+def listening_sessions(
+    listens: DataFrame, gap: timedelta = SESSION_GAP, plays_per_task: int = 1_000_000
+) -> DataFrame:
+    """One row per listener and session, with its bounds, its first and last track and its size.
+
+    A session's tracks are counted in one task. An account that never pauses has one endless
+    session, so a session of more than `plays_per_task` plays is shared out by track.
+    """
+    session = ["user_id", "session_no"]
+    # Repeats don't move a session's bounds, so those are found before any row is shuffled.
+    slotted = with_slots(complete(listens, *EVENT.names), gap)
+    size = F.sum("play_count").over(Window.partitionBy(*session))
+    slots = with_session_numbers(slot_spans(slotted), gap).select(
+        *session, "slot", F.ceil(size / plays_per_task).alias("shards")
+    )
+    play = F.struct("listen_time", "track_id")
+    shards = (
+        slotted.distinct()
         .join(slots, ["user_id", "slot"])
-        .groupBy("user_id", "session_no", "track_id")
+        .withColumn("shard", F.pmod(F.xxhash64("track_id"), "shards"))
+        .repartition(*session, "shard")
+        .groupBy(*session, "shard")
         .agg(
-            F.min("listen_time").alias("first_time"),
-            F.max("listen_time").alias("last_time"),
+            F.min(play).alias("first"),
+            F.max(play).alias("last"),
             F.count("*").alias("plays"),
+            F.count_distinct("track_id").alias("tracks"),
         )
     )
-    return tracks.groupBy("user_id", "session_no").agg(
-        F.min("first_time").alias("session_start"),
-        F.max("last_time").alias("session_end"),
-        F.min(F.struct("first_time", "track_id"))["track_id"].alias("first_track"),
-        F.max(F.struct("last_time", "track_id"))["track_id"].alias("last_track"),
+    sessions = shards.groupBy(*session).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
         F.sum("plays").alias("play_count"),
-        F.count("*").alias("track_count"),
+        F.sum("tracks").alias("track_count"),
+    )
+    return sessions.select(
+        *session,
+        F.col("first.listen_time").alias("session_start"),
+        F.col("last.listen_time").alias("session_end"),
+        F.col("first.track_id").alias("first_track"),
+        F.col("last.track_id").alias("last_track"),
+        "play_count",
+        "track_count",
     )

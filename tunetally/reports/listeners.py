@@ -11,6 +11,7 @@ from tunetally.operators.joins import lookup
 from tunetally.operators.plays import complete, distinct_plays
 from tunetally.schemas import EVENT, INT
 from tunetally.scratch import materialize
+from tunetally.sizing import measured
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -120,10 +121,23 @@ def weekly_retention(listens: DataFrame) -> DataFrame:
 def suspicious_listeners(
     listens: DataFrame, songs: DataFrame, limit_ms: int = MILLIS_PER_DAY
 ) -> DataFrame:
-    """Accounts credited with more listening in a day than a day holds, and the track they push."""
-    tracks = distinct_plays(listens).groupBy("user_id", day_of().alias("day"), "track_id").count()
+    """Accounts credited with more listening in a day than a day holds, and the track they push.
+
+    Repeats can only raise a day's total. A cheap sum that includes them therefore clears nearly
+    everyone, and only the remaining accounts' listens have to be de-duplicated.
+    """
+    listens, lengths = complete(listens, *EVENT.names), track_lengths(songs)
+    suspects = (
+        lookup(listens, lengths.where("duration_ms > 0"), "track_id", "inner")
+        .groupBy("user_id", day_of())
+        .agg(F.sum("duration_ms").alias("at_most"))
+        .where(F.col("at_most") > limit_ms)
+    )
+    accounts = measured(suspects.select("user_id").distinct())
+    theirs = lookup(listens, accounts, "user_id", "left_semi")
+    tracks = distinct_plays(theirs).groupBy("user_id", day_of().alias("day"), "track_id").count()
     return (
-        lookup(tracks, track_lengths(songs), "track_id", profile=listens)
+        lookup(tracks, lengths, "track_id", profile=listens)
         .groupBy("user_id", "day")
         .agg(
             F.sum(F.col("count") * F.col("duration_ms")).alias("total_listen_time"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetally.operators.plays import SESSION_GAP, complete
-from tunetally.operators.sessions import SPANS, slot_spans, with_session_numbers
+from tunetally.operators.sessions import SPANS, slot_spans, with_session_numbers, with_slots
 from tunetally.schemas import DATE, EVENT, FLAG, schema
 from tunetally.sources.partitioned import PartitionedTable, partition_sizes
 from tunetally.sources.tables import store_once
@@ -62,8 +62,9 @@ class LiveSessions(StreamJob):
         nearby = self._sessions.read([*days, None]).join(
             new_plays.select("user_id").distinct(), "user_id", "left_semi"
         )
+        fresh = slot_spans(with_slots(new_plays, self._gap))
         spans = nearby.select(*SPANS.names, F.lit(True).alias("withdrawn")).unionByName(
-            slot_spans(new_plays, self._gap).select(*SPANS.names, F.lit(False).alias("withdrawn"))
+            fresh.select(*SPANS.names, F.lit(False).alias("withdrawn"))
         )
         session = ["user_id", "session_no"]
         parts = (
