@@ -1,6 +1,7 @@
 """The enrichment and KPI jobs, from CSV to CSV."""
 
 import csv
+import gzip
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests import example
 from tests.building import at, frame, read_files, write_files
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows
 from tunetally import Dataset, enrich, genre_stats, schemas, top_songs_per_genre
 from tunetally.operators import kpis
 from tunetally.plans.enrichment_job import run_enrichment
 from tunetally.plans.kpi_job import ENRICHED, PerFileResults, read_result, run_kpis
 from tunetally.plans.results import GENRE_STATS, RESULTS, TOP_SONGS
-from tunetally.sources.tables import store
+from tunetally.sources.tables import store, write_table
 
 
 def enrich_files(spark, folder: Path, listens: dict[str, str], output: str = "enriched"):
@@ -76,6 +77,23 @@ def test_extra_columns_pass_through_whatever_their_name(spark, tmp_path):
     )
 
 
+def test_input_folders_written_by_spark_give_only_their_records(spark, small_dir, tmp_path):
+    data, names = Dataset(spark, small_dir), ["listens", "songs", "users"]
+    for name in names:
+        write_table(getattr(data, name)(), str(tmp_path / name), "csv")
+    # Made-up leftovers of a write: a checksum with line breaks in it, and an unfinished attempt.
+    write_files(tmp_path / "listens", {".x.crc": b"\n1\n2", "_temporary/0.csv": example.FIRST_FILE})
+    enriched = run_enrichment(
+        spark, *[str(tmp_path / name) for name in [*names, "out"]], listen_schema=schemas.LISTENS
+    )
+    assert_matches_definition(enriched, small_dir, "enrich_listens")
+
+
+def test_a_file_that_is_not_such_csv_is_an_error(spark, tmp_path):
+    with pytest.raises(OSError, match="a.csv.gz"):
+        enrich_files(spark, tmp_path, {"a.csv.gz": gzip.compress(example.FIRST_FILE.encode())})
+
+
 def test_a_second_run_replaces_the_output(spark, tmp_path):
     enrich_files(spark, tmp_path, {"a.csv": example.FIRST_FILE})
     assert enrich_files(spark, tmp_path, {"a.csv": example.SECOND_FILE}).count() == 2

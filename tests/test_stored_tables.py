@@ -51,6 +51,15 @@ def test_an_upsert_that_dies_while_swapping_folders_loses_no_row(spark, table, m
     assert_same_rows(table.read().select("key"), [("kept",), ("added",)])
 
 
+def test_rows_that_were_only_partly_staged_are_never_applied(spark, table):
+    rows = frame(spark, ROWS, [(MONDAY, "a"), (MONDAY, "b")])
+    table.upsert(rows, KEYS)
+    table.upsert(rows, KEYS)
+    rows.limit(1).write.parquet(f"{table.path}/_staging/rows", mode="overwrite")
+    table.upsert(frame(spark, ROWS, [(TUESDAY, "c")]), KEYS)
+    assert_same_rows(table.read().select("key"), zip("abc"))
+
+
 def test_a_batch_appended_again_overwrites_itself(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), ROWS)
     for batch, day in ((0, MONDAY), (1, None), (1, None), (2, MONDAY)):

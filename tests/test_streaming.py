@@ -14,8 +14,9 @@ from tests.building import arrow_table, at, frame, read_files, write_dataset, wr
 from tests.comparing import assert_matches_definition, assert_same_rows, defined_rows
 from tunetally import Dataset, schemas
 from tunetally.streaming import landing
+from tunetally.streaming.daily_close import DailyClose
 from tunetally.streaming.events import UniqueEvents
-from tunetally.streaming.exact_kpis import CumulativeKpis, DailyClose, PerFileKpis
+from tunetally.streaming.exact_kpis import CumulativeKpis, PerFileKpis
 from tunetally.streaming.landing import LandingIngest
 from tunetally.streaming.live_stats import ApproxGenreStats, GenreWindows
 from tunetally.streaming.notifications import LiveManifest
@@ -104,6 +105,16 @@ def test_daily_close_diverts_late_and_untimed_listens_once(data, tmp_path):
     assert_same_rows(job.diverted.read().drop("batch"), expected)
 
 
+def test_a_late_listen_does_not_rewrite_its_closed_day(spark, data, tmp_path):
+    job, stored = DailyClose(data.songs(), data.users(), str(tmp_path)), []
+    for batch_id, arrival in enumerate([at(days=1, hours=23), at(days=2)]):
+        listens = frame(spark, schemas.LISTENS, [("1", "t1", at(), None, batch_id, arrival)])
+        job.handle(job.prepare(listens), batch_id)
+        stored.append(read_files(tmp_path / f"genre_stats/day={at().date()}"))
+    assert stored[0] and stored[0] == stored[1]
+    assert_same_rows(job.read(), [(at().date(), "rock", 1, 1, 200_000, 1)])
+
+
 def test_manifest_and_rejects_survive_disorder_and_a_replay(spark, data, tmp_path):
     job = run_disordered(partial(LiveManifest, spark, shards=3), data.queue_messages(), tmp_path)
     assert_matches_definition(job.read(), data.folder, "stream_file_events")

@@ -25,6 +25,9 @@ BLOCK_BYTES = 4 << 20
 BLOCK_LINES = 50_000
 MAX_COLUMNS = 1000
 
+# What Spark and Hadoop leave beside their output: checksums and unfinished attempts.
+_BOOKKEEPING = r"(?:\A|/)(?:\.[^/]*\.crc\z|_SUCCESS\z|_temporary/)"
+
 
 def find_files(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
     """The folder and the probed files, with `object_key`, of one file or of a whole folder tree."""
@@ -39,6 +42,12 @@ def find_files(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
     return folder, with_headers(files.withColumn("object_key", key_of_path(F.col("path"))), folder)
 
 
+def find_table_files(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
+    """Like `find_files`, for files that are all read as one table, whatever their header."""
+    folder, files = find_files(spark, location)
+    return folder, files.where(~F.col("path").rlike(_BOOKKEEPING))
+
+
 def with_headers(files: DataFrame, folder: str) -> DataFrame:
     """Probe the files at `path` and add their `header`; null if unreadable or without a line."""
     probed = objects.probe_files(files, folder)
@@ -137,7 +146,7 @@ def parse_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = (
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The records of one CSV file, or of all readable files below a folder, typed by `schema`."""
-    folder, files = find_files(spark, location)
+    folder, files = find_table_files(spark, location)
     return parse_records(read_blocks(files, folder), schema)
 
 

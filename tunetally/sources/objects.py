@@ -89,7 +89,10 @@ def _for_each(
     added: StructType,
     at_once: int = 256,
 ) -> DataFrame:
-    """Spread `files` over the cluster and append `action(folder, *arguments)` to each row."""
+    """Spread `files` over the cluster and append `action(folder, *arguments)` to each row.
+
+    Binary columns hold file contents, which go to the action and are not sent back.
+    """
     spark = files.sparkSession
     uri = paths.as_uri(spark, root)
     kept = StructType([field for field in files.schema if field.dataType != BYTES])

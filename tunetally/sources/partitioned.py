@@ -17,7 +17,7 @@ from tunetally.operators.ranking import latest
 from tunetally.schemas import LONG, TEXT, schema
 from tunetally.sizing import is_small
 from tunetally.sources import paths
-from tunetally.sources.tables import empty_table
+from tunetally.sources.tables import empty_table, read_table, write_table
 
 # A partition's value as it appears in the folder name, or None for the null partition.
 Partition = str | None
@@ -84,7 +84,8 @@ class PartitionedTable:
         touched = partition_sizes(changes, self.partition)
         content = merged(self.read(touched)).select(*self.schema.names)
         if _existing_folders(self.spark, self.path, self.partition, touched):
-            content.write.parquet(self._staging, mode="overwrite")
+            write_table(content, f"{self._staging}/rows", "parquet")
+            paths.set_flag(self.spark, f"{self._staging}/pending", True)
             self._apply_staged()
             if may_empty:
                 self._clear(touched.keys() - partition_sizes(self._staged(), self.partition))
@@ -94,21 +95,20 @@ class PartitionedTable:
 
     @property
     def _staging(self) -> str:
-        return f"{self.path}/_staging/rows"
+        return f"{self.path}/_staging"
 
     def _apply_staged(self) -> None:
-        applied = f"{self._staging}/_APPLIED"
-        if paths.is_complete(self.spark, self._staging) and not paths.exists(self.spark, applied):
+        if paths.flag_is_set(self.spark, f"{self._staging}/pending"):
             self.replace_partitions(self._staged())
-            paths.touch(self.spark, applied)
+            paths.set_flag(self.spark, f"{self._staging}/pending", False)
 
     def _staged(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._staging)
+        return read_table(self.spark, f"{self._staging}/rows", self.schema, "parquet")
 
     def _clear(self, partitions: Iterable[Partition]) -> None:
         nothing = empty_table(self.spark, self.schema).drop(self.partition)
         for value in partitions:
-            nothing.write.parquet(f"{self.path}/{_folder(self.partition, value)}", mode="overwrite")
+            write_table(nothing, f"{self.path}/{_folder(self.partition, value)}", "parquet")
 
 
 @dataclass(frozen=True)

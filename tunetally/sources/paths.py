@@ -1,6 +1,7 @@
 """Questions about table folders, asked of the file system that Spark itself uses for them."""
 
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,10 +36,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def set_flag(spark: SparkSession, path: str, value: bool) -> None:
+    """Store a flag as a file of one byte or none. A write cut short leaves it cleared."""
     filesystem, location = resolve(spark, path)
-    filesystem.create(location).close()
+    with closing(filesystem.create(location)) as file:
+        file.write(b"1" if value else b"")
+
+
+def flag_is_set(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).getLen() > 0
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

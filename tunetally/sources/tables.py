@@ -26,6 +26,8 @@ _DIALECT = {
 _NULL_MARKER = "\ufdd0\ufdef"
 # Values may hold line breaks, so one task reads each file. This keeps the files small enough.
 _RECORDS_PER_CSV_FILE = 1_000_000
+# Restarts go by the `_SUCCESS` marker, so it is written even where a cluster has turned it off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,15 +47,17 @@ def read_input(
 ) -> DataFrame:
     """An input that others deliver: a Parquet table, or CSV files with any mix of headers.
 
-    With `extras`, CSV columns beyond the `schema` are kept as text. A file that can't be read is
-    an error. CSV is parsed once into a working table, so that joins know its true size.
+    With `extras`, CSV columns beyond the `schema` are kept as text. A file that can't be read or
+    has none of the columns is an error. CSV is parsed once into a working table, so that joins
+    know its true size.
     """
     if not _is_csv(format):
         return spark.read.schema(schema).parquet(location)
-    folder, files = csv_files.find_files(spark, location)
+    folder, files = csv_files.find_table_files(spark, location)
     files = materialize(files, "files")
-    if unreadable := files.where(F.col("size_bytes").isNull()).first():
-        raise OSError(f"Cannot read {unreadable.path} in {folder}")
+    foreign = ~F.arrays_overlap("header", F.lit(schema.names))
+    if unreadable := files.where(F.col("size_bytes").isNull() | foreign).first():
+        raise OSError(f"Cannot read {unreadable.path} in {folder} as CSV with {schema.names}")
     schema = csv_files.with_extra_columns(schema, files) if extras else schema
     records = csv_files.parse_records(csv_files.read_blocks(files, folder), schema)
     return materialize(records, "input")
@@ -67,10 +71,12 @@ def write_table(rows: DataFrame, location: str, format: str) -> None:
     paths.require_replaceable(rows.sparkSession, location)
     if _is_csv(format):
         text = [as_text(named(each.name), each.dataType).alias(each.name) for each in rows.schema]
-        writer = rows.select(*text).write.option("maxRecordsPerFile", _RECORDS_PER_CSV_FILE)
-        writer.csv(location, mode="overwrite", lineSep="\n", **_DIALECT)
+        writer = rows.select(*text).write.options(
+            maxRecordsPerFile=_RECORDS_PER_CSV_FILE, lineSep="\n", **_DIALECT
+        )
     else:
-        rows.write.parquet(location, mode="overwrite")
+        writer = rows.write
+    writer.option(_MARK_SUCCESS, True).save(location, format, mode="overwrite")
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType, format: str) -> DataFrame:
@@ -118,7 +124,7 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> Dat
 
 
 def _typed(field: StructField) -> Column:
-    """Other tools write whole numbers as `7.0` and times in more ways than files may use."""
+    """Also takes what other tools write, such as `7.0` for 7 or a time without seconds."""
     text = named(field.name)
     value = parse_as(text, field.dataType)
     lenient = F.coalesce(value, text.try_cast(TIME)) if field.dataType == TIME else value

@@ -8,14 +8,13 @@ state is a table and not a watermarked window, so no listen is ever too late.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.functions.times import day_of
 from tunetally.operators.joins import lookup
-from tunetally.operators.kpis import DAY_GENRE, TALLIES, tally, with_day
+from tunetally.operators.kpis import TALLIES, tally
 from tunetally.plans.results import RESULTS
 from tunetally.plans.serving import BY_FILE_NUMBER, ServingTables
-from tunetally.schemas import DATE, EVENT, FLAG, LISTENS, LONG, TEXT, schema
+from tunetally.schemas import EVENT, schema
 from tunetally.scratch import cached
-from tunetally.sources.partitioned import BatchLog, PartitionedTable
+from tunetally.sources.partitioned import BatchLog
 from tunetally.streaming.job import CountingJob
 
 
@@ -67,55 +66,3 @@ class PerFileKpis(CountingJob):
 
     def read(self) -> DataFrame:
         return self.serving.read(source="file_no")
-
-
-class DailyClose(CountingJob):
-    """Genre statistics that freeze `grace_days` after their day ends.
-
-    A listen is late by its own two timestamps, never by the progress of the stream, so the figures
-    don't depend on batching. Late and untimed listens are kept in the `diverted` table.
-    """
-
-    _TALLIES = schema(day=DATE, track_genre=TEXT, late=FLAG, user_id=TEXT, plays=LONG, time=LONG)
-    _STATS = schema(
-        day=DATE,
-        track_genre=TEXT,
-        listen_count=LONG,
-        unique_listeners=LONG,
-        total_listen_time=LONG,
-        late_count=LONG,
-    )
-
-    def __init__(self, songs: DataFrame, users: DataFrame, folder: str, grace_days: int = 1):
-        super().__init__(songs, users, folder)
-        self._grace_days = grace_days
-        self._tallies = BatchLog(self.spark, f"{folder}/tallies", self._TALLIES)
-        self._stats = PartitionedTable(self.spark, f"{folder}/genre_stats", self._STATS)
-        with_reason = schema(LISTENS, reason=TEXT)
-        self.diverted = BatchLog(self.spark, f"{folder}/diverted", with_reason, partition="reason")
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        late = F.col("late")
-        days_on_the_way = F.datediff(day_of("arrived_at"), day_of("listen_time"))
-        judged = batch.withColumn("late", days_on_the_way > self._grace_days)
-        reason = F.when(late, "late").when(late.isNull(), "untimed")
-        self.diverted.append(judged.withColumn("reason", reason).dropna(subset="reason"), batch_id)
-
-        tallies = (
-            with_day(self.enrich(judged.where(late.isNotNull())))
-            .groupBy(*DAY_GENRE, "late", F.when(~late, F.col("user_id")).alias("user_id"))
-            .agg(F.count("*").alias("plays"), F.sum("duration_ms").alias("time"))
-        )
-        self._tallies.append(tallies, batch_id)
-
-        touched_days = self._tallies.read(self._tallies.partitions_of(batch_id))
-        stats = touched_days.groupBy(*DAY_GENRE).agg(
-            F.sum(F.when(late, 0).otherwise(F.col("plays"))).alias("listen_count"),
-            F.count_distinct("user_id").alias("unique_listeners"),
-            F.sum(F.when(~late, F.col("time"))).alias("total_listen_time"),
-            F.sum(F.when(late, F.col("plays")).otherwise(0)).alias("late_count"),
-        )
-        self._stats.replace_partitions(stats)
-
-    def read(self) -> DataFrame:
-        return self._stats.read()

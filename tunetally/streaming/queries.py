@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tunetally.scratch import new_folder
 from tunetally.sources.dataset import Dataset
 from tunetally.sources.snapshots import restore_folder
+from tunetally.streaming.daily_close import DailyClose
 from tunetally.streaming.events import UniqueEvents
-from tunetally.streaming.exact_kpis import CumulativeKpis, DailyClose, PerFileKpis
+from tunetally.streaming.exact_kpis import CumulativeKpis, PerFileKpis
 from tunetally.streaming.job import CountingJob
 from tunetally.streaming.landing import LandingIngest
 from tunetally.streaming.live_stats import ApproxGenreStats, GenreWindows
