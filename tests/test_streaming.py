@@ -174,6 +174,19 @@ def test_landed_files_are_stored_once_and_archived_only_afterwards(data, tmp_pat
     assert read_files(tmp_path / "a b") == {}
 
 
+def test_files_that_cannot_be_archived_are_still_stored_only_once(data, tmp_path):
+    archive = write_files(tmp_path / "archive", {"archived": "a file where the folder should be"})
+    folder = write_files(tmp_path / "landing", {"swept.csv": example.SECOND_FILE})
+    job = LandingIngest(data.songs(), data.users(), str(tmp_path / "job"), folder, archive)
+    job.sweep()
+    write_files(tmp_path / "landing", {"streamed.csv": example.SECOND_FILE})
+    job.catch_up(job.watch())
+    job.sweep()
+    names = ["streamed.csv", "swept.csv"]
+    assert_same_rows(job.read().groupBy("object_key").count(), [(name, 2) for name in names])
+    assert_same_rows(job.moves().where("error IS NOT NULL").select("object_key"), zip(names))
+
+
 def test_deliveries_hold_every_row_once_in_order_of_arrival(data):
     parts = [part.collect() for part in deliveries(data.listens(), "arrived_at", 4)]
     assert len(parts) == 4

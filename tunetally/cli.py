@@ -118,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "songs users landing output archive")
     watch.add_argument("--files-per-batch", type=int, default=3)
     watch.add_argument("--every", help='keep running, with a batch each "1 minute" or so')
-    watch.add_argument("--sweep", action="store_true", help="finally take empty and hidden files")
+    watch.add_argument("--sweep", action="store_true", help="finally take what the stream left")
 
     query = command("query", _query, "data output")
     query.add_argument("name", choices=sorted(dataset_queries()), metavar="NAME")

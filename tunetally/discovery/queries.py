@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally.dataset import Dataset
 from tunetally.discovery import artists, recordings, track_graph
 from tunetally.discovery import similar_listeners as listener_overlap
 from tunetally.discovery import similar_tracks as audience_overlap
-from tunetally.sources.dataset import Dataset
 
 
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Predicting which recently active listeners will not listen in the next two weeks.
 
 Everything is counted in *ages*: days before the latest listen date. The model is fitted at one
-cut-off, on what listeners did before it and whether they came back, and judged at a later one.
+cut-off, on what listeners did before it and whether they came back, and tested at a later one.
 """
 
 from pyspark.ml import Pipeline, PipelineModel

@@ -6,10 +6,10 @@ Models, profiles and evaluation figures are stored in a new working folder; the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetally.dataset import Dataset
 from tunetally.models import churn, embeddings, forecast, genre_labels, recommendations, segments
 from tunetally.schemas import LONG
 from tunetally.scratch import new_folder
-from tunetally.sources.dataset import Dataset
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetally.dataset import Dataset
 from tunetally.functions.times import day_of
 from tunetally.operators import enrichment, manifest, notifications, validation
 from tunetally.plans import archival, dimensions, intake, kpi_job, serving
@@ -20,7 +21,6 @@ from tunetally.plans.results import GENRE_STATS, RESULTS, TOP_SONGS, Result
 from tunetally.schemas import FILE_ID, TEXT
 from tunetally.scratch import materialize, new_folder
 from tunetally.sources import csv_files, key_value, paths
-from tunetally.sources.dataset import Dataset
 from tunetally.sources.snapshots import restore_buckets, restore_folder
 from tunetally.sources.tables import store
 

@@ -1,9 +1,9 @@
 -- One row per delivery and announced file.
--- uses: judged_messages
+-- uses: parsed_messages
 WITH entries AS (
     SELECT message_id, sent_at, generate_subscripts(records, 1)::INTEGER AS record_no,
            unnest(records) AS entry
-    FROM judged_messages WHERE reason IS NULL
+    FROM parsed_messages WHERE reason IS NULL
 )
 SELECT message_id, sent_at, record_no,
        entry ->> '$.s3.bucket.name' AS bucket,

@@ -1,4 +1,4 @@
 -- Each message with a bad body, once.
--- uses: judged_messages
+-- uses: parsed_messages
 SELECT message_id, sent_at, reason, count(*) AS deliveries, body
-FROM judged_messages WHERE reason IS NOT NULL GROUP BY ALL
+FROM parsed_messages WHERE reason IS NOT NULL GROUP BY ALL

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetally.dataset import Dataset
 from tunetally.operators.catalog import merge_exports
 from tunetally.operators.enrichment import clean_songs
 from tunetally.quality import deliveries, dimensions, kpi_audits, resends
 from tunetally.scratch import materialize
 from tunetally.sources.csv_files import snapshot_lines
-from tunetally.sources.dataset import Dataset
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally.dataset import Dataset
 from tunetally.operators import kpis, sessions
 from tunetally.reports import charts, devices, genres, listeners, sketches, tracks
 from tunetally.scratch import new_folder
-from tunetally.sources.dataset import Dataset
 from tunetally.sources.tables import store
 
 

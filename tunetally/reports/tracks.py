@@ -12,7 +12,7 @@ from tunetally.scratch import materialize
 
 
 def track_skip_rates(listens: DataFrame, songs: DataFrame, skip_ms: int = 30_000) -> DataFrame:
-    """Skips and the time really heard per track, judged by when the listener's next play starts.
+    """Skips and the time really heard per track, going by when the listener's next play starts.
 
     The KPIs credit every play with the track's full length; `catalog_ms` is that figure.
     """

@@ -1,5 +1,6 @@
 """Sizes that steer a plan. None of them ever changes a result."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetally.scratch import materialize
@@ -7,13 +8,18 @@ from tunetally.scratch import materialize
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate: the file sizes for a stored table, and far too much after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes(_plan(rows))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether every table that `rows` are computed from is small."""
+    inputs, threshold = _plan(rows).collectLeaves(), _broadcast_threshold(rows.sparkSession)
+    return all(_bytes(inputs.apply(index)) <= threshold for index in range(inputs.size()))
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -41,3 +47,15 @@ def task_count(spark: SparkSession) -> int:
     tasks = max(cores, shuffle_partitions(spark))
     elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
     return tasks if elastic else min(tasks, 3 * cores)
+
+
+def _plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1 +1 @@
-"""Sources and sinks: datasets, delivered CSV files, stored tables and key-value stores."""
+"""Sources and sinks: delivered CSV files, stored tables and key-value stores."""

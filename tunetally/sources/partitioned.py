@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tunetally.operators.joins import join_null_safe
 from tunetally.operators.ranking import latest
 from tunetally.schemas import LONG, TEXT, schema
-from tunetally.sizing import is_small
+from tunetally.sizing import has_small_inputs
 from tunetally.sources import paths
 from tunetally.sources.tables import empty_table, read_table, write_table
 
@@ -42,7 +42,8 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        return _read(self.spark, self.path, self.schema, self.partition, partitions)
+        folders = _existing_folders(self.spark, self.path, self.partition, partitions)
+        return _read(self.spark, self.path, self.schema, folders)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they belong to."""
@@ -58,7 +59,7 @@ class PartitionedTable:
         def merged(stored: DataFrame) -> DataFrame:
             incoming = rows.select(*stored.columns, F.lit(True).alias("_incoming"))
             both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming)
-            return latest(both, keys, [*version, "_incoming"])
+            return latest(both, keys, [*version, "_incoming"]).drop("_incoming")
 
         return self.rewrite(rows, merged)
 
@@ -82,8 +83,9 @@ class PartitionedTable:
         """
         self._apply_staged()
         touched = partition_sizes(changes, self.partition)
-        content = merged(self.read(touched)).select(*self.schema.names)
-        if _existing_folders(self.spark, self.path, self.partition, touched):
+        folders = _existing_folders(self.spark, self.path, self.partition, touched)
+        content = merged(_read(self.spark, self.path, self.schema, folders))
+        if folders:
             write_table(content, f"{self._staging}/rows", "parquet")
             paths.set_flag(self.spark, f"{self._staging}/pending", True)
             self._apply_staged()
@@ -129,11 +131,13 @@ class BatchLog:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with the number of their `batch`."""
-        columns = schema(self.schema, batch=LONG)
-        return _read(self.spark, self.path, columns, self.partition, partitions)
+        folders = _existing_folders(self.spark, self.path, self.partition, partitions)
+        return _read(self.spark, self.path, schema(self.schema, batch=LONG), folders)
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self.read(self.partitions_of(batch)).where(F.col("batch") == batch)
+        names = [_folder(self.partition, value) for value in self.partitions_of(batch)]
+        folders = [f"{self.path}/{name}/batch={batch}" for name in names]
+        return _read(self.spark, self.path, schema(self.schema, batch=LONG), folders)
 
     def partitions_of(self, batch: int) -> list[Partition]:
         """The partitions in which a batch has rows, from the folder names alone."""
@@ -159,14 +163,7 @@ def _existing_folders(
     return [f"{path}/{name}" for name in sorted(wanted & present)]
 
 
-def _read(
-    spark: SparkSession,
-    path: str,
-    columns: StructType,
-    partition: str,
-    values: Iterable[Partition] | None,
-) -> DataFrame:
-    folders = _existing_folders(spark, path, partition, values)
+def _read(spark: SparkSession, path: str, columns: StructType, folders: list[str]) -> DataFrame:
     if not folders:
         return empty_table(spark, columns)
     reader = spark.read.schema(columns).option("basePath", path)
@@ -179,7 +176,7 @@ def _overwrite(rows: DataFrame, path: str, partition_columns: list[str]) -> None
     Rebalancing does both, but would leave the many files of a small write to a single task.
     """
     cores, partition = rows.sparkSession.sparkContext.defaultParallelism, partition_columns[0]
-    if is_small(rows):
+    if has_small_inputs(rows):
         rows = rows.repartition(cores, partition)
     else:
         rows = rows.hint("rebalance", partition)

@@ -24,9 +24,6 @@ _FILES = schema(_KEY, VERDICT)
 _ENRICHED = schema(_KEY, LANDED_LISTENS, SONG_DETAILS, USER_DETAILS)
 _MOVES = schema(_KEY, target_path=TEXT, size_bytes=LONG, error=TEXT)
 
-# The names that Spark's file source passes over.
-_HIDDEN_PATH = r"(?:\A|/)[._]|\._COPYING_(?:/|\z)"
-
 
 class LandingIngest(StreamJob):
     """Validates, enriches and stores each file in `landing` exactly once, then archives it.
@@ -57,28 +54,26 @@ class LandingIngest(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         below_landing = F.substr("path", F.lit(len(self._landing.rstrip("/")) + 2))
-        return stream.select(below_landing.alias("path")).where(~F.col("path").rlike(_HIDDEN_PATH))
+        return stream.select(below_landing.alias("path"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         def step(table: str, columns: StructType, compute: Callable[[], DataFrame]) -> DataFrame:
             location = f"{self.folder}/{table}/batch={batch_id}"
             return store_once(self.spark, location, columns, compute)
 
-        files = step("files", _FILES, lambda: self._validate(batch))
+        files = step("files", _FILES, lambda: self._validate(batch, batch_id))
         with cached(read_valid_listens(files, self._landing, _KEY.names)) as listens:
             step("enriched", _ENRICHED, lambda: self._enrich(listens))
         step("moves", _MOVES, lambda: self._move(files))
 
     def sweep(self) -> None:
-        """Take the files that the stream can't see: empty ones, and those with a hidden name.
+        """Take whatever the stream has left. It can't see empty files or names like `_a` or `.a`.
 
-        Such files may be uploads in progress, so call this when the senders are quiet. Sweeps are
-        stored as batches -1, -2 and so on.
+        Such files may be uploads in progress, so call this when the senders are quiet and the
+        stream is stopped. Sweeps are stored as batches -1, -2 and so on.
         """
-        files = objects.probe_files(objects.list_files(self.spark, self._landing), self._landing)
-        unseen = files.where(F.col("path").rlike(_HIDDEN_PATH) | (F.col("size_bytes") == 0))
-        fresh = unseen.select("path").join(self._table("files", _FILES), "path", "left_anti")
-        self.handle(fresh, -1 - paths.last_complete(self.spark, f"{self.folder}/moves", "batch=-"))
+        finished = paths.last_complete(self.spark, f"{self.folder}/moves", "batch=-")
+        self.handle(objects.list_files(self.spark, self._landing), -1 - finished)
 
     def read(self) -> DataFrame:
         return self._table("enriched", _ENRICHED)
@@ -91,8 +86,12 @@ class LandingIngest(StreamJob):
         """Where each file was archived, or the `error` that kept it in the landing folder."""
         return self._table("moves", _MOVES)
 
-    def _validate(self, arrived: DataFrame) -> DataFrame:
-        files = arrived.withColumn("object_key", key_of_path(F.col("path")))
+    def _validate(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The stream never repeats a file, so its batches are only compared with the sweeps."""
+        taken = self._table("files", schema(path=TEXT, batch=LONG))
+        taken = taken.where(F.col("batch") > batch_id if batch_id < 0 else F.col("batch") < 0)
+        fresh = arrived.join(taken, "path", "left_anti")
+        files = fresh.withColumn("object_key", key_of_path(F.col("path")))
         return with_verdict(csv_files.with_headers(files, self._landing))
 
     def _enrich(self, listens: DataFrame) -> DataFrame:

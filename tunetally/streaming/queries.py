@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally.dataset import Dataset
 from tunetally.scratch import new_folder
-from tunetally.sources.dataset import Dataset
 from tunetally.sources.snapshots import restore_folder
 from tunetally.streaming.daily_close import DailyClose
 from tunetally.streaming.events import UniqueEvents
