@@ -19,14 +19,14 @@ def with_components(
 
     `nodes` has one row per `key`; `links` has two columns of such keys.
     """
-    roots = _roots(links).toDF(key, name)
+    roots = component_roots(links).toDF(key, name)
     members = roots.groupBy(name).agg((F.count("*") + 1).alias(size))
     placed = nodes.join(roots, key, "left").withColumn(name, F.coalesce(name, key))
     sized = lookup(placed, members, name, profile=roots).fillna(1, [size])
     return sized.select(*nodes.columns, name, size)
 
 
-def _roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """Each linked `node` with the smallest node of its component, unless it is that node itself."""
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
