@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOW_HALF = (1 << 32) - 1
@@ -34,6 +34,14 @@ def document_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
 
 
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A name for a temporary column that clashes with none of `rows`."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once.
 

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunetally.sizing import estimated_bytes
 
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-PAGES = "page_id bigint, url string, html string"
-LABELS = "doc_id bigint, quality int, toxic int"
-
 _SMALL_FILE_BYTES = 32 << 20
 
 

@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tunetally.llm import bpe, decontamination, url_filter
+from tunetally.llm import bpe, decontamination, personal_data, quality, toxicity, url_filter
 from tunetally.llm.batches import bounds_of, with_computed
 from tunetally.llm.corpus import Corpus
+from tunetally.llm.html_extraction import extract_text
+from tunetally.llm.jaccard_join import near_duplicate_groups
+from tunetally.llm.substring_dedup import remove_repeated_passages
+from tunetally.llm.training import is_held_out
 
 TOKENIZER = "byte_bpe_50k.json"
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 # Verdict, host and path of each URL rule.
 URL_RULES = [
     ("block", "net", "/"),
@@ -52,6 +58,62 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles and its group of near duplicates."""
+    return near_duplicate_groups(Corpus(spark, data_dir).documents())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    texts = extract_text(Corpus(spark, data_dir).pages())
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's well-formed personal data, counted and digested, and all its `spans`.
+
+    A span is written `kind:start:end`. The kind of a learnt one ends in `_like`.
+    """
+
+    def spell(span: Column) -> Column:
+        kind = F.concat(span["kind"], F.when(span["learnt"], "_like").otherwise(""))
+        return F.concat_ws(":", kind, span["start"], span["end"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("formed", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    found = personal_data.with_personal_data(Corpus(spark, data_dir).documents())
+    return found.withColumn("formed", F.filter("spans", lambda span: ~span["learnt"])).select(
+        "doc_id",
+        *(count(form.kind) for form in personal_data.FORMS),
+        _list_digest(F.transform("formed", spell)).alias("base_sha256"),
+        F.array_join(F.transform("spans", spell), ",").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the held-out labels."""
+    corpus = Corpus(spark, data_dir)
+    docs = corpus.documents().select("doc_id", "text")
+    weights = quality.train(docs, corpus.labels().where(~is_held_out()))
+    return _predictions(quality.with_score(docs, weights), MIN_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out labels."""
+    corpus = Corpus(spark, data_dir)
+    docs = corpus.documents().select("doc_id", "text")
+    model = toxicity.train(docs, corpus.labels().where(~is_held_out()))
+    return _predictions(toxicity.with_score(docs, model), MIN_TOXICITY)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier passage, and a digest of the rest."""
+    kept = remove_repeated_passages(Corpus(spark, data_dir).documents())
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def with_checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Replace `text` by `token_ids`, `n_tokens` and digests of the ids and of their decoded text.
 
@@ -67,6 +129,11 @@ def with_checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     )
 
 
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def _id_digests(lists: pa.Array) -> pa.Array:
     """The SHA-256 of each list as little-endian unsigned 32-bit integers."""
     ids = lists.flatten().to_numpy().astype("<u4")

@@ -25,8 +25,9 @@ _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of all texts end to end: their hashes and byte ranges, and each text's bounds."""
+    """The words of all texts end to end: their hashes, their ranges in `data`, the texts' bounds."""
 
+    data: bytes
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -52,6 +53,11 @@ class Words:
             state ^= state >> 32
         return mix(state)
 
+    def hash_stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of over `size` bytes, and the hash that their first `size` have as a word."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        return longer, _hash_ranges(self.data, self.starts[longer], self.starts[longer] + size)
+
 
 def split_words(texts: pa.Array, classes: bytes, lower: bool) -> Words:
     """Split and hash; `lower` lower-cases A-Z. A null text has no words."""
@@ -63,8 +69,9 @@ def split_words(texts: pa.Array, classes: bytes, lower: bool) -> Words:
     cuts = np.flatnonzero(changes)
     words = np.flatnonzero(kinds[cuts[:-1]])
     starts, ends = cuts[words], cuts[words + 1]
-    hashes = _hash_ranges(data.lower() if lower else data, starts, ends)
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    data = data.lower() if lower else data
+    hashes = _hash_ranges(data, starts, ends)
+    return Words(data, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
