@@ -34,9 +34,9 @@ class Ftrl:
     Shards are averaged `passes` times, and each reads its examples `epochs` times in between.
     """
 
-    alpha: float = 4.0
+    alpha: float = 30.0
     beta: float = 1.0
-    l1: float = 0.01
+    l1: float = 0.1
     l2: float = 0.001
     passes: int = 2
     epochs: int = 4

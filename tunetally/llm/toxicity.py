@@ -37,9 +37,9 @@ IDENTITY_GROUPS = (
 MAX_CUES = 2000
 _SWAPS = 3
 _STEM_BYTES = (5, 7)
-# The likelihood-ratio statistic that chance reaches once in a thousand times.
-_MIN_EVIDENCE = 10.83
-_L1, _L2 = 0.1, 0.002
+# The likelihood-ratio statistic that chance reaches once in a hundred times.
+_MIN_EVIDENCE = 6.63
+_L1, _L2 = 0.15, 0.1
 _STEPS, _STEP_SIZE = 400, 0.3
 
 
