@@ -10,37 +10,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 SLICE_SIZE = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, about `SLICE_SIZE` bytes or list elements at a time. No row is ever cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, about `size` bytes or list elements at a time. No row is ever cut."""
     for batch in batches:
         values = batch.column(column)
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
+        filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // size
         firsts = np.flatnonzero(np.diff(filled, prepend=-1))
         for first, stop in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, stop - first)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow`, for long texts.
+
+    Several copies of a batch are held outside the JVM's heap. So unless the session has its own
+    limit on a batch's bytes, this sets one for it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
+    return rows.mapInArrow(function, schema)
+
+
+def map_slices(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    column: str = "text",
+    size: int = SLICE_SIZE,
+) -> DataFrame:
+    """The rows that `function` makes of each of the `slices` of `rows`."""
+    return map_batches(rows, lambda batches: map(function, slices(batches, column, size)), schema)
+
+
 def with_computed(
     rows: DataFrame,
     source: str,
     name: str,
     kind: DataType,
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    function: Callable[[pa.Array], pa.Array],
+    size: int = SLICE_SIZE,
 ) -> DataFrame:
-    """Add or replace the column `name`. Each task calls `prepare` once to get its function."""
-    kept = [field for field in rows.schema if field.name.lower() != name.lower()]
-    places = [i for i, column in enumerate(rows.columns) if column.lower() != name.lower()]
+    """Add or replace the column `name` with `function` of the column `source`."""
+    kept = [i for i, column in enumerate(rows.columns) if column.lower() != name.lower()]
+    # Columns pass through the task by number, since `mapInArrow` can't take every name.
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    argument = str(rows.columns.index(source))
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        function = None
-        for batch in slices(batches, source):
-            function = function or prepare()
-            yield batch.select(places).append_column(name, function(batch.column(source)))
+    def compute(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.select(kept).append_column(name, function(batch.column(argument)))
 
-    return rows.mapInArrow(compute, StructType([*kept, StructField(name, kind)]))
+    schema = StructType([*(numbered.schema[i] for i in kept), StructField(name, kind)])
+    computed = map_slices(numbered, compute, schema, argument, size)
+    return computed.toDF(*(rows.columns[i] for i in kept), name)
 
 
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -64,6 +91,11 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """The offsets that bound each list, null as empty, among the flattened elements."""
+    return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def members_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For consecutive groups of these sizes, each member's group and its place in that group."""
     groups = np.repeat(np.arange(len(counts)), counts)

@@ -1,185 +1,137 @@
-"""Byte-level BPE encoding by dynamic programming over prefixes, and decoding.
+"""Byte-level BPE encoding and decoding of whole texts, with the ids of the tokenizers library.
 
-A sequence of tokens is what BPE makes of its text exactly if every two neighbours are compatible:
-encoding the pair's text gives that pair. So each prefix of a text has one last token, the only
-token ending there that is compatible with the last token of the prefix before it. An automaton
-over the vocabulary lists the tokens that are suffixes of each prefix, and following the last
-tokens back from the end gives the ids. No merge is replayed, and the time is linear in the text.
+Both are maps without a shuffle. A task encodes each distinct piece of a batch of texts once; see
+`bpe_prefixes` for how.
 """
 
+import hashlib
 import json
-import re
-from functools import lru_cache
+from dataclasses import dataclass
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType
-from tokenizers.pre_tokenizers import ByteLevel
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from tunetally.llm.batches import bounds_of, cut_bytes, flat_bytes, with_computed
+from tunetally.llm.batches import cut_bytes, flat_bytes, list_bounds, with_computed
+from tunetally.llm.bpe_pieces import split_pieces
+from tunetally.llm.bpe_prefixes import PrefixEncoder
 
-_CACHED_WORDS = 1 << 18
-_CACHED_PAIRS = 1 << 17
-_NEVER = 1 << 62
+# Larger batches repeat more of their pieces.
+_BATCH_BYTES = 4 << 20
 # The bytes that a byte-level vocabulary writes as themselves; the others count up from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# The first UTF-8 byte of every white-space character is among these.
-_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Each id's bytes, the merges in order as `(left, right, token)`, and the special tokens."""
+
+    spellings: list[bytes]
+    merges: list[tuple[int, int, int]]
+    specials: dict[str, int]
+
+    @classmethod
+    def read(cls, tokenizer_file: str) -> "Vocabulary":
+        """From a JSON file of the tokenizers library. Only plain byte-level BPE is accepted."""
+        spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+        model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
+        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        if (
+            (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
+            or spec["normalizer"]
+            or splitter["add_prefix_space"]
+            or not splitter.get("use_regex", True)
+            or any(model.get(option) for option in options)
+            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        ):
+            raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
+        ids, specials = model["vocab"], {token["content"]: token["id"] for token in added}
+        to_byte = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
+        spelt = {i: text.encode() for text, i in specials.items()}
+        spelt |= {
+            i: t.translate(to_byte).encode("latin-1") for t, i in ids.items() if i not in spelt
+        }
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        return cls([spelt.get(i, b"") for i in range(max(spelt) + 1)], merges, specials)
 
 
 def encode(
-    rows: DataFrame, tokenizer_file: str, text: str = "text", output: str = "token_ids"
+    rows: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids"
 ) -> DataFrame:
     """Add each whole text's token ids as `output`, replacing a column of that name.
 
-    `tokenizer_file` is a byte-level BPE in the JSON format of the tokenizers library, and is read
-    where the application starts. A special token in a text gets its id; none is added. Null and
-    empty texts give no ids. Every row is encoded on its own, and its other columns pass through.
+    A special token in a text gets its id; none is added. Null and empty texts give no ids. Every
+    row is encoded on its own, and its other columns pass through.
     """
-    vocabulary = rows.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
     ids = ArrayType(IntegerType())
-    return with_computed(rows, text, output, ids, lambda: Encoder(**vocabulary.value).encode)
+    return with_computed(rows, text, output, ids, _Encoder(vocabulary), _BATCH_BYTES)
 
 
 def decode(
-    rows: DataFrame, tokenizer_file: str, ids: str = "token_ids", output: str = "decoded"
+    rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded"
 ) -> DataFrame:
     """Add the text of each row's `ids` as `output`, replacing a column of that name.
 
     Special tokens are written out, null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD. A null list gives the empty text.
     """
-    spellings = rows.sparkSession.sparkContext.broadcast(_spellings(tokenizer_file))
-    return with_computed(
-        rows, ids, output, StringType(), lambda: lambda lists: _decode(lists, spellings.value)
-    )
+    return with_computed(rows, ids, output, StringType(), _Decoder(vocabulary))
+
 
+def encode_checked(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Like `encode`, but the ids are also decoded again in the same task.
+
+    `text` gives way to `token_ids`, `n_tokens`, and the SHA-256 of the ids, as little-endian 32-bit
+    integers, and of the decoded text: `ids_sha256` and `decoded_sha256`.
+    """
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+    added = StructType.fromDDL(
+        "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
 
-def read_vocabulary(tokenizer_file: str) -> dict:
-    """The `tokens`, `merges` and `specials` of a file. Other kinds of tokenizer are refused."""
-    spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if (
-        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-        or spec["normalizer"]
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(model.get(option) for option in options)
-        or any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added)
-    ):
-        raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-    tokens = model["vocab"]
-    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-    return {
-        "tokens": tokens,
-        "merges": [(tokens[left], tokens[right], tokens[left + right]) for left, right in pairs],
-        "specials": {token["content"]: token["id"] for token in added},
-    }
-
-
-class Encoder:
-    """One task's encoder, with bounded caches of encoded words and tested pairs."""
-
-    def __init__(
-        self, tokens: dict[str, int], merges: list[tuple[int, int, int]], specials: dict[str, int]
-    ) -> None:
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        # The rank and halves of each token that BPE can make; a single byte has rank -1.
-        self._origins = {token: (-1, -1, -1) for text, token in tokens.items() if len(text) == 1}
-        for rank, (left, right, token) in enumerate(merges):
-            if {left, right} <= self._origins.keys() and self._stay_apart(left, right, rank):
-                self._origins.setdefault(token, (rank, left, right))
-        self._suffixes = ahocorasick.Automaton()
-        for text, token in tokens.items():
-            if token in self._origins:
-                self._suffixes.add_word(text, (token, len(text)))
-        self._suffixes.make_automaton()
-
-        self._specials = specials
-        longest_first = sorted(specials, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[_SPACE_LEADS + [text.encode()[0] for text in specials]] = False
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._encode_word)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Cut before each space that leads a word, which no token spans, and encode each once."""
-        data, offsets = flat_bytes(texts)
-        codes = np.frombuffer(data, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(codes[:-1] == ord(" "))
-        is_cut[spaces] = self._starts_word[codes[spaces + 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._word_ids, distinct)), pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
-        bounds = word_offsets[np.searchsorted(cuts, offsets)] // 4
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(ids, np.int32))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = []
-        for part in self._special.split(word.decode(errors="replace")):
-            if part in self._specials:
-                ids.append(self._specials[part])
-            else:
-                for piece, _ in self._pieces(part):
-                    ids += self._encode_piece(piece)
-        return np.array(ids, np.int32).tobytes()
-
-    def _encode_piece(self, piece: str) -> list[int]:
-        last_token = [-1] * (len(piece) + 1)
-        back = [0] * (len(piece) + 1)
-        for index, (token, length) in self._suffixes.iter(piece):
-            end = index + 1
-            if last_token[end] < 0:
-                start = end - length
-                if not start or self._compatible(last_token[start], token):
-                    last_token[end], back[end] = token, start
-        ids, end = [], len(piece)
-        while end:
-            ids.append(last_token[end])
-            end = back[end]
-        return ids[::-1]
-
-    def _stay_apart(self, left: int, right: int, limit: int = _NEVER) -> bool:
-        """Whether no merge ranked below `limit` crosses the border while both tokens are built.
-
-        Undoes their merges from the latest to the first. Of equal merges the leftmost goes first.
-        """
-        while self._ranks.get((left, right), _NEVER) >= limit:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, limit = left_tail, left_rank
-            elif right_rank >= 0:
-                right, limit = right_head, right_rank + 1
-            else:
-                return True
-        return False
-
-
-def _spellings(tokenizer_file: str) -> pa.Array:
-    """The bytes of each id, and last an empty entry that stands for unknown ids."""
-    vocabulary = read_vocabulary(tokenizer_file)
-    unprintable = sorted(set(range(256)) - set(_PRINTABLE))
-    to_byte = {0x100 + place: byte for place, byte in enumerate(unprintable)}
-    spelt = {i: text.translate(to_byte).encode("latin-1") for text, i in vocabulary["tokens"].items()}
-    spelt |= {i: text.encode() for text, i in vocabulary["specials"].items()}
-    return pa.array([spelt.get(i, b"") for i in range(max(spelt) + 2)], pa.large_binary())
-
-
-def _decode(lists: pa.Array, spellings: pa.Array) -> pa.Array:
-    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
-    data, offsets = flat_bytes(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-    bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-    texts = cut_bytes(data, offsets[bounds]).to_pylist()
-    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    def round_trip(texts: pa.Array) -> pa.Array:
+        lists = encoder(texts)
+        bounds = list_bounds(lists)
+        ids = cut_bytes(lists.flatten().to_numpy().astype("<u4").tobytes(), 4 * bounds)
+        columns = [lists, np.diff(bounds), _digests(ids), _digests(decoder(lists))]
+        return pa.StructArray.from_arrays(columns, added.names)
+
+    checked = with_computed(rows, text, text, added, round_trip, _BATCH_BYTES)
+    return checked.withColumns({name: checked[text][name] for name in added.names}).drop(text)
+
+
+def _digests(values: pa.Array) -> pa.Array:
+    contents = values.cast(pa.large_binary()).to_pylist()
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+
+class _Encoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._prefixes = PrefixEncoder(vocabulary.spellings, vocabulary.merges)
+        self._specials = list(vocabulary.specials)
+        self._special_ids = pa.array(zip(vocabulary.specials.values()), pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        pieces, bounds = split_pieces(texts, self._specials)
+        specials = pa.array(self._specials, pa.large_binary())
+        coded = pa.concat_arrays([specials, pieces]).dictionary_encode()
+        ordinary = self._prefixes.encode(coded.dictionary[len(specials) :])
+        lists = pa.concat_arrays([self._special_ids, ordinary]).take(coded.indices[len(specials) :])
+        return pa.ListArray.from_arrays(
+            list_bounds(lists)[bounds].astype(np.int32), lists.flatten()
+        )
+
+
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
+        spelt = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        data, offsets = flat_bytes(spelt)
+        texts = cut_bytes(data, offsets[list_bounds(lists)]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())

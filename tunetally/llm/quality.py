@@ -97,7 +97,7 @@ def with_score(docs: DataFrame, weights: np.ndarray, output: str = "score") -> D
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(sigmoid(_features(texts).dot(shared.value)))
 
-    return with_computed(docs, "text", output, DoubleType(), lambda: score)
+    return with_computed(docs, "text", output, DoubleType(), score)
 
 
 def _averaged_pass(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:

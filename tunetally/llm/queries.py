@@ -1,17 +1,11 @@
 """Each operator over its whole table in a corpus folder, with texts and lists as digests."""
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tunetally.llm import bpe, decontamination, personal_data, quality, toxicity, url_filter
-from tunetally.llm.batches import bounds_of, with_computed
 from tunetally.llm.corpus import Corpus
 from tunetally.llm.html_extraction import extract_text
 from tunetally.llm.jaccard_join import near_duplicate_groups
@@ -120,13 +114,7 @@ def with_checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer, output="text")
-    checked = decoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("text", 256)}
-    )
-    return with_computed(
-        checked.drop("text"), "token_ids", "ids_sha256", StringType(), lambda: _id_digests
-    )
+    return bpe.encode_checked(docs, bpe.Vocabulary.read(tokenizer))
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
@@ -134,12 +122,5 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids = lists.flatten().to_numpy().astype("<u4")
-    bounds = pairwise(bounds_of(pc.list_value_length(lists).to_numpy()))
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds], pa.string())
-
-
 def _list_digest(texts: Column) -> Column:
     return F.sha2(F.array_join(texts, ","), 256)

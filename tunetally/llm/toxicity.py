@@ -91,7 +91,7 @@ def with_score(docs: DataFrame, model: ToxicityModel, output: str = "score") ->
     It depends on the whole text and on nothing else. Null and empty texts get the score of the
     intercept, the lowest there is. Every row stays, with its other columns.
     """
-    return with_computed(docs, "text", output, DoubleType(), lambda: model.score)
+    return with_computed(docs, "text", output, DoubleType(), model.score)
 
 
 def counterfactuals(examples: DataFrame, identity_groups: Sequence[Sequence[str]]) -> DataFrame:
