@@ -40,7 +40,7 @@ class OrderMinHash:
         fingerprint of the empty k-mer.
         """
         units = F.regexp_extract_all(or_empty(text), F.lit(self.unit), 0)
-        return let(let(units, self._kmers), self._signature)
+        return self._signature(let(units, self._kmers))
 
     def _kmers(self, units: Column) -> Column:
         count = F.size(units) - self.k + 1
@@ -53,16 +53,13 @@ class OrderMinHash:
         points = [-(1 << 63) + (slot << 64) // self.slots for slot in range(self.slots)]
 
         def slot(ring: Column, point: Column) -> Column:
-            positions = let(
-                _count_below(ring, point, F.size(ring)),
-                lambda first: F.array(
-                    *(
-                        packed_position(ring[(first + step) % F.size(ring)])
-                        for step in range(self.tuple_size)
-                    )
-                ),
-            )
-            return F.hash(point, F.transform(F.sort_array(positions), lambda i: kmers[i]))
+            def numbered_kmer(index: Column) -> Column:
+                packed = ring[index % F.size(ring)]
+                return F.struct(packed_position(packed), packed_hash(packed).alias("kmer"))
+
+            first = _count_below(ring, point, F.size(ring))
+            smallest = let(first, lambda index: F.sequence(index, index + self.tuple_size - 1))
+            return F.hash(point, F.sort_array(F.transform(smallest, numbered_kmer))["kmer"])
 
         return let(
             F.sort_array(let(F.sort_array(F.transform(kmers, pack)), _number_occurrences)),
