@@ -187,4 +187,5 @@ def tables() -> dict[str, list[tuple]]:
         "landing_files": [("raw", key, at(days=30 + n // 2), text) for n, (key, text) in landed],
         "queue_messages": messages + messages[1:7],
         "catalog_files": EXPORTS,
+        "withdrawal_requests": [(file_no, at()) for file_no in (700, 700, 800, -1)],
     }

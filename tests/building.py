@@ -22,6 +22,9 @@ TABLE_SCHEMAS = {
     "landing_files": schemas.LANDING_FILES,
     "queue_messages": schemas.QUEUE_MESSAGES,
     "catalog_files": schemas.CATALOG_FILES,
+    "repaired_messages": schemas.REPAIRED_MESSAGES,
+    "reuploaded_files": schemas.LANDING_FILES,
+    "withdrawal_requests": schemas.WITHDRAWAL_REQUESTS,
 }
 
 

@@ -6,10 +6,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests.building import TABLE_SCHEMAS
 from tunetally.definitions import sql_definition
 
-TABLES = ("listens", "songs", "users", "landing_files", "queue_messages", "catalog_files")
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -24,7 +23,7 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each of the dataset's tables."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

@@ -1,6 +1,7 @@
 """Reading delivered files. The files here, the damaged ones too, are made up for the tests."""
 
 import csv
+import gzip
 import io
 from datetime import datetime
 
@@ -72,8 +73,39 @@ def test_long_fields_and_invalid_bytes_fail_nothing(spark, tmp_path):
     )
 
 
-def test_listing_finds_files_at_every_depth(spark, tmp_path):
+def test_a_compressed_file_is_read_in_numbered_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "_CHUNK_BYTES", 50)
+    text = "a\r\n" + "".join(f"{n}\r\n\r\n" for n in range(1, 200))
+    folder, files = csv_files.find_files(
+        spark, write_files(tmp_path, {"a.gz": gzip.compress(text.encode())})
+    )
+    blocks = csv_files.read_blocks(files, folder, numbered=True)
+    records = csv_files.parse_records(blocks, ABC, ["record_no"]).select("record_no", "a")
+    assert blocks.count() > 20
+    assert_same_rows(records, [(n, str(n)) for n in range(1, 200)])
+
+
+def test_the_number_of_reading_tasks_follows_the_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "TASK_BYTES", 10)
+    folder, files = csv_files.find_files(spark, write_files(tmp_path, {"a.csv": "a\n" * 250}))
+    assert csv_files.read_blocks(files, folder).rdd.getNumPartitions() == 50
+
+
+def test_a_read_error_that_may_pass_is_raised(tmp_path, monkeypatch):
+    def time_out(*_):
+        raise TimeoutError("made-up failure")
+
+    folder = objects._Folder(f"file://{write_files(tmp_path, {'a.csv': 'a'})}")
+    monkeypatch.setattr(folder, "_open", time_out)
+    with pytest.raises(TimeoutError):
+        folder.probe("a.csv")
+
+
+def test_listing_finds_files_at_every_depth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "_FOLDERS_PER_TASK", 3)
+    monkeypatch.setattr(objects, "_NAMES_PER_BATCH", 2)
     names = ["/".join(["d"] * depth + ["_f"]) for depth in range(7)]
+    names += [f"{n}/f" for n in range(9)] + [f"flat{n}" for n in range(9)]
     folder = write_files(tmp_path / "a b%20é", dict.fromkeys(names, ""))
     assert_same_rows(objects.list_files(spark, folder), [(name,) for name in names])
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from tests import example
 from tests.building import at, frame, notification, read_files, write_files
@@ -15,6 +16,7 @@ from tunetally.plans.intake import store_dead_letters
 from tunetally.plans.ledger import STAGES, Ledger
 from tunetally.plans.results import RESULTS
 from tunetally.plans.scopes import FileScope
+from tunetally.sources import objects
 from tunetally.sources.tables import read_input
 
 # The later file has the smaller key, so only its modification time can make it win.
@@ -174,14 +176,29 @@ def test_archiving_is_repeatable_and_never_deletes_or_overwrites(spark, tmp_path
     for _ in range(2):
         outcome = archive_files(files, landing, archive)
         assert_same_rows(
-            outcome.selectExpr("object_key", "status", "size_bytes", "error IS NULL"),
-            [(name, "archived", 6, True) for name in ("fresh", "copied")]
-            + [(name, "skipped", None, False) for name in ("clash", "blocked/x", "gone")],
+            outcome.selectExpr(
+                "object_key", "status", "size_bytes", "error IS NULL", "left_behind"
+            ),
+            [(name, "archived", 6, True, name == "copied") for name in ("fresh", "copied")]
+            + [(n, "skipped", None, False, n != "gone") for n in ("clash", "blocked/x", "gone")],
         )
         assert set(read_files(landing)) == {"raw/copied", "raw/clash", "raw/blocked/x"}
         assert read_files(f"{archive}/raw/archived") == taken | {"fresh": b"\xef\xbb\xbfnew"}
 
 
+def test_an_archive_on_another_file_system_gets_verified_copies(tmp_path, monkeypatch):
+    source = objects._Folder(Path(write_files(tmp_path / "in", {"a": "one", "b": "two"})).as_uri())
+    elsewhere = fs.SubTreeFileSystem(write_files(tmp_path / "out", {}), fs.LocalFileSystem())
+    monkeypatch.setattr(objects, "open_filesystem", lambda uri: (elsewhere, "root"))
+    assert source.move("a", "x/a", "elsewhere") == [(3, None, True)]
+    assert read_files(tmp_path / "out") == {"root/x/a": b"one"}
+
+    monkeypatch.setattr(objects.shutil, "copyfileobj", lambda source, copy, size: copy.write(b"?"))
+    [(size, error, left_behind)] = source.move("b", "x/b", "elsewhere")
+    assert size is None and "differs" in error and left_behind
+    assert not (tmp_path / "out/root/x/b").exists()
+
+
 def test_dead_letters_are_stored_once_however_often_the_job_runs(spark, tmp_path):
     messages = [("a", at(), "?"), ("a", at(), "?"), ("b", at(), notification("x"))]
     store_dead_letters(frame(spark, schemas.QUEUE_MESSAGES, messages), str(tmp_path))

@@ -77,6 +77,16 @@ def test_extra_columns_pass_through_whatever_their_name(spark, tmp_path):
     )
 
 
+def test_extra_columns_whose_names_clash_share_one_column(spark, tmp_path):
+    odd = "user_id,track_id,listen_time,Device,track_name,Device\n2,t5,2024-06-25,tv,mine,x\n"
+    enriched = enrich_files(spark, tmp_path, {"a.csv": example.SECOND_FILE, "b.csv": odd})
+    assert_same_rows(
+        enriched.select("track_name", "other_columns"),
+        [("Alpha", '{"device":"web"}'), ("Alpha", '{"device":"phone"}')]
+        + [("None", '{"Device":"tv","track_name":"mine"}')],
+    )
+
+
 def test_input_folders_written_by_spark_give_only_their_records(spark, small_dir, tmp_path):
     data, names = Dataset(spark, small_dir), ["listens", "songs", "users"]
     for name in names:
@@ -90,8 +100,9 @@ def test_input_folders_written_by_spark_give_only_their_records(spark, small_dir
 
 
 def test_a_file_that_is_not_such_csv_is_an_error(spark, tmp_path):
+    # The file is cut short on purpose.
     with pytest.raises(OSError, match="a.csv.gz"):
-        enrich_files(spark, tmp_path, {"a.csv.gz": gzip.compress(example.FIRST_FILE.encode())})
+        enrich_files(spark, tmp_path, {"a.csv.gz": gzip.compress(example.FIRST_FILE.encode())[:-9]})
 
 
 def test_a_second_run_replaces_the_output(spark, tmp_path):
@@ -159,7 +170,7 @@ def test_tallies_of_any_split_give_the_kpis_of_the_whole(spark, awkward_dir):
 def test_running_a_file_again_replaces_only_its_results(spark, tmp_path):
     songs = frame(spark, schemas.SONGS, [(name, name.upper(), "rock") for name in "abc"])
     users = frame(spark, schemas.USERS, [])
-    results = PerFileResults(spark, str(tmp_path), shards=2)
+    results = PerFileResults(spark, str(tmp_path), files_per_partition=2)
 
     def update(tracks_by_file: dict[int, str]) -> None:
         rows = [("1", t, at(), None, n) for n, tracks in tracks_by_file.items() for t in tracks]
@@ -173,5 +184,5 @@ def test_running_a_file_again_replaces_only_its_results(spark, tmp_path):
     others = [(n, title, 3) for n in (0, 1, 2, 4, 5) for title in "AB"]
     served = results.read().select("file_no", "track_name", "listen_count")
     assert_same_rows(served.where(F.col("file_no") != 3), others)
-    untouched = before.keys() & read_files(tmp_path / TOP_SONGS.name).keys()
-    assert any(name.endswith(".parquet") for name in untouched)
+    changed = before.items() - read_files(tmp_path / TOP_SONGS.name).items()
+    assert {name.split("/")[0] for name, _ in changed} == {"first_file=2"}

@@ -14,6 +14,7 @@ from tunetally.plans.dimensions import song_catalog
 from tunetally.plans.results import GENRE_STATS, TOP_SONGS
 from tunetally.plans.serving import ItemTables, ServingTables
 from tunetally.schemas import DATE, LONG, TEXT, TIME, schema
+from tunetally.sources import partitioned
 from tunetally.sources.partitioned import BatchLog, PartitionedTable
 
 MONDAY, TUESDAY = date(2024, 6, 3), date(2024, 6, 4)
@@ -69,6 +70,26 @@ def test_a_batch_appended_again_overwrites_itself(spark, tmp_path):
     assert log.read_batch(2).count() == 1
 
 
+def test_a_compaction_that_dies_midway_loses_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "_FEW_FOLDERS", 2)
+    log, rows = BatchLog(spark, str(tmp_path), ROWS), [(MONDAY, key) for key in "abcd"]
+    for batch, row in enumerate(rows):
+        log.append(frame(spark, ROWS, [row]), batch)
+
+    def die_with_the_folder_emptied(*_):
+        nothing = spark.range(0).withColumn("batch", F.lit(0))
+        nothing.write.parquet(f"{log.path}/day={MONDAY}", "overwrite", partitionBy="batch")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(partitioned, "side_by_side", die_with_the_folder_emptied)
+        log.compact([str(MONDAY)], before=3)
+    assert_same_rows(log.read().select(KEYS), rows)
+    log.append(frame(spark, ROWS, rows[3:]), 3)
+    assert_same_rows(log.read().select("key", "batch"), zip("abcd", [2, 2, 2, 3]))
+    assert len(list(tmp_path.glob("day=*/batch=*"))) == 2
+
+
 def test_replacing_a_day_leaves_no_stale_rank(spark, tmp_path):
     serving = ServingTables(spark, str(tmp_path))
     old = [(day, "rock", "Old", 1, rank) for day in (MONDAY, TUESDAY) for rank in (1, 2)]
@@ -83,7 +104,7 @@ def test_items_load_from_one_file_or_a_folder_and_keep_their_text(spark, tmp_pat
     files = {
         "stats.csv": f"{stats}\r\n2024-06-03,,1,1,,12345678901.5\r\n",
         "songs/a.csv": f"{songs}\n2024-06-03,rock,007,2,1\n",
-        "songs/b.csv": f"{songs}\n2024-06-03,rock, NA ,1,2\n",
+        "songs/b [1].csv": "rank,day,track_genre,track_name,play_count\n2,2024-06-03,rock, NA ,1\n",
         "songs/notes.txt": "not a result",
         "nothing/notes.txt": "not a result",
     }
@@ -144,3 +165,7 @@ def test_reloading_a_day_leaves_the_others_and_the_check_finds_gaps(spark, tmp_p
         grown.verified_coverage(),
         [(MONDAY, 2, 1, 1, 0, 0), (TUESDAY, 3, 2, 2, 1, 1), (None, 3, 2, 2, 1, 0)],
     )
+
+    emptied = history(rows[:1])
+    emptied.load([str(TUESDAY), None])
+    assert_same_rows(emptied.verified_coverage(), [(MONDAY, 2, 1, 1, 0, 0)])

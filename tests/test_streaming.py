@@ -1,5 +1,7 @@
 """Streaming jobs under disorder, replays and restarts."""
 
+import gzip
+import os
 import random
 from datetime import timedelta
 from functools import partial
@@ -140,10 +142,12 @@ def test_late_plays_extend_and_join_sessions_across_days(spark, tmp_path):
 
 
 def test_landed_files_are_stored_once_and_archived_only_afterwards(data, tmp_path, monkeypatch):
-    files = {f"in/{n}.csv": example.SECOND_FILE for n in range(3)}
-    files |= {"bad.csv": "user_id\n1\n", "empty.csv": "", "_hidden.csv": example.SECOND_FILE}
+    # The damage to the last file is made up for the test.
+    packed = gzip.compress(example.SECOND_FILE.encode())
+    good = {"in/0.csv": example.SECOND_FILE, "in/1.csv": example.SECOND_FILE, "2.csv.gz": packed}
+    files = good | {"bad.csv": "user_id\n1\n", "empty.csv": "", "cut.csv.gz": packed[:-4]}
     folders = str(tmp_path / "job"), write_files(tmp_path / "a b", files), str(tmp_path / "archive")
-    job = LandingIngest(data.songs(), data.users(), *folders)
+    job = LandingIngest(data.songs(), data.users(), *folders, files_per_batch=2)
     store_once = landing.store_once
 
     def run_until(fatal_step: str) -> None:
@@ -155,36 +159,55 @@ def test_landed_files_are_stored_once_and_archived_only_afterwards(data, tmp_pat
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(landing, "store_once", crash_before_storing)
-            job.catch_up(job.watch(files_per_batch=2))
+            job.catch_up(job.watch())
 
-    run_until("enriched/batch=0")
+    run_until("enriched/batch=1")
     assert read_files(tmp_path / "archive") == {}
-    run_until("moves/batch=0")
+    run_until("moves/batch=1")
     assert set(read_files(tmp_path / "archive")) == {"archived/in/0.csv", "archived/in/1.csv"}
 
-    job.catch_up(job.watch(files_per_batch=2))
-    job.sweep()
-    job.sweep()
-    stored = [(key, 2) for key, text in files.items() if text == example.SECOND_FILE]
-    assert_same_rows(job.read().groupBy("object_key").count(), stored)
+    job.catch_up(job.watch())
+    reasons = {"bad.csv": "missing: track_id, listen_time"}
     assert_same_rows(
-        job.rejected(), [("bad.csv", "missing: track_id, listen_time"), ("empty.csv", "unreadable")]
+        job.summary().select("object_key", "reason", "listen_rows", "enriched_rows"),
+        [(k, None, 2, 2) if k in good else (k, reasons.get(k, "unreadable"), 0, 0) for k in files],
     )
+    assert job.rejected().count() == 3
     assert_same_rows(job.moves().select("object_key", "error"), [(key, None) for key in files])
     assert read_files(tmp_path / "a b") == {}
 
 
-def test_files_that_cannot_be_archived_are_still_stored_only_once(data, tmp_path):
+def test_a_running_job_takes_old_hidden_and_reused_names(data, tmp_path):
+    folder = write_files(tmp_path / "landing", {})
+    job = LandingIngest(
+        data.songs(), data.users(), f"{tmp_path}/job", folder, f"{tmp_path}/archive"
+    )
+    query = job.start(job.watch(), every="1 second")
+    try:
+        for batch, names in enumerate([["a.csv"], ["1970.csv", "_b.csv", "a.csv"]], start=1):
+            upload = write_files(tmp_path / "upload", dict.fromkeys(names, example.SECOND_FILE))
+            os.utime(f"{upload}/{names[0]}", (0, 0))
+            os.replace(upload, f"{folder}/in")
+            while not (tmp_path / f"job/moves/batch={batch}/_SUCCESS").exists():
+                assert not query.awaitTermination(0.5) and len(query.recentProgress) < 20
+    finally:
+        query.stop()
+    stored = job.read().groupBy("object_key").count()
+    assert_same_rows(stored, [("in/a.csv", 4), ("in/1970.csv", 2), ("in/_b.csv", 2)])
+    assert read_files(folder) == {} and "archived-2/in/a.csv" in read_files(tmp_path / "archive")
+
+
+def test_a_file_that_cannot_be_archived_is_stored_once_and_moved_later(data, tmp_path):
     archive = write_files(tmp_path / "archive", {"archived": "a file where the folder should be"})
-    folder = write_files(tmp_path / "landing", {"swept.csv": example.SECOND_FILE})
+    folder = write_files(tmp_path / "landing", {"a.csv": example.SECOND_FILE})
     job = LandingIngest(data.songs(), data.users(), str(tmp_path / "job"), folder, archive)
-    job.sweep()
-    write_files(tmp_path / "landing", {"streamed.csv": example.SECOND_FILE})
-    job.catch_up(job.watch())
-    job.sweep()
-    names = ["streamed.csv", "swept.csv"]
-    assert_same_rows(job.read().groupBy("object_key").count(), [(name, 2) for name in names])
-    assert_same_rows(job.moves().where("error IS NOT NULL").select("object_key"), zip(names))
+    job.take_landed()
+    job.take_landed()
+    assert_same_rows(job.moves().selectExpr("error IS NULL", "left_behind"), [(False, True)])
+    (tmp_path / "archive/archived").unlink()
+    job.take_landed()
+    assert_same_rows(job.moves().selectExpr("error IS NULL", "left_behind"), [(True, False)])
+    assert job.read().count() == 2 and list(read_files(archive)) == ["archived/a.csv"]
 
 
 def test_deliveries_hold_every_row_once_in_order_of_arrival(data):

@@ -58,17 +58,18 @@ def _load_items(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate, enrich, publish and archive the files that notifications announce"""
     locations = Locations(args.landing, args.output, args.serving, args.archive)
-    options = Options(args.scope, args.decode_keys, args.separate_rejected)
+    options = Options(
+        args.scope, args.decode_keys, args.separate_rejected, resolve_keys=args.replay
+    )
     workflow = Ingest(*_songs_and_users(spark, args), locations, options)
-    workflow.run(read_input(spark, args.messages, QUEUE_MESSAGES, "parquet"))
+    workflow.run(read_input(spark, args.messages, QUEUE_MESSAGES, "parquet"), replay=args.replay)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """enrich, store and archive files as they land"""
-    job = LandingIngest(*_songs_and_users(spark, args), args.output, args.landing, args.archive)
-    job.start(job.watch(args.files_per_batch), args.every).awaitTermination()
-    if args.sweep:
-        job.sweep()
+    locations = args.output, args.landing, args.archive
+    job = LandingIngest(*_songs_and_users(spark, args), *locations, args.files_per_batch)
+    job.start(job.watch(), args.every).awaitTermination()
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,11 +115,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--scope", choices=list(SCOPES), default=Options.scope)
     ingest.add_argument("--decode-keys", action="store_true", help="form-decode announced keys")
     ingest.add_argument("--separate-rejected", action="store_true", help="archive them apart")
+    ingest.add_argument("--replay", action="store_true", help="take what earlier runs missed")
 
     watch = command("watch", _watch, "songs users landing output archive")
     watch.add_argument("--files-per-batch", type=int, default=3)
     watch.add_argument("--every", help='keep running, with a batch each "1 minute" or so')
-    watch.add_argument("--sweep", action="store_true", help="finally take what the stream left")
 
     query = command("query", _query, "data output")
     query.add_argument("name", choices=sorted(dataset_queries()), metavar="NAME")

@@ -38,6 +38,19 @@ class Dataset:
         """One row per delivery of an upload notification."""
         return self._table("queue_messages", schemas.QUEUE_MESSAGES)
 
+    def repaired_messages(self) -> DataFrame:
+        """Attempts to send a bad notification again, in the form of `queue_messages`."""
+        attempts = self._table("repaired_messages", schemas.REPAIRED_MESSAGES)
+        return attempts.withColumnRenamed("repaired_at", "sent_at")
+
+    def reuploaded_files(self) -> DataFrame:
+        """A snapshot of the objects that were uploaded again under a key of `landing_files`."""
+        return self._table("reuploaded_files", schemas.LANDING_FILES)
+
+    def withdrawal_requests(self) -> DataFrame:
+        """One row per request to take a faulty file out of the history."""
+        return self._table("withdrawal_requests", schemas.WITHDRAWAL_REQUESTS)
+
     def catalog_files(self, kind: str) -> DataFrame:
         """A snapshot of the newer export files of one `kind`: `songs` or `users`."""
         files = self._table("catalog_files", schemas.CATALOG_FILES)

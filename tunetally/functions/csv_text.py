@@ -16,6 +16,21 @@ def lines(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def quoted_lines(text: Column) -> Column:
+    """Like `lines`, for written results, in which a quoted field can hold line breaks."""
+    return F.regexp_extract_all(text, F.lit(r'(?:[^"\r\n]++|"[^"]*+")++'), 0)
+
+
+def join_fields(texts: list[Column]) -> Column:
+    """A line of these fields, quoted where need be. Null is an empty field, unlike empty text."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    return F.concat_ws(",", *map(field, texts))
+
+
 def header_line(content: Column) -> Column:
     """The first non-empty line of a file, without a byte-order mark. Null if there is none."""
     return F.nullif(F.regexp_extract(content, _THROUGH_HEADER, 1), F.lit(""))

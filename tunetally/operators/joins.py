@@ -5,12 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.sizing import estimated_bytes, is_small, shuffle_partitions
+from tunetally.sizing import estimated_bytes, is_small, shuffle_partitions, task_count
 
 # A key is hot if it has at least one row in this many, so there are at most this many hot keys.
 HOT_KEY_RATIO = 1000
 # Hot keys are estimated from a sample of about this size. They steer the plan, never the result.
 _PROFILE_BYTES = 64 << 20
+_BROADCAST_HASHES = 4_000_000
 
 
 def lookup(
@@ -34,6 +35,18 @@ def lookup(
     return salted_join(facts, dimension, key, hot_keys(profile, key), how)
 
 
+def pair_up(
+    rows: DataFrame, partners: DataFrame, key: str, profile: DataFrame | None = None
+) -> DataFrame:
+    """An inner `lookup` whose output is far larger than its inputs.
+
+    Even small inputs are salted and dealt out, so that no task expands a hot key alone.
+    """
+    hot = hot_keys(rows if profile is None else profile, key)
+    dealt = rows.repartition(task_count(rows.sparkSession), *rows.columns)
+    return salted_join(dealt, partners, key, hot, "inner")
+
+
 def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """An inner `lookup` for iterations: it measures `facts` once, for any number of dimensions."""
     if is_small(facts):
@@ -67,6 +80,17 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [value for value, n in top if value is not None and n * HOT_KEY_RATIO >= top[0]["rows"]]
 
 
+def near_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Cut `stored` down to about the `keys` of a batch of `size` rows, before anything shuffles.
+
+    The batch's key hashes are broadcast. A batch too large for that gets all of `stored`.
+    """
+    if size > _BROADCAST_HASHES:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_batch_key")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_batch_key"), "left_semi")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

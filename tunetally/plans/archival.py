@@ -17,7 +17,8 @@ def archive_files(
 
     Returns a `status` for each file: `archived`, with the `archive_key` and `size_bytes` of the
     copy, or `skipped`, with the `error`. A file that can't be moved doesn't stop the others, and
-    one that an earlier call has moved counts as archived.
+    one that an earlier call has moved counts as archived. No file is ever deleted, so a source is
+    `left_behind` if the archive is on another file system or already had its copy.
     """
     paths.require_apart(files.sparkSession, archive, [landing])
     bucket = F.col("bucket")
@@ -33,8 +34,9 @@ def archive_files(
         *FILE_ID.names,
         F.when(moved, "archived").otherwise("skipped").alias("status"),
         F.when(moved, F.col("archive_key")).alias("archive_key"),
-        "size_bytes",
+        F.col("copy_bytes").alias("size_bytes"),
         "error",
+        "left_behind",
     )
     return materialize(outcome, "moves")
 

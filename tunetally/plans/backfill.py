@@ -41,7 +41,7 @@ class EnrichedHistory:
         enriched = lookup(listens, self._users, "user_id")
         enriched = lookup(enriched, self._songs, "track_id", profile=listens)
         enriched = fill_unknown(enriched).fillna(0, ["song_versions", "user_versions"])
-        self.table.replace_partitions(with_day(enriched))
+        self.table.replace_partitions(with_day(enriched), days or ())
 
     def verified_coverage(self) -> DataFrame:
         """Each stored day's size and match coverage. Raises if a listen is missing or doubled."""

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tunetally.operators.enrichment import enrich
+from tunetally.operators.enrichment import enrich, fill_unknown
+from tunetally.operators.joins import lookup
+from tunetally.operators.versions import holding_at, moment
 from tunetally.schemas import EVENT, LISTENS, SONG_DETAILS, USER_DETAILS
+from tunetally.scratch import materialize
 from tunetally.sizing import across_all_cores
 from tunetally.sources import paths
 from tunetally.sources.tables import read_input, store
@@ -34,3 +37,23 @@ def run_enrichment(
         read_input(spark, users, USER_DETAILS, input_format),
     )
     return store(enriched, output, output_format)
+
+
+def enrich_as_of_upload(
+    listens: DataFrame, song_versions: DataFrame, user_versions: DataFrame, output: str
+) -> DataFrame:
+    """Store `listens` with the details that held at their file's `modified_at`, and return them.
+
+    The versions are stored tables from `tunetally.operators.versions`. `song_export` and
+    `user_export` name the export that each row's details come from, if any.
+    """
+    enriched = listens = materialize(listens, "listens")
+    histories = {"user": ("user_id", user_versions), "song": ("track_id", song_versions)}
+    for name, (key, history) in histories.items():
+        details = holding_at(listens, history, key, "modified_at")
+        details = details.withColumnRenamed("export", f"{name}_export")
+        asked = {"moment": moment(key, "modified_at")}
+        profile = listens.withColumns(asked)
+        enriched = lookup(enriched.withColumns(asked), details, "moment", profile=profile)
+    added = [*SONG_DETAILS.names[1:], "user_name", "song_export", "user_export"]
+    return store(fill_unknown(enriched.select(*listens.columns, *added)), output)

@@ -12,18 +12,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunetally.functions.text import path_in_bucket
 from tunetally.operators.enrichment import enrich
 from tunetally.operators.manifest import ARCHIVED, REJECTED
-from tunetally.operators.notifications import announced_files
+from tunetally.operators.notifications import announced_files, file_events
 from tunetally.operators.validation import read_valid_listens, validate_files
 from tunetally.plans.archival import archive_files
+from tunetally.plans.file_versions import against_earlier, first_entries
 from tunetally.plans.intake import store_dead_letters
 from tunetally.plans.ledger import STAGES, Ledger
 from tunetally.plans.results import GENRE_STATS, TOP_SONGS
 from tunetally.plans.scopes import FILE_ORDER, SCOPES
 from tunetally.schemas import FILE_ID
-from tunetally.scratch import materialize
+from tunetally.scratch import cached, materialize
 from tunetally.sources import paths
+from tunetally.sources.objects import stat_files
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,7 @@ _ITEM_COUNTS = {GENRE_STATS.name: "genre_items", TOP_SONGS.name: "song_items"}
 
 @dataclass(frozen=True)
 class Locations:
-    """`landing` and `archive` hold one folder per bucket and lie on the same file system."""
+    """`landing` and `archive` hold one folder per bucket."""
 
     landing: str
     output: str
@@ -46,6 +49,7 @@ class Options:
 
     scope: `day` serves true daily KPIs; `file` serves those of the latest file with each key.
     decode_keys: form-decode the announced keys before looking for their files.
+    resolve_keys: decode only the keys that name no known file as they come.
     separate_rejected: archive files with a bad header under `rejected/`, not with the others.
     retries, retry_delay_seconds: how often and how patiently a failed stage is tried again.
     """
@@ -55,6 +59,7 @@ class Options:
     separate_rejected: bool = False
     retries: int = 3
     retry_delay_seconds: float = 300
+    resolve_keys: bool = False
 
 
 class Ingest:
@@ -83,19 +88,53 @@ class Ingest:
         self.scope = SCOPES[options.scope](spark, locations.output, locations.serving)
         self.ledger = Ledger(spark, f"{locations.output}/ledger")
 
-    def run(self, messages: DataFrame, stop_after: str = STAGES[-1]) -> list[str]:
+    def run(
+        self, messages: DataFrame, stop_after: str = STAGES[-1], replay: bool = False
+    ) -> list[str]:
         """Finish an interrupted run, then handle the unconsumed `messages`.
 
         Returns the stages that were carried out; none if there was nothing to do. `stop_after`
         leaves the run open at that stage, for instance to inspect results before publishing.
+        With `replay`, consumed messages are handled again too, which doubles no file.
         """
         wanted = STAGES[: STAGES.index(stop_after) + 1]
         run = self.ledger.last_run()
         done = self._advance(run, wanted)
-        if not self.ledger.stages_left(run) and (run := self.ledger.claim(messages)):
+        if not self.ledger.stages_left(run) and (run := self.ledger.claim(messages, replay)):
             done += self._advance(run, wanted)
         return done
 
+    def announced(self, messages: DataFrame) -> DataFrame:
+        """Each `bucket` and `object_key` that the workflow takes `messages` to mean."""
+        if not self._options.resolve_keys:
+            return announced_files(messages, self._options.decode_keys)
+        keys = file_events(messages).select(*FILE_ID.names, "decoded_key").distinct()
+        known = self.ledger.finished_files().dropna(subset="modified_at").select(*FILE_ID.names)
+        if self._inventory is not None:
+            known = known.union(self._inventory.select(*FILE_ID.names))
+        known = known.distinct().withColumn("is_known", F.lit(True))
+        located = keys.withColumn("path", path_in_bucket(F.col("bucket"), F.col("object_key")))
+        found = stat_files(located, self._locations.landing).join(known, FILE_ID.names, "left")
+        decoded = F.when(F.isnull("is_known") & F.isnull("size_bytes"), F.col("decoded_key"))
+        resolved = found.withColumn("object_key", F.coalesce(decoded, "object_key"))
+        return resolved.select(*FILE_ID.names).distinct()
+
+    def replay_report(self, messages: DataFrame, first_run: int) -> DataFrame:
+        """What the runs from `first_run` on made of each file that `messages` announce.
+
+        A file is `kept`, `replaced`, `recovered`, `rejected` or `missing`.
+        """
+        status = F.col("status")
+        outcome = (
+            F.when(F.isnull("modified_at"), "missing")
+            .when((status != "rejected") & (F.col("run") < first_run), "kept")
+            .when(status == "published", "recovered")
+            .otherwise(status)
+        )
+        entries = self.ledger.read().join(self.announced(messages), FILE_ID.names, "left_semi")
+        counts = [F.zeroifnull(name).alias(name) for name in ("listen_rows", "enriched_rows")]
+        return entries.select(*FILE_ID.names, outcome.alias("status"), *counts)
+
     def _advance(self, run: int, wanted: tuple[str, ...]) -> list[str]:
         stages = [stage for stage in self.ledger.stages_left(run) if stage in wanted]
         for stage in stages:
@@ -123,27 +162,33 @@ class Ingest:
                 time.sleep(self._options.retry_delay_seconds)
 
     def _validate(self, run: int) -> DataFrame:
-        """A file is taken once. One that was never found is looked for when announced anew."""
-        messages = self.ledger.claimed_messages(run)
+        """An upload is taken once. A file never found is looked for when announced anew."""
+        messages, landing = self.ledger.claimed_messages(run), self._locations.landing
         store_dead_letters(messages, f"{self._locations.output}/rejects")
-        taken = self.ledger.finished_files().where("validated OR archive_key IS NOT NULL")
-        files = announced_files(messages, self._options.decode_keys)
-        files = files.join(taken, FILE_ID.names, "left_anti")
-        files = validate_files(files, self._locations.landing)
+        files = validate_files(self.announced(messages), landing)
         if self._inventory is None:
             files = files.withColumn("modified_at", F.col("stored_at"))
         else:
             listed = self._inventory.select(*FILE_ID.names, "modified_at")
             files = files.join(listed, FILE_ID.names, "left")
             files = files.withColumn("modified_at", F.coalesce("modified_at", "stored_at"))
-        return files.withColumn("status", F.when(files.validated, "accepted").otherwise("rejected"))
+        entries = first_entries(files, REJECTED if self._options.separate_rejected else ARCHIVED)
+        if run == 1:
+            return entries
+        earlier = self.ledger.finished_files()
+        return against_earlier(entries, earlier, run, landing, self._locations.archive)
 
     def _enrich(self, run: int) -> DataFrame:
+        """Counting comes first and fills the cache, so the joins are planned by the true size."""
         files = self.ledger.files_after(run, "validate")
-        listens = read_valid_listens(files, self._locations.landing, keep=FILE_ORDER.names)
-        listens = materialize(listens, "listens")
-        enriched = self.scope.store_enriched(run, enrich(listens, self._songs, self._users))
-        return _with_count(_with_count(files, "listen_rows", listens), "enriched_rows", enriched)
+        self.scope.retire(run, files.where("replaces").select(*FILE_ID.names))
+        accepted = files.where("status = 'accepted'")
+        with cached(
+            read_valid_listens(accepted, self._locations.landing, FILE_ORDER.names)
+        ) as rows:
+            files = materialize(_with_count(files, "listen_rows", rows), "files")
+            enriched = self.scope.store_enriched(run, enrich(rows, self._songs, self._users))
+        return _with_count(files, "enriched_rows", enriched)
 
     def _summarise(self, run: int) -> DataFrame:
         files = self.ledger.files_after(run, "enrich")
@@ -158,23 +203,26 @@ class Ingest:
     def _publish_top_songs(self, run: int) -> DataFrame:
         self.scope.publish(run, TOP_SONGS)
         files = self.ledger.files_after(run, "publish_genre_stats")
-        return files.replace("accepted", "published", "status")
+        done = F.when(F.col("replaces"), "replaced").otherwise("published")
+        status = F.when(F.col("status") == "accepted", done).otherwise(F.col("status"))
+        return files.withColumn("status", status)
 
     def _archive(self, run: int) -> DataFrame:
         """Only files that validation has read are moved. One that landed since is still unread."""
         files = self.ledger.files_after(run, "publish_top_songs")
-        rejected_zone = REJECTED if self._options.separate_rejected else ARCHIVED
         moves = archive_files(
             files.where(F.col("size_bytes").isNotNull()),
             self._locations.landing,
             self._locations.archive,
-            zone=F.when(F.col("validated"), ARCHIVED).otherwise(rejected_zone),
-        ).select(*FILE_ID.names, "archive_key", F.col("error").alias("archive_error"))
-        return files.drop("archive_key", "archive_error").join(moves, FILE_ID.names, "left")
+            zone=F.col("archive_zone"),
+        ).withColumnRenamed("error", "archive_error")
+        outcome = ["archive_key", "archive_error", "left_behind"]
+        moves = moves.select(*FILE_ID.names, *outcome)
+        return files.drop(*outcome).join(moves, FILE_ID.names, "left")
 
 
 def _with_count(files: DataFrame, name: str, rows: DataFrame) -> DataFrame:
-    """Set the column `name` to each valid file's number of `rows`."""
+    """Set the column `name` to each accepted file's number of `rows`."""
     counted = files.join(rows.groupBy(*FILE_ID.names).count(), FILE_ID.names, "left")
-    count = F.when(F.col("validated"), F.coalesce("count", F.lit(0)))
+    count = F.when(F.col("status") == "accepted", F.zeroifnull("count")).otherwise(F.col(name))
     return counted.withColumn(name, count).drop("count")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.operators.kpis import ENRICHED_VIEW, chart_with_stats
-from tunetally.plans.results import GENRE_STATS, RESULTS, TOP_SONGS, Result
-from tunetally.schemas import EVENT, INT, LONG, SONG_DETAILS, USER_DETAILS, schema
+from tunetally.plans.results import GENRE_STATS, RESULTS, TOP_SONGS, Result, for_both_results
+from tunetally.schemas import EVENT, LONG, SONG_DETAILS, USER_DETAILS, schema
 from tunetally.scratch import materialize
 from tunetally.sources import paths
 from tunetally.sources.partitioned import PartitionedTable
@@ -35,9 +35,14 @@ def run_kpis(
 
 def write_results(enriched: DataFrame, output: str, results: Sequence[Result] = RESULTS) -> None:
     """Replace each result's folder in `output` with CSV, in key order with nulls first."""
-    for result in results:
-        rows = result.from_enriched(enriched).orderBy(*result.keys)
-        write_table(rows, f"{output}/{result.name}", "csv")
+
+    def write(result: Result, rows: DataFrame) -> None:
+        write_table(rows.orderBy(*result.keys), f"{output}/{result.name}", "csv")
+
+    if len(results) == 1:
+        write(results[0], results[0].from_enriched(enriched))
+    else:
+        for_both_results(enriched, write)
 
 
 def read_result(spark: SparkSession, output: str, result: Result) -> DataFrame:
@@ -48,36 +53,39 @@ def read_result(spark: SparkSession, output: str, result: Result) -> DataFrame:
 class PerFileResults:
     """Both results for each delivered file on its own, in two tables below `folder`.
 
-    A folder per file would mean millions of tiny files, so files are hashed to `shards`
-    partitions. That number must stay the same for the life of the folder.
+    A folder per file would mean millions of tiny files, so a partition holds a range of
+    `files_per_partition` file numbers. Those rise with time, and new files leave the older
+    partitions alone. The range must stay the same for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 16):
-        self._spark = spark
-        self._shard = F.pmod(F.hash(F.col("file_no").cast(LONG)), F.lit(shards))
+    def __init__(self, spark: SparkSession, folder: str, files_per_partition: int = 500):
+        self._width = files_per_partition
         self._tables = {
             result.name: PartitionedTable(
                 spark,
                 f"{folder}/{result.name}",
-                schema(schema(file_no=LONG), result.schema, shard=INT),
-                partition="shard",
+                schema(schema(file_no=LONG), result.schema, first_file=LONG),
+                partition="first_file",
             )
             for result in RESULTS
         }
 
     def update(self, enriched: DataFrame) -> None:
         """Replace the results of the files in `enriched`, and of no others."""
-        for result in RESULTS:
-            rows = result.from_enriched(enriched, ["file_no"]).withColumn("shard", self._shard)
-            self._tables[result.name].replace_groups(materialize(rows, result.name), ["file_no"])
+        first_file = F.col("file_no") - F.pmod("file_no", F.lit(self._width))
+
+        def replace(result: Result, rows: DataFrame) -> None:
+            placed = materialize(rows.withColumn("first_file", first_file), result.name)
+            self._tables[result.name].replace_groups(placed, ["file_no"])
+
+        for_both_results(enriched, replace, ["file_no"])
 
     def read_file(self, result: Result, file_no: int) -> DataFrame:
-        """One file's rows of one result. Only that file's shard is opened."""
-        wanted = self._spark.range(file_no, file_no + 1).toDF("file_no")
-        rows = self._tables[result.name].read([str(wanted.select(self._shard).first()[0])])
-        return rows.where(F.col("file_no") == file_no).drop("shard")
+        """One file's rows of one result. Only that file's partition is opened."""
+        rows = self._tables[result.name].read([str(file_no - file_no % self._width)])
+        return rows.where(F.col("file_no") == file_no).drop("first_file")
 
     def read(self) -> DataFrame:
         """Every file's top songs, beside its genre statistics."""
-        top, stats = (self._tables[r.name].read().drop("shard") for r in (TOP_SONGS, GENRE_STATS))
-        return chart_with_stats(top, stats, ["file_no"])
+        tables = (self._tables[result.name] for result in (TOP_SONGS, GENRE_STATS))
+        return chart_with_stats(*(table.read().drop("first_file") for table in tables), ["file_no"])

@@ -10,23 +10,26 @@ from pyspark.sql import functions as F
 from tunetally.operators.joins import lookup
 from tunetally.operators.ranking import latest
 from tunetally.operators.validation import VERDICT
-from tunetally.schemas import FILE_ID, LONG, QUEUE_MESSAGES, TEXT, TIME, schema
+from tunetally.schemas import FILE_ID, FLAG, LONG, QUEUE_MESSAGES, TEXT, TIME, schema
 from tunetally.sources import paths
 from tunetally.sources.tables import empty_table, read_table, with_schema, write_table
 
 STAGES = ("validate", "enrich", "summarise", "publish_genre_stats", "publish_top_songs", "archive")
 
+COUNTS = schema(listen_rows=LONG, enriched_rows=LONG, genre_items=LONG, song_items=LONG)
+# An `accepted` file ends as `published`, or as `replaced` if it `replaces` an earlier upload. The
+# other states are `rejected`, and `kept` for an upload that leaves the earlier one's rows standing.
 ENTRY = schema(
     FILE_ID,
     VERDICT,
+    COUNTS,
     status=TEXT,
+    replaces=FLAG,
     modified_at=TIME,
-    listen_rows=LONG,
-    enriched_rows=LONG,
-    genre_items=LONG,
-    song_items=LONG,
+    archive_zone=TEXT,
     archive_key=TEXT,
     archive_error=TEXT,
+    left_behind=FLAG,
 )
 
 
@@ -45,10 +48,11 @@ class Ledger:
             return []
         return [s for s in STAGES if not paths.is_complete(self._spark, self._path(run, s))]
 
-    def claim(self, messages: DataFrame) -> int | None:
-        """Start a run with the unconsumed `messages`; None if there are none."""
-        delivered = messages.select(*QUEUE_MESSAGES.names)
-        fresh = lookup(delivered, self.consumed_messages(), "message_id", "left_anti")
+    def claim(self, messages: DataFrame, again: bool = False) -> int | None:
+        """Start a run with the unconsumed `messages`, or `again` with all; None without any."""
+        fresh = messages.select(*QUEUE_MESSAGES.names)
+        if not again:
+            fresh = lookup(fresh, self.consumed_messages(), "message_id", "left_anti")
         if fresh.isEmpty():
             return None
         run = self.last_run() + 1

@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from tunetally.dataset import Dataset
 from tunetally.functions.times import day_of
 from tunetally.operators import enrichment, manifest, notifications, validation
-from tunetally.plans import archival, dimensions, intake, kpi_job, serving
+from tunetally.operators.kpis import with_day
+from tunetally.operators.versions import versions
+from tunetally.plans import archival, dimensions, enrichment_job, intake, kpi_job, serving
 from tunetally.plans.backfill import EnrichedHistory
-from tunetally.plans.enrichment_job import run_enrichment
+from tunetally.plans.file_outputs import FileOutputs
 from tunetally.plans.ingest import Ingest, Locations, Options
-from tunetally.plans.results import GENRE_STATS, RESULTS, TOP_SONGS, Result
-from tunetally.schemas import FILE_ID, TEXT
+from tunetally.plans.results import GENRE_STATS, RESULTS, TOP_SONGS, Result, for_both_results
+from tunetally.plans.withdrawal import Withdrawals
+from tunetally.quality.resends import resent_files
+from tunetally.schemas import EVENT, FILE_ID, TEXT
 from tunetally.scratch import materialize, new_folder
 from tunetally.sources import csv_files, key_value, paths
+from tunetally.sources.partitioned import PartitionedTable
 from tunetally.sources.snapshots import restore_buckets, restore_folder
 from tunetally.sources.tables import store
 
+RUN_TIME = datetime(2024, 8, 5, 6)
+
 
 def clean_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct song details that enrichment joins."""
@@ -88,10 +95,13 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables = serving.ServingTables(spark, new_folder(spark, "serving"), serving.BY_FILE_NUMBER)
     middle = data.listens().agg(F.percentile_approx("file_no", 0.5, 100)).first()[0]
-    for result in RESULTS:
-        rows = materialize(result.from_enriched(data.enriched(), ["file_no"]), result.name)
+
+    def put_in_halves(result: Result, rows: DataFrame) -> None:
+        rows = materialize(rows, result.name)
         tables.upsert(result, rows.where(F.col("file_no") <= middle))
         tables.upsert(result, rows.where(F.col("file_no") > middle))
+
+    for_both_results(data.enriched(), put_in_halves, ["file_no"])
     return tables.read(source="file_no")
 
 
@@ -121,9 +131,7 @@ def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*FILE_ID.names, "validated", "reason")
 
 
-def stage_manifest(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2024, 8, 5, 6)
-) -> DataFrame:
+def stage_manifest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stored manifest of output and archive keys for the valid files of a run."""
     keys = manifest.stage_manifest(validate_files(spark, data_dir), run_time)
     return store(keys, new_folder(spark, "manifest"))
@@ -137,7 +145,7 @@ def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
         restore_buckets(data.landing_files()),
         new_folder(spark, "archive"),
     )
-    return archival.with_waiting_files(outcome, data.landing_files()).drop("error")
+    return archival.with_waiting_files(outcome, data.landing_files()).drop("error", "left_behind")
 
 
 def scan_listen_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,9 +229,69 @@ def ingest_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a replay after repairs and new uploads made of each announced file."""
+    data = Dataset(spark, data_dir)
+    locations, uploads = _restored_locations(data), data.reuploaded_files()
+    _workflow(data, locations, "day").run(data.queue_messages())
+
+    # An upload that can't be read still displaces the earlier content.
+    restore_buckets(uploads.fillna("", ["content"]), locations.landing)
+    inventory = data.landing_files().join(uploads, FILE_ID.names, "left_anti").unionByName(uploads)
+    options = Options(resolve_keys=True, retry_delay_seconds=1)
+    workflow = Ingest(data.songs(), data.users(), locations, options, inventory)
+    messages = data.queue_messages().union(data.repaired_messages())
+    messages = messages.union(notifications.notifications_of(uploads))
+    first_replay = workflow.ledger.last_run() + 1
+    workflow.run(messages, replay=True)
+    return workflow.replay_report(messages, first_replay)
+
+
+def withdraw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving tables after the resent files and the requested ones left the history."""
+    data = Dataset(spark, data_dir)
+    enriched = with_day(enrichment.enrich(data.listens(), data.songs(), data.users()))
+    history = PartitionedTable(spark, new_folder(spark, "history"), enriched.schema)
+    history.replace_partitions(enriched)
+    tables = serving.ServingTables(spark, new_folder(spark, "serving"))
+    tables.publish_days(history.read())
+
+    withdrawals = Withdrawals(history, tables, new_folder(spark, "withdrawn"))
+    resent = resent_files(data.listens()).select("file_no")
+    withdrawals.withdraw(resent.union(data.withdrawal_requests().select("file_no")))
+    return withdrawals.served_with_losses()
+
+
+def enrich_as_of_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed listens with the song and user details that held when each file was uploaded."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "as-of")
+    songs = versions(enrichment.clean_songs(data.songs()), data.exported("songs"), "track_id")
+    users = versions(enrichment.clean_users(data.users()), data.exported("users"), "user_id")
+    blocks = validation.with_verdict(csv_files.snapshot_blocks(data.landing_files()))
+    listens = csv_files.parse_records(
+        blocks.where("validated"), EVENT, ["object_key", "modified_at"]
+    )
+    stored = store(songs, f"{folder}/songs"), store(users, f"{folder}/users")
+    enriched = enrichment_job.enrich_as_of_upload(listens, *stored, f"{folder}/enriched")
+    return enriched.drop("modified_at")
+
+
+def publish_file_outputs(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """What each valid file's own enriched and result folders hold, read back from them."""
+    data = Dataset(spark, data_dir)
+    landing = restore_buckets(data.landing_files())
+    files = validation.validate_files(notifications.announced_files(data.queue_messages()), landing)
+    files = files.join(data.landing_files().drop("content"), FILE_ID.names)
+    folders = new_folder(spark, "outputs"), new_folder(spark, "serving")
+    outputs = FileOutputs(data.songs(), data.users(), *folders)
+    return outputs.audit(outputs.publish(files, landing, run_time))
+
+
 def _run_enrichment(data: Dataset, output: str, output_format: str) -> DataFrame:
     inputs = [data.path(name) for name in ("listens", "songs", "users")]
-    return run_enrichment(data.spark, *inputs, output, "parquet", output_format)
+    return enrichment_job.run_enrichment(data.spark, *inputs, output, "parquet", output_format)
 
 
 def _run_kpi_job(data: Dataset, result: Result) -> DataFrame:

@@ -43,6 +43,8 @@ FILE_ID = schema(bucket=TEXT, object_key=TEXT)
 LANDING_FILES = schema(FILE_ID, modified_at=TIME, content=TEXT)
 CATALOG_FILES = schema(object_key=TEXT, kind=TEXT, modified_at=TIME, content=TEXT)
 QUEUE_MESSAGES = schema(message_id=TEXT, sent_at=TIME, body=TEXT)
+REPAIRED_MESSAGES = schema(message_id=TEXT, repaired_at=TIME, body=TEXT)
+WITHDRAWAL_REQUESTS = schema(file_no=LONG, requested_at=TIME, reason=TEXT)
 
 GENRE_STATS = schema(
     day=DATE,

@@ -1,13 +1,17 @@
 """Session defaults for applications that run these jobs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # By default Spark launches a task per path, up to 10,000, just to look up a batch of files.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_CONCURRENT_JOBS = 8
+
 # No result depends on these. Master, sizing and `spark.checkpoint.dir` come from the cluster.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,3 +38,12 @@ def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterat
         yield
     finally:
         spark.conf.set(key, previous)
+
+
+def side_by_side[Item, Outcome](
+    spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]
+) -> list[Outcome]:
+    """Run independent Spark jobs at the same time, so that one's idle cores serve the others."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in started]

@@ -8,7 +8,8 @@ The unit of work is a *block*: a row with the file's own columns, its `header` n
 `lines` of some of its records.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,16 @@ from tunetally.functions import csv_text
 from tunetally.functions.casts import parse_as
 from tunetally.functions.text import key_of_path
 from tunetally.schemas import INT, LONG, TEXT
+from tunetally.scratch import materialize
 from tunetally.sizing import task_count
 from tunetally.sources import objects, paths
 
 BLOCK_BYTES = 4 << 20
 BLOCK_LINES = 50_000
-MAX_COLUMNS = 1000
+TASK_BYTES = 128 << 20
+# Extra columns beyond this many, and those whose names clash, share one column as a JSON object.
+OWN_COLUMNS = 1000
+OTHER_COLUMNS = "other_columns"
 
 # What Spark and Hadoop leave beside their output: checksums and unfinished attempts.
 _BOOKKEEPING = r"(?:\A|/)(?:\.[^/]*\.crc\z|_SUCCESS\z|_temporary/)"
@@ -39,13 +44,20 @@ def find_files(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
         files = spark.range(1).select(F.lit(file.getName()).alias("path"))
     else:
         folder, files = location, objects.list_files(spark, location)
-    return folder, with_headers(files.withColumn("object_key", key_of_path(F.col("path"))), folder)
+    probed = with_headers(files.withColumn("object_key", key_of_path(F.col("path"))), folder)
+    return folder, materialize(probed, "files")
 
 
 def find_table_files(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
-    """Like `find_files`, for files that are all read as one table, whatever their header."""
+    """Like `find_files`, for files that are all read as one table, whatever their header.
+
+    A file that can't be read is an error, since the table would silently lack its rows.
+    """
     folder, files = find_files(spark, location)
-    return folder, files.where(~F.col("path").rlike(_BOOKKEEPING))
+    files = files.where(~F.col("path").rlike(_BOOKKEEPING))
+    if unreadable := files.where(F.col("body_start").isNull()).select("path").take(10):
+        raise OSError(f"Cannot read {[row.path for row in unreadable]} in {folder}")
+    return folder, files
 
 
 def with_headers(files: DataFrame, folder: str) -> DataFrame:
@@ -54,43 +66,62 @@ def with_headers(files: DataFrame, folder: str) -> DataFrame:
     return probed.withColumn("header", csv_text.names(F.col("first_line"))).drop("first_line")
 
 
-def with_extra_columns(declared: StructType, files: DataFrame) -> StructType:
+def with_extra_columns(
+    declared: StructType, files: DataFrame, reserved: Sequence[str] = ()
+) -> StructType:
     """`declared`, then as text the other columns of the `files` that have all the declared ones.
 
-    Spark ignores case in column names, so names that differ only in case are refused.
+    Spark ignores case in column names. So names that differ only in case from each other, or from
+    a declared or `reserved` one, are gathered in `OTHER_COLUMNS`, as are the rarest of very many.
     """
     missing = F.array_except(F.lit(declared.names), "header")
-    others = F.explode(F.array_except("header", F.lit([*declared.names, ""])))
-    found = files.where(F.size(missing) == 0).select(others).distinct().take(MAX_COLUMNS + 1)
-    names = declared.names + sorted(name for (name,) in found)
-    if len(found) > MAX_COLUMNS or len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"Too many or ambiguous columns; declare a schema instead: {names[:50]}")
-    return StructType([*declared, *(StructField(name, TEXT) for name in names[len(declared) :])])
+    others = F.explode(F.array_except("header", F.lit([*declared.names, ""]))).alias("name")
+    counts = files.where(F.size(missing) == 0).select(others).groupBy("name").count()
+    found = [row.name for row in counts.orderBy(F.desc("count"), "name").take(OWN_COLUMNS + 1)]
+    uses = Counter(name.lower() for name in [*declared.names, *reserved, OTHER_COLUMNS, *found])
+    names = sorted(name for name in found[:OWN_COLUMNS] if uses[name.lower()] == 1)
+    if len(names) < len(found):
+        names.append(OTHER_COLUMNS)
+    return StructType([*declared, *(StructField(name, TEXT) for name in names)])
 
 
 def read_blocks(
     files: DataFrame, folder: str, numbered: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The blocks of files that `with_headers` has probed.
+    """The blocks of a stored list of files that `with_headers` has probed.
 
     With `numbered`, `records_before` counts the file's records in earlier blocks. That takes a
-    second read of all but the last block of each file.
+    second read of all but the last block of each plain file.
     """
-    starts = F.sequence("body_start", F.col("size_bytes") - 1, F.lit(block_bytes))
+    first, size = F.col("body_start"), F.col("size_bytes")
+    total_bytes = files.agg(F.sum(size)).first()[0] or 0
+    tasks = max(task_count(files.sparkSession), total_bytes // TASK_BYTES)
+    is_plain = ~F.col("compressed")
+    starts = F.when(~is_plain, F.array(first)).when(
+        first < size, F.sequence(first, size - 1, F.lit(block_bytes))
+    )
     ranges = (
-        files.where(F.col("body_start") < F.col("size_bytes"))
+        files.where(first.isNotNull())
         .withColumn("start", F.explode(starts))
-        .withColumn("stop", F.least(F.col("start") + block_bytes, "size_bytes"))
+        .withColumn("stop", F.least(F.when(is_plain, F.col("start") + block_bytes), size))
     )
-    if numbered:
-        followed = ranges.where(F.col("stop") < F.col("size_bytes")).select("path", "start", "stop")
-        sizes = _with_lines(followed, folder).select("path", "stop", F.size("lines").alias("size"))
-        so_far = F.sum("size").over(Window.partitionBy("path").orderBy("stop"))
-        offsets = sizes.select("path", F.col("stop").alias("start"), so_far.alias("records_before"))
-        # Spark can't know how many blocks there are, so it must not broadcast them.
-        ranges = ranges.join(offsets.hint("merge"), ["path", "start"], "left")
-        ranges = ranges.fillna(0, ["records_before"])
-    return _with_lines(ranges, folder)
+    if not numbered:
+        return _with_lines(ranges, folder, tasks).drop("records_passed")
+    followed = ranges.where(F.col("stop") < size).select("path", "start", "stop", "compressed")
+    sizes = _with_lines(followed, folder, tasks).select("path", "stop", F.size("lines").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("path").orderBy("stop"))
+    offsets = sizes.select("path", F.col("stop").alias("start"), so_far.alias("records_before"))
+    # Spark can't know how many blocks there are, so it must not broadcast them.
+    ranges = ranges.join(offsets.hint("merge"), ["path", "start"], "left")
+    before = F.coalesce("records_before", "records_passed")
+    blocks = _with_lines(ranges, folder, tasks)
+    return blocks.withColumn("records_before", before).drop("records_passed")
+
+
+def read_parts(files: DataFrame, folder: str) -> DataFrame:
+    """Like `read_blocks`, for small files that are one block each and may quote line breaks."""
+    ranges = files.withColumns({"start": F.col("body_start"), "stop": F.col("size_bytes")})
+    return _with_lines(ranges.where("start < stop"), folder, None, csv_text.quoted_lines)
 
 
 def snapshot_lines(files: DataFrame) -> DataFrame:
@@ -116,12 +147,14 @@ def snapshot_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     )
 
 
-def parse_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+def parse_records(
+    blocks: DataFrame, schema: StructType, keep: Sequence[str] = (), empty_text: bool = False
+) -> DataFrame:
     """One row per record: the `keep` columns, then the columns of `schema`, found by name.
 
     Empty, missing and unreadable values are null. Besides the blocks' own columns, `keep` can
     name `raw_line`, `surplus_fields` (negative if fields are lacking) and, for numbered blocks,
-    `record_no`.
+    `record_no`. With `empty_text`, a field of just two quotes is the empty text.
     """
     positions = {f"_at_{index}": _position(name) for index, name in enumerate(schema.names)}
     lines = blocks.withColumns({**positions, "_width": F.size("header")}).select(
@@ -133,32 +166,45 @@ def parse_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = (
         lines.where(F.col("raw_line").isNotNull())
         .withColumn("_fields", csv_text.raw_fields(F.col("raw_line")))
         .withColumn("surplus_fields", F.size("_fields") - F.col("_width"))
-        .withColumns({name: _field(F.col(name)) for name in positions})
+        .withColumns({name: _field(F.col(name), empty_text) for name in positions})
     )
+    if OTHER_COLUMNS in schema.names:
+        others = F.array_except("header", F.lit([n for n in schema.names if n != OTHER_COLUMNS]))
+        fields = F.transform(others, lambda name: _field(_position(name), empty_text))
+        gathered = F.to_json(F.map_from_arrays(others, fields))
+        place = f"_at_{schema.names.index(OTHER_COLUMNS)}"
+        records = records.withColumn(place, F.nullif(gathered, F.lit("{}")))
     if "record_no" in keep:
         records = records.withColumn("record_no", F.col("records_before") + F.col("_line_no") + 1)
     values = [
-        parse_as(F.nullif(F.col(text), F.lit("")), field.dataType).alias(field.name)
+        parse_as(F.col(text), field.dataType).alias(field.name)
         for text, field in zip(positions, schema)
     ]
     return records.select(*keep, *values)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The records of one CSV file, or of all readable files below a folder, typed by `schema`."""
+    """The records of one CSV file, or of all files below a folder, typed by `schema`."""
     folder, files = find_table_files(spark, location)
     return parse_records(read_blocks(files, folder), schema)
 
 
-def _with_lines(ranges: DataFrame, folder: str) -> DataFrame:
+def _with_lines(
+    ranges: DataFrame,
+    folder: str,
+    tasks: int | None,
+    split: Callable[[Column], Column] = csv_text.lines,
+) -> DataFrame:
     text = F.make_valid_utf8(F.col("block").cast(TEXT))
-    fetched = objects.fetch_blocks(ranges, folder)
-    return fetched.withColumn("lines", csv_text.lines(text)).drop("block")
+    return objects.fetch_blocks(
+        ranges, folder, tasks
+    ).withColumn("lines", split(text)).drop("block")
 
 
-def _position(name: str) -> Column:
+def _position(name: Column | str) -> Column:
     return (F.array_position("header", name) - 1).cast(INT)
 
 
-def _field(position: Column) -> Column:
-    return csv_text.unquote(F.get("_fields", position))
+def _field(position: Column, empty_text: bool) -> Column:
+    raw = F.get("_fields", position)
+    return F.when(~raw.isin([""] if empty_text else ["", '""']), csv_text.unquote(raw))

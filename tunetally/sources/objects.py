@@ -7,12 +7,21 @@ parsed in the JVM.
 """
 
 import codecs
+import errno
+import gzip
 import io
+import os
 import posixpath
+import shutil
 import sys
-from collections.abc import Callable, Iterator
+import uuid
+import zlib
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from contextlib import suppress
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,46 +29,79 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from tunetally.schemas import BYTES, LONG, TEXT, TIME, schema
+from tunetally.schemas import BYTES, FLAG, LONG, TEXT, TIME, schema
+from tunetally.scratch import materialize
 from tunetally.sizing import task_count
 from tunetally.sources import paths
 
 # The task-side code below travels with each job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# No text starts like this, so a compressed file is recognised whatever its name.
+_GZIP_SIGNATURE = b"\x1f\x8b"
 # Requests that one task keeps in flight on remote storage, where most time is spent waiting.
 _REMOTE_THREADS = 16
-# Folder levels that are listed one at a time, their subfolders being dealt out to all tasks.
-_FAN_OUT_LEVELS = 3
-_COMPARE_BYTES = 1 << 20
+# After listing this many folders or entries, a task hands its other subfolders to all tasks.
+_FOLDERS_PER_TASK, _ENTRIES_PER_TASK = 500, 100_000
+_NAMES_PER_BATCH = 10_000
+_CHUNK_BYTES = 4 << 20
+# Errors that lie in a file or its name. Any other may pass, so it fails the task, which is retried.
+_LASTING_ERRORS = (
+    FileNotFoundError,
+    PermissionError,
+    pa.ArrowInvalid,
+    EOFError,
+    gzip.BadGzipFile,
+    zlib.error,
+)
+
+
+def list_files(
+    spark: SparkSession, root: str, keep: Callable[[DataFrame, str], DataFrame] = materialize
+) -> DataFrame:
+    """The `path` of every file in `root` and its subfolders. `keep` stores each pass by a name."""
+    folders, passes = spark.range(0, 1, 1, 1).select(F.lit("").alias("folder")), []
+    while not passes or not folders.isEmpty():
+        added, tasks = schema(path=TEXT), None if passes else 1
+        found = _for_each(folders, root, _Folder.walk, ["folder"], added, _NAMES_PER_BATCH, tasks)
+        passes.append(keep(found.select("path"), f"listing-{len(passes)}"))
+        folders = passes[-1].where(F.col("path").endswith("/")).toDF("folder")
+    return reduce(lambda a, b: a.union(b), passes).where(~F.col("path").endswith("/"))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` of every file in `root` and its subfolders."""
-    entries = spark.range(0, 1, 1, 1).select(F.lit("/").alias("path"))
-    for level in range(_FAN_OUT_LEVELS + 1):
-        action = partial(_Folder.entries, recursive=level == _FAN_OUT_LEVELS)
-        found = _for_each(entries, root, action, ["path"], schema(entries=ArrayType(TEXT)))
-        entries = found.select(F.explode("entries").alias("path"))
-    return entries.select(F.substr("path", F.lit(2)).alias("path"))
+def list_children(folders: DataFrame, root: str) -> DataFrame:
+    """A row with the `path` of each entry of each existing `folder`, whose name ends in `/`."""
+    return _for_each(folders, root, _Folder.children, ["folder"], schema(path=TEXT))
 
 
 def probe_files(files: DataFrame, root: str) -> DataFrame:
-    """Add `size_bytes`, `stored_at`, the first non-empty line and the offset just past that line.
+    """Add `size_bytes`, `stored_at`, the first non-empty line, the offset past it, `compressed`.
 
-    All four are null for a file that can't be read. Only the start of each file is fetched.
+    All are null for a file that isn't there, and the last three for one that can't be read. Only
+    the start of a plain file is fetched; a compressed one is read through, to find any damage.
     """
-    added = schema(size_bytes=LONG, stored_at=TIME, first_line=TEXT, body_start=LONG)
+    added = schema(
+        size_bytes=LONG, stored_at=TIME, first_line=TEXT, body_start=LONG, compressed=FLAG
+    )
     return _for_each(files, root, _Folder.probe, ["path"], added)
 
 
-def fetch_blocks(ranges: DataFrame, root: str) -> DataFrame:
-    """Add as `block` the bytes of the lines that begin at or after `start` and before `stop`."""
-    return _for_each(
-        ranges, root, _Folder.block, ["path", "start", "stop"], schema(block=BYTES), at_once=16
-    )
+def stat_files(files: DataFrame, root: str) -> DataFrame:
+    """Add `size_bytes` and `stored_at`, null for a file that isn't there, without opening it."""
+    return _for_each(files, root, _Folder.stat, ["path"], schema(size_bytes=LONG, stored_at=TIME))
+
+
+def fetch_blocks(ranges: DataFrame, root: str, tasks: int | None = None) -> DataFrame:
+    """Add as `block` the bytes of the lines that begin at or after `start` and before `stop`.
+
+    A compressed file can't be entered midway, so its one range gives all its blocks. Each of those
+    says how many records of the range came before it, as `records_passed`.
+    """
+    added = schema(block=BYTES, records_passed=LONG)
+    arguments = ["path", "start", "stop", "compressed"]
+    return _for_each(ranges, root, _Folder.blocks, arguments, added, 16, tasks)
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -70,28 +112,37 @@ def write_files(files: DataFrame, root: str) -> None:
 
 
 def move_files(files: DataFrame, source_root: str, target_root: str) -> DataFrame:
-    """Move each `path` to its `target_path`; add the copy's `size_bytes`, or else an `error`.
+    """Bring each `path` to its `target_path`; add the copy's `copy_bytes`, or else an `error`.
 
-    The moves happen when the result is computed, and computing it again changes nothing. A move
-    is the file system's own rename, so both roots must be on one file system. Nothing is deleted
-    or overwritten: where the target exists, both files stay, and it is an error if they differ.
+    The moves happen when the result is computed, and computing it again changes nothing. Within a
+    file system a move is a rename. To another one the file is copied and the copy is verified.
+    Nothing is deleted or overwritten, so such a source stays, as does one whose target exists;
+    `left_behind` says so. It is an error if an existing target differs.
     """
     action = partial(_Folder.move, target_uri=paths.as_uri(files.sparkSession, target_root))
-    added = schema(size_bytes=LONG, error=TEXT)
+    added = schema(copy_bytes=LONG, error=TEXT, left_behind=FLAG)
     return _for_each(files, source_root, action, ["path", "target_path"], added)
 
 
+def compare_files(files: DataFrame, root: str, other_root: str) -> DataFrame:
+    """Add whether each `path` is `identical` to its `other_path`; false if either isn't there."""
+    action = partial(_Folder.compare, other_uri=paths.as_uri(files.sparkSession, other_root))
+    return _for_each(files, root, action, ["path", "other_path"], schema(identical=FLAG))
+
+
 def _for_each(
     files: DataFrame,
     root: str,
-    action: Callable[..., tuple],
+    action: Callable[..., Iterable[tuple]],
     arguments: list[str],
     added: StructType,
     at_once: int = 256,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Spread `files` over the cluster and append `action(folder, *arguments)` to each row.
+    """Spread `files` over the cluster; give a row for each result of `action(folder, *arguments)`.
 
-    Binary columns hold file contents, which go to the action and are not sent back.
+    Rows leave a task `at_once` at a time. Binary input columns hold file contents, which go to the
+    action and are not sent back.
     """
     spark = files.sparkSession
     uri = paths.as_uri(spark, root)
@@ -100,20 +151,23 @@ def _for_each(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = _Folder(uri)
+        parts = (b.slice(at, at_once) for b in batches for at in range(0, b.num_rows, at_once))
         with ThreadPoolExecutor(_REMOTE_THREADS) as pool:
-            apply = map if folder.filesystem.type_name == "local" else pool.map
-            for batch in batches:
-                for offset in range(0, batch.num_rows, at_once):
-                    rows = batch.slice(offset, at_once)
-                    values = [rows.column(name).to_pylist() for name in arguments]
-                    results = zip(*apply(partial(action, folder), *values))
-                    rows = rows.select(kept.names)
-                    for (name, kind), column in zip(types.items(), results):
+            apply = map if folder.is_local else pool.map
+            for part in parts:
+                values = [part.column(name).to_pylist() for name in arguments]
+                outcomes = enumerate(apply(partial(action, folder), *values))
+                results = ((row, *result) for row, outcome in outcomes for result in outcome)
+                for some in batched(results, at_once):
+                    sources, *columns = zip(*some)
+                    rows = part.select(kept.names).take(pa.array(sources))
+                    for (name, kind), column in zip(types.items(), columns):
                         rows = rows.append_column(name, pa.array(column, kind))
                     yield rows
 
     routing = [name for name in arguments if name in kept.names]
-    return files.repartition(task_count(spark), *routing).mapInArrow(run, schema(kept, added))
+    dealt = files.repartition(tasks or task_count(spark), *routing)
+    return dealt.mapInArrow(run, schema(kept, added))
 
 
 def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
@@ -127,78 +181,153 @@ class _Folder:
     def __init__(self, uri: str):
         self.filesystem, base = open_filesystem(uri)
         self.prefix = base.rstrip("/") + "/" if base else ""
-        self.targets: dict[str, _Folder] = {}
-
-    def entries(self, path: str, recursive: bool) -> tuple[list[str]]:
-        """What a folder holds, or the file itself. Paths start with `/`; folders also end in it."""
-        if not path.endswith("/"):
-            return ([path],)
-        selector = fs.FileSelector(self.prefix + path[1:], recursive=recursive)
-        return (
-            [
-                "/" + info.path.removeprefix(self.prefix) + ("" if info.is_file else "/")
-                for info in self.filesystem.get_file_info(selector)
-                if info.is_file or (info.type == fs.FileType.Directory and not recursive)
-            ],
-        )
-
-    def probe(self, path: str) -> tuple:
+        self.is_local = self.filesystem.type_name == "local"
+        self._others: dict[str, _Folder] = {}
+
+    def walk(self, folder: str) -> Iterator[tuple[str]]:
+        """The files below a folder, and last, ending in `/`, the subfolders not yet entered."""
+        waiting, folders, entries = deque([folder]), 0, 0
+        while waiting and folders < _FOLDERS_PER_TASK and entries < _ENTRIES_PER_TASK:
+            folders += 1
+            for entries, path in enumerate(self._children(waiting.popleft()), entries + 1):
+                if path.endswith("/") and len(waiting) < _FOLDERS_PER_TASK:
+                    waiting.append(path)
+                else:
+                    yield (path,)
+        yield from zip(waiting)
+
+    def children(self, folder: str) -> Iterator[tuple[str]]:
+        with suppress(FileNotFoundError):
+            yield from zip(self._children(folder))
+
+    def stat(self, path: str) -> list[tuple]:
+        info = self._file_info(path)
+        return [(info.size, info.mtime.replace(tzinfo=None)) if info else (None, None)]
+
+    def probe(self, path: str) -> list[tuple]:
+        [(size, stored_at)] = self.stat(path)
         try:
-            info = self.filesystem.get_file_info(self.prefix + path)
-            with self._open(path) as file:
-                line = file.readline().removeprefix(codecs.BOM_UTF8)
-                while line in (b"\n", b"\r\n"):
-                    line = file.readline()
-                body_start = file.tell()
-        except (OSError, pa.ArrowInvalid):
-            return None, None, None, None
-        text = line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace")
-        return info.size, info.mtime.replace(tzinfo=None), text or None, body_start
+            return [(size, stored_at, *(self._header(path) if stored_at else [None] * 3))]
+        except _LASTING_ERRORS:
+            return [(size, stored_at, None, None, None)]
 
-    def block(self, path: str, start: int, stop: int) -> tuple[bytes]:
+    def blocks(self, path: str, start: int, stop: int, compressed: bool) -> Iterable[tuple]:
+        if compressed:
+            return self._inflated_blocks(path, start)
         with self._open(path) as file:
             file.seek(start - 1)
             file.readline()
             if file.tell() >= stop:
-                return (b"",)
-            return (file.read(stop - 1 - file.tell()) + file.readline(),)
+                return [(b"", 0)]
+            return [(file.read(stop - 1 - file.tell()) + file.readline(), 0)]
 
-    def write(self, path: str, content: bytes) -> tuple[int]:
-        self.filesystem.create_dir(posixpath.dirname(self.prefix + path))
-        with self.filesystem.open_output_stream(self.prefix + path, compression=None) as file:
+    def write(self, path: str, content: bytes) -> list[tuple[int]]:
+        with self._create(path) as file:
             file.write(content)
-        return (len(content),)
-
-    def move(self, path: str, target_path: str, target_uri: str) -> tuple[int | None, str | None]:
-        if target_uri not in self.targets:
-            self.targets[target_uri] = _Folder(target_uri)
-        folder = self.targets[target_uri]
-        if folder.filesystem.type_name != self.filesystem.type_name:
-            raise ValueError(f"{target_uri} is not on the file system of the files to move")
-        source, target = self.prefix + path, folder.prefix + target_path
+        return [(len(content),)]
+
+    def move(self, path: str, target_path: str, target_uri: str) -> list[tuple]:
+        archive, error = self._other(target_uri), None
         try:
-            original, copy = self.filesystem.get_file_info([source, target])
-            if not original.is_file:
-                return (copy.size, None) if copy.is_file else (None, "no such file")
-            if copy.type != fs.FileType.NotFound:
-                same = copy.is_file and self._same_bytes(path, folder, target_path)
-                return (copy.size, None) if same else (None, "the target holds something else")
-            self.filesystem.create_dir(posixpath.dirname(target))
-            self.filesystem.move(source, target)
+            if self._file_info(path):
+                if not archive._file_info(target_path):
+                    self._transfer(path, archive, target_path)
+                elif not self._same_bytes(path, archive, target_path):
+                    error = "the target holds something else"
         except FileNotFoundError:
             # A second attempt of the same task may have got there first.
             pass
-        except (OSError, pa.ArrowInvalid) as error:
-            return None, str(error)
-        copy = self.filesystem.get_file_info(target)
-        return (copy.size, None) if copy.is_file else (None, "no such file")
+        except (OSError, pa.ArrowInvalid) as failure:
+            error = str(failure)
+        copy = None if error else archive._file_info(target_path)
+        outcome = (copy.size, None) if copy else (None, error or "no such file")
+        return [(*outcome, bool(self._file_info(path)))]
+
+    def compare(self, path: str, other_path: str | None, other_uri: str) -> list[tuple[bool]]:
+        other = self._other(other_uri)
+        both_exist = other_path and self._file_info(path) and other._file_info(other_path)
+        return [(bool(both_exist) and self._same_bytes(path, other, other_path),)]
+
+    def _children(self, folder: str) -> Iterator[str]:
+        if self.is_local:
+            with os.scandir(self.prefix + folder) as entries:
+                for entry in entries:
+                    yield folder + entry.name + "/" * entry.is_dir()
+        else:
+            for info in self.filesystem.get_file_info(fs.FileSelector(self.prefix + folder)):
+                yield folder + info.base_name + "/" * (not info.is_file)
+
+    def _header(self, path: str) -> tuple[str | None, int, bool]:
+        with self._open(path) as stored:
+            compressed = stored.peek(2).startswith(_GZIP_SIGNATURE)
+            file = gzip.open(stored) if compressed else stored
+            line = file.readline().removeprefix(codecs.BOM_UTF8)
+            while line in (b"\n", b"\r\n"):
+                line = file.readline()
+            body_start = file.tell()
+            file.seek(0, io.SEEK_END)
+        text = line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace")
+        return text or None, body_start, compressed
+
+    def _inflated_blocks(self, path: str, start: int) -> Iterator[tuple[bytes, int]]:
+        with self._open(path) as stored, gzip.open(stored) as file:
+            file.seek(start)
+            passed = 0
+            while block := file.read(_CHUNK_BYTES) + file.readline():
+                yield block, passed
+                lines = block.split(b"\n")
+                passed += len(lines) - lines.count(b"") - lines.count(b"\r")
+
+    def _transfer(self, path: str, other: "_Folder", other_path: str) -> None:
+        """Rename if possible. Otherwise a copy takes its name only once it is verified."""
+        other.filesystem.create_dir(posixpath.dirname(other.prefix + other_path))
+        if self._renamed(path, other, other_path):
+            return
+        unverified = posixpath.join(posixpath.dirname(other_path), f"_copy-{uuid.uuid4().hex}")
+        with self._open(path) as source, other._create(unverified) as copy:
+            shutil.copyfileobj(source, copy, _CHUNK_BYTES)
+        if not self._same_bytes(path, other, unverified):
+            raise OSError(f"the copy {unverified} differs from its source")
+        other.filesystem.move(other.prefix + unverified, other.prefix + other_path)
+
+    def _renamed(self, path: str, other: "_Folder", other_path: str) -> bool:
+        if not self.filesystem.equals(other.filesystem):
+            return False
+        try:
+            self.filesystem.move(self.prefix + path, other.prefix + other_path)
+        except OSError as error:
+            if error.errno == errno.EXDEV:
+                return False
+            raise
+        return True
 
     def _same_bytes(self, path: str, other: "_Folder", other_path: str) -> bool:
         with self._open(path) as mine, other._open(other_path) as theirs:
-            while chunk := mine.read(_COMPARE_BYTES):
-                if chunk != theirs.read(_COMPARE_BYTES):
+            while chunk := mine.read(_CHUNK_BYTES):
+                if chunk != theirs.read(_CHUNK_BYTES):
                     return False
             return not theirs.read(1)
 
+    def _file_info(self, path: str) -> fs.FileInfo | None:
+        """None unless there is such a file. Keys come from outside, so some can't be a name."""
+        try:
+            info = self.filesystem.get_file_info(self.prefix + path)
+        except pa.ArrowInvalid:
+            return None
+        except OSError as error:
+            if error.errno == errno.ENAMETOOLONG:
+                return None
+            raise
+        return info if info.is_file else None
+
+    def _other(self, uri: str) -> "_Folder":
+        if uri not in self._others:
+            self._others[uri] = _Folder(uri)
+        return self._others[uri]
+
     def _open(self, path: str) -> io.BufferedReader:
         return io.BufferedReader(self.filesystem.open_input_file(self.prefix + path))
+
+    def _create(self, path: str) -> pa.NativeFile:
+        self.filesystem.create_dir(posixpath.dirname(self.prefix + path))
+        return self.filesystem.open_output_stream(self.prefix + path, compression=None)

@@ -5,16 +5,19 @@ table has one writer at a time. Partition values are the only thing ever collect
 by something coarse, such as the day.
 """
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunetally.operators.joins import join_null_safe
 from tunetally.operators.ranking import latest
 from tunetally.schemas import LONG, TEXT, schema
+from tunetally.session import side_by_side
 from tunetally.sizing import has_small_inputs
 from tunetally.sources import paths
 from tunetally.sources.tables import empty_table, read_table, write_table
@@ -23,6 +26,9 @@ from tunetally.sources.tables import empty_table, read_table, write_table
 Partition = str | None
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A log's partition is compacted beyond the first number of folders if that at most quintuples the
+# bytes written since the last time, and beyond the second number in any case.
+_FEW_FOLDERS, _MANY_FOLDERS = 16, 256
 
 
 def partition_sizes(rows: DataFrame, column: str = "day") -> dict[Partition, int]:
@@ -31,6 +37,17 @@ def partition_sizes(rows: DataFrame, column: str = "day") -> dict[Partition, int
     return dict(counts.collect())
 
 
+def dealt_to_files(
+    rows: DataFrame, column: str, counts: dict[Partition, int], draw: Column
+) -> DataFrame:
+    """Give each value of `column` that many tasks of its own; the hash `draw` picks among them."""
+    *firsts, tasks = accumulate(counts.values(), initial=0)
+    ranges = {value or "": [first, n] for (value, n), first in zip(counts.items(), firsts)}
+    value = F.coalesce(F.col(column).cast(TEXT), F.lit(""))
+    own = F.from_json(F.lit(json.dumps(ranges)), "MAP<STRING, ARRAY<INT>>")[value]
+    return rows.repartitionById(tasks, own[0] + F.pmod(draw, own[1]))
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one folder per value of `partition`."""
@@ -45,9 +62,19 @@ class PartitionedTable:
         folders = _existing_folders(self.spark, self.path, self.partition, partitions)
         return _read(self.spark, self.path, self.schema, folders)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions they belong to."""
+    def files(self) -> DataFrame:
+        """The partition and `length` of each data file, from the listing alone."""
+        columns = schema(StructType([self.schema[self.partition]]), length=LONG)
+        if not _existing_folders(self.spark, self.path, self.partition, None):
+            return empty_table(self.spark, columns)
+        files = self.spark.read.load(self.path, "binaryFile")
+        return files.select(*(F.col(field.name).cast(field.dataType) for field in columns))
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+        """Make `rows` the whole content of the partitions they belong to, and of `partitions`."""
         _overwrite(rows.select(*self.schema.names), self.path, [self.partition])
+        if named := set(partitions):
+            self._clear(named - partition_sizes(rows, self.partition).keys())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> int:
         """Put `rows`, each replacing the stored row with its key; return how many were put.
@@ -81,29 +108,46 @@ class PartitionedTable:
         a crash in between would otherwise lose its old rows; the next rewrite finishes the swap.
         Set `may_empty` if a partition can lose all its rows. Returns the number of `changes`.
         """
-        self._apply_staged()
+        self.finish_rewrite()
         touched = partition_sizes(changes, self.partition)
         folders = _existing_folders(self.spark, self.path, self.partition, touched)
         content = merged(_read(self.spark, self.path, self.schema, folders))
         if folders:
             write_table(content, f"{self._staging}/rows", "parquet")
             paths.set_flag(self.spark, f"{self._staging}/pending", True)
-            self._apply_staged()
+            self.finish_rewrite()
             if may_empty:
                 self._clear(touched.keys() - partition_sizes(self._staged(), self.partition))
         elif touched:
             self.replace_partitions(content)
         return sum(touched.values())
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
+    def rearrange(
+        self, partitions: Iterable[Partition], arrange: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Store the same rows again, one file for each partition and task of `arrange(rows)`.
 
-    def _apply_staged(self) -> None:
+        A staged copy is checked against the stored rows first, and a crash is repaired from it.
+        """
+        self.finish_rewrite()
+        stored = self.read(partitions)
+        write_table(stored, f"{self._staging}/rows", "parquet")
+        if _checksums(stored, self.partition) != _checksums(self._staged(), self.partition):
+            raise OSError(f"The copy of {self.path} differs from its rows; nothing was replaced")
+        paths.set_flag(self.spark, f"{self._staging}/pending", True)
+        _write_partitions(arrange(self._staged()), self.path, [self.partition])
+        paths.set_flag(self.spark, f"{self._staging}/pending", False)
+
+    def finish_rewrite(self) -> None:
+        """Put staged rows in place, unless that is done."""
         if paths.flag_is_set(self.spark, f"{self._staging}/pending"):
             self.replace_partitions(self._staged())
             paths.set_flag(self.spark, f"{self._staging}/pending", False)
 
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_staging"
+
     def _staged(self) -> DataFrame:
         return read_table(self.spark, f"{self._staging}/rows", self.schema, "parquet")
 
@@ -118,37 +162,124 @@ class BatchLog:
     """An append-only table with one folder per value of `partition` and numbered batch.
 
     A batch that is appended again overwrites itself, which makes retries and replays harmless.
+    Files are sorted by `order`. When batches are compacted, `merge` may sum up their rows.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str = "day"
+    order: Sequence[str] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        self._finish_rewrite()
         numbered = rows.select(*self.schema.names, F.lit(batch).cast(LONG).alias("batch"))
-        _overwrite(numbered, self.path, [self.partition, "batch"])
+        _overwrite(numbered, self.path, [self.partition, "batch"], self.order)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with the number of their `batch`."""
-        folders = _existing_folders(self.spark, self.path, self.partition, partitions)
-        return _read(self.spark, self.path, schema(self.schema, batch=LONG), folders)
+        if not (swapping := self._swapping()):
+            return self._stored(partitions)
+        wanted = {*self.partitions(), *swapping} if partitions is None else set(partitions)
+        staged = _existing_folders(self.spark, self._staged, self.partition, wanted & swapping)
+        rows = _read(self.spark, self._staged, self._numbered, staged)
+        return rows.union(self._stored(wanted - swapping))
 
     def read_batch(self, batch: int) -> DataFrame:
-        names = [_folder(self.partition, value) for value in self.partitions_of(batch)]
-        folders = [f"{self.path}/{name}/batch={batch}" for name in names]
-        return _read(self.spark, self.path, schema(self.schema, batch=LONG), folders)
+        return self.read(self.partitions_of(batch)).where(F.col("batch") == batch)
+
+    def partitions(self) -> list[Partition]:
+        return self._values(paths.child_names(self.spark, self.path))
 
     def partitions_of(self, batch: int) -> list[Partition]:
         """The partitions in which a batch has rows, from the folder names alone."""
-        values = [
-            name.removeprefix(f"{self.partition}=")
-            for name in paths.child_names(self.spark, self.path)
-            if paths.exists(self.spark, f"{self.path}/{name}/batch={batch}")
-        ]
+        return self._values(paths.parents_of(self.spark, self.path, f"batch={batch}"))
+
+    def compact(self, partitions: Iterable[Partition], before: int) -> None:
+        """Where many folders have piled up, make all batches below `before` into one.
+
+        Those batches must be final: none of them may be appended again.
+        """
+
+        def merged(rows: DataFrame) -> DataFrame:
+            final = rows.where(F.col("batch") < before).drop("batch")
+            final = self.merge(final) if self.merge else final
+            renumbered = final.withColumn("batch", F.lit(before - 1))
+            return rows.where(F.col("batch") >= before).unionByName(renumbered)
+
+        self._finish_rewrite()
+        self.rewrite(list(filter(self._is_fragmented, partitions)), merged)
+
+    def rewrite(
+        self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some partitions with `change(their rows)`, which is first staged in full."""
+        self._finish_rewrite()
+        if partitions:
+            rows = _arranged(
+                change(self._stored(partitions)), [self.partition, "batch"], self.order
+            )
+            _write_partitions(rows, self._staged, [self.partition, "batch"], "static")
+            paths.write_note(self.spark, self._note, json.dumps(partitions))
+            self._finish_rewrite()
+
+    @property
+    def _numbered(self) -> StructType:
+        return schema(self.schema, batch=LONG)
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/_staging/rows"
+
+    @property
+    def _note(self) -> str:
+        return f"{self.path}/_staging/pending"
+
+    def _stored(self, partitions: Iterable[Partition] | None) -> DataFrame:
+        folders = _existing_folders(self.spark, self.path, self.partition, partitions)
+        return _read(self.spark, self.path, self._numbered, folders)
+
+    def _swapping(self) -> set[Partition]:
+        """The partitions whose staged rows are not yet known to be in place."""
+        return set(json.loads(paths.read_note(self.spark, self._note) or "[]"))
+
+    def _finish_rewrite(self) -> None:
+        def swap(value: Partition) -> None:
+            staged = _existing_folders(self.spark, self._staged, self.partition, [value])
+            rows = _read(self.spark, self._staged, self._numbered, staged).drop(self.partition)
+            folder = f"{self.path}/{_folder(self.partition, value)}"
+            _write_partitions(
+                rows.sortWithinPartitions("batch", *self.order), folder, ["batch"], "static"
+            )
+
+        if swapping := self._swapping():
+            side_by_side(self.spark, swap, swapping)
+            paths.write_note(self.spark, self._note, "")
+
+    def _is_fragmented(self, value: Partition) -> bool:
+        folder = f"{self.path}/{_folder(self.partition, value)}"
+        names = paths.child_names(self.spark, folder)
+        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        if len(batches) <= _FEW_FOLDERS:
+            return False
+        compacted = paths.stored_bytes(self.spark, f"{folder}/batch={min(batches)}")
+        added = paths.stored_bytes(self.spark, folder) - compacted
+        return compacted <= 4 * added or len(batches) > _MANY_FOLDERS
+
+    def _values(self, names: Iterable[str]) -> list[Partition]:
+        prefix = f"{self.partition}="
+        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return [None if value == _NULL_FOLDER else value for value in values]
 
 
+def _checksums(rows: DataFrame, partition: str) -> set[tuple]:
+    """Each partition's number of rows and a sum of their hashes, which no order changes."""
+    row_hash = F.xxhash64(*(F.isnull(name) for name in rows.columns), *rows.columns)
+    sums = rows.groupBy(partition).agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
+    return set(sums.withColumn(partition, F.col(partition).cast(TEXT)).collect())
+
+
 def _folder(partition: str, value: Partition) -> str:
     return f"{partition}={_NULL_FOLDER if value is None else value}"
 
@@ -170,8 +301,14 @@ def _read(spark: SparkSession, path: str, columns: StructType, folders: list[str
     return reader.parquet(*folders).select(*columns.names)
 
 
-def _overwrite(rows: DataFrame, path: str, partition_columns: list[str]) -> None:
-    """Write one file for a small partition, and split a large one over many tasks.
+def _overwrite(
+    rows: DataFrame, path: str, partition_columns: list[str], order: Sequence[str] = ()
+) -> None:
+    _write_partitions(_arranged(rows, partition_columns, order), path, partition_columns)
+
+
+def _arranged(rows: DataFrame, partition_columns: list[str], order: Sequence[str]) -> DataFrame:
+    """Make one file for a small partition, and split a large one over many tasks.
 
     Rebalancing does both, but would leave the many files of a small write to a single task.
     """
@@ -180,5 +317,11 @@ def _overwrite(rows: DataFrame, path: str, partition_columns: list[str]) -> None
         rows = rows.repartition(cores, partition)
     else:
         rows = rows.hint("rebalance", partition)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    return rows.sortWithinPartitions(*partition_columns, *order) if order else rows
+
+
+def _write_partitions(
+    rows: DataFrame, path: str, partition_columns: list[str], mode: str = "dynamic"
+) -> None:
+    writer = rows.write.option("partitionOverwriteMode", mode)
     writer.parquet(path, mode="overwrite", partitionBy=partition_columns)

@@ -1,5 +1,6 @@
 """Questions about table folders, asked of the file system that Spark itself uses for them."""
 
+import re
 from collections.abc import Iterable
 from contextlib import closing
 
@@ -48,6 +49,21 @@ def flag_is_set(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).getLen() > 0
 
 
+def write_note(spark: SparkSession, path: str, line: str) -> None:
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(f"{line}\n".encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The line stored by `write_note`; empty if there is none, or its write was cut short."""
+    if not flag_is_set(spark, path):
+        return ""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).rpartition(b"\n")[0].decode()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a table's folder; none if the folder doesn't exist."""
     filesystem, location = resolve(spark, folder)
@@ -56,6 +72,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def parents_of(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The names of the subfolders of `folder` that hold something called `name`."""
+    filesystem, location = resolve(spark, folder)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{literal(location.toString())}/*/{name}")
+    return [status.getPath().getParent().getName() for status in filesystem.globStatus(pattern)]
+
+
+def literal(path: str) -> str:
+    """`path` as a pattern that matches nothing else."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def last_complete(spark: SparkSession, folder: str, prefix: str) -> int:
     """The highest `n` whose `<folder>/<prefix><n>` is completely written; 0 if there is none."""
     names = [name for name in child_names(spark, folder) if name.startswith(prefix)]

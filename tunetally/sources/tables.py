@@ -1,6 +1,10 @@
 """Whole tables as Parquet or as folders of CSV files with headers."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tunetally.functions.casts import as_text, parse_as
 from tunetally.functions.text import named
-from tunetally.schemas import TIME
+from tunetally.schemas import SONG_DETAILS, TEXT, TIME, USER_DETAILS
 from tunetally.scratch import materialize
 from tunetally.sources import csv_files, paths
 
@@ -28,6 +32,8 @@ _NULL_MARKER = "\ufdd0\ufdef"
 _RECORDS_PER_CSV_FILE = 1_000_000
 # Restarts go by the `_SUCCESS` marker, so it is written even where a cluster has turned it off.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The parts of one write, which share a header, differ only in the numbers around its id.
+_PART_NUMBER = re.compile(r"part-\d+-([0-9a-f-]{36})[-.]c\d+")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -54,11 +60,12 @@ def read_input(
     if not _is_csv(format):
         return spark.read.schema(schema).parquet(location)
     folder, files = csv_files.find_table_files(spark, location)
-    files = materialize(files, "files")
-    foreign = ~F.arrays_overlap("header", F.lit(schema.names))
-    if unreadable := files.where(F.col("size_bytes").isNull() | foreign).first():
-        raise OSError(f"Cannot read {unreadable.path} in {folder} as CSV with {schema.names}")
-    schema = csv_files.with_extra_columns(schema, files) if extras else schema
+    if foreign := files.where(~F.arrays_overlap("header", F.lit(schema.names))).first():
+        raise OSError(f"Cannot read {foreign.path} in {folder} as CSV with {schema.names}")
+    if extras:
+        schema = csv_files.with_extra_columns(
+            schema, files, SONG_DETAILS.names + USER_DETAILS.names
+        )
     records = csv_files.parse_records(csv_files.read_blocks(files, folder), schema)
     return materialize(records, "input")
 
@@ -82,22 +89,20 @@ def write_table(rows: DataFrame, location: str, format: str) -> None:
 def read_table(spark: SparkSession, location: str, schema: StructType, format: str) -> DataFrame:
     """The columns of `schema` from a table that `write_table` wrote.
 
-    As CSV, that is one file or every `*.csv` below a folder; other files are ignored. It is an
-    error if there is no such file, or if the files' headers disagree.
+    As CSV, that is one file or every `*.csv` below a folder, united by column name; other files
+    are ignored. It is an error if there is no such file.
     """
     if not _is_csv(format):
         return spark.read.schema(schema).parquet(location)
     selection = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-    if not paths.exists(spark, location) or spark.read.text(location, **selection).isEmpty():
+    parts = paths.exists(spark, location) and spark.read.text(location, **selection).inputFiles()
+    if not parts:
         raise FileNotFoundError(f"No CSV file in {location}")
-    text = spark.read.csv(
-        location,
-        multiLine=True,
-        nullValue=_NULL_MARKER,
-        enforceSchema=False,
-        **selection,
-        **_DIALECT,
-    )
+    writes = {_PART_NUMBER.sub(r"\1", part) for part in parts}
+    layouts = [(None, [location])] if len(writes) == 1 else _by_header(spark, location, parts)
+    options = {"multiLine": True, "nullValue": _NULL_MARKER, **selection, **_DIALECT}
+    tables = [spark.read.csv(files, columns, **options) for columns, files in layouts]
+    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
     return text.select(*[_typed(field) for field in schema])
 
 
@@ -123,6 +128,21 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> Dat
     return read_table(spark, location, schema, "parquet")
 
 
+def _by_header(spark: SparkSession, folder: str, parts: list[str]) -> list[tuple]:
+    """Each header's columns and the parts that have it, as Spark's reader binds by position."""
+    root = paths.resolve(spark, folder)[1]
+    prefix = f"{root.toUri().getPath()}/"
+    below = [unquote(urlsplit(part).path).removeprefix(prefix) for part in parts]
+    probed = csv_files.with_headers(spark.createDataFrame(zip(below), "path STRING"), folder)
+    layouts = defaultdict(list)
+    for path, header in probed.select("path", "header").dropna().collect():
+        layouts[tuple(header)].append(paths.literal(f"{root.toString()}/{path}"))
+    return [
+        (StructType([StructField(name, TEXT) for name in header]), files)
+        for header, files in layouts.items()
+    ]
+
+
 def _typed(field: StructField) -> Column:
     """Also takes what other tools write, such as `7.0` for 7 or a time without seconds."""
     text = named(field.name)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tunetally.functions.times import day_of
 from tunetally.operators.joins import join_null_safe
 from tunetally.operators.kpis import DAY_GENRE, with_day
+from tunetally.plans.results import GENRE_STATS
+from tunetally.plans.running_kpis import RunningKpis
 from tunetally.schemas import DATE, LISTENS, LONG, TEXT, schema
 from tunetally.sources.partitioned import BatchLog, PartitionedTable
-from tunetally.sources.tables import read_or_empty, write_table
 from tunetally.streaming.job import CountingJob
 
 _GROUP = schema(day=DATE, track_genre=TEXT)
-_TALLIES = schema(_GROUP, user_id=TEXT, plays=LONG, duration_ms=LONG)
+_LATE = schema(_GROUP, late_count=LONG)
 _STATS = schema(_GROUP, listen_count=LONG, unique_listeners=LONG, total_listen_time=LONG)
 
 
@@ -26,9 +27,9 @@ class DailyClose(CountingJob):
     def __init__(self, songs: DataFrame, users: DataFrame, folder: str, grace_days: int = 1):
         super().__init__(songs, users, folder)
         self._grace_days = grace_days
-        self._tallies = BatchLog(self.spark, f"{folder}/tallies", _TALLIES)
+        self._kpis = RunningKpis(self.spark, f"{folder}/running", charts=False)
         self._stats = PartitionedTable(self.spark, f"{folder}/genre_stats", _STATS)
-        self._late_counts = f"{folder}/late_counts"
+        self._late = BatchLog(self.spark, f"{folder}/late_counts", _LATE, merge=_late_totals)
         with_reason = schema(LISTENS, reason=TEXT)
         self.diverted = BatchLog(self.spark, f"{folder}/diverted", with_reason, partition="reason")
 
@@ -43,27 +44,21 @@ class DailyClose(CountingJob):
 
     def read(self) -> DataFrame:
         """The on-time figures of closed and open days, beside the number of late rows."""
-        late = read_or_empty(self.spark, self._late_counts, schema(_GROUP, count=LONG))
-        totals = late.groupBy(*DAY_GENRE).agg(F.sum("count").alias("late_count"))
+        totals = _late_totals(self._late.read())
         both = join_null_safe(self._stats.read(), totals, DAY_GENRE, "full")
         return both.fillna(0, ["listen_count", "unique_listeners", "late_count"])
 
     def _divert(self, listens: DataFrame, batch_id: int) -> None:
         self.diverted.append(listens, batch_id)
-        late = with_day(self.enrich(listens.where("reason = 'late'"))).groupBy(*DAY_GENRE).count()
-        write_table(late, f"{self._late_counts}/batch={batch_id}", "parquet")
+        late = with_day(self.enrich(listens.where("reason = 'late'")))
+        self._late.append(_late_totals(late.withColumn("late_count", F.lit(1))), batch_id)
+        for table in (self.diverted, self._late):
+            table.compact(table.partitions_of(batch_id), batch_id)
 
     def _count(self, on_time: DataFrame, batch_id: int) -> None:
-        tallies = (
-            with_day(self.enrich(on_time))
-            .groupBy(*DAY_GENRE, "user_id")
-            .agg(F.count("*").alias("plays"), F.sum("duration_ms").alias("duration_ms"))
-        )
-        self._tallies.append(tallies, batch_id)
-        open_days = self._tallies.read(self._tallies.partitions_of(batch_id))
-        stats = open_days.groupBy(*DAY_GENRE).agg(
-            F.sum("plays").alias("listen_count"),
-            F.count_distinct("user_id").alias("unique_listeners"),
-            F.sum("duration_ms").alias("total_listen_time"),
-        )
-        self._stats.replace_partitions(stats)
+        open_days = self._kpis.add(self.enrich(on_time), batch_id)
+        self._stats.replace_partitions(self._kpis.rows(GENRE_STATS, open_days))
+
+
+def _late_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*DAY_GENRE).agg(F.sum("late_count").alias("late_count"))

@@ -1,14 +1,20 @@
 """Storing each listening event once, however often and however late it is delivered."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.operators.joins import join_null_safe
+from tunetally.operators.joins import join_null_safe, near_batch
 from tunetally.operators.kpis import with_day
-from tunetally.schemas import DATE, EVENT, schema
-from tunetally.sources.partitioned import BatchLog, partition_sizes
+from tunetally.schemas import DATE, EVENT, TEXT, TIME, schema
+from tunetally.sources.partitioned import BatchLog
 from tunetally.streaming.job import StreamJob
 
+# A filter with more ranges than this would cost more than it saves.
+_RANGES_PUSHED = 64
+
 
 class UniqueEvents(StreamJob):
     """The stored table is its own memory: a batch is compared only with the days that it touches.
@@ -19,16 +25,34 @@ class UniqueEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = BatchLog(spark, f"{folder}/events", schema(EVENT, day=DATE))
+        stored = schema(EVENT, day=DATE)
+        self.events = BatchLog(spark, f"{folder}/events", stored, order=["listen_time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*EVENT.names)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        days = partition_sizes(with_day(batch))
+        self.store_unseen(batch, batch_id)
+
+    def store_unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Append the events that no earlier batch had, and return them.
+
+        Of each day, only the batch's range of times is read, and only its own events are shuffled.
+        """
+        time = F.col("listen_time")
+        spans = with_day(batch).groupBy("day").agg(F.min(time), F.max(time), F.count("*"))
+        spans = spans.select(*(spans[place].cast(TEXT) for place in range(3)), spans[3]).collect()
+        days, size = [day for day, *_ in spans], sum(count for *_, count in spans)
+        self.events.compact(days, batch_id)
+
         seen = self.events.read(days).where(F.col("batch") < batch_id).select(*EVENT.names)
+        if len(spans) <= _RANGES_PUSHED:
+            bounds = [[F.lit(end).cast(TIME) for end in ends] for _, *ends, _ in spans]
+            seen = seen.where(reduce(or_, (time.between(*ends) for ends in bounds), time.isNull()))
+        seen = near_batch(seen, batch, EVENT.names, size)
         unseen = join_null_safe(batch.distinct(), seen, EVENT.names, "left_anti")
         self.events.append(with_day(unseen), batch_id)
+        return self.events.read(days).where(F.col("batch") == batch_id)
 
     def read(self) -> DataFrame:
         return self.events.read().select(*EVENT.names)

@@ -1,8 +1,7 @@
 """Exact KPIs on a stream of listens.
 
-A streaming aggregate can neither count distinct listeners nor rank. So each batch is reduced to
-tallies, which are stored by day, and the days that a batch touches are recomputed from them. The
-state is a table and not a watermarked window, so no listen is ever too late.
+A streaming aggregate can neither count distinct listeners nor rank. So the state is a table by day
+and not a watermarked window, and no listen is ever too late.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup
 from tunetally.operators.kpis import TALLIES, tally
-from tunetally.plans.results import RESULTS
+from tunetally.plans.results import RESULTS, Result
+from tunetally.plans.running_kpis import RunningKpis
 from tunetally.plans.serving import BY_FILE_NUMBER, ServingTables
 from tunetally.schemas import EVENT, schema
 from tunetally.scratch import cached
+from tunetally.session import side_by_side
 from tunetally.sources.partitioned import BatchLog
 from tunetally.streaming.job import CountingJob
 
@@ -23,17 +24,19 @@ class CumulativeKpis(CountingJob):
 
     def __init__(self, songs: DataFrame, users: DataFrame, folder: str):
         super().__init__(songs, users, folder)
-        self._tallies = BatchLog(self.spark, f"{folder}/tallies", TALLIES)
+        self._kpis = RunningKpis(self.spark, f"{folder}/running")
         self.serving = ServingTables(self.spark, f"{folder}/serving")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*EVENT.names)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.append(tally(self.enrich(batch)), batch_id)
-        touched_days = self._tallies.read(self._tallies.partitions_of(batch_id))
-        for result in RESULTS:
-            self.serving.replace_days(result, result.from_tallies(touched_days))
+        days = self._kpis.add(self.enrich(batch), batch_id)
+
+        def publish(result: Result) -> None:
+            self.serving.replace_days(result, self._kpis.rows(result, days))
+
+        side_by_side(self.spark, publish, RESULTS)
 
     def read(self) -> DataFrame:
         return self.serving.read()
@@ -47,7 +50,8 @@ class PerFileKpis(CountingJob):
 
     def __init__(self, songs: DataFrame, users: DataFrame, folder: str):
         super().__init__(songs, users, folder)
-        self._tallies = BatchLog(self.spark, f"{folder}/tallies", schema(TALLIES, BY_FILE_NUMBER))
+        columns = schema(TALLIES, BY_FILE_NUMBER)
+        self._tallies = BatchLog(self.spark, f"{folder}/tallies", columns, order=["file_no"])
         self.serving = ServingTables(self.spark, f"{folder}/serving", BY_FILE_NUMBER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -55,14 +59,19 @@ class PerFileKpis(CountingJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._tallies.append(tally(self.enrich(batch), ["file_no"]), batch_id)
-        stored = self._tallies.read(self._tallies.partitions_of(batch_id))
+        days = self._tallies.partitions_of(batch_id)
+        self._tallies.compact(days, batch_id)
+        stored = self._tallies.read(days)
         # The range lets the scan skip the tallies of most earlier batches.
         in_range = F.col("file_no").between(*batch.agg(F.min("file_no"), F.max("file_no")).first())
         files = batch.select("file_no").distinct()
         whole_files = lookup(stored.where(in_range), files, "file_no", "left_semi")
-        for result in RESULTS:
+
+        def publish(result: Result) -> None:
             with cached(result.from_tallies(whole_files, ["file_no"])) as rows:
                 self.serving.upsert(result, rows)
 
+        side_by_side(self.spark, publish, RESULTS)
+
     def read(self) -> DataFrame:
         return self.serving.read(source="file_no")

@@ -11,69 +11,86 @@ from tunetally.functions.text import key_of_path
 from tunetally.operators.enrichment import enrich
 from tunetally.operators.manifest import ARCHIVED
 from tunetally.operators.validation import VERDICT, read_valid_listens, with_verdict
-from tunetally.schemas import LANDED_LISTENS, LONG, SONG_DETAILS, TEXT, USER_DETAILS, schema
+from tunetally.schemas import (
+    FLAG,
+    LANDED_LISTENS,
+    LONG,
+    SONG_DETAILS,
+    TEXT,
+    TIME,
+    USER_DETAILS,
+    schema,
+)
 from tunetally.scratch import cached
 from tunetally.sources import csv_files, objects, paths
-from tunetally.sources.tables import read_or_empty, store_once
+from tunetally.sources.tables import read_or_empty, read_table, store, store_once
 from tunetally.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
 _KEY = schema(object_key=TEXT)
-_FILES = schema(_KEY, VERDICT)
+# What tells one upload from another, and where it is to be archived.
+_UPLOAD = ["path", "size_bytes", "stored_at"]
+_ORDERS = schema(_KEY, path=TEXT, size_bytes=LONG, stored_at=TIME, target_path=TEXT)
+_FILES = schema(_ORDERS, VERDICT)
 _ENRICHED = schema(_KEY, LANDED_LISTENS, SONG_DETAILS, USER_DETAILS)
-_MOVES = schema(_KEY, target_path=TEXT, size_bytes=LONG, error=TEXT)
+_COUNTS = schema(_KEY, count=LONG)
+_MOVES = schema(_ORDERS, error=TEXT, left_behind=FLAG)
 
 
 class LandingIngest(StreamJob):
-    """Validates, enriches and stores each file in `landing` exactly once, then archives it.
+    """Validates, enriches and stores each upload to `landing` exactly once, then archives it.
 
-    The stream carries paths and not records, so that every file is read by its own header. Each
-    of a batch's three steps stores its outcome, and a replay skips the steps that are stored: by
-    then the files may already be in the archive.
+    Spark's file source passes over old, empty and hidden files, and remembers every path. So the
+    stream is only a clock. On each tick the executors list the folder, and whatever the stored
+    progress doesn't know by path, size and time is taken, oldest first, in batches of at most
+    `files_per_batch`.
+
+    Each step of a batch stores its outcome, and a restart skips the steps that are stored: by then
+    the files may already be in the archive.
     """
 
-    def __init__(self, songs: DataFrame, users: DataFrame, folder: str, landing: str, archive: str):
+    def __init__(
+        self,
+        songs: DataFrame,
+        users: DataFrame,
+        folder: str,
+        landing: str,
+        archive: str,
+        files_per_batch: int = 3,
+    ):
         super().__init__(songs.sparkSession, folder)
         paths.require_apart(self.spark, landing, [folder, archive])
         self._songs = songs
         self._users = users
-        self._landing = paths.resolve(self.spark, landing)[1].toString()
+        self._landing = landing
         self._archive = archive
+        self._files_per_batch = files_per_batch
 
-    def watch(self, files_per_batch: int = 3, max_file_age: str = "3650d") -> DataFrame:
-        """The stream of new files. It ignores those more than `max_file_age` behind the newest."""
-        return (
-            self.spark.readStream.format("binaryFile")
-            .schema("path STRING, modificationTime TIMESTAMP, length LONG, content BINARY")
-            .option("recursiveFileLookup", True)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", max_file_age)
-            .load(self._landing)
+    def watch(self) -> DataFrame:
+        """The stream to start this job on: one tick for each trigger."""
+        return self.spark.readStream.format("rate-micro-batch").load(
+            rowsPerBatch=1, numPartitions=1
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        below_landing = F.substr("path", F.lit(len(self._landing.rstrip("/")) + 2))
-        return stream.select(below_landing.alias("path"))
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        def step(table: str, columns: StructType, compute: Callable[[], DataFrame]) -> DataFrame:
-            location = f"{self.folder}/{table}/batch={batch_id}"
-            return store_once(self.spark, location, columns, compute)
-
-        files = step("files", _FILES, lambda: self._validate(batch, batch_id))
-        with cached(read_valid_listens(files, self._landing, _KEY.names)) as listens:
-            step("enriched", _ENRICHED, lambda: self._enrich(listens))
-        step("moves", _MOVES, lambda: self._move(files))
-
-    def sweep(self) -> None:
-        """Take whatever the stream has left. It can't see empty files or names like `_a` or `.a`.
-
-        Such files may be uploads in progress, so call this when the senders are quiet and the
-        stream is stopped. Sweeps are stored as batches -1, -2 and so on.
-        """
-        finished = paths.last_complete(self.spark, f"{self.folder}/moves", "batch=-")
-        self.handle(objects.list_files(self.spark, self._landing), -1 - finished)
+        self.take_landed()
+
+    def take_landed(self) -> None:
+        """Finish an interrupted batch, try failed moves again, and take all files that wait."""
+        number = paths.last_complete(self.spark, f"{self.folder}/files", "batch=")
+        if number > paths.last_complete(self.spark, f"{self.folder}/moves", "batch="):
+            self._finish(number)
+        landed = self._survey()
+        self._retry_moves(landed.where("is_stored AND NOT is_archived"))
+        order = F.array(F.col("stored_at").cast(TEXT), "path")
+        waiting = new = landed.where("NOT is_stored").withColumn("order", order)
+        while last := self._last_of_batch(waiting):
+            number += 1
+            due = waiting.where(F.col("order") <= F.lit(last))
+            store(self._validate(due, number), self._location("files", number))
+            self._finish(number)
+            waiting = new.where(F.col("order") > F.lit(last))
 
     def read(self) -> DataFrame:
         return self._table("enriched", _ENRICHED)
@@ -83,27 +100,72 @@ class LandingIngest(StreamJob):
         return self._table("files", _FILES).where("NOT validated").select("object_key", "reason")
 
     def moves(self) -> DataFrame:
-        """Where each file was archived, or the `error` that kept it in the landing folder."""
-        return self._table("moves", _MOVES)
-
-    def _validate(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The stream never repeats a file, so its batches are only compared with the sweeps."""
-        taken = self._table("files", schema(path=TEXT, batch=LONG))
-        taken = taken.where(F.col("batch") > batch_id if batch_id < 0 else F.col("batch") < 0)
-        fresh = arrived.join(taken, "path", "left_anti")
-        files = fresh.withColumn("object_key", key_of_path(F.col("path")))
-        return with_verdict(csv_files.with_headers(files, self._landing))
-
-    def _enrich(self, listens: DataFrame) -> DataFrame:
-        """Counting fills the cache, so that the joins are planned by the batch's true size."""
-        log.info("Enriching %d listens", listens.count())
-        return enrich(listens, self._songs, self._users)
+        """Where each upload was archived or else the `error`, and whether it is `left_behind`."""
+        attempts = self._table("moves", _MOVES).union(self._table("later_moves", _MOVES))
+        outcome = F.min(F.struct("error", "left_behind")).alias("outcome")
+        return attempts.groupBy(*_ORDERS.names).agg(outcome).select(*_ORDERS.names, "outcome.*")
+
+    def summary(self) -> DataFrame:
+        """For each key, why it was rejected if it never gave rows, and how much it has stored."""
+        reason = F.when(~F.bool_or("validated"), F.max("reason")).alias("reason")
+        files = self._table("files", _FILES).groupBy("object_key").agg(reason)
+        counts = self._table("counts", _COUNTS).groupBy("object_key")
+        stored = self.read().groupBy("object_key").agg(
+            F.count("*").alias("enriched_rows"), F.sum("duration_ms").alias("total_listen_time")
+        )
+        return (
+            files.join(counts.agg(F.sum("count").alias("listen_rows")), "object_key", "left")
+            .join(stored, "object_key", "left")
+            .fillna(0, ["listen_rows", "enriched_rows"])
+        )
+
+    def _survey(self) -> DataFrame:
+        """The files in the landing folder, and how far the stored progress has come with each."""
+
+        def keep(rows: DataFrame, name: str) -> DataFrame:
+            return store(rows, f"{self.folder}/survey/{name}")
+
+        listed = objects.list_files(self.spark, self._landing, keep)
+        moves = self.moves().join(listed, "path", "left_semi")
+        progress = moves.select(*_UPLOAD, "target_path", F.isnull("error").alias("is_archived"))
+        reused = moves.select("path", F.lit(True).alias("is_reused")).distinct()
+        landed = objects.stat_files(listed, self._landing).dropna()
+        surveyed = landed.join(reused, "path", "left").join(progress, _UPLOAD, "left")
+        named = {"object_key": key_of_path(F.col("path")), "is_stored": F.isnotnull("is_archived")}
+        return keep(surveyed.withColumns(named), "landed")
+
+    def _last_of_batch(self, waiting: DataFrame) -> list[str] | None:
+        return waiting.orderBy("order").limit(self._files_per_batch).agg(F.max("order")).first()[0]
+
+    def _validate(self, files: DataFrame, number: int) -> DataFrame:
+        """A path that was used before is archived in a zone of this batch's own."""
+        zone = F.when(F.col("is_reused"), f"{ARCHIVED}-{number}/").otherwise(f"{ARCHIVED}/")
+        ordered = files.select("object_key", "path", F.concat(zone, "path").alias("target_path"))
+        return with_verdict(csv_files.with_headers(ordered, self._landing))
+
+    def _finish(self, number: int) -> None:
+        def step(table: str, columns: StructType, compute: Callable[[], DataFrame]) -> None:
+            store_once(self.spark, self._location(table, number), columns, compute)
+
+        files = read_table(self.spark, self._location("files", number), _FILES, "parquet")
+        # Counting comes first and fills the cache, so the joins are planned by the true size.
+        with cached(read_valid_listens(files, self._landing, _KEY.names)) as listens:
+            step("counts", _COUNTS, listens.groupBy("object_key").count)
+            step("enriched", _ENRICHED, lambda: enrich(listens, self._songs, self._users))
+        step("moves", _MOVES, lambda: self._move(files.where(F.col("size_bytes").isNotNull())))
+        log.info("Batch %d is stored and archived", number)
+
+    def _retry_moves(self, files: DataFrame) -> None:
+        if not files.isEmpty():
+            moved = store(self._move(files).where("error IS NULL"), f"{self.folder}/survey/moved")
+            if not moved.isEmpty():
+                moved.write.parquet(f"{self.folder}/later_moves", mode="append")
 
     def _move(self, files: DataFrame) -> DataFrame:
-        moves = files.where(F.col("size_bytes").isNotNull()).select(
-            "object_key", "path", F.concat(F.lit(f"{ARCHIVED}/"), "path").alias("target_path")
-        )
-        return objects.move_files(moves, self._landing, self._archive)
+        return objects.move_files(files.select(*_ORDERS.names), self._landing, self._archive)
+
+    def _location(self, table: str, number: int) -> str:
+        return f"{self.folder}/{table}/batch={number}"
 
     def _table(self, name: str, columns: StructType) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/{name}", columns).select(*columns.names)

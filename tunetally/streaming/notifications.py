@@ -1,11 +1,16 @@
 """Consuming the notification queue into a manifest of announced files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetally.operators.joins import near_batch
 from tunetally.operators.notifications import DEAD_LETTERS, dead_letters, file_events
+from tunetally.operators.ranking import latest
 from tunetally.schemas import FILE_ID, INT, LONG, TEXT, TIME, schema
-from tunetally.sources.partitioned import BatchLog, PartitionedTable
+from tunetally.scratch import cached
+from tunetally.sources.partitioned import BatchLog, partition_sizes
 from tunetally.streaming.job import StreamJob
 
 _ANNOUNCEMENTS = schema(FILE_ID, message_id=TEXT, sent_at=TIME, shard=INT)
@@ -15,34 +20,53 @@ _MANIFEST = schema(FILE_ID, message_count=LONG, first_sent_at=TIME, last_sent_at
 class LiveManifest(StreamJob):
     """Holds each announced file once, with its distinct messages, despite repeated deliveries.
 
-    Files are spread over `shards` partitions by a hash of their key, and a batch rewrites only the
-    shards it touches. The number must stay the same for the life of the folder.
+    A batch appends the new state of just the files that it announces, and the newest state counts.
+    Files are spread over `shards` partitions by a hash of their key, each compacted on its own.
+    That number must stay the same for the life of the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shards: int = 16):
         super().__init__(spark, folder)
         self._shard = F.pmod(F.hash(*FILE_ID.names), F.lit(shards))
-        self._announcements = BatchLog(spark, f"{folder}/announcements", _ANNOUNCEMENTS, "shard")
-        self._manifest = PartitionedTable(spark, f"{folder}/manifest", _MANIFEST, "shard")
-        self._rejects = BatchLog(spark, f"{folder}/rejects", DEAD_LETTERS, "reason")
+        by_file = partial(BatchLog, spark, partition="shard", order=FILE_ID.names)
+        self._announcements = by_file(
+            f"{folder}/announcements", _ANNOUNCEMENTS, merge=lambda rows: rows.distinct()
+        )
+        self._manifest = by_file(f"{folder}/manifest", _MANIFEST, merge=_newest)
+        self._rejects = BatchLog(spark, f"{folder}/rejects", DEAD_LETTERS, "reason", merge=_summed)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._rejects.append(dead_letters(batch), batch_id)
+        self._rejects.compact(self._rejects.partitions(), batch_id)
         events = file_events(batch).select(*FILE_ID.names, "message_id", "sent_at").distinct()
-        self._announcements.append(events.withColumn("shard", self._shard), batch_id)
-
-        touched_shards = self._announcements.read(self._announcements.partitions_of(batch_id))
-        files = touched_shards.groupBy("shard", *FILE_ID.names).agg(
-            F.count_distinct("message_id").alias("message_count"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-        )
-        self._manifest.replace_partitions(files)
+        with cached(events.withColumn("shard", self._shard)) as announced:
+            shards = partition_sizes(announced, "shard")
+            for table in (self._announcements, self._manifest):
+                table.compact(shards, batch_id)
+            self._announcements.append(announced, batch_id)
+            stored = self._announcements.read(shards)
+            stored = near_batch(stored, announced, FILE_ID.names, sum(shards.values()))
+            changed = stored.join(announced, FILE_ID.names, "left_semi")
+            files = changed.groupBy("shard", *FILE_ID.names).agg(
+                F.count_distinct("message_id").alias("message_count"),
+                F.min("sent_at").alias("first_sent_at"),
+                F.max("sent_at").alias("last_sent_at"),
+            )
+            self._manifest.append(files, batch_id)
 
     def read(self) -> DataFrame:
-        return self._manifest.read().drop("shard")
+        return _newest(self._manifest.read()).drop("shard", "batch")
 
     def rejects(self) -> DataFrame:
         """Each message with a bad body, once, with its deliveries over all batches."""
-        messages = self._rejects.read().groupBy("message_id", "sent_at", "reason", "body")
-        return messages.agg(F.sum("deliveries").alias("deliveries")).select(*DEAD_LETTERS.names)
+        return _summed(self._rejects.read())
+
+
+def _newest(states: DataFrame) -> DataFrame:
+    """A file's messages only ever grow in number."""
+    return latest(states, FILE_ID.names, ["message_count"])
+
+
+def _summed(rejects: DataFrame) -> DataFrame:
+    messages = rejects.groupBy("message_id", "sent_at", "reason", "body")
+    return messages.agg(F.sum("deliveries").alias("deliveries")).select(*DEAD_LETTERS.names)

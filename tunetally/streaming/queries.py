@@ -28,14 +28,13 @@ def stream_landing_ingest(
     """The enriched table built from the files as they land."""
     data = Dataset(spark, data_dir)
     folder, landing, archive = (new_folder(spark, n) for n in ("stream", "landing", "archive"))
-    open_job = partial(LandingIngest, data.songs(), data.users(), folder, landing, archive)
+    locations = folder, landing, archive
+    open_job = partial(LandingIngest, data.songs(), data.users(), *locations, files_per_batch)
     for files in deliveries(data.landing_files(), "modified_at", count=2):
         restore_folder(files, landing)
         job = open_job()
-        job.catch_up(job.watch(files_per_batch))
-    job = open_job()
-    job.sweep()
-    return job.read()
+        job.catch_up(job.watch())
+    return open_job().read()
 
 
 def stream_kpis_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunetally.operators.joins import near_batch
 from tunetally.operators.plays import SESSION_GAP, complete
 from tunetally.operators.sessions import SPANS, slot_spans, with_session_numbers, with_slots
 from tunetally.schemas import DATE, EVENT, FLAG, schema
-from tunetally.sources.partitioned import PartitionedTable, partition_sizes
-from tunetally.sources.tables import store_once
+from tunetally.sources.partitioned import BatchLog, partition_sizes
 from tunetally.streaming.events import UniqueEvents
 from tunetally.streaming.job import StreamJob
 
@@ -17,51 +17,43 @@ from tunetally.streaming.job import StreamJob
 # can then only belong to sessions in a few known partitions.
 _LONG_SESSION = timedelta(days=1)
 
-_STORED = schema(SPANS, day=DATE)
-_CHANGES = schema(_STORED, withdrawn=FLAG)
-_KEY = ["user_id", "session_start"]
+_CHANGES = schema(SPANS, day=DATE, withdrawn=FLAG)
 
 
 class LiveSessions(StreamJob):
-    """Keeps a session table equal to the sessions of all plays so far."""
+    """Keeps a session table equal to the sessions of all plays so far.
+
+    A batch appends the sessions that it makes and a withdrawal of each that it extends or joins.
+    Reading and compaction cancel the two.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self._gap = gap
         self._plays = UniqueEvents(spark, folder)
-        self._sessions = PartitionedTable(spark, f"{folder}/sessions", _STORED)
+        self._sessions = BatchLog(
+            spark, f"{folder}/sessions", _CHANGES, order=["user_id"], merge=_current
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return complete(stream, *EVENT.names)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """The changes are stored before they are applied, as a replay would count plays twice."""
-        self._plays.handle(batch, batch_id)
-        changes = store_once(
-            self.spark,
-            f"{self.folder}/changes/batch={batch_id}",
-            _CHANGES,
-            lambda: self._changes(self._plays.events.read_batch(batch_id)),
-        )
-
-        def changed(stored: DataFrame) -> DataFrame:
-            added = changes.where("NOT withdrawn").drop("withdrawn")
-            return stored.join(changes, _KEY, "left_anti").unionByName(added)
-
-        self._sessions.rewrite(changes, changed, may_empty=True)
+        new_plays = self._plays.store_unseen(batch, batch_id)
+        self._sessions.append(self._changes(new_plays, batch_id), batch_id)
 
     def read(self) -> DataFrame:
-        return self._sessions.read().drop("day")
+        return _current(self._sessions.read()).select(*SPANS.names)
 
-    def _changes(self, new_plays: DataFrame) -> DataFrame:
+    def _changes(self, new_plays: DataFrame, batch_id: int) -> DataFrame:
         """The sessions that the plays make, and as `withdrawn` the stored ones that they absorb."""
         time = F.col("listen_time")
         earliest, latest = time - self._gap - _LONG_SESSION, time + self._gap
         reach = F.sequence(earliest.cast(DATE), latest.cast(DATE))
-        days = partition_sizes(new_plays.select(F.explode(reach).alias("day")))
-        nearby = self._sessions.read([*days, None]).join(
-            new_plays.select("user_id").distinct(), "user_id", "left_semi"
-        )
+        days = [None, *partition_sizes(new_plays.select(F.explode(reach).alias("day")))]
+        self._sessions.compact(days, batch_id)
+        earlier = self._sessions.read(days).where(F.col("batch") < batch_id)
+        nearby = _current(near_batch(earlier, new_plays, ["user_id"], new_plays.count()))
         fresh = slot_spans(with_slots(new_plays, self._gap))
         spans = nearby.select(*SPANS.names, F.lit(True).alias("withdrawn")).unionByName(
             fresh.select(*SPANS.names, F.lit(False).alias("withdrawn"))
@@ -82,3 +74,9 @@ class LiveSessions(StreamJob):
         day = F.when(F.col("session_end") <= start + _LONG_SESSION, start.cast(DATE))
         absorbed = parts.where("withdrawn").select(*joined.columns)
         return joined.unionByName(absorbed).withColumn("day", day)
+
+
+def _current(changes: DataFrame) -> DataFrame:
+    """The sessions that were never withdrawn. Sessions only grow, so none is made a second time."""
+    sessions = changes.groupBy(*SPANS.names, "day").agg(F.bool_or("withdrawn").alias("withdrawn"))
+    return sessions.where("NOT withdrawn")
