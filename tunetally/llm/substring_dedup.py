@@ -7,7 +7,6 @@ lie. Only the anchors that repeat are extended to the windows around them, and o
 are compared in full, by a hash of 96 bits within their shard.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.llm.batches import cut_bytes, members_of, slices
+from tunetally.llm.batches import cut_bytes, list_bounds, map_slices, members_of
 from tunetally.llm.repeats import all_repeats, entries, later_repeats
 from tunetally.llm.words import PUNCTUATION_ATTACHED, Words, split_words
 
@@ -47,19 +46,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     and are left out. Other columns are ignored.
     """
     period = max(period for period in COVERS if period <= max(1, window - _MIN_ANCHOR + 1))
-    # Texts are shuffled here and nowhere else: all three steps read this one exchange.
-    named = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    # All three steps read this one shuffle of the texts. Its filter is the one that the joins below
+    # would infer; a different one would give each branch its own plan, and so its own shuffle.
+    named = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     texts = named.repartition("doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
 
     anchors = all_repeats(texts, partial(_anchors, window=window, period=period))
     anchored = texts.join(_positions(anchors), "doc_id")
     repeats = later_repeats(anchored, partial(_extend, window=window, period=period))
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_remove(batch, window) for batch in slices(batches))
-
     marked = texts.join(_positions(repeats), "doc_id", "left")
-    return marked.mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
+    schema = "doc_id long, text string, n_words long, n_removed long"
+    return map_slices(marked, partial(_remove, window=window), schema)
 
 
 def _positions(repeats: DataFrame) -> DataFrame:
@@ -111,7 +109,7 @@ def _words(batch: pa.RecordBatch) -> Words:
 
 def _near_positions(batch: pa.RecordBatch, words: Words, first: int, stop: int) -> np.ndarray:
     """A mask of the words from `first` to before `stop` places after any of their `positions`."""
-    texts, _ = members_of(pc.list_value_length(batch["positions"]).fill_null(0).to_numpy())
+    texts, _ = members_of(np.diff(list_bounds(batch["positions"])))
     positions = batch["positions"].flatten().to_numpy()
     size = len(words.hashes) + 1
     opened = np.bincount(words.bounds[texts] + np.maximum(positions + first, 0), minlength=size)
