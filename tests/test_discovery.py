@@ -6,15 +6,19 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import components, louvain, modularity
 from tests.building import at, frame, write_dataset
 from tests.comparing import assert_matches_definition, assert_same_rows, defined_rows
 from tunetally import Dataset, schemas
 from tunetally.discovery import queries
+from tunetally.discovery import similar_listeners as listener_overlap
+from tunetally.discovery import similar_tracks as audience_overlap
 from tunetally.discovery.recordings import link_recordings
 from tunetally.discovery.similar_listeners import similar_listeners
 from tunetally.discovery.similar_tracks import similar_tracks
+from tunetally.discovery.track_graph import TrackGraph, communities
 from tunetally.quality.queries import resent_files
 
 
@@ -53,6 +57,21 @@ def test_all_similar_listeners_are_found(spark, broad_listeners_dir, threshold,
     assert_same_rows(similar_listeners(listens, threshold, min_tracks), expected)
 
 
+def test_hits_that_everyone_plays_bring_no_accounts_together(spark):
+    tracks = [(f"u{n}", t) for n in range(500) for t in [*"abc", *(f"{n}-{i}" for i in range(7))]]
+    sets = listener_overlap._ordered_sets(frame(spark, schemas.LISTENS, tracks), min_tracks=10)
+    assert listener_overlap._meetings(sets, Fraction(3, 10)).where("smaller != larger").isEmpty()
+
+
+def test_a_broad_listeners_tiles_meet_once_and_in_many_tasks(spark):
+    tracks = spark.range(400).selectExpr(
+        "'u' user_id", "20 tiles", "id", "2 audience", "array(0L) mask"
+    )
+    meetings = audience_overlap._tile_pairs(tracks)
+    per_task = [n for _, n in meetings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20 * 21 / 2 and max(per_task) < 50
+
+
 def test_resent_files_with_a_play_in_every_file_and_many_partial_copies(spark, tmp_path):
     draw = random.Random(9)
     plays = [("u", "t", at(minutes=minute)) for minute in range(30)]
@@ -96,6 +115,18 @@ def test_communities_are_connected_and_nearly_as_good_as_louvains(spark, request
     assert modularity(edges, community) >= 0.8 * modularity(edges, louvain(edges))
 
 
+@pytest.mark.parametrize("shape", ["chain", "slope", "grid"])
+def test_communities_of_regular_graphs(spark, shape):
+    width = 40 if shape == "grid" else 2000
+    edges = [(n - 1, n, 100 + n * (shape == "slope")) for n in range(2000) if n % width]
+    edges += [(n - width, n, 100) for n in range(width, 2000)]
+    tracks = spark.range(2000).selectExpr("id AS track_id", "id AS node")
+    graph = TrackGraph(tracks, frame(spark, "source BIGINT, target BIGINT, weight BIGINT", edges))
+    assert modularity(
+        edges, dict(communities(graph).select("track_id", "community_id").collect())
+    ) > 0.75
+
+
 def test_tracks_are_linked_exactly_when_they_are_one_recording(spark):
     # Each list is one recording: title, artists and length. All names are made up.
     recordings = [
@@ -110,6 +141,11 @@ def test_tracks_are_linked_exactly_when_they_are_one_recording(spark):
         [("Café at the Harbour (Live)", "Ann", 260_000), ("Café at the Harbour - Live", "Ann", 1)],
         [("Café at the Harbour", "A Cover Band", 200_000)],
         [("Rock & Roll's Here", "Dee", 1), ("rock and rolls here!", "Dee", 2)],
+        [("Dancing in the Light", "Hal", 180_000)],
+        [("Dancing in the Night", "Hal", 420_000)],
+        [("Dancing in the Lights", "Hal", 240_000)],
+        [("Walking Home Alone", "Hal", 200_000)],
+        [("Talking Home Alone", "Hal", 200_000)],
         [("Long Symphony Part I", "Eve", 1)],
         [("Long Symphony Part II", "Eve", 1)],
         [("Long Symphony 1", "Eve", 1)],

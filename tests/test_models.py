@@ -15,6 +15,7 @@ from tests.comparing import assert_same_rows, defined_rows
 from tunetally import Dataset, schemas
 from tunetally.models import churn, genre_labels, queries, recommendations
 from tunetally.models.embeddings import nearest_tracks, track_embeddings
+from tunetally.models.evaluation import days_before_latest
 from tunetally.models.forecast import forecast_genre_plays
 from tunetally.models.segments import segment_listeners
 
@@ -71,6 +72,30 @@ def test_recommendations(spark, data, medium_dir, tmp_path):
         assert hits["model_hits"] >= 1.2 * hits["popularity_hits"]
 
 
+def test_recommendations_are_those_of_casting_every_vote(spark, small_dir):
+    plays = Counter(row[:2] for row in defined_rows(small_dir, "plays"))
+    heard, audiences = grouped(plays), Counter(track for _, track in plays)
+    offered = sorted(audiences, key=lambda track: (-audiences[track], track))[10:]
+    links, scores = defaultdict(Counter), defaultdict(Counter)
+    for a, b, weight in defined_rows(small_dir, "transitions"):
+        links[a][b] += weight
+        links[b][a] += weight
+    for (user, track), count in plays.items():
+        weight = math.ceil(math.log1p(count) * recommendations.WEIGHT_STEPS)
+        total = links[track].total() + recommendations.SHRINKAGE
+        for neighbour, n in links[track].items():
+            scores[user][neighbour] += weight * math.ceil(
+                n / total * recommendations.STRENGTH_STEPS
+            )
+    expected = []
+    for user, tracks in heard.items():
+        best = sorted((t for t in offered if t not in tracks), key=lambda t: -scores[user][t])
+        expected += [(user, rank, track) for rank, track in enumerate(best[:10], start=1)]
+
+    model = recommendations.Recommender(Dataset(spark, small_dir).listens())
+    assert_same_rows(model.recommend(first_depth=1).drop("score"), expected)
+
+
 def test_segments(spark, data, tmp_path):
     labels = grouped(defined_rows(data.folder, "track_labels"))
     counts = defaultdict(Counter)
@@ -167,9 +192,20 @@ def test_churn_beats_idle_days_and_the_stored_model_scores_later_data(spark, med
     assert blind_probabilities == pytest.approx({row.user_id: row[-1] for row in rows})
 
 
+def test_churn_is_learnt_from_four_weeks_of_history(spark, large_dir, tmp_path):
+    listens = Dataset(spark, large_dir).listens()
+    recent = listens.where(days_before_latest(listens, F.col("listen_time").cast("date")) < 28)
+    _, figures = churn.train_and_evaluate(recent, str(tmp_path))
+    assert figures["model_fitted"] and figures["model_auc"] > figures["idle_days_auc"] + 0.02
+
+
 def test_churn_with_too_little_history_to_learn_from(spark, tmp_path):
     listens = [("1", "t", at()), ("2", "t", at(days=5)), ("2", "t", at(days=19))]
-    rows = queries.predict_listener_churn(spark, write_dataset(tmp_path, listens=listens)).collect()
+    stored, figures = churn.train_and_evaluate(
+        frame(spark, schemas.LISTENS, listens), str(tmp_path)
+    )
+    rows = stored.collect()
+    assert not figures["model_fitted"]
     assert_same_rows([row[:3] for row in rows], [("1", 5, True), ("2", 0, False)])
     assert all(0 < row.churn_probability < 1 for row in rows)
 

@@ -1,9 +1,10 @@
 """Linking catalogue tracks that are one recording.
 
-Two tracks match if they share an artist and a title, ignoring case, accents, punctuation, one slip
-of spelling and notes such as "(Remastered)" or "- Radio Edit". Live versions, remixes and reprises
-are other recordings, so those notes stay part of the title. A title that says nothing, or one
-without a known artist, only matches at the same length. Matches are transitive.
+Two tracks match if they share an artist and a title, ignoring case, accents, punctuation and notes
+such as "(Remastered)" or "- Radio Edit". Live versions, remixes and reprises are other recordings,
+so those notes stay part of the title. One slip of spelling is forgiven if the lengths are within a
+few seconds. A title that says nothing, or one without a known artist, only matches at the same
+length. Matches are transitive.
 
 Tracks are never compared with each other. Each derives match keys from its own listings, and all
 tracks with a key are linked to the first of them.
@@ -34,8 +35,11 @@ RELEASE_NOTES = (
 # Titles and credits, in their plain form, that don't identify anything.
 GENERIC_TITLES = ("interlude", "intro", "n a", "na", "none", "null", "outro", "skit", "untitled")
 GENERIC_ARTISTS = ("", "unknown", "various artists")
-# A slip of spelling is only forgiven in a title of this length, and inside a word of five letters.
+# A slip of spelling is only forgiven in a title of this length, and inside a word of five letters,
+# though not at its start: there it usually makes another word.
 MIN_FUZZY_TITLE = 12
+# Such titles always match if their lengths are this close, and never if twice as far apart.
+CLOSE_SECONDS = 3
 
 _NOTE = "(?:" + "|".join(RELEASE_NOTES) + ")"
 _NOTE_IN_TITLE = rf"[(\[]{_NOTE}[)\]]|\s-\s{_NOTE}\s*\z"
@@ -91,18 +95,31 @@ def _match_keys(songs: DataFrame) -> DataFrame:
     )
     telling = artist.isNotNull() & ~title.isin(*GENERIC_TITLES)
     spellings = F.when(telling & (F.length(title) >= MIN_FUZZY_TITLE), _without_one_letter(title))
-    by_title = F.array_append(F.coalesce(spellings, F.array()), F.xxhash64(title))
+    # Two grids of lengths, half a cell apart. Close lengths share a cell in at least one.
+    cells = [
+        F.floor((F.col("seconds") + shift) / (2 * CLOSE_SECONDS)) for shift in (0, CLOSE_SECONDS)
+    ]
+    by_spelling = F.flatten(
+        F.transform(
+            F.when(F.col("seconds") > 0, F.array_append(spellings, F.xxhash64(title))),
+            lambda text: F.array(
+                *(F.xxhash64(text, F.lit(n), cell) for n, cell in enumerate(cells))
+            ),
+        )
+    )
+    by_title = F.array_append(F.coalesce(by_spelling, F.array()), F.xxhash64(title))
     by_length = F.array(F.xxhash64(title, "seconds"))
     variants = F.when(telling, by_title).when(F.col("seconds") > 0, by_length)
     keyed = credited.withColumn("variant", F.explode(variants))
-    return keyed.select("track_id", F.concat_ws(":", F.hash(artist), "variant").alias("key"))
+    return keyed.select("track_id", F.concat_ws(":", "variant", artist).alias("key"))
 
 
 def _without_one_letter(title: Column) -> Column:
     """Hashes of the title with one letter left out. Near spellings have one of them in common."""
 
     def in_long_word(position: Column) -> Column:
-        return F.concat(F.lit(" " * 4), title).substr(position, F.lit(9)).rlike(r"\p{L}{5}")
+        around = F.concat(F.lit(" " * 4), title).substr(position, F.lit(9))
+        return around.rlike(r"\p{L}{5}") & around.rlike(r"\A...\p{L}")
 
     positions = F.filter(F.sequence(F.lit(1), F.length(title)), in_long_word)
     return F.transform(positions, lambda at: F.xxhash64(F.overlay(title, F.lit(""), at, 1)))

@@ -1,24 +1,23 @@
 """Pairs of accounts that play largely the same tracks. Every such pair is found.
 
 Each account's tracks are ordered from rare to popular. Two similar accounts have so many tracks in
-common that their first few common ones must come early in both orders. Only there are accounts
+common that their first common one must come early in both orders. Only there are accounts
 matched, so a hit that everyone plays, being last in every order, brings nobody together. See Xiao
 et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 """
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.operators.joins import lookup
+from tunetally.operators.joins import lookup, pair_up
 from tunetally.operators.plays import complete
 from tunetally.operators.ranking import number_rows
 from tunetally.scratch import materialize
 
-# The early common tracks that a pair must show before its full overlap is counted.
-_EARLY_MATCHES = 3
+# Each set is also hashed into a bitmap of this many 64-bit words, which bounds any overlap.
+_BITMAP_WORDS = 8
 
 
 def similar_listeners(
@@ -26,11 +25,11 @@ def similar_listeners(
 ) -> DataFrame:
     """The pairs of accounts with `min_tracks` tracks each and a Jaccard overlap of `threshold`."""
     sets = _ordered_sets(listens, min_tracks)
-    candidates = materialize(_candidates(sets, threshold, min_tracks), "candidates")
+    candidates = materialize(_candidates(sets, threshold), "candidates")
     tracks = sets.select("user_id", "track_id")
     shared = F.col("shared_tracks")
     return (
-        lookup(tracks.toDF("smaller", "track_id"), candidates, "smaller", "inner")
+        pair_up(tracks.toDF("smaller", "track_id"), candidates, "smaller")
         .join(tracks.toDF("larger", "track_id"), ["larger", "track_id"])
         .groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("shared_tracks"))
@@ -56,32 +55,47 @@ def _ordered_sets(listens: DataFrame, min_tracks: int) -> DataFrame:
     return materialize(ranked.select("track_id", "user_id", "size", remain), "sets")
 
 
-def _candidates(sets: DataFrame, threshold: Fraction, min_tracks: int) -> DataFrame:
-    """The pairs whose early common tracks leave room for enough overlap."""
-    least_overlap = math.ceil(2 * min_tracks * threshold / (1 + threshold))
-    matches = max(1, min(_EARLY_MATCHES, least_overlap))
-    reach, size = F.col("remain") + matches, F.col("size")
-    # The smaller set's partner is at least as large, so it needs the greater share of its tracks.
-    smaller = sets.where(_suffices(reach, 2 * size, threshold))
-    larger = sets.where(_suffices(reach, size + reach, threshold))
-    met = lookup(
-        larger.toDF("track_id", "larger", "larger_size", "larger_remain"),
-        smaller.toDF("track_id", "smaller", "smaller_size", "smaller_remain"),
-        "track_id",
-        "inner",
-    )
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that meet, unless the place of the meeting or their bitmaps rule them out.
+
+    Each bit that only one of two bitmaps has stands for a track that only one of the sets has.
+    """
     sizes = F.col("smaller_size") + F.col("larger_size")
-    best_case = F.least(F.least("smaller_remain", "larger_remain") + matches, "smaller_size")
+    apart = sum(
+        F.bit_count(F.col("smaller_bits")[word].bitwiseXOR(F.col("larger_bits")[word]))
+        for word in range(_BITMAP_WORDS)
+    )
+    best_case = F.least(F.least("smaller_remain", "larger_remain") + 1, (sizes - apart) / 2)
     return (
-        met.where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
+        _meetings(sets, threshold)
+        .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
         .where(_suffices(best_case, sizes, threshold))
-        .groupBy("smaller", "larger", sizes.alias("sizes"))
-        .count()
-        .where(F.col("count") >= matches)
-        .drop("count")
+        .select("smaller", "larger", sizes.alias("sizes"))
+        .distinct()
     )
 
 
+def _meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Two accounts for each track that is early enough in both orders to be their first common."""
+    word, bit = (F.pmod(F.hash("track_id", F.lit(n)), F.lit(n)) for n in (_BITMAP_WORDS, 64))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = [F.bit_or(F.when(word == n, flag).otherwise(0)) for n in range(_BITMAP_WORDS)]
+    bitmaps = sets.groupBy("user_id").agg(F.array(*bits).alias("bits"))
+
+    reach, size = F.col("remain") + 1, F.col("size")
+    early = lookup(
+        sets.where(_suffices(reach, size + reach, threshold)), bitmaps, "user_id", "inner"
+    )
+    larger = materialize(early.select("track_id", "user_id", "size", "remain", "bits"), "prefixes")
+    # The smaller set's partner is at least as large, so it needs the greater share of its tracks.
+    smaller = larger.where(_suffices(reach, 2 * size, threshold))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.toDF("track_id", name, f"{name}_size", f"{name}_remain", f"{name}_bits")
+
+    return pair_up(side(larger, "larger"), side(smaller, "smaller"), "track_id")
+
+
 def _suffices(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets of `sizes` tracks in total reach the threshold, in whole numbers."""
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator

@@ -78,22 +78,24 @@ def _audiences(marked: DataFrame, words: range) -> DataFrame:
 
 def _counted_overlaps(ordinary: DataFrame, words: range, min_shared: int) -> DataFrame:
     """The full overlap, in both directions, of tracks that have an ordinary listener in common."""
-    tiles = ordinary.groupBy("user_id", F.pmod(F.xxhash64("id"), "tiles")).agg(
-        F.collect_list(F.struct("id", "audience", "mask"))
-    )
+    # A tile that meets itself gives each pair once: every track takes only those after it.
+    after = F.slice("xs", F.col("place") + 2, F.size("xs"))
     pairs = (
-        tiles.toDF("user_id", "tile_x", "xs")
-        .join(tiles.toDF("user_id", "tile_y", "ys").hint("merge"), "user_id")
-        .repartition(task_count(ordinary.sparkSession), "user_id", "tile_x", "tile_y")
-        .select(F.explode("xs").alias("x"), "ys")
-        .select("x", F.explode("ys").alias("y"))
-        .where("x.id < y.id")
-        .select("x.id", "y.id", "x.audience", "y.audience", _common_bits("x.mask", "y.mask", words))
-        .toDF(*_PAIR, "masked")
+        _tile_pairs(ordinary)
+        .select("*", F.posexplode("xs").alias("place", "x"))
+        .select("listeners", "x", F.explode(F.coalesce("ys", after)).alias("y"))
     )
+    ascending = F.col("x.id") < F.col("y.id")
+
+    def ordered(field: str, first: str, second: str) -> Column:
+        return F.when(ascending, F.col(first)[field]).otherwise(F.col(second)[field])
+
+    ends = [ordered(field, *sides) for field in ("id", "audience") for sides in ("xy", "yx")]
     overlaps = (
-        pairs.groupBy(*_PAIR, "masked")
-        .agg((F.count("*") + F.col("masked")).alias("shared"))
+        pairs.select(*ends, _common_bits("x.mask", "y.mask", words), "listeners")
+        .toDF(*_PAIR, "masked", "listeners")
+        .groupBy(*_PAIR, "masked")
+        .agg((F.sum("listeners") + F.col("masked")).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
     swapped = ["b", "a", "audience_b", "audience_a"]
@@ -101,6 +103,26 @@ def _counted_overlaps(ordinary: DataFrame, words: range, min_shared: int) -> Dat
     return overlaps.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
 
 
+def _tile_pairs(ordinary: DataFrame) -> DataFrame:
+    """Track lists `xs` to pair with `ys`, or with themselves, and how many `listeners` have them.
+
+    Equal tiles of different listeners count as one. Two tiles of a listener meet once, and both
+    their numbers are in the join key, so a broad listener's pairs come from many tasks.
+    """
+    tile = F.pmod(F.xxhash64("id"), "tiles").alias("tile")
+    tracks = F.sort_array(F.collect_list(F.struct("id", "audience", "mask"))).alias("xs")
+    tiles = materialize(ordinary.groupBy("user_id", "tiles", tile).agg(tracks), "tiles")
+    within = tiles.groupBy("xs").agg(F.count("*").alias("listeners"))
+
+    others = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    offers = tiles.where("tiles > 1").select("user_id", "tile", others, "xs")
+    lower = offers.where("tile < other").toDF("user_id", "low", "high", "xs")
+    upper = offers.where("tile > other").toDF("user_id", "high", "low", "ys")
+    across = lower.join(upper.hint("merge"), ["user_id", "low", "high"])
+    both = within.unionByName(across.select("xs", "ys", F.lit(1).alias("listeners")), True)
+    return both.repartition(task_count(ordinary.sparkSession), "xs", "ys")
+
+
 def _masked_overlaps(tracks: DataFrame, words: range, min_shared: int, k: int) -> DataFrame:
     """For each track, the partners that broad listeners alone could bring into its top `k`.
 

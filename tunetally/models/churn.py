@@ -4,6 +4,8 @@ Everything is counted in *ages*: days before the latest listen date. The model i
 cut-off, on what listeners did before it and whether they came back, and tested at a later one.
 """
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -18,6 +20,8 @@ from tunetally.schemas import DOUBLE
 from tunetally.scratch import materialize
 from tunetally.sources.tables import store
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 14
 LOOKBACK_DAYS = 28
 FEATURES = ["idle_days", "span_days", "log_active_days", "log_plays", "log_recent_activity"]
@@ -33,15 +37,15 @@ def daily_activity(listens: DataFrame) -> DataFrame:
     return days.select("user_id", days_before_latest(days, F.col("day")).alias("age"), "plays")
 
 
-def examples(activity: DataFrame, cutoff_age: int = 0) -> DataFrame:
+def examples(activity: DataFrame, cutoff_age: int = 0, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The listeners active in the two weeks to the cut-off, with features from no later than it.
 
-    `churned` says that they had no listen in the two weeks after it.
+    `churned` says that they had no listen in the `horizon` days after it.
     """
     back = F.col("age") - cutoff_age
     known = F.when(back >= 0, back)
     return (
-        activity.where(back.between(-HORIZON_DAYS, LOOKBACK_DAYS - 1))
+        activity.where(back.between(-horizon, LOOKBACK_DAYS - 1))
         .groupBy("user_id")
         .agg(
             F.min(known).alias("idle_days"),
@@ -55,11 +59,29 @@ def examples(activity: DataFrame, cutoff_age: int = 0) -> DataFrame:
     )
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """A logistic regression; or a plain rule while the history doesn't yet show both outcomes."""
+def fit_before(activity: DataFrame, cutoff_age: int) -> tuple[PipelineModel, int]:
+    """A model learnt from the history up to a cut-off, and the days over which it saw outcomes.
+
+    A short history is split in the middle, to leave days for both features and outcomes. Where no
+    split shows both outcomes, the horizon is 0 and the stand-in model ranks by idle days alone.
+    """
+    known = activity.where(F.col("age") >= cutoff_age)
+    # Twice the median age is the length of a steady history, whatever a few wrong clocks say.
+    middle = known.agg(F.percentile(F.col("age") - cutoff_age, 0.5)).first()[0] or 0
+    horizon = min(HORIZON_DAYS, int(middle) + 1)
+    while horizon:
+        if model := fit(examples(activity, cutoff_age + horizon, horizon)):
+            return model, horizon
+        horizon //= 2
+    log.warning("Too little history to fit a churn model; listeners are ranked by idle days")
+    return PipelineModel([SQLTransformer(statement=_IDLE_RULE)]), 0
+
+
+def fit(training: DataFrame) -> PipelineModel | None:
+    """A logistic regression, or None unless the examples show both outcomes."""
     labelled = materialize(training.withColumn("label", F.col("churned").cast(DOUBLE)), "training")
     if labelled.select("label").distinct().count() < 2:
-        return PipelineModel([SQLTransformer(statement=_IDLE_RULE)])
+        return None
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5),
@@ -82,9 +104,12 @@ def score_latest(listens: DataFrame, folder: str) -> DataFrame:
 
 
 def train_and_evaluate(listens: DataFrame, folder: str) -> tuple[DataFrame, dict]:
-    """Store a model that never saw the last two weeks, and its predictions for those weeks."""
+    """Store a model that never saw the last two weeks, and its predictions for those weeks.
+
+    `model_fitted` in the report is false if the history was too short to fit any model.
+    """
     activity = daily_activity(listens)
-    model = fit(examples(activity, 2 * HORIZON_DAYS))
+    model, horizon = fit_before(activity, HORIZON_DAYS)
     model.write().overwrite().save(f"{folder}/model")
     scored = score(model, examples(activity, HORIZON_DAYS))
     predictions = scored.select("user_id", "idle_days", "churned", "churn_probability")
@@ -94,4 +119,6 @@ def train_and_evaluate(listens: DataFrame, folder: str) -> tuple[DataFrame, dict
         folder,
         model_auc=area_under_roc(stored, "churn_probability", "churned"),
         idle_days_auc=area_under_roc(stored, "idle_days", "churned"),
+        training_horizon_days=horizon,
+        model_fitted=bool(horizon),
     )
