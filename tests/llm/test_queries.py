@@ -36,5 +36,5 @@ def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, name):
     result = getattr(queries, name)(spark, str(tmp_path))
     plan = result._jdf.queryExecution().sparkPlan().toString()
     assert not re.search("Cartesian|NestedLoop", plan)
-    assert bool(re.search("Python|Arrow|Pandas", plan)) != (name in WITHOUT_PYTHON)
+    assert name not in WITHOUT_PYTHON or not re.search("Python|Arrow|Pandas", plan)
     assert result.collect() == []

@@ -6,13 +6,11 @@ whatever they are called. Furniture that changes from page to page, such as rota
 reader comments, can't recur and is recognised by its markup.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.llm.batches import slices
+from tunetally.llm.batches import map_slices
 from tunetally.llm.columns import url_host
 from tunetally.llm.html_tree import Page, digest
 from tunetally.llm.joins import attach
@@ -36,16 +34,15 @@ def extract_text(
     """
     templates = materialize(site_templates(pages, min_pages, min_share), "templates")
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            rows = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
-            texts = [Page(html).main_text(set(template or ())) for html, template in rows]
-            kept = batch.select(["page_id", "url"])
-            yield kept.append_column("text", pa.array(texts, pa.string()))
+    def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
+        texts = [Page(html).main_text(set(template or ())) for html, template in rows]
+        kept = batch.select(["page_id", "url"])
+        return kept.append_column("text", pa.array(texts, pa.string()))
 
     sited = pages.select("page_id", "url", "html", url_host("url").alias("host"))
     schema = sited.select("page_id", "url", F.col("html").alias("text")).schema
-    return attach(sited, templates, "host", "left").drop("host").mapInArrow(extract, schema)
+    return map_slices(attach(sited, templates, "host", "left"), extract, schema, "html")
 
 
 def site_templates(
@@ -58,17 +55,17 @@ def site_templates(
     page, however large the host.
     """
 
-    def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            contents, subtrees = [], []
-            for page in map(Page, batch["html"].to_pylist()):
-                contents.append(digest(page.main_text()))
-                subtrees.append(sorted({_WHOLE_PAGE, *(part.digest for part in page.removable())}))
-            columns = [pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
-            yield pa.record_batch([batch["host"], *columns], ["host", "content", "subtrees"])
+    def hash_subtrees(batch: pa.RecordBatch) -> pa.RecordBatch:
+        contents, subtrees = [], []
+        for page in map(Page, batch["html"].to_pylist()):
+            contents.append(digest(page.main_text()))
+            subtrees.append(sorted({_WHOLE_PAGE, *(part.digest for part in page.removable())}))
+        columns = [pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
+        return pa.record_batch([batch["host"], *columns], ["host", "content", "subtrees"])
 
     sited = pages.select(url_host("url").alias("host"), "html").where("host != ''")
-    hashed = sited.mapInArrow(hash_subtrees, "host string, content long, subtrees array<long>")
+    schema = "host string, content long, subtrees array<long>"
+    hashed = map_slices(sited, hash_subtrees, schema, "html")
     distinct = hashed.groupBy("host", "content").agg(F.max("subtrees").alias("subtrees"))
     counts = distinct.select("host", F.explode("subtrees").alias("subtree"))
     counts = counts.groupBy("host", "subtree").count().where(F.col("count") >= min_pages)

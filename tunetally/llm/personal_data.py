@@ -143,7 +143,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     found = F.explode_outer(F.when(_may_hold_identifier(text), matches(text, _INSTANCE)))
     mentions = docs.select(document_key().alias("document"), found.alias("match"))
-    mentions = mentions.select("document", "match.*").where(F.length("value") >= _MIN_INSTANCE_CHARS)
+    mentions = mentions.select("document", "match.*").where(
+        F.length("value") >= _MIN_INSTANCE_CHARS
+    )
 
     def word(side: str, place: int) -> Column:
         words = F.regexp_extract_all(F.lower(side), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -159,7 +161,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _bootstrap(mentions: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
-    """The instances that are not seeds but have a trusted pattern: `value`, `kind`, `confidence`."""
+    """The `value`, `kind` and `confidence` of each instance, seeds aside, of a trusted pattern."""
     value = F.col("value")
     seed = F.coalesce(
         *(

@@ -79,7 +79,9 @@ def train(
     examples = labelled_sample(docs, labels, label, max_examples)
     size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     draw = F.xxhash64("text")
-    dealt = examples.withColumns({"draw": draw, "shard": F.pmod(draw, math.ceil(size / _SHARD_BYTES))})
+    dealt = examples.withColumns(
+        {"draw": draw, "shard": F.pmod(draw, math.ceil(size / _SHARD_BYTES))}
+    )
     state = np.zeros((2, FEATURES))
     for _ in range(ftrl.passes):
         state = _averaged_pass(dealt, state, ftrl)
@@ -109,7 +111,9 @@ def _averaged_pass(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.nda
         moved = np.flatnonzero(squares != shared.value[1])
         return pa.table({"feature": moved, "sums": sums[moved], "squares": squares[moved]})
 
-    learnt = examples.groupBy("shard").applyInArrow(learn, "feature long, sums double, squares double")
+    learnt = examples.groupBy("shard").applyInArrow(
+        learn, "feature long, sums double, squares double"
+    )
     means = learnt.groupBy("feature").agg(F.avg("sums"), F.avg("squares")).toArrow()
     shared.unpersist()
     features, *columns = (column.to_numpy() for column in means.columns)

@@ -9,7 +9,7 @@ The model is a logistic regression on cues: the words, word stems and bigrams th
 commoner in toxic texts. Their weights are never negative, so harmless words can't cancel abuse.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tunetally.llm.batches import slices, with_computed
+from tunetally.llm.batches import map_slices, with_computed
 from tunetally.llm.training import MAX_EXAMPLES, SparseRows, count_cells, labelled_sample, sigmoid
 from tunetally.llm.words import PUNCTUATION_DROPPED, split_words
 
@@ -27,7 +27,7 @@ from tunetally.llm.words import PUNCTUATION_DROPPED, split_words
 IDENTITY_GROUPS = (
     ("local", "atheist", "buddhist", "catholic", "christian", "hindu", "jewish", "muslim", "sikh"),
     ("people", "atheists", "buddhists", "catholics", "christians", "hindus", "jews", "muslims"),
-    ("local", "african", "arab", "asian", "black", "chinese", "indian", "latino", "mexican", "white"),
+    ("local", "african", "arab", "asian", "black", "chinese", "indian", "mexican", "white"),
     ("people", "africans", "arabs", "asians", "immigrants", "indians", "mexicans", "refugees"),
     ("local", "bisexual", "gay", "homosexual", "lesbian", "queer", "straight", "transgender"),
     ("person", "boy", "girl", "man", "woman"),
@@ -70,17 +70,16 @@ def train(
     examples = labelled_sample(docs, labels, label, max_examples)
     cues, strengths = _select_cues(examples, max_cues)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            matrix = _cue_rows(batch["text"], cues)
-            bounds = np.searchsorted(matrix.rows, np.arange(len(batch) + 1)).astype(np.int32)
-            columns = pa.ListArray.from_arrays(bounds, matrix.columns.astype(np.int32))
-            values = pa.ListArray.from_arrays(bounds, matrix.values.astype(np.float32))
-            kept = batch.select(["example", "variant", "label"])
-            yield kept.append_column("columns", columns).append_column("values", values)
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        matrix = _cue_rows(batch["text"], cues)
+        bounds = np.searchsorted(matrix.rows, np.arange(len(batch) + 1)).astype(np.int32)
+        columns = pa.ListArray.from_arrays(bounds, matrix.columns.astype(np.int32))
+        values = pa.ListArray.from_arrays(bounds, matrix.values.astype(np.float32))
+        kept = batch.select(["example", "variant", "label"])
+        return kept.append_column("columns", columns).append_column("values", values)
 
     schema = "example long, variant int, label double, columns array<int>, values array<float>"
-    counted = counterfactuals(examples, identity_groups).mapInArrow(count, schema).toArrow()
+    counted = map_slices(counterfactuals(examples, identity_groups), count, schema).toArrow()
     counted = counted.sort_by([("example", "ascending"), ("variant", "ascending")])
     return ToxicityModel(cues, *_fit(counted, strengths, pairing))
 
@@ -110,8 +109,8 @@ def counterfactuals(examples: DataFrame, identity_groups: Sequence[Sequence[str]
 
     def swap(piece: Column) -> Column:
         options = choices[F.lower(piece)]
-        drawn = 1 + F.pmod(F.col("example") % 1009 + variant, F.greatest(F.size(options) - 1, F.lit(1)))
-        return F.coalesce(F.get(options, F.when(variant == 1, 0).otherwise(drawn).cast("int")), piece)
+        drawn = 1 + F.pmod(F.hash("example", "variant"), F.greatest(F.size(options) - 1, F.lit(1)))
+        return F.coalesce(F.get(options, F.when(variant == 1, 0).otherwise(drawn)), piece)
 
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
     last = F.when(F.arrays_overlap(words, F.map_keys(choices)), 1 + _SWAPS).otherwise(0)
@@ -124,20 +123,19 @@ def counterfactuals(examples: DataFrame, identity_groups: Sequence[Sequence[str]
 def _select_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms most surely commoner in toxic texts, and the log of how much commoner."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts, hashes = _terms(batch["text"])
-            terms = pa.array(hashes).dictionary_encode()
-            cells = count_cells(texts, terms.indices.to_numpy(), len(batch))
-            toxic = np.bincount(cells.columns, batch["label"].to_numpy()[cells.rows]).astype(float)
-            clean = np.bincount(cells.columns) - toxic
-            yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, hashes = _terms(batch["text"])
+        terms = pa.array(hashes).dictionary_encode()
+        cells = count_cells(texts, terms.indices.to_numpy(), len(batch))
+        toxic = np.bincount(cells.columns, batch["label"].to_numpy()[cells.rows]).astype(float)
+        clean = np.bincount(cells.columns) - toxic
+        return pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
 
     total, all_toxic = examples.agg(F.count("*"), F.sum("label")).first()
     if not total or all_toxic in (0, total):
         return np.zeros(0, np.int64), np.zeros(0)
     all_clean, toxic, clean = total - all_toxic, F.col("toxic"), F.col("clean")
-    counts = examples.mapInArrow(count, "term long, toxic double, clean double")
+    counts = map_slices(examples, count, "term long, toxic double, clean double")
     counts = counts.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     evidence = 2 * (
         _log_likelihood(toxic, clean)
@@ -199,7 +197,9 @@ def _fit(counted: pa.Table, strengths: np.ndarray, pairing: float) -> tuple[np.n
         pull = 2 * pairing / (1 + _SWAPS) * (logits - logits[originals])
         slopes = is_original * (sigmoid(logits) - labels)
         slopes += pull - np.bincount(originals, pull, len(logits))
-        gradient = np.append(matrix.transposed_dot(slopes, width) + _L1 + _L2 * weights, slopes.sum())
+        gradient = np.append(
+            matrix.transposed_dot(slopes, width) + _L1 + _L2 * weights, slopes.sum()
+        )
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         parameters -= _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-8)
         np.maximum(weights, 0, out=weights)

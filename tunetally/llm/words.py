@@ -25,7 +25,7 @@ _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of all texts end to end: their hashes, their ranges in `data`, the texts' bounds."""
+    """The words of all texts end to end: their hashes and ranges in `data`, and text bounds."""
 
     data: bytes
     hashes: np.ndarray
