@@ -36,7 +36,7 @@ def test_uploads_under_a_known_key_and_a_move_that_failed(spark, site):
 
     (site.folder / "archive/raw/archived/stuck").unlink()
     second = first | {"changed": example.SECOND_FILE, "repaired": "user_id,track_id,listen_time\n"}
-    site.land({f"raw/{key}": text for key, text in second.items()}, first_second=9)
+    site.land({f"raw/{key}": text for key, text in second.items()})
     workflow = site.workflow()
     workflow.run(site.queue([("m2", at(), notification(*keys))]))
 

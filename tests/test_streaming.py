@@ -180,21 +180,25 @@ def test_landed_files_are_stored_once_and_archived_only_afterwards(data, tmp_pat
 def test_a_running_job_takes_old_hidden_and_reused_names(data, tmp_path):
     folder = write_files(tmp_path / "landing", {})
     job = LandingIngest(
-        data.songs(), data.users(), f"{tmp_path}/job", folder, f"{tmp_path}/archive"
+        data.songs(), data.users(), f"{tmp_path}/job", folder, f"{tmp_path}/archive", 4
     )
     query = job.start(job.watch(), every="1 second")
     try:
-        for batch, names in enumerate([["a.csv"], ["1970.csv", "_b.csv", "a.csv"]], start=1):
-            upload = write_files(tmp_path / "upload", dict.fromkeys(names, example.SECOND_FILE))
-            os.utime(f"{upload}/{names[0]}", (0, 0))
+        for batch, names in enumerate([["a", "same"], ["a", "same", "1970", "_b"]], start=1):
+            files = dict.fromkeys(names, example.SECOND_FILE)
+            files["a"] = example.SECOND_FILE.replace("web", f"tv{batch}")
+            upload = write_files(tmp_path / "upload", files)
+            for name in names:
+                os.utime(f"{upload}/{name}", (0, 0))
             os.replace(upload, f"{folder}/in")
             while not (tmp_path / f"job/moves/batch={batch}/_SUCCESS").exists():
                 assert not query.awaitTermination(0.5) and len(query.recentProgress) < 20
     finally:
         query.stop()
     stored = job.read().groupBy("object_key").count()
-    assert_same_rows(stored, [("in/a.csv", 4), ("in/1970.csv", 2), ("in/_b.csv", 2)])
-    assert read_files(folder) == {} and "archived-2/in/a.csv" in read_files(tmp_path / "archive")
+    assert_same_rows(stored, [("in/a", 4), ("in/same", 2), ("in/1970", 2), ("in/_b", 2)])
+    assert_same_rows(job.rejected(), [("in/same", "unchanged")])
+    assert read_files(folder) == {} and "archived-2/in/a" in read_files(tmp_path / "archive")
 
 
 def test_a_file_that_cannot_be_archived_is_stored_once_and_moved_later(data, tmp_path):

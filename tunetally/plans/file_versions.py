@@ -26,7 +26,7 @@ def against_earlier(
 ) -> DataFrame:
     """Revise `first_entries` by the `earlier` runs' entries, and add the moves still to be made.
 
-    A file with a known key is a new upload if its size or time differs from the last one seen.
+    A file with a known key is a new upload, unless one of its size and time was left behind.
     If rows were published for that key, it `replaces` them if it is valid and has other bytes, and
     otherwise they are `kept`. Every upload gets its own place in the archive.
     """
@@ -37,8 +37,9 @@ def against_earlier(
         F.max_by(entry, F.when(is_live, F.col("run"))).alias("live"),
     )
     is_known, was_published = F.col("last").isNotNull(), F.col("live").isNotNull()
-    differs = _differs("size_bytes") | _differs("stored_at")
-    uploads = entries.join(known, FILE_ID.names, "left").where(~is_known | differs)
+    differs = ~F.col("last.left_behind") | _differs("size_bytes") | _differs("stored_at")
+    is_new = ~is_known | F.isnotnull("size_bytes") & differs
+    uploads = entries.join(known, FILE_ID.names, "left").where(is_new)
     published_copy = path_in_bucket(F.col("bucket"), F.col("live.archive_key"))
     compared = objects.compare_files(
         uploads.withColumn("other_path", published_copy), landing, archive

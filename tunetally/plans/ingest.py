@@ -181,8 +181,8 @@ class Ingest:
     def _enrich(self, run: int) -> DataFrame:
         """Counting comes first and fills the cache, so the joins are planned by the true size."""
         files = self.ledger.files_after(run, "validate")
-        self.scope.retire(run, files.where("replaces").select(*FILE_ID.names))
         accepted = files.where("status = 'accepted'")
+        self.scope.retire(run, accepted.where("replaces").select(*FILE_ID.names))
         with cached(
             read_valid_listens(accepted, self._locations.landing, FILE_ORDER.names)
         ) as rows:

@@ -81,7 +81,7 @@ class LandingIngest(StreamJob):
         number = paths.last_complete(self.spark, f"{self.folder}/files", "batch=")
         if number > paths.last_complete(self.spark, f"{self.folder}/moves", "batch="):
             self._finish(number)
-        landed = self._survey()
+        landed = self._take_stock()
         self._retry_moves(landed.where("is_stored AND NOT is_archived"))
         order = F.array(F.col("stored_at").cast(TEXT), "path")
         waiting = new = landed.where("NOT is_stored").withColumn("order", order)
@@ -119,29 +119,41 @@ class LandingIngest(StreamJob):
             .fillna(0, ["listen_rows", "enriched_rows"])
         )
 
-    def _survey(self) -> DataFrame:
+    def _take_stock(self) -> DataFrame:
         """The files in the landing folder, and how far the stored progress has come with each."""
 
         def keep(rows: DataFrame, name: str) -> DataFrame:
-            return store(rows, f"{self.folder}/survey/{name}")
+            return store(rows, f"{self.folder}/stock/{name}")
 
         listed = objects.list_files(self.spark, self._landing, keep)
         moves = self.moves().join(listed, "path", "left_semi")
-        progress = moves.select(*_UPLOAD, "target_path", F.isnull("error").alias("is_archived"))
-        reused = moves.select("path", F.lit(True).alias("is_reused")).distinct()
+        is_archived = F.isnull("error")
+        progress = moves.where("left_behind")
+        progress = progress.select(*_UPLOAD, "target_path", is_archived.alias("is_archived"))
+        # Zones are numbered upwards, so the longest and then greatest target is the latest copy.
+        latest = F.max_by("target_path", F.struct(F.length("target_path"), "target_path"))
+        reused = moves.groupBy("path").agg(latest.alias("other_path"))
         landed = objects.stat_files(listed, self._landing).dropna()
-        surveyed = landed.join(reused, "path", "left").join(progress, _UPLOAD, "left")
+        stock = landed.join(reused, "path", "left").join(progress, _UPLOAD, "left")
         named = {"object_key": key_of_path(F.col("path")), "is_stored": F.isnotnull("is_archived")}
-        return keep(surveyed.withColumns(named), "landed")
+        return keep(stock.withColumns(named), "landed")
 
     def _last_of_batch(self, waiting: DataFrame) -> list[str] | None:
         return waiting.orderBy("order").limit(self._files_per_batch).agg(F.max("order")).first()[0]
 
     def _validate(self, files: DataFrame, number: int) -> DataFrame:
-        """A path that was used before is archived in a zone of this batch's own."""
-        zone = F.when(F.col("is_reused"), f"{ARCHIVED}-{number}/").otherwise(f"{ARCHIVED}/")
-        ordered = files.select("object_key", "path", F.concat(zone, "path").alias("target_path"))
-        return with_verdict(csv_files.with_headers(ordered, self._landing))
+        """A path that was used before is archived in a zone of this batch's own.
+
+        If the file is the same as the last time, it is rejected as `unchanged`.
+        """
+        is_reused = F.isnotnull("other_path")
+        zone = F.when(is_reused, f"{ARCHIVED}-{number}/").otherwise(f"{ARCHIVED}/")
+        target = F.concat(zone, "path").alias("target_path")
+        ordered = files.select("object_key", "path", "other_path", target)
+        checked = with_verdict(csv_files.with_headers(ordered, self._landing))
+        compared = objects.compare_files(checked, self._landing, self._archive)
+        reason = F.coalesce("reason", F.when(F.col("identical"), "unchanged"))
+        return compared.withColumns({"reason": reason, "validated": reason.isNull()})
 
     def _finish(self, number: int) -> None:
         def step(table: str, columns: StructType, compute: Callable[[], DataFrame]) -> None:
@@ -157,7 +169,7 @@ class LandingIngest(StreamJob):
 
     def _retry_moves(self, files: DataFrame) -> None:
         if not files.isEmpty():
-            moved = store(self._move(files).where("error IS NULL"), f"{self.folder}/survey/moved")
+            moved = store(self._move(files).where("error IS NULL"), f"{self.folder}/stock/moved")
             if not moved.isEmpty():
                 moved.write.parquet(f"{self.folder}/later_moves", mode="append")
 
