@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tunetally.llm.batches import slices, with_computed
+from tunetally.llm.batches import run_starts, slices, with_computed
 from tunetally.llm.training import MAX_EXAMPLES, SparseRows, count_cells, labelled_sample, sigmoid
-from tunetally.llm.words import PUNCTUATION_APART, split_words
+from tunetally.llm.words import PUNCTUATION_APART, PUNCTUATION_DROPPED, split_words
 
 FEATURES = 1 << 19
-# Features that are not hashed: the intercept, and any bigram that is one word twice.
+# Features that are not hashed: the intercept, and the share of words that repeat the last word.
 _INTERCEPT, _STUTTER, _RESERVED = 0, 1, 2
+# Such a text has few other features, each of a high value, and this one has to outweigh them.
+_STUTTER_SCALE = 3
 _SHARD_BYTES = 8 << 20
 
 
@@ -131,13 +133,14 @@ def _features(texts: pa.Array) -> SparseRows:
     (of_word, _), (of_pair, positions) = words.ngrams(1), words.ngrams(2)
     hashes = np.concatenate([words.hashes, words.hash_ngrams(of_pair, positions, 2)])
     hashed = np.maximum(hashes & np.uint64(FEATURES - 1), _RESERVED).astype(np.int64)
-    firsts = words.bounds[of_pair] + positions
-    stutters = of_pair[words.hashes[firsts] == words.hashes[firsts + 1]]
+    spoken = np.frombuffer(words.data.translate(PUNCTUATION_DROPPED), np.uint8)[words.starts] > 0
+    stutters = of_word[spoken][~run_starts(of_word[spoken], words.hashes[spoken])]
     counts = count_cells(
         np.concatenate([of_word, of_pair, stutters, np.arange(len(texts))]),
         np.concatenate([hashed, np.full(len(stutters), _STUTTER), np.full(len(texts), _INTERCEPT)]),
         len(texts),
     )
-    values = np.sqrt(counts.values / np.maximum(2 * words.counts - 1, 1)[counts.rows])
+    shares = counts.values / np.maximum(words.counts, 1)[counts.rows]
+    values = np.where(counts.columns == _STUTTER, _STUTTER_SCALE * shares, np.sqrt(shares / 2))
     values[counts.columns == _INTERCEPT] = 1
     return SparseRows(counts.rows, counts.columns, values, len(texts))
