@@ -23,6 +23,7 @@ MARKUP = {
     "<article>a</article><section id='comments'><article>reader</article></section>": "a",
     "<form><div class='has-sidebar shadow'><article>a</article></div></form>": "a",
     "<ul><li><a>Home</a> | <a>News</a><li>see <a>this</a></ul><table><td>1<td>2": "see this\n1\n2",
+    "<div class='content-sidebar'><article><h1>T</h1></article><div id=sidebar>s": "T",
     "<nav>only furniture</nav>": "",
 }
 

@@ -20,7 +20,7 @@ from tunetally.llm.columns import (
     packed_hash,
     packed_position,
 )
-from tunetally.llm.joins import attach, join_findings
+from tunetally.llm.joins import attach, fits_broadcast, join_findings
 from tunetally.scratch import materialize
 
 WINDOW = 13
@@ -28,6 +28,7 @@ MIN_PERCENT = 5
 # A run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _GRAM = 5
+_SIEVE_WORDS = 1 << 20
 
 
 def contamination(
@@ -77,11 +78,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     windows = materialize(_benchmark_windows(benchmark, window), "windows")
     runs = [run for (run,) in windows.select("run").distinct().collect()] or [window]
     seeds = materialize(windows.select("fingerprint", "offset", "length").distinct(), "seeds")
+    fingerprints = _fingerprints(docs, runs, window)
+    if not fits_broadcast(windows):
+        fingerprints = materialize(_sieved(fingerprints, seeds), "fingerprints")
 
     start = F.col("position") - F.col("offset")
     extended = F.slice("context", start - F.col("context_start") + 1, F.col("length"))
     candidates = (
-        attach(_fingerprints(docs, runs, window), seeds, "fingerprint")
+        attach(fingerprints, seeds, "fingerprint")
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
         .select(
             "document",
@@ -146,6 +150,20 @@ def _fingerprints(docs: DataFrame, runs: list[int], window: int) -> DataFrame:
     )
 
 
+def _sieved(fingerprints: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Drop most fingerprints that a benchmark too large to broadcast lacks, before they shuffle.
+
+    The sieve is a Bloom filter of at most `_SIEVE_WORDS` words, whatever the benchmark's size.
+    """
+    fingerprint, one = F.col("fingerprint"), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(fingerprint, 12), F.lit(_SIEVE_WORDS)).alias("word")
+    low, high = (F.shiftright(fingerprint, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    bits = F.call_function("shiftleft", one, low).bitwiseOR(F.call_function("shiftleft", one, high))
+    sieve = seeds.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    met = fingerprints.select("*", word).join(F.broadcast(sieve), "word")
+    return met.where(F.col("bits").bitwiseAND(bits) == bits).drop("word", "bits")
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_WORD), 0)
 

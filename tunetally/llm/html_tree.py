@@ -49,6 +49,7 @@ class Element:
     is_furniture: bool = False
     in_content: bool = False
     holds_content: bool = False
+    holds_lead: bool = False
     chars: int = 0
     digest: int = 0
     parts: list[str] = field(default_factory=list)
@@ -147,6 +148,7 @@ class Page:
         parent, is_content = self._open[-1], tag in ("article", "main")
         element = Element(tag, len(self.pieces), parent, has_attributes=bool(attributes))
         element.in_content, element.holds_content = is_content or parent.in_content, is_content
+        element.holds_lead = tag in ("main", "h1")
         if tag in _FURNITURE:
             element.is_furniture = not (tag == "header" and parent.in_content)
         elif attributes and tag not in ("html", "body", "main"):
@@ -174,11 +176,14 @@ class Page:
                 continue
             element.stop = len(self.pieces)
             element.digest = digest("\0".join([element.tag, *element.parts]))
-            # Some sites wrap the whole page in one form.
-            element.is_furniture &= not (element.tag == "form" and element.holds_content)
+            # Some sites wrap the article in a form, or in a layout that is named after its sidebar.
+            if element.is_furniture and element.holds_content:
+                is_layout = element.holds_lead and element.tag not in _FURNITURE
+                element.is_furniture = not (is_layout or element.tag == "form")
             parent.parts.append(str(element.digest))
             parent.chars += element.chars
             parent.holds_content |= element.holds_content
+            parent.holds_lead |= element.holds_lead
             self.elements.append(element)
 
 
