@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tunetally.llm.batches import run_starts, slices
+from tunetally.llm.batches import map_batches, run_starts, slices
 from tunetally.llm.words import mix
 from tunetally.sizing import shuffle_partitions
 
@@ -67,7 +67,8 @@ def _find(texts: DataFrame, source: EntrySource, include_first: bool) -> DataFra
         columns = {"key": np.int64, "doc_id": np.int64, "tag": np.int32}
         return pa.table({name: found[name].astype(kind) for name, kind in columns.items()})
 
-    packs = texts.mapInArrow(scatter, "shard int, pack binary")
+    # Where an entry goes depends on its chunk, so a task that is run again must cut the same ones.
+    packs = map_batches(texts.sortWithinPartitions("doc_id"), scatter, "shard int, pack binary")
     return packs.groupBy("shard").applyInArrow(gather, "key long, doc_id long, tag int")
 
 
