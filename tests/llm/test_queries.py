@@ -28,6 +28,15 @@ def test_a_query_matches_its_definition(spark, small_dir, name):
         assert_same_rows(result, expected.fetchall())
 
 
+@pytest.mark.parametrize("name", ["bpe_round_trip", "page_texts", "toxicity_scores"])
+def test_bytes_that_are_not_utf8_fail_nothing(spark, tmp_path, name):
+    # The text is corrupted on purpose.
+    columns = "1L doc_id, 1L page_id, 1 toxic, '' url, string(x'61ff62') text, text html"
+    for table in ("documents", "pages", "labels"):
+        spark.sql(f"SELECT {columns}").write.parquet(f"{tmp_path}/{table}.parquet")
+    assert len(getattr(queries, name)(spark, str(tmp_path)).collect()) == 1
+
+
 @pytest.mark.parametrize("name", DEFINED + OTHERS)
 def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, name):
     for table in ("documents", "pages", "benchmark", "labels"):

@@ -70,6 +70,12 @@ def with_computed(
     return computed.toDF(*(rows.columns[i] for i in kept), name)
 
 
+def as_strings(values: pa.Array) -> list[str]:
+    """Each value as text. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    contents = values.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [content.decode(errors="replace") for content in contents]
+
+
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all strings end to end, null as empty, and the offsets that bound each."""
     values = values.cast(pa.large_binary()).fill_null(b"")

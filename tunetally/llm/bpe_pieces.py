@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tunetally.llm.batches import bounds_of, cut_bytes, flat_bytes
+from tunetally.llm.batches import as_strings, bounds_of, cut_bytes
 
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 # One character of each class: letters, digits, others and white space.
@@ -21,7 +21,7 @@ _SAMPLES = "a1!\t"
 
 def split_pieces(texts: pa.Array, specials: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
     """The bytes of all pieces of all texts, and the offsets that bound each text's pieces."""
-    decoded = [text.decode(errors="replace") for text in cut_bytes(*flat_bytes(texts)).to_pylist()]
+    decoded = as_strings(texts)
     joined, offsets = "".join(decoded), bounds_of(np.array([len(text) for text in decoded]))
     special = re.compile(
         "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)"

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.llm.batches import map_slices
+from tunetally.llm.batches import as_strings, map_slices
 from tunetally.llm.columns import url_host
 from tunetally.llm.html_tree import Page, digest
 from tunetally.llm.joins import attach
@@ -35,7 +35,7 @@ def extract_text(
     templates = materialize(site_templates(pages, min_pages, min_share), "templates")
 
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
+        rows = zip(as_strings(batch["html"]), batch["template"].to_pylist())
         texts = [Page(html).main_text(set(template or ())) for html, template in rows]
         kept = batch.select(["page_id", "url"])
         return kept.append_column("text", pa.array(texts, pa.string()))
@@ -57,7 +57,7 @@ def site_templates(
 
     def hash_subtrees(batch: pa.RecordBatch) -> pa.RecordBatch:
         contents, subtrees = [], []
-        for page in map(Page, batch["html"].to_pylist()):
+        for page in map(Page, as_strings(batch["html"])):
             contents.append(digest(page.main_text()))
             subtrees.append(sorted({_WHOLE_PAGE, *(part.digest for part in page.removable())}))
         columns = [pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]

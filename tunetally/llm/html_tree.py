@@ -58,13 +58,13 @@ class Element:
 class Page:
     """A page as `pieces` of text, None wherever a block starts or ends, and its `elements`."""
 
-    def __init__(self, html: str | None) -> None:
+    def __init__(self, html: str) -> None:
         self.pieces: list[str | None] = []
         self.elements: list[Element] = []
         self._open = [Element("", 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
-        tokens = _MARKUP.split((html or "").removeprefix("\N{BOM}"))
+        tokens = _MARKUP.split(html.removeprefix("\N{BOM}"))
         self._add_text(tokens[0])
         for closing, tag, attributes, text in zip(*(tokens[i::5] for i in range(2, 6))):
             if closing:

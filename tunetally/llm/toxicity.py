@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tunetally.llm.batches import map_slices, with_computed
+from tunetally.llm.batches import as_strings, map_slices, with_computed
 from tunetally.llm.training import MAX_EXAMPLES, SparseRows, count_cells, labelled_sample, sigmoid
 from tunetally.llm.words import PUNCTUATION_DROPPED, split_words
 
@@ -155,7 +155,8 @@ def _log_likelihood(*counts: Column) -> Column:
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every lower-cased word, stem and bigram."""
-    words = split_words(pc.utf8_lower(texts), PUNCTUATION_DROPPED, lower=False)
+    lowered = pc.utf8_lower(pa.array(as_strings(texts), pa.string()))
+    words = split_words(lowered, PUNCTUATION_DROPPED, lower=False)
     (of_word, _), (of_pair, positions) = words.ngrams(1), words.ngrams(2)
     owners, hashes = [of_word, of_pair], [words.hashes, words.hash_ngrams(of_pair, positions, 2)]
     for size in _STEM_BYTES:
