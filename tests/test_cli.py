@@ -55,6 +55,15 @@ def test_quarantine(spark, run, tmp_path):
     assert_same_rows(flawed.select("record_no", "reason"), [(8, "no_user"), (9, "bad_time")])
 
 
+def test_compact(spark, run, tmp_path):
+    rows = spark.range(0, 9, 1, 3).selectExpr("id", "DATE '2024-06-03' AS day")
+    rows.write.parquet(str(tmp_path / "table"), partitionBy="day")
+    run("compact", "table")
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    assert len(stored.inputFiles()) == 1
+    assert_same_rows(stored, rows)
+
+
 def test_query(spark, run, tmp_path, small_dir):
     run("query weekly_retention", "output", data=small_dir)
     stored = spark.read.parquet(str(tmp_path / "output"))

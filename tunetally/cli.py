@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally.plans.compaction import TARGET_BYTES, compact
 from tunetally.plans.enrichment_job import run_enrichment
 from tunetally.plans.ingest import Ingest, Locations, Options
 from tunetally.plans.intake import quarantine_records
@@ -17,6 +18,7 @@ from tunetally.plans.serving import ItemTables
 from tunetally.schemas import QUEUE_MESSAGES, SONG_DETAILS, USER_DETAILS
 from tunetally.session import session_builder
 from tunetally.sources import csv_files, paths
+from tunetally.sources.partitioned import PartitionedTable
 from tunetally.sources.tables import FORMATS, read_input, write_table
 from tunetally.streaming.landing import LandingIngest
 
@@ -80,6 +82,15 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     quarantine_records(blocks, args.clean, args.quarantine)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge the small files of a Parquet table that is partitioned by day"""
+    columns = spark.read.parquet(args.table, mergeSchema=True).schema
+    table = PartitionedTable(spark, args.table, columns)
+    if "batch" in table.schema.names:
+        raise ValueError(f"{args.table} belongs to a running job, which compacts it itself")
+    compact(table, args.target_bytes)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a named query over a dataset folder"""
     paths.require_apart(spark, args.output, [args.data])
@@ -121,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int, default=3)
     watch.add_argument("--every", help='keep running, with a batch each "1 minute" or so')
 
+    compaction = command("compact", _compact, "table")
+    compaction.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+
     query = command("query", _query, "data output")
     query.add_argument("name", choices=sorted(dataset_queries()), metavar="NAME")
 

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,9 +73,26 @@ def salted_join(
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of `key` that hold a noticeable share of `rows`."""
-    fraction = min(1.0, max(1e-4, _PROFILE_BYTES / max(estimated_bytes(rows), 1)))
-    counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("rows"))
+    """The non-null values of `key` that hold a noticeable share of `rows`.
+
+    A table that is joined several times is sampled only once.
+    """
+    keys, size = rows.select(key), estimated_bytes(rows)
+    memo = _hot_key_memo(keys.semanticHash(), *keys.dtypes, size)
+    if not memo:
+        memo.append(_sampled_hot_keys(keys, size))
+    return memo[0]
+
+
+@lru_cache(maxsize=64)
+def _hot_key_memo(*identity) -> list[list]:
+    """A place for one column's hot keys. Caching its DataFrame would keep shuffle files alive."""
+    return []
+
+
+def _sampled_hot_keys(keys: DataFrame, table_bytes: int) -> list:
+    fraction = min(1.0, max(1e-4, _PROFILE_BYTES / max(table_bytes, 1)))
+    counts = keys.sample(fraction, seed=0).rollup(*keys.columns).agg(F.count("*").alias("rows"))
     # The rollup's grand total sorts first, and the null key may take one more place.
     top = counts.orderBy(F.desc("rows")).limit(HOT_KEY_RATIO + 2).collect()
     return [value for value, n in top if value is not None and n * HOT_KEY_RATIO >= top[0]["rows"]]
