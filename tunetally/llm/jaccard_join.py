@@ -13,7 +13,6 @@ that matters is missed, yet the pairs of a group are never listed.
 
 import hashlib
 import math
-from collections.abc import Iterator
 from itertools import count, pairwise
 
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.llm.batches import bounds_of, slices
+from tunetally.llm.batches import bounds_of, map_slices
 from tunetally.llm.columns import document_key, indexes
 from tunetally.llm.joins import attach, join_findings
 from tunetally.llm.partenum import PartEnum
@@ -29,7 +28,7 @@ from tunetally.llm.repeats import all_repeats, entries
 from tunetally.operators.components import component_roots
 from tunetally.scratch import materialize
 
-TILE_SHINGLES = 200_000
+TILE_SHINGLES = 50_000
 _BAND_BITS = 6
 _MOST_PROMISED = (1 << 31 - _BAND_BITS) - 1
 
@@ -73,6 +72,8 @@ def _profiles_and_roots(
     copies = materialize(_copies(profiles), "copies")
     texts = texts.dropna(subset="doc_id")
     members = materialize(_buckets(join_findings(texts, copies, "anti"), scheme), "buckets")
+    candidates = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
+    texts = materialize(attach(texts, materialize(candidates, "ids"), "doc_id", "semi"), "texts")
 
     def with_links(roots: DataFrame, seats: DataFrame) -> DataFrame:
         links = _compare(materialize(seats, "seats"), texts, scheme, tile)
@@ -93,15 +94,14 @@ def _profiles_and_roots(
 
 
 def _profiles(texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = scheme.shingle_sets(batch["text"])
-            digests = [hashlib.sha256(sets.hashes[a:b]).digest() for a, b in pairwise(sets.bounds)]
-            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(sets.sizes))
-            yield sized.append_column("digest", pa.array(digests, pa.binary()))
+    def profile(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = scheme.shingle_sets(batch["text"])
+        digests = [hashlib.sha256(sets.hashes[a:b]).digest() for a, b in pairwise(sets.bounds)]
+        sized = batch.drop_columns("text").append_column("n_shingles", pa.array(sets.sizes))
+        return sized.append_column("digest", pa.array(digests, pa.binary()))
 
     schema = "doc_id long, document string, n_shingles long, digest binary"
-    return texts.withColumn("document", document_key()).mapInArrow(profile, schema)
+    return map_slices(texts.withColumn("document", document_key()), profile, schema)
 
 
 def _copies(profiles: DataFrame) -> DataFrame:
