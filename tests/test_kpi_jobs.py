@@ -170,7 +170,7 @@ def test_tallies_of_any_split_give_the_kpis_of_the_whole(spark, awkward_dir):
 def test_running_a_file_again_replaces_only_its_results(spark, tmp_path):
     songs = frame(spark, schemas.SONGS, [(name, name.upper(), "rock") for name in "abc"])
     users = frame(spark, schemas.USERS, [])
-    results = PerFileResults(spark, str(tmp_path), files_per_partition=2)
+    results = PerFileResults(spark, str(tmp_path), range_width=2)
 
     def update(tracks_by_file: dict[int, str]) -> None:
         rows = [("1", t, at(), None, n) for n, tracks in tracks_by_file.items() for t in tracks]

@@ -10,6 +10,7 @@ from tunetally.operators.catalog import EXPORT_ORDER
 from tunetally.operators.enrichment import enrich, users_for_counting
 from tunetally.operators.kpis import summed_plays, track_plays
 from tunetally.scratch import materialize
+from tunetally.sizing import across_all_cores
 from tunetally.sources.csv_files import parse_records, snapshot_blocks
 
 
@@ -56,10 +57,14 @@ class Dataset:
         files = self._table("catalog_files", schemas.CATALOG_FILES)
         return files.where(files.kind == kind).drop("kind")
 
-    def enriched(self) -> DataFrame:
-        """The enriched history as reports count it: all of its rows, but not `user_name`."""
+    def enriched(self, spread: bool = False) -> DataFrame:
+        """The enriched history as reports count it: all of its rows, but not `user_name`.
+
+        With `spread`, a small history is first dealt out to all cores.
+        """
+        listens = across_all_cores(self.listens()) if spread else self.listens()
         users = users_for_counting(self.users())
-        return enrich(self.listens(), self.songs(), users).drop("user_name")
+        return enrich(listens, self.songs(), users).drop("user_name")
 
     def track_plays(self) -> DataFrame:
         """The enriched history as play counts per day and track."""

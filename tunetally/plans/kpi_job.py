@@ -54,12 +54,12 @@ class PerFileResults:
     """Both results for each delivered file on its own, in two tables below `folder`.
 
     A folder per file would mean millions of tiny files, so a partition holds a range of
-    `files_per_partition` file numbers. Those rise with time, and new files leave the older
-    partitions alone. The range must stay the same for the life of the folder.
+    `range_width` file numbers. Those rise with time, and new files leave the older partitions
+    alone. Choose about a day's numbers; the width must stay the same for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_partition: int = 500):
-        self._width = files_per_partition
+    def __init__(self, spark: SparkSession, folder: str, range_width: int):
+        self._width = range_width
         self._tables = {
             result.name: PartitionedTable(
                 spark,

@@ -76,15 +76,19 @@ def song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both results for each delivered file on its own."""
-    results = kpi_job.PerFileResults(spark, new_folder(spark, "per-file"))
-    results.update(Dataset(spark, data_dir).enriched())
+    data = Dataset(spark, data_dir)
+    days = F.datediff(F.max(day_of("arrived_at")), F.min(day_of("arrived_at"))) + 1
+    numbers_a_day = (F.max("file_no").cast("double") - F.min("file_no")) / days
+    width = int(data.listens().agg(numbers_a_day).first()[0] or 0) + 1
+    results = kpi_job.PerFileResults(spark, new_folder(spark, "per-file"), width)
+    results.update(data.enriched(spread=True))
     return results.read()
 
 
 def serving_item_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text attributes that the serving tables hold once both result folders are loaded."""
     output = new_folder(spark, "results")
-    kpi_job.write_results(Dataset(spark, data_dir).enriched(), output)
+    kpi_job.write_results(Dataset(spark, data_dir).enriched(spread=True), output)
     tables = serving.ItemTables(spark, new_folder(spark, "items"))
     tables.load({result.name: f"{output}/{result.name}" for result in RESULTS})
     return tables.attributes()
@@ -101,7 +105,7 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.upsert(result, rows.where(F.col("file_no") <= middle))
         tables.upsert(result, rows.where(F.col("file_no") > middle))
 
-    for_both_results(data.enriched(), put_in_halves, ["file_no"])
+    for_both_results(data.enriched(spread=True), put_in_halves, ["file_no"])
     return tables.read(source="file_no")
 
 
