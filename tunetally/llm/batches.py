@@ -1,5 +1,7 @@
 """Arrow batches of texts, cut to a size that keeps a task's memory small."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -34,7 +36,23 @@ def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -
     """
     if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
         rows.sparkSession.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker serves many tasks, and Arrow's allocator and numpy's would each keep their own peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def map_slices(

@@ -18,8 +18,8 @@ from tunetally.llm.batches import cut_bytes, flat_bytes, list_bounds, with_compu
 from tunetally.llm.bpe_pieces import split_pieces
 from tunetally.llm.bpe_prefixes import PrefixEncoder
 
-# Larger batches repeat more of their pieces.
-_BATCH_BYTES = 4 << 20
+# Larger batches repeat more of their pieces, but a task needs some 30 bytes for each of theirs.
+_BATCH_BYTES = 3 << 19
 # The bytes that a byte-level vocabulary writes as themselves; the others count up from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tunetally.llm.batches import run_starts, slices, with_computed
+from tunetally.llm.batches import release_memory, run_starts, slices, with_computed
 from tunetally.llm.training import MAX_EXAMPLES, SparseRows, count_cells, labelled_sample, sigmoid
 from tunetally.llm.words import PUNCTUATION_APART, PUNCTUATION_DROPPED, split_words
 
@@ -25,7 +25,7 @@ FEATURES = 1 << 19
 _INTERCEPT, _STUTTER, _RESERVED = 0, 1, 2
 # Such a text has few other features, each of a high value, and this one has to outweigh them.
 _STUTTER_SCALE = 3
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -110,6 +110,7 @@ def _averaged_pass(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.nda
 
     def learn(shard: pa.Table) -> pa.Table:
         sums, squares = ftrl.learn(shared.value, shard.sort_by("draw"))
+        release_memory()
         moved = np.flatnonzero(squares != shared.value[1])
         return pa.table({"feature": moved, "sums": sums[moved], "squares": squares[moved]})
 

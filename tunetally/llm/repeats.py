@@ -12,14 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tunetally.llm.batches import map_batches, run_starts, slices
+from tunetally.llm.batches import map_batches, release_memory, run_starts, slices
 from tunetally.llm.words import mix
 from tunetally.sizing import shuffle_partitions
 
 _ENTRY = np.dtype(
     [("key", "<u8"), ("check", "<u8"), ("doc_id", "<i8"), ("tag", "<i4"), ("found", "?")]
 )
-_PACKED_AT_ONCE = 1 << 20
+_PACKED_AT_ONCE = 1 << 18
 _SHARDS_PER_TASK = 4
 
 EntrySource = Callable[[pa.RecordBatch], np.ndarray]
@@ -61,6 +61,7 @@ def _find(texts: DataFrame, source: EntrySource, include_first: bool) -> DataFra
             yield _packs(chunk, shard.astype(np.min_scalar_type(shards)))
 
     def gather(packs: pa.Table) -> pa.Table:
+        release_memory()
         chunk = _unpack(packs["pack"].to_pylist())
         repeated, later = _mark(chunk)
         found = chunk[chunk["found"] | (repeated if include_first else later)]
