@@ -147,7 +147,7 @@ def test_landed_files_are_stored_once_and_archived_only_afterwards(data, tmp_pat
     good = {"in/0.csv": example.SECOND_FILE, "in/1.csv": example.SECOND_FILE, "2.csv.gz": packed}
     files = good | {"bad.csv": "user_id\n1\n", "empty.csv": "", "cut.csv.gz": packed[:-4]}
     folders = str(tmp_path / "job"), write_files(tmp_path / "a b", files), str(tmp_path / "archive")
-    job = LandingIngest(data.songs(), data.users(), *folders, files_per_batch=2)
+    job = LandingIngest(data.songs(), data.users(), *folders, files_per_batch=2, fan_in=2)
     store_once = landing.store_once
 
     def run_until(fatal_step: str) -> None:
@@ -173,6 +173,7 @@ def test_landed_files_are_stored_once_and_archived_only_afterwards(data, tmp_pat
         [(k, None, 2, 2) if k in good else (k, reasons.get(k, "unreadable"), 0, 0) for k in files],
     )
     assert job.rejected().count() == 3
+    assert {Path(file).parent.name for file in job.moves().inputFiles()} == {"1-2", "batch=3"}
     assert_same_rows(job.moves().select("object_key", "error"), [(key, None) for key in files])
     assert read_files(tmp_path / "a b") == {}
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tunetally.functions.text import key_of_path
 from tunetally.operators.enrichment import enrich
@@ -23,6 +22,7 @@ from tunetally.schemas import (
 )
 from tunetally.scratch import cached
 from tunetally.sources import csv_files, objects, paths
+from tunetally.sources.numbered import FAN_IN, NumberedTable
 from tunetally.sources.tables import read_or_empty, read_table, store, store_once
 from tunetally.streaming.job import StreamJob
 
@@ -47,7 +47,8 @@ class LandingIngest(StreamJob):
     `files_per_batch`.
 
     Each step of a batch stores its outcome, and a restart skips the steps that are stored: by then
-    the files may already be in the archive.
+    the files may already be in the archive. The progress of every `fan_in` batches is rolled up, so
+    a tick opens only a few folders however long the job has run.
     """
 
     def __init__(
@@ -58,6 +59,7 @@ class LandingIngest(StreamJob):
         landing: str,
         archive: str,
         files_per_batch: int = 3,
+        fan_in: int = FAN_IN,
     ):
         super().__init__(songs.sparkSession, folder)
         paths.require_apart(self.spark, landing, [folder, archive])
@@ -66,6 +68,11 @@ class LandingIngest(StreamJob):
         self._landing = landing
         self._archive = archive
         self._files_per_batch = files_per_batch
+        self._files = NumberedTable(self.spark, f"{folder}/files", _FILES, fan_in)
+        self._counts = NumberedTable(self.spark, f"{folder}/counts", _COUNTS, fan_in)
+        self._moves = NumberedTable(self.spark, f"{folder}/moves", _MOVES, fan_in)
+        self._enriched = f"{folder}/enriched"
+        self._later_moves = f"{folder}/later_moves"
 
     def watch(self) -> DataFrame:
         """The stream to start this job on: one tick for each trigger."""
@@ -78,9 +85,10 @@ class LandingIngest(StreamJob):
 
     def take_landed(self) -> None:
         """Finish an interrupted batch, try failed moves again, and take all files that wait."""
-        number = paths.last_complete(self.spark, f"{self.folder}/files", "batch=")
-        if number > paths.last_complete(self.spark, f"{self.folder}/moves", "batch="):
+        number = self._files.last()
+        if number > self._moves.last():
             self._finish(number)
+        self._roll_up(number)
         landed = self._take_stock()
         self._retry_moves(landed.where("is_stored AND NOT is_archived"))
         order = F.array(F.col("stored_at").cast(TEXT), "path")
@@ -88,28 +96,29 @@ class LandingIngest(StreamJob):
         while last := self._last_of_batch(waiting):
             number += 1
             due = waiting.where(F.col("order") <= F.lit(last))
-            store(self._validate(due, number), self._location("files", number))
+            store(self._validate(due, number), self._files.location(number))
             self._finish(number)
+            self._roll_up(number)
             waiting = new.where(F.col("order") > F.lit(last))
 
     def read(self) -> DataFrame:
-        return self._table("enriched", _ENRICHED)
+        return read_or_empty(self.spark, self._enriched, _ENRICHED).select(*_ENRICHED.names)
 
     def rejected(self) -> DataFrame:
         """The files that gave no rows, with the reason."""
-        return self._table("files", _FILES).where("NOT validated").select("object_key", "reason")
+        return self._files.read().where("NOT validated").select("object_key", "reason")
 
     def moves(self) -> DataFrame:
         """Where each upload was archived or else the `error`, and whether it is `left_behind`."""
-        attempts = self._table("moves", _MOVES).union(self._table("later_moves", _MOVES))
+        attempts = self._moves.read().union(read_or_empty(self.spark, self._later_moves, _MOVES))
         outcome = F.min(F.struct("error", "left_behind")).alias("outcome")
         return attempts.groupBy(*_ORDERS.names).agg(outcome).select(*_ORDERS.names, "outcome.*")
 
     def summary(self) -> DataFrame:
         """For each key, why it was rejected if it never gave rows, and how much it has stored."""
         reason = F.when(~F.bool_or("validated"), F.max("reason")).alias("reason")
-        files = self._table("files", _FILES).groupBy("object_key").agg(reason)
-        counts = self._table("counts", _COUNTS).groupBy("object_key")
+        files = self._files.read().groupBy("object_key").agg(reason)
+        counts = self._counts.read().groupBy("object_key")
         stored = self.read().groupBy("object_key").agg(
             F.count("*").alias("enriched_rows"), F.sum("duration_ms").alias("total_listen_time")
         )
@@ -156,28 +165,27 @@ class LandingIngest(StreamJob):
         return compared.withColumns({"reason": reason, "validated": reason.isNull()})
 
     def _finish(self, number: int) -> None:
-        def step(table: str, columns: StructType, compute: Callable[[], DataFrame]) -> None:
-            store_once(self.spark, self._location(table, number), columns, compute)
+        def step(table: NumberedTable, compute: Callable[[], DataFrame]) -> None:
+            store_once(self.spark, table.location(number), table.schema, compute)
 
-        files = read_table(self.spark, self._location("files", number), _FILES, "parquet")
+        files = read_table(self.spark, self._files.location(number), _FILES, "parquet")
+        enriched = NumberedTable(self.spark, self._enriched, _ENRICHED)
         # Counting comes first and fills the cache, so the joins are planned by the true size.
         with cached(read_valid_listens(files, self._landing, _KEY.names)) as listens:
-            step("counts", _COUNTS, listens.groupBy("object_key").count)
-            step("enriched", _ENRICHED, lambda: enrich(listens, self._songs, self._users))
-        step("moves", _MOVES, lambda: self._move(files.where(F.col("size_bytes").isNotNull())))
+            step(self._counts, listens.groupBy("object_key").count)
+            step(enriched, lambda: enrich(listens, self._songs, self._users))
+        step(self._moves, lambda: self._move(files.where(F.col("size_bytes").isNotNull())))
         log.info("Batch %d is stored and archived", number)
 
+    def _roll_up(self, number: int) -> None:
+        for table in (self._files, self._counts, self._moves):
+            table.roll_up(number)
+
     def _retry_moves(self, files: DataFrame) -> None:
         if not files.isEmpty():
             moved = store(self._move(files).where("error IS NULL"), f"{self.folder}/stock/moved")
             if not moved.isEmpty():
-                moved.write.parquet(f"{self.folder}/later_moves", mode="append")
+                moved.write.parquet(self._later_moves, mode="append")
 
     def _move(self, files: DataFrame) -> DataFrame:
         return objects.move_files(files.select(*_ORDERS.names), self._landing, self._archive)
-
-    def _location(self, table: str, number: int) -> str:
-        return f"{self.folder}/{table}/batch={number}"
-
-    def _table(self, name: str, columns: StructType) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/{name}", columns).select(*columns.names)
