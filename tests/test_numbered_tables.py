@@ -40,6 +40,10 @@ def test_writes_that_were_cut_short_are_not_read(spark, tmp_path):
     write_folder(f"{tmp_path}/table-rolled-up/1-2", 1, complete=False)
     assert_same_rows(table.read(), [(1,), (2,)])
 
-    table.roll_up(2)
-    assert folders_read(table) == {"1-2"}
-    assert_same_rows(table.read(), [(1,), (2,)])
+    Path(table.location(3), "_SUCCESS").touch()
+    write_folder(table.location(4), 4)
+    for number in (2, 4):
+        table.roll_up(number)
+    assert folders_read(table) == {"1-4"}
+    assert_same_rows(table.read(), zip([1, 2, 3, 4]))
+    assert (tmp_path / "table-rolled-up/1-2/part-0.parquet").exists()

@@ -47,10 +47,10 @@ class NumberedTable:
         return self._read(0, self.last())
 
     def roll_up(self, number: int) -> None:
-        """Write the roll-ups that end with a complete batch, unless they are there."""
+        """Write the roll-ups that end with a complete batch, unless they were begun before."""
         for span in self._spans(number):
             location = self._roll_up_location(number, span)
-            if not paths.is_complete(self.spark, location):
+            if not paths.exists(self.spark, location):
                 rows = self._read(number - span, number)
                 write_table(rows.hint("rebalance"), location, "parquet")
 
