@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     LISTING_TASKS: "64",
+    # Each sort and aggregation of each task zeroes a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each stream runs in a copy of the session; isolated copies compile all generated code anew.
