@@ -75,8 +75,11 @@ class PerFileResults:
         first_file = F.col("file_no") - F.pmod("file_no", F.lit(self._width))
 
         def replace(result: Result, rows: DataFrame) -> None:
-            placed = materialize(rows.withColumn("first_file", first_file), result.name)
-            self._tables[result.name].replace_groups(placed, ["file_no"])
+            table, placed = self._tables[result.name], rows.withColumn("first_file", first_file)
+            if table.is_new():
+                table.replace_partitions(placed)
+            else:
+                table.replace_groups(materialize(placed, result.name), ["file_no"])
 
         for_both_results(enriched, replace, ["file_no"])
 

@@ -62,6 +62,11 @@ class PartitionedTable:
         folders = _existing_folders(self.spark, self.path, self.partition, partitions)
         return _read(self.spark, self.path, self.schema, folders)
 
+    def is_new(self) -> bool:
+        """Whether nothing was ever stored or staged, so that there is nothing to merge with."""
+        has_partitions = _existing_folders(self.spark, self.path, self.partition, None)
+        return not has_partitions and not paths.exists(self.spark, self._staging)
+
     def files(self) -> DataFrame:
         """The partition and `length` of each data file, from the listing alone."""
         columns = schema(StructType([self.schema[self.partition]]), length=LONG)
