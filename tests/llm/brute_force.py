@@ -43,6 +43,17 @@ def near_duplicate_groups(docs, percent=80):
     return [(doc_id, len(mine), root(doc_id)) for doc_id, mine in sets]
 
 
+def link_counts(docs, percent=80):
+    """(doc_id, n_shingles, component, n_links) from all pairs."""
+    sets = [set() if doc_id is None else shingles(text) for doc_id, text in docs]
+    links = Counter()
+    for (a, mine), (b, theirs) in combinations(enumerate(sets), 2):
+        common = len(mine & theirs)
+        if common and 100 * common >= percent * (len(mine) + len(theirs) - common):
+            links.update((a, b))
+    return [(*row, links[place]) for place, row in enumerate(near_duplicate_groups(docs, percent))]
+
+
 def contamination(docs, items, window=13):
     """(doc_id, n_words, n_hit, item_ids, contaminated)."""
     windows = defaultdict(set)

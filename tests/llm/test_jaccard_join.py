@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.texts import documents, edited, prose, words
 from tunetally.llm import jaccard_join
-from tunetally.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tunetally.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicate_groups
 from tunetally.llm.partenum import PartEnum, ShingleSets
 
 SCHEMES = [PartEnum(), PartEnum(percent=50), PartEnum(percent=95, parts=4, tolerance=2)]
@@ -63,6 +63,17 @@ def test_groups_are_those_of_all_pairs(spark, request, large):
     assert_same_rows(found, brute_force.near_duplicate_groups(rows))
 
 
+def test_link_counts_are_those_of_all_pairs(spark):
+    rows = awkward_corpus()
+    assert_same_rows(link_counts(documents(spark, rows), tile=6000), brute_force.link_counts(rows))
+
+
+def test_no_documents_have_no_link_counts(spark):
+    counted = link_counts(documents(spark, []))
+    assert counted.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert counted.isEmpty()
+
+
 def test_copies_and_boilerplate_cost_one_comparison_for_each_copy(spark, monkeypatch):
     base, notice, seated = prose(200, 1), prose(50, 2), []
     texts = [edited(base, 1, seed) for seed in range(500)]

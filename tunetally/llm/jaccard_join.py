@@ -8,16 +8,18 @@
 4. In the buckets still open, every document outside the main group is compared with all others.
 
 Comparisons run in cells of a bounded size, which emit only links that join two groups. So no link
-that matters is missed, yet the pairs of a group are never listed.
+that matters is missed, yet the pairs of a group are never listed. Where the number of each
+document's links is wanted too, cells within each group count them and emit only the sums.
 """
 
 import hashlib
 import math
+from collections.abc import Callable
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tunetally.llm.batches import bounds_of, map_slices
@@ -51,6 +53,43 @@ def near_duplicate_groups(
     return attach(profiles, roots, "doc_id", "left").select("doc_id", "n_shingles", component)
 
 
+def link_counts(
+    docs: DataFrame, scheme: PartEnum = PartEnum(), tile: int = TILE_SHINGLES
+) -> DataFrame:
+    """`near_duplicate_groups`, and as `n_links` the exact number of other rows each row links with.
+
+    Copies and repeated rows all count, but are compared only once. A row without words or an id
+    has no links. Unlike grouping, this compares all different sets of a group with each other: the
+    work is spread over tasks of `tile` shingles, but is the square of their number.
+    """
+    profiles, roots = _profiles_and_roots(docs, scheme, tile)
+    placed = attach(profiles, roots, "doc_id", "left")
+    placed = placed.withColumn("component_id", F.coalesce("component", "doc_id"))
+    can_link = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+    classes = placed.where(can_link).groupBy("digest").agg(
+        F.min("document").alias("document"),
+        F.min("component_id").alias("leader"),
+        F.max("n_shingles").alias("weight"),
+        F.count("*").alias("rows"),
+    )
+    classes = materialize(classes, "classes")
+    varied = classes.groupBy("leader").count().where("count > 1").select("leader")
+    seats = attach(classes, materialize(varied, "varied"), "leader", "semi")
+    seats = materialize(seats.withColumn("probes", F.lit(True)), "seats")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    seated = join_findings(texts, _with_grids(seats, tile), "inner").dropDuplicates(["digest"])
+
+    def tally(documents: pa.Table) -> pa.Table:
+        return _count_cell(documents, scheme)
+
+    near = _cells(seated, "digest").applyInArrow(tally, "digest binary, links long")
+    links = near.union(classes.where("rows > 1").select("digest", F.col("rows") - 1))
+    links = materialize(links.groupBy("digest").agg(F.sum("links").alias("links")), "links")
+    n_links = F.zeroifnull(F.when(can_link, F.col("links"))).alias("n_links")
+    counted = attach(placed, links, "digest", "left")
+    return counted.select("doc_id", "n_shingles", "component_id", n_links)
+
+
 def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """One row, with all its columns, of the smallest id in each group. Rows without an id stay."""
     profiles, roots = _profiles_and_roots(docs, scheme, TILE_SHINGLES)
@@ -191,51 +230,83 @@ def _outsider_seats(members: DataFrame, mains: DataFrame) -> DataFrame:
 
 
 def _compare(seats: DataFrame, texts: DataFrame, scheme: PartEnum, tile: int) -> DataFrame:
-    """Compare each document that `probes` with all that are seated with the same leader.
+    """Compare each document that `probes` with all that are seated with the same leader."""
 
-    The work is a grid of cells: the probes are dealt over its rows, and all over its columns.
-    """
+    def link(documents: pa.Table) -> pa.Table:
+        return _link_cell(documents, scheme)
+
+    cells = _cells(attach(texts, _with_grids(seats, tile), "doc_id"), "doc_id")
+    return cells.applyInArrow(link, "left long, right long")
+
+
+def _with_grids(seats: DataFrame, tile: int) -> DataFrame:
+    """Add the `height` and `width` of a grid of cells that is large enough for each leader."""
     tiles = {"height": F.when(F.col("probes"), F.col("weight")), "width": F.col("weight")}
     grids = seats.groupBy("leader").agg(
         *(F.ceil(F.sum(weight) / tile).cast("int").alias(side) for side, weight in tiles.items())
     )
     grids = materialize(grids.where("width > 1"), "grids")
-    seated = materialize(attach(seats, grids, "leader", "left").fillna(1, list(tiles)), "seats")
+    return materialize(attach(seats, grids, "leader", "left").fillna(1, list(tiles)), "seats")
+
+
+def _cells(seated: DataFrame, key: str) -> GroupedData:
+    """Deal the probes over their grid's rows, and all over its columns, by a hash of `key`.
+
+    So a probe meets each document of its leader exactly once, where that one is a `target`.
+    """
 
     def cell(row: Column, column: Column) -> Column:
         return F.struct(row.alias("row"), column.alias("column"))
 
-    own_row = F.pmod(F.hash("doc_id", F.lit(0)), "height")
-    own_column = F.pmod(F.hash("doc_id", F.lit(1)), "width")
+    own_row = F.pmod(F.hash(key, F.lit(0)), "height")
+    own_column = F.pmod(F.hash(key, F.lit(1)), "width")
     probed = F.when(F.col("probes"), F.col("width"))
     cells = F.array_union(
         F.transform(indexes(F.col("height")), lambda row: cell(row, own_column)),
         F.transform(indexes(probed), lambda column: cell(own_row, column)),
     )
-    dealt = attach(texts, seated, "doc_id").select("*", F.inline(cells))
-    dealt = dealt.withColumn("probes", F.col("probes") & (F.col("row") == own_row))
+    roles = {
+        "probes": F.col("probes") & (F.col("row") == own_row),
+        "target": F.col("column") == own_column,
+    }
+    dealt = seated.select("*", F.inline(cells)).withColumns(roles)
+    return dealt.drop("weight", "height", "width").groupBy("leader", "row", "column")
 
-    def link(documents: pa.Table) -> pa.Table:
-        return _link_cell(documents, scheme)
 
-    by_cell = dealt.drop("weight", "height", "width").groupBy("leader", "row", "column")
-    return by_cell.applyInArrow(link, "left long, right long")
+def _matcher(documents: pa.Table, scheme: PartEnum) -> Callable[[int], np.ndarray]:
+    """A function from the place of one of `documents` to a mask of those that are similar to it."""
+    sets = scheme.shingle_sets(documents["text"].combine_chunks())
+    distinct, shingles = np.unique(sets.hashes, return_inverse=True)
+    sizes = sets.sizes
+
+    def similar_to(probe: int) -> np.ndarray:
+        in_probe = np.zeros(len(distinct), bool)
+        in_probe[shingles[sets.bounds[probe] : sets.bounds[probe + 1]]] = True
+        common = np.diff(bounds_of(in_probe[shingles])[sets.bounds])
+        return scheme.are_similar(common, sizes[probe], sizes)
+
+    return similar_to
+
+
+def _count_cell(documents: pa.Table, scheme: PartEnum) -> pa.Table:
+    """Each probe's `digest`, and as `links` the `rows` of the other targets similar to it."""
+    similar_to = _matcher(documents, scheme)
+    rows = documents["rows"].to_numpy() * documents["target"].to_numpy()
+    probes = np.flatnonzero(documents["probes"].to_numpy())
+    links = [rows[similar_to(probe)].sum() - rows[probe] for probe in probes]
+    digests = documents["digest"].take(probes)
+    return pa.table({"digest": digests, "links": pa.array(links, pa.int64())})
 
 
 def _link_cell(documents: pa.Table, scheme: PartEnum) -> pa.Table:
     """Pairs of components that a probe's links join, no more than are needed to join them."""
-    sets = scheme.shingle_sets(documents["text"].combine_chunks())
-    distinct, shingles = np.unique(sets.hashes, return_inverse=True)
-    groups, sizes = documents["component"].to_numpy().copy(), sets.sizes
+    similar_to = _matcher(documents, scheme)
+    groups = documents["component"].to_numpy().copy()
     left, right = [], []
     for probe in np.flatnonzero(documents["probes"].to_numpy()):
         if (groups == groups[probe]).all():
             break
-        in_probe = np.zeros(len(distinct), bool)
-        in_probe[shingles[sets.bounds[probe] : sets.bounds[probe + 1]]] = True
-        common = np.diff(bounds_of(in_probe[shingles])[sets.bounds])
-        linked = scheme.are_similar(common, sizes[probe], sizes) & (groups != groups[probe])
-        others = np.unique(groups[linked])
+        others = np.unique(groups[similar_to(probe) & (groups != groups[probe])])
         left += [groups[probe]] * len(others)
         right += others.tolist()
         groups[np.isin(groups, others)] = groups[probe]
