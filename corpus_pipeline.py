@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept, and the corpus folde
 benchmark. All but the last return the columns they were given. No documents in give none out.
 """
 
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from tunetally.llm.personal_data import redact
 from tunetally.llm.queries import MIN_QUALITY, with_checked_tokens
 from tunetally.llm.training import is_held_out
 from tunetally.scratch import materialize
+from tunetally.sources import paths
+from tunetally.sources.tables import store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +63,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over a folder's documents. Each result is written to shared storage and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """All stages over a folder's documents. Each result is written to shared storage and reread.
+
+    The results last until the process ends, unless they go to an `output` folder. A run on the
+    same `output` takes up after the last complete stage, so give each corpus a folder of its own.
+    """
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = _kept(spark, f"{output}/{name}", compute) if output else materialize(compute(), name)
     return docs
+
+
+def _kept(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's complete attempt. Without one, a new one is written beside those that failed."""
+    if attempt := paths.last_complete(spark, folder, "attempt-"):
+        return spark.read.parquet(f"{folder}/attempt-{attempt}")
+    begun = paths.child_names(spark, folder)
+    unused = next(name for n in count(1) if (name := f"attempt-{n}") not in begun)
+    return store(compute(), f"{folder}/{unused}")
