@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -44,6 +47,27 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all((row.n_chars or 0) == len(library.decode(row.token_ids)) for row in result)
 
 
+def test_a_run_with_an_output_folder_resumes_after_a_failed_write(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    started = []
+
+    def appending(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            mark = F.raise_error("made-up failure") if started == ["a", "b"] else F.lit(name)
+            return docs.withColumn("text", F.concat_ws(" ", "text", mark.cast("string")))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output")
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output")
+        assert_same_rows(result.select("doc_id", "text"), [(1, "text a b c")])
+    assert started == ["a", "b", "b", "c"]
+
+
 def test_no_documents_give_none_with_the_same_columns(spark, tmp_path):
     write_side_tables(spark, tmp_path, [])
     docs = materialize(documents(spark, [], COLUMNS))
