@@ -11,6 +11,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,12 +38,28 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage, valid until this process exits."""
+    """An unused path in shared storage, valid until this process or its `working_scope` ends."""
     root = shared_root(spark)
     with _lock:
         if root not in _own_folders:
             _own_folders[root] = _make_own_folder(spark, root)
-    return f"{_own_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or _own_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def working_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that this thread makes in the block as soon as the block ends.
+
+    Whatever is computed from them has to be stored elsewhere before that.
+    """
+    folder = new_folder(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        filesystem, own_folder = paths.resolve(spark, folder)
+        filesystem.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:

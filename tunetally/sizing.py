@@ -5,12 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunetally.scratch import materialize
 
+# The nodes of a logical plan that read a stored table, whose size is measured and not guessed.
+_STORED = ("LogicalRelation", "HiveTableRelation", "DataSourceV2ScanRelation")
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate: the file sizes for a stored table, and far too much after a join."""
     return _bytes(_plan(rows))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the stored tables that `rows` read. Inputs of unknown size count as empty."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sizes = [_bytes(table) for table in _inputs(rows) if table.nodeName() in _STORED]
+    return sum(size for size in sizes if size < unknown)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's broadcast threshold."""
     return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
@@ -18,8 +28,8 @@ def is_small(rows: DataFrame) -> bool:
 
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether every table that `rows` are computed from is small."""
-    inputs, threshold = _plan(rows).collectLeaves(), _broadcast_threshold(rows.sparkSession)
-    return all(_bytes(inputs.apply(index)) <= threshold for index in range(inputs.size()))
+    threshold = _broadcast_threshold(rows.sparkSession)
+    return all(_bytes(table) <= threshold for table in _inputs(rows))
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -53,6 +63,11 @@ def _plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _inputs(rows: DataFrame) -> list[JavaObject]:
+    leaves = _plan(rows).collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
 def _bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
