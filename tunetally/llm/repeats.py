@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 
 from tunetally.llm.batches import map_batches, release_memory, run_starts, slices
 from tunetally.llm.words import mix
-from tunetally.sizing import shuffle_partitions
+from tunetally.sizing import shuffle_partitions, stored_bytes
 
 _ENTRY = np.dtype(
     [("key", "<u8"), ("check", "<u8"), ("doc_id", "<i8"), ("tag", "<i4"), ("found", "?")]
 )
 _PACKED_AT_ONCE = 1 << 18
 _SHARDS_PER_TASK = 4
+# A task holds one shard at a time, which has the hashes of at most about this much stored text.
+_SHARD_BYTES = 16 << 20
 
 EntrySource = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -48,8 +50,14 @@ def later_repeats(texts: DataFrame, source: EntrySource) -> DataFrame:
     return _find(texts, source, include_first=False)
 
 
+def _shard_count(texts: DataFrame) -> int:
+    """Enough to keep all tasks busy, and to keep each shard small however few the tasks are."""
+    for_tasks = _SHARDS_PER_TASK * shuffle_partitions(texts.sparkSession)
+    return max(for_tasks, stored_bytes(texts) // _SHARD_BYTES)
+
+
 def _find(texts: DataFrame, source: EntrySource, include_first: bool) -> DataFrame:
-    shards = _SHARDS_PER_TASK * shuffle_partitions(texts.sparkSession)
+    shards = _shard_count(texts)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(map(source, slices(batches))):
