@@ -30,10 +30,18 @@ def test_repeats_are_found_at_every_alignment(spark, all_partitions, monkeypatch
     assert_same_rows(kept, without_repeated_passages(rows, window))
 
 
+def test_a_larger_corpus_gets_more_shards_and_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_SHARD_BYTES", 200)
+    rows = [(n, f"{prose(200, n)} {prose(30, -n % 7)}") for n in range(100)]
+    few, many = (materialize(documents(spark, part)) for part in (rows[:10], rows))
+    assert repeats._shard_count(many) > max(256, 3 * repeats._shard_count(few))
+    assert_same_rows(remove_repeated_passages(many), without_repeated_passages(rows))
+
+
 def test_repeated_and_missing_ids_and_a_single_shuffle_of_the_texts(spark):
     text = prose(25, 1)
     docs = documents(spark, [(None, text), (1, text), (1, text), (2, None), (2, text)])
     kept = remove_repeated_passages(materialize(docs))
-    assert_same_rows(kept, [(1, text, 25, 0), (2, "", 25, 25)])
+    assert_same_rows(kept, [(None, text, 25, 0), (1, text, 25, 0), (2, "", 25, 25)])
     final_plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final_plan.count("ReusedExchange") == 2

@@ -42,13 +42,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     in the same one. Windows are judged on the input. The kept words are joined by one space.
 
     A null text has no words, and a text shorter than a window loses none. Rows that share an id are
-    one document, with the greatest of their texts. Rows without an id have no place in the order
-    and are left out. Other columns are ignored.
+    one document, with the greatest of their texts. A row without an id has no place in the order:
+    it keeps all its words and costs no other row any. Other columns are ignored.
     """
     period = max(period for period in COVERS if period <= max(1, window - _MIN_ANCHOR + 1))
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
     # All three steps read this one shuffle of the texts. Its filter is the one that the joins below
     # would infer; a different one would give each branch its own plan, and so its own shuffle.
-    named = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    named = rows.where(F.col("doc_id").isNotNull())
     texts = named.repartition("doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
 
     anchors = all_repeats(texts, partial(_anchors, window=window, period=period))
@@ -56,8 +57,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     repeats = later_repeats(anchored, partial(_extend, window=window, period=period))
 
     marked = texts.join(_positions(repeats), "doc_id", "left")
+    unnamed = rows.where("doc_id IS NULL").withColumn("positions", F.lit(None).cast("array<int>"))
+    remove = partial(_remove, window=window)
     schema = "doc_id long, text string, n_words long, n_removed long"
-    return map_slices(marked, partial(_remove, window=window), schema)
+    return map_slices(marked, remove, schema).union(map_slices(unnamed, remove, schema))
 
 
 def _positions(repeats: DataFrame) -> DataFrame:
