@@ -35,10 +35,11 @@ def test_the_longest_fitting_rule_decides(spark, request, prefix_bytes, large_li
     ]
     urls = [None, "", "example.net/en/", "x?u=a://example.com/de/"]
     urls += [f"https://{host}{path}" for host, path in product(hosts, paths)]
-    pages = [*enumerate(urls), (None, urls[5])]
+    pages = [*enumerate(urls), (None, urls[5]), (None, urls[5])]
+    pages += pages[:9] + [pages[7]] * 200
     rules = URL_RULES + MORE_RULES
     listed = frame(spark, RULES, [*rules, *rules[:2], (None, "org", "/"), ("block", None, "/")])
-    judged = judge_urls(frame(spark, PAGES, pages + pages[:9]), listed, prefix_bytes=prefix_bytes)
+    judged = judge_urls(frame(spark, PAGES, pages), listed, prefix_bytes=prefix_bytes)
     assert_same_rows(judged, [(*page, *url_verdict(page[1], rules)) for page in pages])
 
 

@@ -18,26 +18,29 @@ RULES = "verdict string, host string, path string"
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4
 ) -> DataFrame:
-    """The `host`, `path`, deciding `rule` and `verdict` of each distinct `page_id` and `url`.
+    """Each row's `page_id` and `url`, with its `host`, `path`, deciding `rule` and `verdict`.
 
     A rule (`verdict`, `host`, `path`) fits its host and all subdomains if the URL's path starts
     with the rule's. The longest `host + path` wins; among equals `block` does, and then the
     longer host. Without a fitting rule, `rule` is null and the verdict is `default`.
 
-    A null URL, or one without `://`, has an empty host and path and fits nothing. A null id is
-    an id like any other, repeated rows give one row, and other columns are ignored. A rule without
+    A null URL, or one without `://`, has an empty host and path and fits nothing. Repeated rows
+    and rows without an id each give their own row, and other columns are ignored. A rule without
     a host or verdict is ignored, and a null path is empty.
     """
     listed = materialize(_hashed_rules(rules, prefix_bytes), "rules")
     labels, folders = listed.agg(F.max("labels"), F.max("folders")).first()
-    expressions = _expressions(pages, labels or 1, folders or 0)
+    # Repeats are counted per partition, so that no task has to write out all copies of a row.
+    placed = pages.select("page_id", "url", F.spark_partition_id().alias("partition"))
+    urls = placed.groupBy(*placed.columns).agg(F.count("*").cast("int").alias("copies"))
+    expressions = _expressions(urls, labels or 1, folders or 0)
     hashed = expressions.withColumn("prefix", _prefix(F.concat("suffix", "folder"), prefix_bytes))
     met = attach(hashed, listed.drop("labels", "folders"), "prefix", "left")
 
     claimed = F.concat("suffix", F.left("path", "path_length"))
     confirmed = F.when(F.col("digest") == _digest(claimed), F.col("precedence"))
-    judged = met.groupBy("page_id", "url").agg(F.max(confirmed).alias("best"))
-    return judged.select(
+    judged = met.groupBy(*urls.columns).agg(F.max(confirmed).alias("best"))
+    return judged.withColumn("copy", F.explode(indexes(F.col("copies")))).select(
         "page_id",
         "url",
         url_host("url").alias("host"),
@@ -67,18 +70,15 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     )
 
 
-def _expressions(pages: DataFrame, labels: int, folders: int) -> DataFrame:
+def _expressions(urls: DataFrame, labels: int, folders: int) -> DataFrame:
     """Every host `suffix` with every leading `folder`, as deep as the deepest rule goes."""
     host, path = F.col("host"), F.col("path")
-    parts = pages.select(
-        "page_id", "url", url_host("url").alias("host"), url_path("url").alias("path")
-    )
+    parts = urls.withColumns({"host": url_host("url"), "path": url_path("url")})
     dots = F.explode(indexes(F.least(_count(host, ".") + 1, F.lit(labels))))
     slashes = F.explode(indexes(F.least(_count(path, "/"), F.lit(folders)) + 1))
     expanded = parts.withColumn("dots", dots).withColumn("slashes", slashes)
     return expanded.select(
-        "page_id",
-        "url",
+        *urls.columns,
         "path",
         F.call_function("substring_index", host, F.lit("."), -1 - F.col("dots")).alias("suffix"),
         _leading_folders(path, F.col("slashes")).alias("folder"),
