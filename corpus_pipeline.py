@@ -19,7 +19,7 @@ from tunetally.llm.jaccard_join import drop_near_duplicates
 from tunetally.llm.personal_data import redact
 from tunetally.llm.queries import MIN_QUALITY, with_checked_tokens
 from tunetally.llm.training import is_held_out
-from tunetally.scratch import materialize
+from tunetally.scratch import new_folder, working_scope
 from tunetally.sources import paths
 from tunetally.sources.tables import store
 
@@ -68,11 +68,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The results last until the process ends, unless they go to an `output` folder. A run on the
     same `output` takes up after the last complete stage, so give each corpus a folder of its own.
+    A stage's working tables are removed as soon as its result is stored.
     """
+    folder = output or new_folder(spark, "pipeline")
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        compute = partial(stage, spark, docs, sf_dir)
-        docs = _kept(spark, f"{output}/{name}", compute) if output else materialize(compute(), name)
+        docs = _kept(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -82,4 +83,5 @@ def _kept(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) ->
         return spark.read.parquet(f"{folder}/attempt-{attempt}")
     begun = paths.child_names(spark, folder)
     unused = next(name for n in count(1) if (name := f"attempt-{n}") not in begun)
-    return store(compute(), f"{folder}/{unused}")
+    with working_scope(spark):
+        return store(compute(), f"{folder}/{unused}")
