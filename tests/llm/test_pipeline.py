@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus in which each stage has something to do."""
 
 import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -68,6 +69,21 @@ def test_a_run_with_an_output_folder_resumes_after_a_failed_write(spark, tmp_pat
     assert started == ["a", "b", "b", "c"]
 
 
+def test_working_tables_go_once_their_stage_is_stored(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    files = []
+
+    def stage(spark, docs, sf_dir):
+        assert not any(map(os.path.exists, files))
+        table = materialize(docs)
+        files.extend(urlparse(uri).path for uri in table.inputFiles())
+        assert os.path.exists(files[-1])
+        return table
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stage), ("b", stage)])
+    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).select("text"), [("text",)])
+
+
 def test_no_documents_give_none_with_the_same_columns(spark, tmp_path):
     write_side_tables(spark, tmp_path, [])
     docs = materialize(documents(spark, [], COLUMNS))
