@@ -31,15 +31,15 @@ def judge_urls(
     listed = materialize(_hashed_rules(rules, prefix_bytes), "rules")
     labels, folders = listed.agg(F.max("labels"), F.max("folders")).first()
     # Repeats are counted per partition, so that no task has to write out all copies of a row.
-    placed = pages.select("page_id", "url", F.spark_partition_id().alias("partition"))
-    urls = placed.groupBy(*placed.columns).agg(F.count("*").cast("int").alias("copies"))
+    urls = pages.select("page_id", "url", F.spark_partition_id().alias("partition"))
     expressions = _expressions(urls, labels or 1, folders or 0)
     hashed = expressions.withColumn("prefix", _prefix(F.concat("suffix", "folder"), prefix_bytes))
     met = attach(hashed, listed.drop("labels", "folders"), "prefix", "left")
 
     claimed = F.concat("suffix", F.left("path", "path_length"))
     confirmed = F.when(F.col("digest") == _digest(claimed), F.col("precedence"))
-    judged = met.groupBy(*urls.columns).agg(F.max(confirmed).alias("best"))
+    copies = F.count_if(F.isnull("suffix")).cast("int").alias("copies")
+    judged = met.groupBy(*urls.columns).agg(F.max(confirmed).alias("best"), copies)
     return judged.withColumn("copy", F.explode(indexes(F.col("copies")))).select(
         "page_id",
         "url",
@@ -71,11 +71,15 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
 
 
 def _expressions(urls: DataFrame, labels: int, folders: int) -> DataFrame:
-    """Every host `suffix` with every leading `folder`, as deep as the deepest rule goes."""
+    """Every host `suffix` with every leading `folder`, as deep as the deepest rule goes.
+
+    One more expression has a null suffix. It meets no rule, so it stands for its row exactly once.
+    """
     host, path = F.col("host"), F.col("path")
     parts = urls.withColumns({"host": url_host("url"), "path": url_path("url")})
-    dots = F.explode(indexes(F.least(_count(host, ".") + 1, F.lit(labels))))
-    slashes = F.explode(indexes(F.least(_count(path, "/"), F.lit(folders)) + 1))
+    dots = F.explode(F.array_append(indexes(F.least(_count(host, ".") + 1, F.lit(labels))), None))
+    depth = F.when(F.isnull("dots"), 0).otherwise(F.least(_count(path, "/"), F.lit(folders)))
+    slashes = F.explode(indexes(depth + 1))
     expanded = parts.withColumn("dots", dots).withColumn("slashes", slashes)
     return expanded.select(
         *urls.columns,
