@@ -28,7 +28,8 @@ def rows_moved(spark, group: str, action) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
-    stages = map(metrics.lastStageAttempt, ids)
+    # A long session forgets skipped stages first. They never ran, so they moved no row.
+    stages = map(metrics.lastStageAttempt, filter(tracker.getStageInfo, ids))
     return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
 
 
