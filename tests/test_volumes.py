@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, frame, write_dataset
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined_rows
 from tests.test_batch_cost import rows_moved
 from tunetally import Dataset, schemas
+from tunetally.discovery.similar_tracks import similar_tracks
 from tunetally.models import votes
 from tunetally.models.recommendations import Recommender
 from tunetally.operators.plays import transitions
@@ -45,3 +46,9 @@ def test_repeated_plays_around_midnight_make_one_transition(spark):
     plays = [("u", "a", at(seconds=-1)), ("u", "b", at(seconds=1799)), ("u", "c", at(days=1))]
     plays += [("v", "a", at(minutes=-30)), ("v", "b", at()), ("v", "c", at(seconds=1801))]
     assert_same_rows(transitions(frame(spark, schemas.EVENT, plays * 3)), [("a", "b", 2)])
+
+
+def test_track_pairs_are_not_shuffled(spark, tmp_path, moved):
+    data, rows = random_history(spark, tmp_path, 100, 200, 8000), []
+    assert moved(lambda: rows.extend(similar_tracks(data.listens()).collect())) < 30 * 100 * 200
+    assert_same_rows(rows, defined_rows(data.folder, "similar_tracks"))

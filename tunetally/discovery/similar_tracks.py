@@ -14,18 +14,19 @@ import math
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunetally.discovery.overlaps import best_overlaps
 from tunetally.operators.joins import lookup
 from tunetally.operators.plays import complete
-from tunetally.operators.ranking import number_rows, top_k, with_ordered_ids
+from tunetally.operators.ranking import number_rows, top_k
 from tunetally.schemas import INT, LONG
 from tunetally.scratch import materialize
-from tunetally.sizing import task_count
+from tunetally.sizing import spread_by, task_count
 
 _WORD = 64
-_PAIR = ["a", "b", "audience_a", "audience_b"]
+_PAIR = ["a", "b", "sizes"]
 
 
 def similar_tracks(
@@ -37,8 +38,8 @@ def similar_tracks(
     are counted like the others, in tiles of that size. Neither setting changes the result.
     """
     heard = materialize(complete(listens, "user_id", "track_id").distinct(), "heard")
-    broad = heard.groupBy("user_id").count().where(F.col("count") > tile)
-    broad = number_rows(broad, [], [F.desc("count"), "user_id"])
+    breadths = materialize(heard.groupBy("user_id").count(), "breadths")
+    broad = number_rows(breadths.where(F.col("count") > tile), [], [F.desc("count"), "user_id"])
     bits = min(broad.count(), mask_bits)
     words = range(math.ceil(bits / _WORD))
     roles = broad.select(
@@ -49,21 +50,29 @@ def similar_tracks(
     marked = lookup(heard, materialize(roles, "roles"), "user_id").fillna(1, ["tiles"])
 
     audiences = _audiences(marked, words).where(F.col("audience") >= min_shared)
-    tracks = with_ordered_ids(audiences, "track_id", "id")
+    tracks = materialize(number_rows(audiences, [], ["audience", "track_id"], "id"), "ids")
     ordinary = lookup(marked.where("bit IS NULL"), tracks, "track_id", "inner", heard)
-    overlaps = _counted_overlaps(ordinary, words, min_shared)
+    squares = F.zeroifnull(F.sum(F.col("count") ** 2))
+    masked = broad.where(F.col("rank") <= bits)
+    pairs = int(breadths.agg(squares).first()[0] - masked.agg(squares).first()[0]) // 2
+    overlaps = best_overlaps(_tile_pairs(ordinary), tracks, pairs, min_shared, k)
     if bits >= min_shared:
-        overlaps = (
-            overlaps.unionByName(_masked_overlaps(tracks, words, min_shared, k))
-            .groupBy(*_PAIR)
-            .agg(F.max("shared").alias("shared"))
-        )
-
-    either = F.col("audience_a") + F.col("audience_b") - F.col("shared")
-    scored = overlaps.withColumn("jaccard", F.col("shared") / either)
+        overlaps = overlaps.unionByName(_masked_overlaps(tracks, words, min_shared, k))
+
+    # Ties go by name, so all partners that tie for a place stay until they have theirs.
+    place = F.rank().over(Window.partitionBy("a").orderBy(F.desc("jaccard")))
+    close = (
+        spread_by(overlaps, "a", like=listens)
+        .groupBy(*_PAIR)
+        .agg(F.max("shared").alias("shared"))
+        .withColumn("jaccard", F.col("shared") / (F.col("sizes") - F.col("shared")))
+        .withColumn("place", place)
+        .where(F.col("place") <= k)
+    )
     names = tracks.select("id", "track_id")
-    best = top_k(scored, ["a"], [F.desc("jaccard"), "b"], k).join(names.toDF("a", "track_id"), "a")
-    return best.join(names.toDF("b", "similar_track_id"), "b").select(
+    named = close.join(names.toDF("b", "similar_track_id"), "b")
+    best = top_k(named, ["a"], [F.desc("jaccard"), "similar_track_id"], k)
+    return best.join(names.toDF("a", "track_id"), "a").select(
         "track_id", "rank", "similar_track_id", F.col("shared").alias("shared_listeners"), "jaccard"
     )
 
@@ -76,33 +85,6 @@ def _audiences(marked: DataFrame, words: range) -> DataFrame:
     )
 
 
-def _counted_overlaps(ordinary: DataFrame, words: range, min_shared: int) -> DataFrame:
-    """The full overlap, in both directions, of tracks that have an ordinary listener in common."""
-    # A tile that meets itself gives each pair once: every track takes only those after it.
-    after = F.slice("xs", F.col("place") + 2, F.size("xs"))
-    pairs = (
-        _tile_pairs(ordinary)
-        .select("*", F.posexplode("xs").alias("place", "x"))
-        .select("listeners", "x", F.explode(F.coalesce("ys", after)).alias("y"))
-    )
-    ascending = F.col("x.id") < F.col("y.id")
-
-    def ordered(field: str, first: str, second: str) -> Column:
-        return F.when(ascending, F.col(first)[field]).otherwise(F.col(second)[field])
-
-    ends = [ordered(field, *sides) for field in ("id", "audience") for sides in ("xy", "yx")]
-    overlaps = (
-        pairs.select(*ends, _common_bits("x.mask", "y.mask", words), "listeners")
-        .toDF(*_PAIR, "masked", "listeners")
-        .groupBy(*_PAIR, "masked")
-        .agg((F.sum("listeners") + F.col("masked")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-    swapped = ["b", "a", "audience_b", "audience_a"]
-    mirrored = [F.col(column).alias(name) for column, name in zip(swapped, _PAIR)]
-    return overlaps.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
-
-
 def _tile_pairs(ordinary: DataFrame) -> DataFrame:
     """Track lists `xs` to pair with `ys`, or with themselves, and how many `listeners` have them.
 
@@ -110,7 +92,7 @@ def _tile_pairs(ordinary: DataFrame) -> DataFrame:
     their numbers are in the join key, so a broad listener's pairs come from many tasks.
     """
     tile = F.pmod(F.xxhash64("id"), "tiles").alias("tile")
-    tracks = F.sort_array(F.collect_list(F.struct("id", "audience", "mask"))).alias("xs")
+    tracks = F.sort_array(F.collect_list("id")).alias("xs")
     tiles = materialize(ordinary.groupBy("user_id", "tiles", tile).agg(tracks), "tiles")
     within = tiles.groupBy("xs").agg(F.count("*").alias("listeners"))
 
@@ -151,7 +133,7 @@ def _masked_overlaps(tracks: DataFrame, words: range, min_shared: int, k: int) -
     seekers = eligible.withColumn("mask", label)
     return (
         lookup(seekers, best.withColumn("mask", label), "mask", "inner")
-        .withColumnsRenamed({"id": "a", "audience": "audience_a"})
+        .withColumns({"a": F.col("id"), "sizes": F.col("audience") + F.col("audience_b")})
         .where("a != b")
         .select(*_PAIR, "shared")
     )
