@@ -9,6 +9,7 @@ from tests.building import at, frame, write_dataset
 from tests.comparing import assert_same_rows, defined_rows
 from tests.test_batch_cost import rows_moved
 from tunetally import Dataset, schemas
+from tunetally.discovery import track_graph
 from tunetally.discovery.similar_tracks import similar_tracks
 from tunetally.models import votes
 from tunetally.models.recommendations import Recommender
@@ -52,3 +53,18 @@ def test_track_pairs_are_not_shuffled(spark, tmp_path, moved):
     data, rows = random_history(spark, tmp_path, 100, 200, 8000), []
     assert moved(lambda: rows.extend(similar_tracks(data.listens()).collect())) < 30 * 100 * 200
     assert_same_rows(rows, defined_rows(data.folder, "similar_tracks"))
+
+
+def test_the_graphs_transitions_are_counted_between_numbers(spark, tmp_path, monkeypatch):
+    data, types = random_history(spark, tmp_path, 5, 10, 20), []
+
+    def watched(plays):
+        types.append(dict(plays.dtypes)["track_id"])
+        return transitions(plays)
+
+    monkeypatch.setattr(track_graph, "transitions", watched)
+    graph = track_graph.TrackGraph.of(data.listens())
+    names = {node: track for track, node in graph.tracks.collect()}
+    edges = [(names[a], names[b], weight) for a, b, weight in graph.edges.collect()]
+    assert_same_rows(edges, defined_rows(data.folder, "transitions"))
+    assert types == ["bigint"]
