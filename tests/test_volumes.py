@@ -13,7 +13,9 @@ from tunetally.discovery import track_graph
 from tunetally.discovery.similar_tracks import similar_tracks
 from tunetally.models import votes
 from tunetally.models.recommendations import Recommender
+from tunetally.operators.kpis import with_day
 from tunetally.operators.plays import transitions
+from tunetally.sources.partitioned import PartitionedTable
 
 
 @pytest.fixture
@@ -68,3 +70,13 @@ def test_the_graphs_transitions_are_counted_between_numbers(spark, tmp_path, mon
     edges = [(names[a], names[b], weight) for a, b, weight in graph.edges.collect()]
     assert_same_rows(edges, defined_rows(data.folder, "transitions"))
     assert types == ["bigint"]
+
+
+def test_a_history_is_loaded_and_thinned_out_without_a_shuffle(
+    spark, tmp_path, moved, no_broadcasts
+):
+    rows = with_day(random_history(spark, tmp_path, 100, 20, 20).listens())
+    table, days = PartitionedTable(spark, str(tmp_path / "table"), rows.schema), ["2024-06-03"]
+    assert moved(lambda: table.replace_partitions(rows, gather=False), "load") == 2000
+    assert moved(lambda: table.thin_out(days, lambda day: day.where("file_no > 0"))) < 2000
+    assert_same_rows(table.read(), rows.where("file_no > 0"))
