@@ -12,6 +12,7 @@ from tunetally import Dataset, schemas
 from tunetally.discovery import track_graph
 from tunetally.discovery.similar_tracks import similar_tracks
 from tunetally.models import votes
+from tunetally.models.genre_labels import predict_genres
 from tunetally.models.recommendations import Recommender
 from tunetally.operators.kpis import with_day
 from tunetally.operators.plays import transitions
@@ -80,3 +81,8 @@ def test_a_history_is_loaded_and_thinned_out_without_a_shuffle(
     assert moved(lambda: table.replace_partitions(rows, gather=False), "load") == 2000
     assert moved(lambda: table.thin_out(days, lambda day: day.where("file_no > 0"))) < 2000
     assert_same_rows(table.read(), rows.where("file_no > 0"))
+
+
+def test_genre_votes_are_not_shuffled_genre_by_genre(spark, tmp_path, moved):
+    data = random_history(spark, tmp_path, 20, 200, 1000, genres=200)
+    assert moved(lambda: predict_genres(data.songs(), data.listens()).collect()) < 15 * 20 * 200

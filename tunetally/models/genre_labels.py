@@ -14,6 +14,7 @@ from tunetally.operators.catalog import track_artists, track_genres, track_label
 from tunetally.operators.joins import lookup
 from tunetally.operators.plays import complete
 from tunetally.scratch import materialize
+from tunetally.sizing import spread_by
 from tunetally.sources.tables import store
 
 # For each kind of clue, its weight in the vote and the evidence at which it earns half of that.
@@ -30,22 +31,23 @@ def predict_genres(songs: DataFrame, listens: DataFrame) -> DataFrame:
     """Each track's `labels`, its `predicted_genre`, and that genre's share of the votes."""
     labels = F.collect_list("track_genre").alias("labels")
     tracks = materialize(track_genres(songs).groupBy("track_id").agg(labels), "labels")
-    clues = lookup(_clues(songs, listens), tracks, "track_id", "inner", listens)
-    clues = materialize(clues, "clues")
+    found = _clues(songs, listens)
+    clues = materialize(lookup(found, tracks, "track_id", "inner", listens), "clues")
+    # A clue's counts travel as one row, and are unfolded only where their track's votes are added.
+    counted = lookup(clues, _label_counts(clues), "clue", "inner").drop("clue")
 
     own = F.array_contains("labels", F.col("genre")).cast("int")
     others = F.col("total") - F.size("labels")
     evidence = (
-        lookup(clues, _label_counts(clues), "clue", "inner")
-        .select("track_id", "kind", "labels", "total", F.inline("counts"))
+        spread_by(counted, "track_id", like=found)
+        .select("track_id", "kind", "labels", "total", F.inline(F.arrays_zip("genre", "count")))
         .where(F.col("count") > own)
         .groupBy("track_id", "kind", "genre")
         .agg(F.sum((F.col("count") - own) / (others + 1)).alias("evidence"))
     )
     of_kind = F.sum("evidence").over(Window.partitionBy("track_id", "kind"))
     predictions = (
-        evidence.repartition("track_id")
-        .withColumn("vote", _setting(0) * F.col("evidence") / (of_kind + _setting(1)))
+        evidence.withColumn("vote", _setting(0) * F.col("evidence") / (of_kind + _setting(1)))
         .groupBy("track_id", "genre")
         .agg(F.round(F.sum("vote"), 9).alias("votes"))
         .groupBy("track_id")
@@ -92,7 +94,7 @@ def _clues(songs: DataFrame, listens: DataFrame) -> DataFrame:
 
 
 def _label_counts(clues: DataFrame) -> DataFrame:
-    """For each clue, how many of its tracks have each label."""
+    """For each clue, a list of each `genre` and one with the `count` of its tracks that have it."""
     return (
         clues.select("clue", F.explode("labels").alias("genre"))
         .groupBy("clue", "genre")
@@ -100,8 +102,9 @@ def _label_counts(clues: DataFrame) -> DataFrame:
         .groupBy("clue")
         .agg(
             F.sum("count").alias("total"),
-            F.collect_list(F.struct("genre", "count")).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("genre", "count"))).alias("counts"),
         )
+        .select("clue", "total", "counts.genre", "counts.count")
     )
 
 
