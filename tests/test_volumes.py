@@ -1,11 +1,12 @@
 """What the heavy jobs shuffle, write and hold in one task, which doesn't show in their results."""
 
+import gzip
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame, write_dataset
+from tests.building import at, frame, write_dataset, write_files
 from tests.comparing import assert_same_rows, defined_rows
 from tests.test_batch_cost import rows_moved
 from tunetally import Dataset, schemas
@@ -17,6 +18,7 @@ from tunetally.models.recommendations import Recommender
 from tunetally.operators.kpis import with_day
 from tunetally.operators.plays import transitions
 from tunetally.sources.partitioned import PartitionedTable
+from tunetally.streaming.landing import LandingIngest
 
 
 @pytest.fixture
@@ -86,3 +88,17 @@ def test_a_history_is_loaded_and_thinned_out_without_a_shuffle(
 def test_genre_votes_are_not_shuffled_genre_by_genre(spark, tmp_path, moved):
     data = random_history(spark, tmp_path, 20, 200, 1000, genres=200)
     assert moved(lambda: predict_genres(data.songs(), data.listens()).collect()) < 15 * 20 * 200
+
+
+def landing_job(spark, folder, files: dict[str, bytes]) -> LandingIngest:
+    """A job that takes one file a batch, with a catalogue of 20,000 tracks."""
+    data, landing = random_history(spark, folder, 1, 1, 20_000), write_files(folder / "in", files)
+    locations = str(folder / "job"), landing, str(folder / "archive")
+    return LandingIngest(data.songs(), data.users(), *locations, files_per_batch=1)
+
+
+def test_a_landed_file_shuffles_only_its_own_songs(spark, tmp_path, moved, no_broadcasts):
+    content = gzip.compress(b"user_id,track_id,listen_time\nu,t7,\n,,2024-06-03 00:00:00\n")
+    job = landing_job(spark, tmp_path, {"a.csv.gz": content})
+    assert moved(job.take_landed) < 1000
+    assert_same_rows(job.read().select("track_name"), [("T7",), (None,)])
