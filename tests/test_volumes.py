@@ -102,3 +102,18 @@ def test_a_landed_file_shuffles_only_its_own_songs(spark, tmp_path, moved, no_br
     job = landing_job(spark, tmp_path, {"a.csv.gz": content})
     assert moved(job.take_landed) < 1000
     assert_same_rows(job.read().select("track_name"), [("T7",), (None,)])
+
+
+def test_a_resumed_landing_job_shuffles_no_catalogue(spark, tmp_path, moved, no_broadcasts):
+    def move_then_crash(files):
+        move(files).collect()
+        raise InterruptedError("made-up failure")
+
+    header = b"user_id,track_id,listen_time\n"
+    job = landing_job(spark, tmp_path, {"a.csv": header + b"u,t1,\n"})
+    move, job._move = job._move, move_then_crash
+    with pytest.raises(InterruptedError):
+        job.take_landed()
+    resumed = landing_job(spark, tmp_path, {"b.csv": header + b"u,t2,\n"})
+    assert moved(resumed.take_landed) < 1000
+    assert_same_rows(resumed.read().select("track_name"), [("T1",), ("T2",)])
