@@ -17,6 +17,7 @@ from tunetally.models.genre_labels import predict_genres
 from tunetally.models.recommendations import Recommender
 from tunetally.operators.kpis import with_day
 from tunetally.operators.plays import transitions
+from tunetally.plans.compaction import compact, file_sizes
 from tunetally.sources.partitioned import PartitionedTable
 from tunetally.streaming.landing import LandingIngest
 
@@ -117,3 +118,13 @@ def test_a_resumed_landing_job_shuffles_no_catalogue(spark, tmp_path, moved, no_
     resumed = landing_job(spark, tmp_path, {"b.csv": header + b"u,t2,\n"})
     assert moved(resumed.take_landed) < 1000
     assert_same_rows(resumed.read().select("track_name"), [("T1",), ("T2",)])
+
+
+def test_a_large_table_is_compacted_without_a_shuffle(spark, tmp_path, moved, no_broadcasts):
+    rows = with_day(random_history(spark, tmp_path, 100, 20, 20).listens())
+    rows = rows.select(F.when(F.col("file_no") > 9, F.col("day")).alias("day"), "track_id")
+    table = PartitionedTable(spark, str(tmp_path / "table"), rows.schema)
+    rows.repartition(4).write.parquet(table.path, partitionBy="day")
+    assert moved(lambda: compact(table)) < 2.5 * 2000
+    assert_same_rows(table.read(), rows)
+    assert [row.files for row in file_sizes(table).collect()] == [1, 1, 1]

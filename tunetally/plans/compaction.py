@@ -1,7 +1,5 @@
 """Merging the many small files that repeated loads leave in a table, changing no row."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tunetally.functions.times import day_of
 from tunetally.operators.joins import join_null_safe
 from tunetally.schemas import TEXT
 from tunetally.scratch import materialize
-from tunetally.sources.partitioned import Partition, PartitionedTable, dealt_to_files
+from tunetally.sources.partitioned import Partition, PartitionedTable
 
 TARGET_BYTES = 128 << 20
 
@@ -37,9 +35,7 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_BYTES) -> set[Pa
         file_counts = dict(set(map(tuple, wanted)) - tried)
         if not file_counts:
             return {partition for partition, _ in tried}
-        place = F.hash("_metadata.file_path", "_metadata.row_index")
-        arrange = partial(dealt_to_files, column=table.partition, counts=file_counts, draw=place)
-        table.rearrange(file_counts, arrange)
+        table.rearrange(file_counts)
         tried |= file_counts.items()
 
 
