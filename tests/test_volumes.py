@@ -18,6 +18,7 @@ from tunetally.models.recommendations import Recommender
 from tunetally.operators.kpis import with_day
 from tunetally.operators.plays import transitions
 from tunetally.plans.compaction import compact, file_sizes
+from tunetally.plans.scopes import DayScope
 from tunetally.sources.partitioned import PartitionedTable
 from tunetally.streaming.landing import LandingIngest
 
@@ -128,3 +129,10 @@ def test_a_large_table_is_compacted_without_a_shuffle(spark, tmp_path, moved, no
     assert moved(lambda: compact(table)) < 2.5 * 2000
     assert_same_rows(table.read(), rows)
     assert [row.files for row in file_sizes(table).collect()] == [1, 1, 1]
+
+
+def test_the_first_history_is_shuffled_only_for_its_joins(spark, tmp_path, moved, no_broadcasts):
+    data = random_history(spark, tmp_path, 200, 100, 100)
+    scope = DayScope(spark, str(tmp_path / "output"), str(tmp_path / "serving"))
+    assert moved(lambda: scope.load_history(data.enriched(), data.listens())) < 3.7 * 20_000
+    assert {row.listen_count for row in scope.serving.read().collect()} == {10_000}

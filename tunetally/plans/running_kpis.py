@@ -8,8 +8,8 @@ Unique listeners and ranks can't simply be added up, so a log by day holds four
 * `leader`: the best titles that a batch touched, with their plays so far. Plays only ever rise, so
   the chart is always among these.
 
-A batch meets only the stored listeners and titles that it has itself. The results need only the
-last two kinds, which are a few rows per genre.
+A batch meets only the stored listeners and titles that it has itself, and its new days meet nothing.
+The results need only the last two kinds, which are a few rows per genre.
 """
 
 from collections.abc import Iterable, Sequence
@@ -51,10 +51,13 @@ class RunningKpis:
         with cached(tallies):
             days = partition_sizes(tallies)
             self._log.compact(days, batch)
-            earlier = self._log.read(days).where(F.col("batch") < batch)
-            earlier = near_batch(earlier, tallies, _KEY, sum(days.values()))
-            with cached(_with_earlier_plays(tallies, earlier)) as met:
-                self._log.append(_entries(met), batch)
+            known = days.keys() & self._log.partitions()
+            is_known = F.coalesce(F.col("day").cast(TEXT), F.lit("")).isin([d or "" for d in known])
+            again, fresh = tallies.where(is_known), tallies.where(~is_known)
+            earlier = self._log.read(known).where(F.col("batch") < batch)
+            earlier = near_batch(earlier, again, _KEY, sum(days[day] for day in known))
+            with cached(_with_earlier_plays(again, earlier)) as met:
+                self._log.append(_entries(met.unionByName(fresh, allowMissingColumns=True)), batch)
         return list(days)
 
     def forget(self, days: Sequence[Partition]) -> None:
