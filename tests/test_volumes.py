@@ -136,3 +136,9 @@ def test_the_first_history_is_shuffled_only_for_its_joins(spark, tmp_path, moved
     scope = DayScope(spark, str(tmp_path / "output"), str(tmp_path / "serving"))
     assert moved(lambda: scope.load_history(data.enriched(), data.listens())) < 3.7 * 20_000
     assert {row.listen_count for row in scope.serving.read().collect()} == {10_000}
+
+
+def test_a_contracted_graph_holds_each_pair_once(spark):
+    edges = frame(spark, "source LONG, target LONG, weight LONG", [(1, 2, 5), (2, 3, 7), (1, 3, 1)])
+    merges = frame(spark, "node LONG, home LONG", [(3, 1)])
+    assert_same_rows(track_graph._contract(edges, merges), [(1, 2, 12), (1, 1, 1)])
