@@ -15,7 +15,7 @@ from tunetally.discovery.similar_tracks import similar_tracks
 from tunetally.models import votes
 from tunetally.models.genre_labels import predict_genres
 from tunetally.models.recommendations import Recommender
-from tunetally.operators.kpis import with_day
+from tunetally.operators.kpis import tally, with_day
 from tunetally.operators.plays import transitions
 from tunetally.plans.compaction import compact, file_sizes
 from tunetally.plans.scopes import DayScope
@@ -142,3 +142,10 @@ def test_a_contracted_graph_holds_each_pair_once(spark):
     edges = frame(spark, "source LONG, target LONG, weight LONG", [(1, 2, 5), (2, 3, 7), (1, 3, 1)])
     merges = frame(spark, "node LONG, home LONG", [(3, 1)])
     assert_same_rows(track_graph._contract(edges, merges), [(1, 2, 12), (1, 1, 1)])
+
+
+def test_tallies_per_file_shuffle_each_listen_once(spark, moved):
+    columns = "file_no LONG, listen_time TIMESTAMP_NTZ, user_id STRING, track_name STRING"
+    rows = [(n % 7, at(), f"u{n}", f"T{n}") for n in range(500)]
+    enriched = frame(spark, f"{columns}, track_genre STRING, duration_ms LONG", rows)
+    assert moved(tally(enriched, ["file_no"]).collect) == 500

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup
-from tunetally.operators.kpis import TALLIES, tally
+from tunetally.operators.kpis import DAY_GENRE, TALLIES, tally
 from tunetally.plans.results import RESULTS, Result
 from tunetally.plans.running_kpis import RunningKpis
 from tunetally.plans.serving import BY_FILE_NUMBER, ServingTables
 from tunetally.schemas import EVENT, schema
 from tunetally.scratch import cached
 from tunetally.session import side_by_side
+from tunetally.sizing import spread_by
 from tunetally.sources.partitioned import BatchLog
 from tunetally.streaming.job import CountingJob
 
@@ -58,15 +59,19 @@ class PerFileKpis(CountingJob):
         return stream.select(*EVENT.names, "file_no")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.append(tally(self.enrich(batch), ["file_no"]), batch_id)
+        self._tallies.append(tally(self.enrich(batch), ["file_no"]), batch_id, gather=False)
         days = self._tallies.partitions_of(batch_id)
         self._tallies.compact(days, batch_id)
         stored = self._tallies.read(days)
         # The range lets the scan skip the tallies of most earlier batches.
         in_range = F.col("file_no").between(*batch.agg(F.min("file_no"), F.max("file_no")).first())
-        files = batch.select("file_no").distinct()
-        whole_files = lookup(stored.where(in_range), files, "file_no", "left_semi")
+        with cached(batch.select("file_no").distinct()) as files:
+            # Counting fills the cache, so the join is planned by the true number of files.
+            files.count()
+            whole_files = lookup(stored.where(in_range), files, "file_no", "left_semi")
+            self._publish(spread_by(whole_files, "file_no", *DAY_GENRE))
 
+    def _publish(self, whole_files: DataFrame) -> None:
         def publish(result: Result) -> None:
             with cached(result.from_tallies(whole_files, ["file_no"])) as rows:
                 self.serving.upsert(result, rows)
