@@ -20,6 +20,7 @@ from tunetally.operators.plays import transitions
 from tunetally.plans.compaction import compact, file_sizes
 from tunetally.plans.scopes import DayScope
 from tunetally.sources.partitioned import PartitionedTable
+from tunetally.streaming.exact_kpis import CumulativeKpis
 from tunetally.streaming.landing import LandingIngest
 
 
@@ -149,3 +150,18 @@ def test_tallies_per_file_shuffle_each_listen_once(spark, moved):
     rows = [(n % 7, at(), f"u{n}", f"T{n}") for n in range(500)]
     enriched = frame(spark, f"{columns}, track_genre STRING, duration_ms LONG", rows)
     assert moved(tally(enriched, ["file_no"]).collect) == 500
+
+
+def first_batch_cost(spark, folder, moved, job_type) -> float:
+    """The rows moved for each listen, where every listen has a listener of its own.
+
+    Six are needed: to find hot keys, for two joins, the tally, the files' layout and the write.
+    """
+    data = random_history(spark, folder, 3000, 1, 1)
+    job = job_type(data.songs(), data.users(), str(folder / "job"))
+    batch = job.prepare(data.listens().withColumn("arrived_at", F.col("listen_time")))
+    return moved(lambda: job.handle(batch, 0)) / 3000
+
+
+def test_new_days_of_the_cumulative_kpis_meet_nothing(spark, tmp_path, moved, no_broadcasts):
+    assert first_batch_cost(spark, tmp_path, moved, CumulativeKpis) < 6.5

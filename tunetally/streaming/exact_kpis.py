@@ -32,7 +32,7 @@ class CumulativeKpis(CountingJob):
         return stream.select(*EVENT.names)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._kpis.add(self.enrich(batch), batch_id)
+        days = self._kpis.add(self.enrich_by_day(batch), batch_id)
 
         def publish(result: Result) -> None:
             self.serving.replace_days(result, self._kpis.rows(result, days))
@@ -59,7 +59,7 @@ class PerFileKpis(CountingJob):
         return stream.select(*EVENT.names, "file_no")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.append(tally(self.enrich(batch), ["file_no"]), batch_id, gather=False)
+        self._tallies.append(tally(self.enrich_by_day(batch), ["file_no"]), batch_id, gather=False)
         days = self._tallies.partitions_of(batch_id)
         self._tallies.compact(days, batch_id)
         stored = self._tallies.read(days)

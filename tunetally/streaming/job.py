@@ -6,7 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tunetally.functions.times import day_of
 from tunetally.operators.enrichment import enrich, users_for_counting
+from tunetally.schemas import TIME
 from tunetally.session import LISTING_TASKS, temporary_setting
 from tunetally.sizing import task_count
 
@@ -66,6 +68,10 @@ class CountingJob(StreamJob):
     def enrich(self, listens: DataFrame, profile: DataFrame | None = None) -> DataFrame:
         return enrich(listens, self._songs, self._counted_users, profile).drop("user_name")
 
+    def enrich_by_day(self, listens: DataFrame) -> DataFrame:
+        """For daily figures. Times are cut to midnight, which makes the joins' shuffles smaller."""
+        return self.enrich(listens.withColumn("listen_time", day_of().cast(TIME)), listens)
+
     @cached_property
     def _counted_users(self) -> DataFrame:
         return users_for_counting(self._users)
