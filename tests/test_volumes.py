@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.building import at, frame, write_dataset, write_files
 from tests.comparing import assert_same_rows, defined_rows
 from tests.test_batch_cost import rows_moved
+from tests.test_operators import largest_task_share
 from tunetally import Dataset, schemas
 from tunetally.discovery import track_graph
 from tunetally.discovery.similar_tracks import similar_tracks
 from tunetally.models import votes
 from tunetally.models.genre_labels import predict_genres
 from tunetally.models.recommendations import Recommender
+from tunetally.operators.joins import pair_up
 from tunetally.operators.kpis import tally, with_day
 from tunetally.operators.plays import transitions
 from tunetally.plans.compaction import compact, file_sizes
@@ -165,3 +167,10 @@ def first_batch_cost(spark, folder, moved, job_type) -> float:
 
 def test_new_days_of_the_cumulative_kpis_meet_nothing(spark, tmp_path, moved, no_broadcasts):
     assert first_batch_cost(spark, tmp_path, moved, CumulativeKpis) < 6.5
+
+
+def test_pairing_up_spreads_a_hot_key_with_one_shuffle(spark, moved, no_broadcasts):
+    rows = spark.range(0, 4000, 1, 1).withColumn("key", F.col("id") % 4)
+    pairs = pair_up(rows, spark.range(4).toDF("key"), "key")
+    assert moved(pairs.collect) < 1.5 * 4000
+    assert largest_task_share(pairs) < 1 / 3

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup, pair_up
 from tunetally.operators.plays import complete
-from tunetally.operators.ranking import number_rows
+from tunetally.operators.ranking import number_rows, with_ordered_ids
 from tunetally.scratch import materialize
+from tunetally.sizing import measured
 
 # Each set is also hashed into a bitmap of this many 64-bit words, which bounds any overlap.
 _BITMAP_WORDS = 8
@@ -26,11 +27,16 @@ def similar_listeners(
     """The pairs of accounts with `min_tracks` tracks each and a Jaccard overlap of `threshold`."""
     sets = _ordered_sets(listens, min_tracks)
     candidates = materialize(_candidates(sets, threshold), "candidates")
-    tracks = sets.select("user_id", "track_id")
+
+    def tracks(side: str) -> DataFrame:
+        accounts = measured(candidates.select(side).distinct())
+        theirs = sets.select(F.col("user_id").alias(side), "track_id")
+        return lookup(theirs, accounts, side, "left_semi")
+
     shared = F.col("shared_tracks")
     return (
-        pair_up(tracks.toDF("smaller", "track_id"), candidates, "smaller")
-        .join(tracks.toDF("larger", "track_id"), ["larger", "track_id"])
+        pair_up(materialize(tracks("smaller"), "tracks"), candidates, "smaller")
+        .join(tracks("larger"), ["larger", "track_id"])
         .groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("shared_tracks"))
         .where(_suffices(shared, F.col("sizes"), threshold))
@@ -48,9 +54,12 @@ def _ordered_sets(listens: DataFrame, min_tracks: int) -> DataFrame:
     heard = materialize(complete(listens, "user_id", "track_id").distinct(), "heard")
     sizes = heard.groupBy("user_id").agg(F.count("*").alias("size"))
     audiences = heard.groupBy("track_id").agg(F.count("*").alias("audience"))
-    sets = lookup(heard, sizes.where(F.col("size") >= min_tracks), "user_id", "inner")
-    sets = lookup(sets, audiences, "track_id", "inner", heard)
-    ranked = number_rows(sets, ["user_id"], ["audience", "track_id"])
+    # From here on a track is its number in the order from rare to popular.
+    numbers = with_ordered_ids(audiences, ["audience", "track_id"], "number").drop("audience")
+    sets = lookup(heard, numbers, "track_id", "inner").withColumn("track_id", F.col("number"))
+    sizes = measured(sizes.where(F.col("size") >= min_tracks))
+    sets = lookup(sets.drop("number"), sizes, "user_id", "inner", heard)
+    ranked = number_rows(sets, ["user_id"], ["track_id"])
     remain = (F.col("size") - F.col("rank")).alias("remain")
     return materialize(ranked.select("track_id", "user_id", "size", remain), "sets")
 
