@@ -19,6 +19,7 @@ from tunetally.models.recommendations import Recommender
 from tunetally.operators.joins import pair_up
 from tunetally.operators.kpis import tally, with_day
 from tunetally.operators.plays import transitions
+from tunetally.plans.backfill import EnrichedHistory
 from tunetally.plans.compaction import compact, file_sizes
 from tunetally.plans.scopes import DayScope
 from tunetally.sources.partitioned import PartitionedTable
@@ -174,3 +175,10 @@ def test_pairing_up_spreads_a_hot_key_with_one_shuffle(spark, moved, no_broadcas
     pairs = pair_up(rows, spark.range(4).toDF("key"), "key")
     assert moved(pairs.collect) < 1.5 * 4000
     assert largest_task_share(pairs) < 1 / 3
+
+
+def test_a_backfill_shuffles_listens_only_for_its_joins(spark, tmp_path, moved, no_broadcasts):
+    data = random_history(spark, tmp_path, 200, 20, 20)
+    history = EnrichedHistory(data.listens(), data.songs(), data.users(), str(tmp_path / "table"))
+    assert moved(history.load) < 3.5 * 4000
+    assert history.table.read().count() == 4000

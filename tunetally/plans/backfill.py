@@ -12,7 +12,7 @@ from tunetally.operators.joins import join_null_safe, lookup
 from tunetally.operators.kpis import with_day
 from tunetally.schemas import DATE, LISTENS, LONG, SONG_DETAILS, TIME, USER_DETAILS, schema
 from tunetally.scratch import materialize
-from tunetally.sources.partitioned import Partition, PartitionedTable
+from tunetally.sources.partitioned import Partition, PartitionedTable, has_many_partitions
 
 # Each row also says how many versions of its track and of its user matched; 0 if none did.
 HISTORY = schema(
@@ -41,7 +41,8 @@ class EnrichedHistory:
         enriched = lookup(listens, self._users, "user_id")
         enriched = lookup(enriched, self._songs, "track_id", profile=listens)
         enriched = fill_unknown(enriched).fillna(0, ["song_versions", "user_versions"])
-        self.table.replace_partitions(with_day(enriched), days or ())
+        gather = days is not None or has_many_partitions(with_day(listens))
+        self.table.replace_partitions(with_day(enriched), days or (), gather)
 
     def verified_coverage(self) -> DataFrame:
         """Each stored day's size and match coverage. Raises if a listen is missing or doubled."""
