@@ -182,3 +182,8 @@ def test_a_backfill_shuffles_listens_only_for_its_joins(spark, tmp_path, moved,
     history = EnrichedHistory(data.listens(), data.songs(), data.users(), str(tmp_path / "table"))
     assert moved(history.load) < 3.5 * 4000
     assert history.table.read().count() == 4000
+
+
+def test_transitions_shuffle_the_plays_once(spark, tmp_path, moved):
+    listens = random_history(spark, tmp_path, 500, 10, 10).listens()
+    assert moved(transitions(listens).collect) < 1.5 * 5000
