@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from tests.building import at, frame, write_dataset, write_files
 from tests.comparing import assert_same_rows, defined_rows
 from tests.test_batch_cost import rows_moved
 from tests.test_operators import largest_task_share
-from tunetally import Dataset, schemas
+from tests.test_physical_plans import plan
+from tunetally import Dataset, schemas, sizing
 from tunetally.discovery import track_graph
 from tunetally.discovery.similar_tracks import similar_tracks
 from tunetally.models import votes
@@ -22,6 +24,8 @@ from tunetally.operators.plays import transitions
 from tunetally.plans.backfill import EnrichedHistory
 from tunetally.plans.compaction import compact, file_sizes
 from tunetally.plans.scopes import DayScope
+from tunetally.reports.genres import genre_stats_rollup
+from tunetally.session import temporary_setting
 from tunetally.sources.partitioned import PartitionedTable
 from tunetally.streaming.exact_kpis import CumulativeKpis
 from tunetally.streaming.landing import LandingIngest
@@ -187,3 +191,19 @@ def test_a_backfill_shuffles_listens_only_for_its_joins(spark, tmp_path, moved,
 def test_transitions_shuffle_the_plays_once(spark, tmp_path, moved):
     listens = random_history(spark, tmp_path, 500, 10, 10).listens()
     assert moved(transitions(listens).collect) < 1.5 * 5000
+
+
+@pytest.fixture
+def outgrown(spark, tmp_path, monkeypatch) -> Dataset:
+    """A history that is forty times what a task should get."""
+    data = random_history(spark, tmp_path, 200, 20, 20)
+    monkeypatch.setattr(sizing, "_LEAST_TASK_BYTES", 1, raising=False)
+    advised = sizing.stored_bytes(data.listens()) // 10
+    with temporary_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", advised):
+        yield data
+
+
+def test_the_rollups_tasks_follow_the_size_of_the_history(outgrown):
+    text = plan(genre_stats_rollup(outgrown.enriched()))
+    tasks = re.findall(r"hashpartitioning\(.*user_id#\d+, (\d+)\)", text)
+    assert tasks and min(map(int, tasks)) >= 40

@@ -12,6 +12,7 @@ from tunetally.operators.kpis import DAY_GENRE, with_average, with_day
 from tunetally.operators.plays import complete
 from tunetally.schemas import DATE, DOUBLE
 from tunetally.scratch import materialize
+from tunetally.sizing import spread_by
 
 
 def period_start(day: Column) -> Column:
@@ -39,8 +40,9 @@ def genre_stats_rollup(enriched: DataFrame) -> DataFrame:
         "all": F.row_number().over(in_order) == 1,
     }
     known = F.col("user_id").isNotNull()
+    listens = with_genre_totals(spread_by(with_day(enriched), "day", "user_id"))
     daily = (
-        _listener_days(with_genre_totals(with_day(enriched)), scope)
+        spread_by(_listener_days(listens, scope), *scope, "user_id")
         .withColumns({f"new_{grain}": known & first for grain, first in is_first_of.items()})
         .groupBy("day", *scope)
         .agg(
