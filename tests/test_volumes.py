@@ -24,6 +24,7 @@ from tunetally.operators.plays import transitions
 from tunetally.plans.backfill import EnrichedHistory
 from tunetally.plans.compaction import compact, file_sizes
 from tunetally.plans.scopes import DayScope
+from tunetally.quality.kpi_audits import serving_drift
 from tunetally.reports.genres import genre_stats_rollup
 from tunetally.session import temporary_setting
 from tunetally.sources.partitioned import PartitionedTable
@@ -207,3 +208,9 @@ def test_the_rollups_tasks_follow_the_size_of_the_history(outgrown):
     text = plan(genre_stats_rollup(outgrown.enriched()))
     tasks = re.findall(r"hashpartitioning\(.*user_id#\d+, (\d+)\)", text)
     assert tasks and min(map(int, tasks)) >= 40
+
+
+def test_the_drift_audits_tasks_follow_the_size_of_the_history(outgrown):
+    text = plan(serving_drift(outgrown.enriched()))
+    tasks = re.findall(r"hashpartitioning\(.*(?:user_id|track_name)#\d+, (\d+)\)", text)
+    assert tasks and min(map(int, tasks)) >= 40

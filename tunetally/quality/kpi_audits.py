@@ -22,6 +22,7 @@ from tunetally.operators.kpis import (
 )
 from tunetally.schemas import DOUBLE, EVENT, LONG
 from tunetally.scratch import materialize
+from tunetally.sizing import spread_by
 
 
 def deduplicated_genre_stats(listens: DataFrame, songs: DataFrame) -> DataFrame:
@@ -84,8 +85,9 @@ def serving_drift(enriched: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     length of the last file's chart and the length of the longest.
     """
     tallies = materialize(tally(enriched, ["file_no"]), "tallies")
+    by_file = spread_by(tallies, "file_no", *DAY_GENRE, like=enriched)
     served_stats = (
-        tallied_genre_stats(tallies, ["file_no"])
+        tallied_genre_stats(by_file, ["file_no"])
         .groupBy(*DAY_GENRE)
         .agg(
             F.count("*").alias("file_count"),
@@ -95,14 +97,17 @@ def serving_drift(enriched: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     )
     leader = F.when(F.col("rank") == 1, F.struct("file_no", "track_name"))
     served_charts = (
-        tallied_top_songs(tallies, ["file_no"], k)
+        tallied_top_songs(by_file, ["file_no"], k)
         .groupBy(*DAY_GENRE)
         .agg(
             F.max(leader)["track_name"].alias("served_leader"),
             (F.max("rank") - F.max(F.struct("file_no", "rank"))["rank"]).alias("stale_ranks"),
         )
     )
-    true_stats, true_leaders = tallied_genre_stats(tallies), tallied_top_songs(tallies, k=1)
+    by_listener, by_title = (
+        spread_by(tallies, *DAY_GENRE, name, like=enriched) for name in ("user_id", "track_name")
+    )
+    true_stats, true_leaders = tallied_genre_stats(by_listener), tallied_top_songs(by_title, k=1)
     sides = [true_stats, true_leaders, served_stats, served_charts]
     return reduce(lambda left, right: join_null_safe(left, right, DAY_GENRE), sides).select(
         *DAY_GENRE,
