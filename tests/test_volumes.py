@@ -25,6 +25,7 @@ from tunetally.plans.backfill import EnrichedHistory
 from tunetally.plans.compaction import compact, file_sizes
 from tunetally.plans.scopes import DayScope
 from tunetally.quality.kpi_audits import serving_drift
+from tunetally.reports import charts
 from tunetally.reports.genres import genre_stats_rollup
 from tunetally.session import temporary_setting
 from tunetally.sources.partitioned import PartitionedTable
@@ -214,3 +215,10 @@ def test_the_drift_audits_tasks_follow_the_size_of_the_history(outgrown):
     text = plan(serving_drift(outgrown.enriched()))
     tasks = re.findall(r"hashpartitioning\(.*(?:user_id|track_name)#\d+, (\d+)\)", text)
     assert tasks and min(map(int, tasks)) >= 40
+
+
+def test_the_artist_charts_tasks_follow_the_size_of_the_history(outgrown, monkeypatch):
+    monkeypatch.setattr(charts, "number_rows", lambda rows, *_: rows.withColumn("rank", F.lit(1)))
+    text = plan(charts.artist_weekly_stats(outgrown.listens(), outgrown.songs()))
+    tasks = re.findall(r"hashpartitioning\(.*user_id#\d+, (\d+)\)", text)
+    assert tasks and min(map(int, tasks)) >= 40

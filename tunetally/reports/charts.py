@@ -13,7 +13,7 @@ from tunetally.operators.plays import complete
 from tunetally.operators.ranking import number_rows, top_k
 from tunetally.schemas import EVENT, INT
 from tunetally.scratch import materialize
-from tunetally.sizing import measured
+from tunetally.sizing import measured, spread_by
 
 
 def song_daily_stats(enriched: DataFrame) -> DataFrame:
@@ -58,16 +58,17 @@ def artist_weekly_stats(listens: DataFrame, songs: DataFrame) -> DataFrame:
     timed = listens.where(F.col("listen_time").isNotNull()).withColumn("week_start", week_of())
     group = ["week_start", "artist"]
 
-    def by_artist(rows: DataFrame):
+    def with_artists(rows: DataFrame) -> DataFrame:
         credited = lookup(rows, credits, "track_id", profile=listens)
-        return credited.fillna({"artist": UNKNOWN, "credited": 1}).groupBy(*group)
+        return credited.fillna({"artist": UNKNOWN, "credited": 1})
 
-    plays = by_artist(timed.groupBy("week_start", "track_id").count()).agg(
+    plays = with_artists(timed.groupBy("week_start", "track_id").count()).groupBy(*group).agg(
         F.sum("count").alias("play_count"),
         F.sum(F.col("count") / F.col("credited")).alias("split_plays"),
         F.count("track_id").alias("track_count"),
     )
-    listeners = by_artist(timed).agg(F.count_distinct("user_id").alias("unique_listeners"))
+    heard = spread_by(with_artists(timed), *group, "user_id")
+    listeners = heard.groupBy(*group).agg(F.count_distinct("user_id").alias("unique_listeners"))
     artists = plays.join(listeners, group)
     ranked = number_rows(artists, ["week_start"], [F.desc("play_count"), "artist"])
     measures = ["play_count", "split_plays", "unique_listeners", "track_count"]
