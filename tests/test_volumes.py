@@ -29,6 +29,7 @@ from tunetally.reports import charts
 from tunetally.reports.genres import genre_stats_rollup
 from tunetally.session import temporary_setting
 from tunetally.sources.partitioned import PartitionedTable
+from tunetally.streaming.daily_close import DailyClose
 from tunetally.streaming.exact_kpis import CumulativeKpis
 from tunetally.streaming.landing import LandingIngest
 
@@ -222,3 +223,7 @@ def test_the_artist_charts_tasks_follow_the_size_of_the_history(outgrown, monkey
     text = plan(charts.artist_weekly_stats(outgrown.listens(), outgrown.songs()))
     tasks = re.findall(r"hashpartitioning\(.*user_id#\d+, (\d+)\)", text)
     assert tasks and min(map(int, tasks)) >= 40
+
+
+def test_new_days_of_the_daily_close_meet_nothing(spark, tmp_path, moved, no_broadcasts):
+    assert first_batch_cost(spark, tmp_path, moved, DailyClose) < 6.5

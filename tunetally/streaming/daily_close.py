@@ -50,13 +50,13 @@ class DailyClose(CountingJob):
 
     def _divert(self, listens: DataFrame, batch_id: int) -> None:
         self.diverted.append(listens, batch_id)
-        late = with_day(self.enrich(listens.where("reason = 'late'")))
+        late = with_day(self.enrich_by_day(listens.where("reason = 'late'")))
         self._late.append(_late_totals(late.withColumn("late_count", F.lit(1))), batch_id)
         for table in (self.diverted, self._late):
             table.compact(table.partitions_of(batch_id), batch_id)
 
     def _count(self, on_time: DataFrame, batch_id: int) -> None:
-        open_days = self._kpis.add(self.enrich(on_time), batch_id)
+        open_days = self._kpis.add(self.enrich_by_day(on_time), batch_id)
         self._stats.replace_partitions(self._kpis.rows(GENRE_STATS, open_days))
 
 
