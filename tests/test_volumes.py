@@ -11,7 +11,7 @@ from tests.building import at, frame, write_dataset, write_files
 from tests.comparing import assert_same_rows, defined_rows
 from tests.test_batch_cost import rows_moved
 from tests.test_operators import largest_task_share
-from tests.test_physical_plans import plan
+from tests.test_physical_plans import plan, steps
 from tunetally import Dataset, schemas, sizing
 from tunetally.discovery import track_graph
 from tunetally.discovery.similar_tracks import similar_tracks
@@ -28,6 +28,7 @@ from tunetally.quality.kpi_audits import serving_drift
 from tunetally.reports import charts
 from tunetally.reports.genres import genre_stats_rollup
 from tunetally.session import temporary_setting
+from tunetally.sources import csv_files
 from tunetally.sources.partitioned import PartitionedTable
 from tunetally.streaming.daily_close import DailyClose
 from tunetally.streaming.exact_kpis import CumulativeKpis
@@ -227,3 +228,12 @@ def test_the_artist_charts_tasks_follow_the_size_of_the_history(outgrown, monkey
 
 def test_new_days_of_the_daily_close_meet_nothing(spark, tmp_path, moved, no_broadcasts):
     assert first_batch_cost(spark, tmp_path, moved, DailyClose) < 6.5
+
+
+def test_small_parts_are_read_in_one_pass(spark, tmp_path):
+    files = {"a": b'x,y\n"1\n2",3\n', "b": gzip.compress(b"y,x\n4,5\n"), "c": b"x\n", "d/e": b""}
+    folder = write_files(tmp_path, files)
+    blocks = csv_files.read_parts(frame(spark, "path STRING", zip("abcdf")), folder)
+    assert steps(blocks, "MapInArrow") == 1
+    records = csv_files.parse_records(blocks, schemas.schema(x=schemas.TEXT))
+    assert_same_rows(records, [("1\n2",), ("5",)])
