@@ -64,8 +64,8 @@ class LandingIngest(StreamJob):
     ):
         super().__init__(songs.sparkSession, folder)
         paths.require_apart(self.spark, landing, [folder, archive])
-        self._songs = songs
-        self._users = users
+        self._songs = songs.select(*SONG_DETAILS.names)
+        self._users = users.select(*USER_DETAILS.names)
         self._landing = landing
         self._archive = archive
         self._files_per_batch = files_per_batch
