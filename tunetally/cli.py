@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """add song and user details to listens"""
     inputs = [args.listens, args.songs, args.users]
-    run_enrichment(spark, *inputs, args.output, args.format, args.output_format)
+    run_enrichment(spark, *inputs, args.output, args.format, args.output_format, gzip=args.gzip)
 
 
 def _kpis(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
 
     enrich = command("enrich", _enrich, "listens songs users output")
     enrich.add_argument("--output-format", choices=FORMATS, default="csv")
+    enrich.add_argument(
+        "--gzip", action=argparse.BooleanOptionalAction, help="compress CSV; default: if large"
+    )
 
     kpis = command("kpis", _kpis, "enriched output")
     command("load-items", _load_items, "results serving")

@@ -8,10 +8,13 @@ from tunetally.operators.joins import lookup
 from tunetally.operators.versions import holding_at, moment
 from tunetally.schemas import EVENT, LISTENS, SONG_DETAILS, USER_DETAILS
 from tunetally.scratch import materialize
-from tunetally.sizing import across_all_cores
+from tunetally.sizing import across_all_cores, stored_bytes
 from tunetally.sources import paths
 from tunetally.sources.tables import read_input, store
 
+# As plain CSV, enriched rows take over ten times the space that their listens take as Parquet.
+GZIP_ABOVE_BYTES = 16 << 20
+
 
 def run_enrichment(
     spark: SparkSession,
@@ -22,11 +25,15 @@ def run_enrichment(
     input_format: str = "csv",
     output_format: str = "csv",
     listen_schema: StructType | None = None,
+    gzip: bool | None = None,
 ) -> DataFrame:
     """Replace `output` with the enriched listens and return the stored rows. Any failure raises.
 
     The columns of `listen_schema` pass through. By default those are the history's columns for a
     Parquet table, and for CSV the three required ones and, as text, whatever else the files have.
+
+    `gzip` says whether CSV output is compressed. By default it is, once the listens take more than
+    `GZIP_ABOVE_BYTES` as Parquet, which is about a million of them.
     """
     paths.require_apart(spark, output, [listens, songs, users])
     declared = listen_schema or (EVENT if input_format == "csv" else LISTENS)
@@ -36,7 +43,8 @@ def run_enrichment(
         read_input(spark, songs, SONG_DETAILS, input_format),
         read_input(spark, users, USER_DETAILS, input_format),
     )
-    return store(enriched, output, output_format)
+    gzip = stored_bytes(events) > GZIP_ABOVE_BYTES if gzip is None else gzip
+    return store(enriched, output, output_format, gzip)
 
 
 def enrich_as_of_upload(

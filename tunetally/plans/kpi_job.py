@@ -28,7 +28,7 @@ def run_kpis(
     """Compute `results` from the rows stored at `enriched`, which SQL can then query as `view`."""
     for result in results:
         paths.require_apart(spark, f"{output}/{result.name}", [enriched])
-    rows = read_table(spark, enriched, ENRICHED, input_format)
+    rows = read_table(spark, enriched, ENRICHED, input_format, gzip=True)
     rows.createOrReplaceTempView(view)
     write_results(rows, output, results)
 
