@@ -20,7 +20,8 @@ def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly listening flows toward each track, which looping it doesn't raise."""
-    return track_graph.pagerank(track_graph.TrackGraph.of(Dataset(spark, data_dir).listens()))
+    graph = track_graph.TrackGraph.of(Dataset(spark, data_dir).listens(), renumber=False)
+    return track_graph.pagerank(graph)
 
 
 def track_communities(spark: SparkSession, data_dir: str) -> DataFrame:
